@@ -1,0 +1,28 @@
+"""Preparing rows for Spark ML."""
+
+from collections.abc import Sequence
+
+from pyspark.ml.feature import VectorAssembler
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+
+def assemble_features(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Add the vector ``features`` made of ``columns``."""
+    return VectorAssembler(inputCols=list(columns), outputCol="features").transform(df)
+
+
+def nominal(name: str, categories: int) -> Column:
+    """The index column ``name``, marked so that learners treat it as unordered categories."""
+    metadata = {"ml_attr": {"type": "nominal", "num_vals": max(categories, 2)}}
+    return F.col(name).cast("double").alias(name, metadata=metadata)
+
+
+def spread_for_training(df: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Deal rows evenly over the cluster, in an order that depends only on their unique ``keys``.
+
+    Learners draw their random numbers by position. A fixed order makes a seed repeatable, and
+    makes a partition that is recomputed after losing an executor identical to the lost one.
+    """
+    tasks = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return df.repartition(tasks, *keys).sortWithinPartitions(*keys)

@@ -1,0 +1,80 @@
+"""A spending limit that moves with every live transaction instead of with every refresh."""
+
+import math
+from collections import deque
+from collections.abc import Callable, Iterator
+
+import pandas as pd
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+
+from swipebeat.functions.rules import AMOUNT_TOLERANCE, LimitPolicy, fires, rule_over_ucl
+from swipebeat.operators.card_profiles import last_n_transactions
+from swipebeat.operators.messages import transactions_of
+from swipebeat.scratch import materialize
+from swipebeat.streaming.base import AppendingJob
+
+
+class RollingLimit(AppendingJob):
+    """Checks each amount against the card's last accepted ones, starting from ``history``.
+
+    Whether an amount is accepted depends on all earlier decisions for its card, so unlike the other
+    jobs this one must take a card's messages in one task. That task holds the card's offsets and
+    amounts of one batch, which the source's batch size limits.
+    """
+
+    def __init__(self, history: DataFrame, output: str, policy: LimitPolicy = LimitPolicy()):
+        super().__init__(history.sparkSession, output)
+        self.history = history
+        self.policy = policy
+
+    def _transform(self, source: DataFrame) -> DataFrame:
+        recent = last_n_transactions(self.history, self.policy.transactions).dropna(subset="amount")
+        oldest_first = F.sort_array(F.collect_list(F.struct("transaction_dt", "amount")))
+        starts = materialize(recent.groupBy("card_id").agg(oldest_first["amount"].alias("start")))
+        limits = (
+            transactions_of(source)
+            .select("msg_offset", "card_id", "amount")
+            .join(starts, "card_id", "left")
+            .groupBy("card_id")
+            .applyInPandasWithState(
+                _limit_tracker(self.policy.transactions, self.policy.sigmas),
+                outputStructType="msg_offset bigint, card_id string, amount double, ucl double",
+                stateStructType="amounts array<double>",
+                outputMode="append",
+                timeoutConf=GroupStateTimeout.NoTimeout,
+            )
+        )
+        return limits.withColumn("over_limit", fires(rule_over_ucl(F.col("amount"), F.col("ucl"))))
+
+
+def _limit_tracker(size: int, sigmas: float) -> Callable[..., Iterator[pd.DataFrame]]:
+    """The state function. It is a closure so that executors do not need this package installed."""
+
+    def limit_of(amounts: deque[float]) -> float:
+        if not amounts:
+            return math.nan
+        pivot, count = amounts[0], len(amounts)
+        mean = pivot + sum(amount - pivot for amount in amounts) / count
+        return mean + sigmas * math.dist(amounts, [mean] * count) / math.sqrt(count)
+
+    def track(key: tuple, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        messages, start = [], None
+        for chunk in chunks:
+            messages += zip(chunk["msg_offset"].tolist(), chunk["amount"].tolist(), strict=True)
+            start = chunk["start"].iloc[0]
+        if state.exists:
+            (start,) = state.get
+        accepted = deque(map(float, () if start is None else start), maxlen=size)
+
+        rows, limit = [], limit_of(accepted)
+        for offset, amount in sorted(messages):
+            rows.append((offset, key[0], amount, limit))
+            if not amount - limit > AMOUNT_TOLERANCE:
+                accepted.append(amount)
+                limit = limit_of(accepted)
+        state.update((list(accepted),))
+        yield pd.DataFrame(rows, columns=["msg_offset", "card_id", "amount", "ucl"])
+
+    return track
