@@ -24,10 +24,11 @@ def only_object(items: Column, text: Column) -> Column:
     return F.when(complete, F.get(items, 0))
 
 
-def last_value(members: Column, key: str) -> Column:
-    """The value of ``key``; the last one if the object repeats it."""
-    from_end = F.array_position(F.reverse(F.map_keys(members)), key).cast("int")
-    return F.get(F.map_values(members), F.size(members) - from_end)
+def last_values(members: Column, keys: list[str]) -> Column:
+    """A struct of the values of ``keys``; the last one counts where the object repeats a key."""
+    names, values = F.reverse(F.map_keys(members)), F.reverse(F.map_values(members))
+    places = {key: F.array_position(names, key).cast("int") - 1 for key in keys}
+    return F.struct(*(F.get(values, place).alias(key) for key, place in places.items()))
 
 
 def any_nested(text: Column, values: dict[str, Column]) -> Column:

@@ -1 +1 @@
-"""Batch jobs: read the inputs, apply the operators and publish the results. All can be rerun."""
+"""Batch jobs: read the inputs, apply the operators and publish the results."""

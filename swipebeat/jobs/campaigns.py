@@ -34,12 +34,21 @@ class CampaignFiles:
     notification_artists: str
 
 
+def scan_listening(
+    spark: SparkSession, activity_path: str, song_artists_path: str
+) -> tuple[DataFrame, DataFrame]:
+    """The listening activity and the song metadata in headerless CSV, all fields as text."""
+    return (
+        scan_csv_positional(spark.read, activity_path, raw.ACTIVITY_FIELDS),
+        scan_csv_positional(spark.read, song_artists_path, raw.SONG_ARTIST_FIELDS),
+    )
+
+
 def load_artist_plays(
     spark: SparkSession, activity_path: str, song_artists_path: str, output: str
 ) -> DataFrame:
     """Replace and return the table ``artist_plays``; unusable activity goes to ``quarantine``."""
-    activity = scan_csv_positional(spark.read, activity_path, raw.ACTIVITY_FIELDS)
-    song_artists = scan_csv_positional(spark.read, song_artists_path, raw.SONG_ARTIST_FIELDS)
+    activity, song_artists = scan_listening(spark, activity_path, song_artists_path)
     date_epoch = midnight_seconds(F.col("play_date")).cast("string").alias("date_epoch")
     plays = artist_plays(activity, song_artists).select(*ARTIST_PLAY_KEY, date_epoch, "plays")
     unusable = rejected(check_activity(activity)).drop("play_date")

@@ -51,7 +51,7 @@ def merge_verdicts(store: CardStore, verdicts: DataFrame) -> None:
 
 
 def export_verdicts(verdicts: DataFrame, path: str) -> DataFrame:
-    """Overwrite ``path`` with a JSON line per verdict and return the lines as read back."""
+    """Write a new folder with a JSON line per verdict and return the lines as read back."""
     lines = verdicts.select("msg_offset", "status", transaction_to_json().alias("txn_json"))
-    lines.write.mode("overwrite").json(path)
+    lines.write.json(path)
     return verdicts.sparkSession.read.schema(lines.schema).json(path)

@@ -1,9 +1,9 @@
 """Replaying a stored feed with periodic refreshes, so that earlier verdicts shape later limits.
 
 The periods must be scored one after the other. Everything that does not depend on a verdict is
-therefore worked out once beforehand: which message precedes which, and when each row of the
-history is overwritten. A period then touches only its own messages and the recent genuine rows of
-their cards, never the whole history.
+therefore worked out once beforehand: which message precedes which, and until when each row of the
+history stands. A period then touches only its own messages and the *basis*, the few genuine rows
+per card that can still count towards a limit, and never the whole history.
 """
 
 from pyspark.sql import DataFrame, Window
@@ -12,7 +12,12 @@ from pyspark.sql import functions as F
 from swipebeat.functions.dates import period_start
 from swipebeat.functions.rules import REFRESH_SECONDS, FraudRules, LimitPolicy
 from swipebeat.operators.card_profiles import card_limits
-from swipebeat.operators.history import HISTORY_KEY, filter_genuine, history_from_verdicts
+from swipebeat.operators.history import (
+    HISTORY_KEY,
+    HISTORY_VALUES,
+    filter_genuine,
+    history_from_verdicts,
+)
 from swipebeat.operators.ranking import top_per_group
 from swipebeat.operators.scoring import in_arrival_order, score_transactions
 from swipebeat.scratch import materialize
@@ -20,12 +25,18 @@ from swipebeat.session import concurrently
 from swipebeat.sources.tables import BatchFolders, KeyedTable, SnapshotTable
 
 # ``stands_until`` is the start of the last period whose refresh still sees a row.
+_BASIS_COLUMNS = [*HISTORY_KEY, *HISTORY_VALUES, "stands_until"]
 _FOREVER = 2**63 - 1
-_BASIS_COLUMNS = [*HISTORY_KEY, "member_id", "amount", "postcode", "pos_id", "status", "stands_until"]
+_PERIODS_BETWEEN_TRIMS = 12
 
 
 class ClosedLoopReplay:
-    """A replay into the folder ``output``. Running it again resumes at the first unscored period."""
+    """A replay into the folder ``output``. Running it again resumes at the first unscored period.
+
+    Attributes:
+        verdicts: The scored messages, one folder per period.
+        history: The starting history with all verdicts merged into it.
+    """
 
     def __init__(
         self,
@@ -37,77 +48,85 @@ class ClosedLoopReplay:
         refresh_seconds: int = REFRESH_SECONDS,
     ):
         self.spark = holders.sparkSession
+        self.policy = policy
+        self.rules = rules
+        self.refresh_seconds = refresh_seconds
         self.verdicts = BatchFolders(self.spark, f"{output}/verdicts", "period")
         self.history = KeyedTable(self.spark, f"{output}/history", HISTORY_KEY)
-        self._feed = SnapshotTable(self.spark, f"{output}/feed", ("period_start",))
-        self._holders = holders
-        self._directory = directory
-        self._policy = policy
-        self._rules = rules
-        self._refresh_seconds = refresh_seconds
+        self._feed = SnapshotTable(self.spark, f"{output}/feed", partition_by=("period_start",))
+        self._scores, self._directory = concurrently(
+            self.spark,
+            lambda: materialize(holders.select("card_id", "score")),
+            lambda: materialize(directory),
+        )
 
     def run(self, transactions: DataFrame, history: DataFrame) -> DataFrame:
         """Score ``transactions`` starting from ``history``; store and return the verdicts."""
-        period = period_start(F.unix_seconds("received_at"), self._refresh_seconds)
-        transactions, history, scores, directory = concurrently(
+        feed, basis, periods = self._prepare(transactions, history)
+        for first in range(0, len(periods), _PERIODS_BETWEEN_TRIMS):
+            if first:
+                just_scored = periods[first - _PERIODS_BETWEEN_TRIMS : first]
+                basis = self._trim(self._with_verdicts(basis, just_scored))
+            stretch = periods[first : first + _PERIODS_BETWEEN_TRIMS]
+            for done, period in enumerate(stretch):
+                if not self.verdicts.has(period):
+                    self._score_period(feed, self._with_verdicts(basis, stretch[:done]), period)
+
+        verdicts = self.verdicts.read(*periods)
+        final = verdicts.where(F.col("stands_until") == _FOREVER)
+        self.history.upsert(history_from_verdicts(final))
+        return verdicts.drop("period", "stands_until")
+
+    def _prepare(
+        self, transactions: DataFrame, history: DataFrame
+    ) -> tuple[DataFrame, DataFrame, list[int]]:
+        """The linked feed laid out by period, the starting basis, and the periods in order."""
+        period = period_start(F.unix_seconds("received_at"), self.refresh_seconds)
+        messages, stored = concurrently(
             self.spark,
             lambda: materialize(transactions.withColumn("period_start", period)),
-            lambda: self.history.upsert(history),
-            lambda: materialize(self._holders.select("card_id", "score")),
-            lambda: materialize(self._directory),
+            lambda: self.history.read() if self.history.exists() else self.history.upsert(history),
         )
-        writes = materialize(_writes(transactions))
-        _, basis, periods = concurrently(
+        writes = materialize(_winning_writes(messages))
+        winners = writes.select("msg_offset", "stands_until")
+        feed = in_arrival_order(messages, "period_start").join(winners, "msg_offset", "left")
+        overwritten = writes.groupBy(HISTORY_KEY).agg(F.min("period_start").alias("stands_until"))
+        standing = stored.join(overwritten, HISTORY_KEY, "left").fillna({"stands_until": _FOREVER})
+        version, basis, periods = concurrently(
             self.spark,
-            lambda: self._feed.replace(_linked_feed(transactions, writes)),
-            lambda: materialize(_starting_basis(history, writes, self._policy.transactions)),
-            lambda: sorted(row[0] for row in writes.select("period_start").distinct().collect()),
+            lambda: self._feed.replace(feed),
+            lambda: self._trim(standing),
+            writes.select("period_start").distinct().collect,
         )
-        # An empty feed is one empty period, which leaves readable outputs.
-        periods = periods or [0]
-        feed = self._feed.read()
-        for done, start in enumerate(periods):
-            if self.verdicts.has(start):
-                continue
-            known = basis
-            if done:
-                known = basis.unionByName(self.verdicts.read(*periods[:done]).select(_BASIS_COLUMNS))
-            messages = feed.where(F.col("period_start") == start)
-            standing = known.where(F.col("stands_until") >= start)
-            limits = card_limits(standing.join(messages, "card_id", "left_semi"), self._policy)
-            profiles = limits.join(scores, "card_id", "left")
-            self.verdicts.write(score_transactions(messages, profiles, directory, self._rules), start)
-
-        verdicts = self.verdicts.read(*periods).drop("period", "stands_until")
-        self.history.upsert(
-            history_from_verdicts(self.verdicts.read(*periods).where(F.col("stands_until") == _FOREVER))
-        )
-        return verdicts
-
-
-def _writes(transactions: DataFrame) -> DataFrame:
-    """Per history key and period, the message that wins and the next period to write the key."""
-    by_period = Window.partitionBy(*HISTORY_KEY).orderBy("period_start")
+        # An empty feed counts as one empty period, which leaves the outputs readable.
+        return self._feed.read(version), basis, sorted(start for (start,) in periods) or [0]
+
+    def _score_period(self, feed: DataFrame, basis: DataFrame, period: int) -> None:
+        messages = feed.where(F.col("period_start") == period)
+        cards = messages.select("card_id").distinct()
+        standing = basis.where(F.col("stands_until") >= period).join(cards, "card_id", "left_semi")
+        profiles = card_limits(standing, self.policy).join(self._scores, "card_id", "left")
+        verdicts = score_transactions(messages, profiles, self._directory, self.rules)
+        self.verdicts.write(verdicts, period)
+
+    def _with_verdicts(self, basis: DataFrame, periods: list[int]) -> DataFrame:
+        if not periods:
+            return basis
+        return basis.unionByName(self.verdicts.read(*periods).select(_BASIS_COLUMNS))
+
+    def _trim(self, rows: DataFrame) -> DataFrame:
+        """Of a card's genuine rows that stand equally long, only the newest few can ever count."""
+        groups, newest_first = ["card_id", "stands_until"], [F.desc("transaction_dt")]
+        n = self.policy.transactions
+        newest = top_per_group(filter_genuine(rows), groups, newest_first, n, "place")
+        return materialize(newest.select(_BASIS_COLUMNS))
+
+
+def _winning_writes(messages: DataFrame) -> DataFrame:
+    """Per history key and period, the message that is stored and until when it stands."""
+    by_period = Window.partitionBy(HISTORY_KEY).orderBy("period_start")
     return (
-        transactions.groupBy(*HISTORY_KEY, "period_start")
+        messages.groupBy(*HISTORY_KEY, "period_start")
         .agg(F.max("msg_offset").alias("msg_offset"))
         .withColumn("stands_until", F.lead("period_start", default=_FOREVER).over(by_period))
     )
-
-
-def _linked_feed(transactions: DataFrame, writes: DataFrame) -> DataFrame:
-    """The messages linked within their period; ``stands_until`` is null for those that lose."""
-    linked = in_arrival_order(transactions, "period_start")
-    return linked.join(writes.select("msg_offset", "stands_until"), "msg_offset", "left")
-
-
-def _starting_basis(history: DataFrame, writes: DataFrame, n: int) -> DataFrame:
-    """The genuine rows that can ever be among a card's newest ``n``.
-
-    Of the rows that are overwritten at the same time, or never, only the newest ``n`` can.
-    """
-    overwritten = writes.groupBy(*HISTORY_KEY).agg(F.min("period_start").alias("stands_until"))
-    rows = filter_genuine(history).join(overwritten, HISTORY_KEY, "left")
-    rows = rows.withColumn("stands_until", F.coalesce("stands_until", F.lit(_FOREVER)))
-    newest = top_per_group(rows, ["card_id", "stands_until"], [F.desc("transaction_dt")], n, "place")
-    return newest.select(_BASIS_COLUMNS)

@@ -3,7 +3,7 @@
 import logging
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from swipebeat.models.classifier import FOREST, Learner, WordClassifier
@@ -11,7 +11,7 @@ from swipebeat.models.experiments import LEARNERS, count_outcomes, train_classif
 from swipebeat.operators import social
 from swipebeat.operators.columns import project_rename
 from swipebeat.operators.metrics import quality_report
-from swipebeat.operators.validation import accepted
+from swipebeat.operators.validation import accepted, rejected
 from swipebeat.scratch import materialize
 from swipebeat.session import concurrently
 from swipebeat.sources.headed_csv import scan_csv_inferred
@@ -44,11 +44,9 @@ def import_profiles(table: SnapshotTable, path: str, multiline: bool = False) ->
     Each profile gets a ``profile_id`` from its position in the delivery.
     """
     records = scan_csv_inferred(table.spark, path, _EXPECTED_TYPES, multiline)
-    malformed = Observation()
-    usable = accepted(records.observe(malformed, F.count("reject_reason").alias("records")))
-    profiles = project_rename(usable, PROFILE_HEADER)
-    table.replace(profiles.select(F.monotonically_increasing_id().alias("profile_id"), "*"))
-    dropped = malformed.get["records"]
+    profiles = project_rename(accepted(records), PROFILE_HEADER)
+    numbered = profiles.select(F.monotonically_increasing_id().alias("profile_id"), "*")
+    _, dropped = concurrently(table.spark, lambda: table.replace(numbered), rejected(records).count)
     logger.info("dropped %d malformed records of %s", dropped, path)
     return dropped
 

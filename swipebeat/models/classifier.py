@@ -13,7 +13,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from swipebeat.models.vectors import nominal, spread_for_training
+from swipebeat.models.training import fit_trees, nominal, spread_for_training
 from swipebeat.models.word_encoding import FEATURES, MAX_CATEGORIES, WordEncoding
 from swipebeat.sources import files
 
@@ -81,7 +81,7 @@ class WordClassifier:
         rows = spread_for_training(learner.encode(encoding, train), ["profile_id", "word_no"])
         rows = rows.withColumn("label_ind", label_index)
         rows = rows.select(nominal("label_ind", len(encoding.labels)), "features")
-        return cls(learner, encoding, learner.estimator().fit(rows))
+        return cls(learner, encoding, fit_trees(learner.estimator(), rows))
 
     def predict(self, words: DataFrame) -> DataFrame:
         """Add the most probable label as ``prediction``, and its ``probability``."""

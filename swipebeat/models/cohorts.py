@@ -7,11 +7,12 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial
 
-from pyspark.ml.clustering import BisectingKMeans, BisectingKMeansModel, KMeans
+from pyspark.ml import PipelineModel
+from pyspark.ml.clustering import BisectingKMeans, BisectingKMeansModel, KMeans, KMeansModel
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from swipebeat.models.vectors import assemble_features, spread_for_training
+from swipebeat.models.training import assemble_features, spread_for_training
 from swipebeat.operators.categories import apply_index, dictionary_sizes, string_index
 from swipebeat.operators.columns import literal_rows
 from swipebeat.scratch import materialize
@@ -82,19 +83,13 @@ class CohortModel:
         return points.select(*plays.columns, known, cohort.cast("int").alias("cohort"))
 
     def save(self, path: str) -> None:
-        """Write the model to a folder that holds no finished one; an unfinished one is replaced."""
-        spark = self.indexes.dictionary.sparkSession
-        if self.is_saved(spark, path):
-            raise FileExistsError(f"{path} already holds a model")
-        self.indexes.dictionary.write.mode("overwrite").parquet(f"{path}/dictionary")
+        """Write the model to a new folder."""
+        dictionary = self.indexes.dictionary
+        dictionary.write.parquet(f"{path}/dictionary")
         if self.clusters is not None:
-            self.clusters.write().overwrite().save(f"{path}/clusters")
-        files.create_json(spark, f"{path}/model.json", {"sizes": self.indexes.sizes})
-
-    @staticmethod
-    def is_saved(spark: SparkSession, path: str) -> bool:
-        """Whether a model has been saved to ``path`` completely."""
-        return files.exists(spark, f"{path}/model.json")
+            self.clusters.save(f"{path}/clusters")
+        summary = {"sizes": self.indexes.sizes}
+        files.create_json(dictionary.sparkSession, f"{path}/model.json", summary)
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "CohortModel":
@@ -113,29 +108,41 @@ def kmeans_sweep(plays: DataFrame, ks: Sequence[int] = SWEPT_COUNTS, seed: int =
     indexes = PlayIndexes.fit(plays)
     if not indexes.sizes["userid"]:
         return spark.createDataFrame([], _SWEEP_SCHEMA)
-    points = materialize(indexes.index(plays).select(*COORDINATES, "plays"))
-    training = assemble_features(spread_for_training(points, COORDINATES), COORDINATES)
-
-    def fit_centres(k: int) -> list[list[float]]:
-        model = KMeans(k=k, seed=seed, weightCol="plays").fit(training)
-        return [centre.tolist() for centre in model.clusterCenters()]
-
-    fits = dict(zip(ks, concurrently(spark, *(partial(fit_centres, k) for k in ks)), strict=True))
-    centres = literal_rows(
-        spark,
-        ["k", "cluster_no", *CENTRES],
-        [(k, number, *centre) for k in ks for number, centre in enumerate(fits[k])],
-    )
+    points = indexes.index(plays).select(*COORDINATES, "plays")
+    training = assemble_features(materialize(spread_for_training(points, COORDINATES)), COORDINATES)
+
+    def fit(k: int) -> KMeansModel:
+        # The default solver fails when there are fewer than k different points.
+        estimator = KMeans(k=k, seed=seed, weightCol="plays", solver="row")
+        return estimator.fit(training).setPredictionCol(f"nearest_of_{k}")
+
+    models = concurrently(spark, *(partial(fit, k) for k in ks))
+    centres = cluster_centres(spark, models)
+    nearest = [F.struct(F.lit(k).alias("k"), F.col(f"nearest_of_{k}").alias("cluster_no")) for k in ks]
+    offsets = [F.col(axis) - F.col(centre) for axis, centre in zip(COORDINATES, CENTRES, strict=True)]
+    error = F.col("plays") * sum(offset * offset for offset in offsets)
     return (
-        points.select("plays", F.inline(F.array(*(_nearest_centre(k, fits[k]) for k in ks))))
-        .groupBy("k", "cluster_no")
-        .agg(F.sum("plays").alias("points"), F.sum(F.col("plays") * F.col("error")).alias("error"))
-        .withColumn("wssse", F.sum("error").over(Window.partitionBy("k")))
+        PipelineModel(models)
+        .transform(training)
+        .select(*points.columns, F.inline(F.array(*nearest)))
         .join(centres, ["k", "cluster_no"])
+        .groupBy(centres.columns)
+        .agg(F.sum("plays").alias("points"), F.sum(error).alias("error"))
+        .withColumn("wssse", F.sum("error").over(Window.partitionBy("k")))
         .select("k", "cluster_no", "points", *CENTRES, "wssse")
     )
 
 
+def cluster_centres(spark: SparkSession, models: Sequence[KMeansModel]) -> DataFrame:
+    """The centres of models that were fitted to play indexes, by ``k`` and ``cluster_no``."""
+    rows = [
+        (model.getK(), number, *centre.tolist())
+        for model in models
+        for number, centre in enumerate(model.clusterCenters())
+    ]
+    return literal_rows(spark, ["k", "cluster_no", *CENTRES], rows)
+
+
 def listener_segments(habits: DataFrame, k: int = COHORTS, seed: int = SEED) -> DataFrame:
     """Add one ``segment`` per user, clustering the standardised logarithms of their habits."""
     measures = ["plays", "artists", "active_days"]
@@ -158,13 +165,3 @@ def _bisect(
 ) -> BisectingKMeansModel:
     spread = spread_for_training(points.select(*coordinates, weight), coordinates)
     return BisectingKMeans(k=k, seed=seed, weightCol=weight).fit(assemble_features(spread, coordinates))
-
-
-def _nearest_centre(k: int, centres: list[list[float]]) -> Column:
-    def squared_distance(centre: list[float]) -> Column:
-        offsets = [F.col(name) - value for name, value in zip(COORDINATES, centre, strict=True)]
-        return sum(offset * offset for offset in offsets)
-
-    errors = F.array(*map(squared_distance, centres))
-    number = (F.array_position(errors, F.array_min(errors)) - 1).cast("int")
-    return F.struct(F.lit(k).alias("k"), number.alias("cluster_no"), F.array_min(errors).alias("error"))

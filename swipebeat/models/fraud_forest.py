@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from swipebeat.functions.numbers import finite
 from swipebeat.functions.rules import FRAUD
-from swipebeat.models.vectors import assemble_features, nominal, spread_for_training
+from swipebeat.models.training import assemble_features, fit_trees, nominal, spread_for_training
 from swipebeat.operators.history import HISTORY_KEY
 from swipebeat.scratch import materialize
 
@@ -46,7 +46,7 @@ def score_later_cases(
         training = assemble_features(spread_for_training(earlier, HISTORY_KEY), list(inputs))
         training = training.withColumn("label", F.col("status") == FRAUD)
         forest = RandomForestClassifier(numTrees=trees, maxDepth=max_depth, maxBins=64, seed=seed)
-        model = forest.fit(training.select(nominal("label", 2), "features"))
+        model = fit_trees(forest, training.select(nominal("label", 2), "features"))
         later = model.transform(assemble_features(later, list(inputs)))
         probability = vector_to_array("probability")[1]
     return later.select(*HISTORY_KEY, "status", probability.alias("fraud_probability"))

@@ -1,7 +1,8 @@
-"""Preparing rows for Spark ML."""
+"""Helpers around Spark ML."""
 
 from collections.abc import Sequence
 
+from pyspark.ml import Estimator, Model
 from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -26,3 +27,12 @@ def spread_for_training(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     """
     tasks = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return df.repartition(tasks, *keys).sortWithinPartitions(*keys)
+
+
+def fit_trees(estimator: Estimator, rows: DataFrame) -> Model:
+    """Fit a tree or a forest and return it without its training summary.
+
+    A forest's summary holds on to the session, which Spark cannot ship to tasks once anything in
+    it has used an ``Observation``. Copying the model leaves the summary behind.
+    """
+    return estimator.fit(rows).copy()

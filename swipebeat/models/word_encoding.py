@@ -5,7 +5,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from swipebeat.models.vectors import assemble_features, nominal
+from swipebeat.models.training import assemble_features, nominal
 from swipebeat.operators.categories import (
     apply_index,
     category_counts,

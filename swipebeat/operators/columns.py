@@ -23,7 +23,8 @@ def with_parsed(df: DataFrame, **columns: Column) -> DataFrame:
     would run again for each condition on its result. Filters stop at a generator's output.
     """
     fields = F.struct(*(column.alias(name) for name, column in columns.items()))
-    return df.select("*", F.inline(F.array(fields)))
+    parsed = df.select("*", fields.alias("_parsed"))
+    return parsed.select("*", F.inline(F.array("_parsed"))).drop("_parsed")
 
 
 def literal_rows(spark: SparkSession, names: Sequence[str], rows: Sequence[tuple]) -> DataFrame:

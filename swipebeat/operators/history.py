@@ -52,7 +52,8 @@ def filter_labelled(history: DataFrame) -> DataFrame:
 
 
 def _history_rows(writes: DataFrame, order: str, origin: str) -> DataFrame:
-    latest = latest_per_key(writes.select(order, *HISTORY_KEY, *HISTORY_VALUES), HISTORY_KEY, order)
+    # Leading with the time makes the sort cheap: it rarely ties, whereas card ids share prefixes.
+    latest = latest_per_key(writes, ["transaction_dt", "card_id"], order)
     return latest.select(
         *HISTORY_KEY,
         transaction_key(F.col("card_id"), F.col("transaction_dt")).alias("row_key"),

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -12,8 +12,8 @@ def latest_per_key(df: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
     ``order`` must not be null or tie within a key. Each task reduces its own rows before the
     shuffle, so a key that is repeated very often costs one row per task.
     """
-    others = [F.max_by(name, order).alias(name) for name in df.columns if name not in keys]
-    return df.groupBy(*keys).agg(*others).select(df.columns)
+    age = F.row_number().over(Window.partitionBy(*keys).orderBy(F.desc(order)))
+    return df.withColumn("_age", age).where(F.col("_age") == 1).drop("_age")
 
 
 def upsert_rows(target: DataFrame, updates: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -13,39 +13,38 @@ PAYLOAD_FIELDS = ["card_id", "member_id", "amount", "postcode", "pos_id", "trans
 
 
 def parse_messages(messages: DataFrame) -> DataFrame:
-    """Add the six typed fields of each ``payload``, or nulls and a ``reject_reason``.
+    """Replace each ``payload`` by its six typed fields, or keep it and give a ``reject_reason``.
 
     The reason is the first that applies of ``bad_json``, ``unknown_key`` (so that a message cannot
     bring its own score or limit), ``bad_field`` (absent, null or nested), ``bad_amount`` and
     ``bad_date``. Ids may be bare or quoted and keep every digit. Works on streams too.
     """
     payload, members = F.col("payload"), F.col("_members")
-    texts = {name: F.col("_text")[name] for name in PAYLOAD_FIELDS}
-    strange_keys = F.array_except(F.map_keys(members), F.lit(PAYLOAD_FIELDS))
+    texts = {name: F.col("_texts")[name] for name in PAYLOAD_FIELDS}
+    values = texts | {"amount": F.col("_amount"), "transaction_dt": F.col("_seconds")}
     missing = F.greatest(*(text.isNull() for text in texts.values()))
-
-    parsed = with_parsed(messages, _items=json_text.parse_json_items(payload))
-    parsed = with_parsed(parsed, _members=json_text.only_object(F.col("_items"), payload))
-    parsed = with_parsed(
-        parsed,
-        _text=F.struct(*(json_text.last_value(members, name).alias(name) for name in texts)),
+    irregular = missing | (F.size(members) > len(PAYLOAD_FIELDS))
+    strange_keys = F.array_except(F.map_keys(members), F.lit(PAYLOAD_FIELDS))
+    reason = (
+        F.when(members.isNull(), "bad_json")
+        .when(irregular & (F.size(strange_keys) > 0), "unknown_key")
+        .when(missing | json_text.any_nested(payload, texts), "bad_field")
+        .when(values["amount"].isNull(), "bad_amount")
+        .when(values["transaction_dt"].isNull(), "bad_date")
     )
-    parsed = with_parsed(
-        parsed,
+    read = (
+        messages.withColumn("_items", json_text.parse_json_items(payload))
+        .withColumn("_members", json_text.only_object(F.col("_items"), payload))
+        .withColumn("_texts", json_text.last_values(members, PAYLOAD_FIELDS))
+    )
+    typed = with_parsed(
+        read,
         _amount=finite(parse_decimal(texts["amount"])),
         _seconds=parse_transaction_time(texts["transaction_dt"]),
     )
-    parsed = with_parsed(
-        parsed,
-        reject_reason=F.when(members.isNull(), "bad_json")
-        .when(F.size(strange_keys) > 0, "unknown_key")
-        .when(missing | json_text.any_nested(payload, texts), "bad_field")
-        .when(F.col("_amount").isNull(), "bad_amount")
-        .when(F.col("_seconds").isNull(), "bad_date"),
-    )
-    values = texts | {"amount": F.col("_amount"), "transaction_dt": F.col("_seconds")}
     usable = F.col("reject_reason").isNull()
-    return parsed.select(
+    checked = with_parsed(typed, reject_reason=reason)
+    return checked.withColumn("payload", F.when(~usable, payload)).select(
         *messages.columns,
         *(F.when(usable, value).alias(name) for name, value in values.items()),
         "reject_reason",

@@ -75,7 +75,7 @@ def stream_cohort_assignment(spark: SparkSession, data_dir: str) -> DataFrame:
     earlier = inputs.plays().where(F.col("play_date") < COHORTS_FITTED_BEFORE)
     CohortModel.fit(materialize(earlier)).save(f"{root}/model")
     job = CohortAssignment(f"{root}/model", inputs.song_artists(), root)
-    job.catch_up(raw_stream(spark, data_dir, "listen_activity"))
+    job.run(raw_stream(spark, data_dir, "listen_activity"))
     return job.result()
 
 

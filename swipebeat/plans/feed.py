@@ -31,5 +31,5 @@ def stream_card_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _stream_through(job: StreamJob, data_dir: str) -> DataFrame:
-    job.catch_up(raw_stream(job.spark, data_dir, "pos_messages"))
+    job.run(raw_stream(job.spark, data_dir, "pos_messages"))
     return job.result()

@@ -1,4 +1,4 @@
-"""Text exports for people and other systems. Each overwrites its earlier output."""
+"""Text exports for people and other systems. A CSV export overwrites its earlier output."""
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
@@ -34,10 +34,10 @@ def read_csv_export(spark: SparkSession, path: str, schema: StructType | str) ->
 
 
 def write_chart(chart: DataFrame, path: str) -> None:
-    """Write lines of day of month, a tab and song id; a day's lines are together, best first."""
+    """Write a new folder with lines of day of month, tab and song id, each day's best first."""
     ordered = chart.repartition("chart_date").sortWithinPartitions("chart_date", "chart_position")
     line = F.concat_ws("\t", F.dayofmonth("chart_date"), "songid")
-    ordered.select(line).write.mode("overwrite").text(path)
+    ordered.select(line).write.text(path)
 
 
 def _csv_writer(df: DataFrame) -> DataFrameWriter:

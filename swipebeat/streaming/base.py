@@ -28,9 +28,12 @@ class StreamJob(ABC):
         """Follow ``source`` until the returned query is stopped."""
         return self._start(source, processingTime=f"{round(every_seconds * 1000)} milliseconds")
 
-    def catch_up(self, source: DataFrame) -> None:
-        """Process what ``source`` holds beyond the checkpoint, then stop."""
-        self._start(source, availableNow=True).awaitTermination()
+    def run(self, source: DataFrame, every_seconds: float | None = None) -> None:
+        """Process what ``source`` holds beyond the checkpoint; with an interval, keep following."""
+        if every_seconds is None:
+            self._start(source, availableNow=True).awaitTermination()
+        else:
+            self.start(source, every_seconds).awaitTermination()
 
     @abstractmethod
     def result(self) -> DataFrame:

@@ -9,6 +9,16 @@ from swipebeat.sources.raw import MESSAGE_FIELDS
 
 MAX_TOPIC_PARTITIONS = 1024
 
+_KAFKA_SCHEME = "kafka://"
+
+
+def live_feed(spark: SparkSession, location: str) -> DataFrame:
+    """The feed at ``location``: either ``kafka://host:port[,host:port]/topic`` or a folder."""
+    if location.startswith(_KAFKA_SCHEME):
+        servers, _, topic = location.removeprefix(_KAFKA_SCHEME).partition("/")
+        return topic_feed(spark, servers, topic)
+    return folder_feed(spark, location)
+
 
 def folder_feed(spark: SparkSession, path: str, files_per_batch: int = 1000) -> DataFrame:
     """Messages from files of JSON lines with those three fields, oldest file first."""
@@ -16,6 +26,11 @@ def folder_feed(spark: SparkSession, path: str, files_per_batch: int = 1000) ->
     return reader.json(path, mode="FAILFAST")
 
 
+def stored_feed(spark: SparkSession, path: str) -> DataFrame:
+    """The same files as a bounded table, for backfills and replays."""
+    return spark.read.schema(MESSAGE_FIELDS).json(path, mode="FAILFAST")
+
+
 def topic_feed(
     spark: SparkSession, servers: str, topic: str, options: Mapping[str, str] | None = None
 ) -> DataFrame:

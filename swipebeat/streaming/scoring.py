@@ -61,11 +61,14 @@ class FraudScoring(StreamJob):
         return parse_messages(source).writeStream.foreachBatch(self._handle_batch)
 
     def _handle_batch(self, parsed: DataFrame, batch_id: int) -> None:
-        # A replayed batch keeps its verdicts: ``last_seen`` may already have moved past them.
-        if not self.verdicts.has(batch_id):
-            with cached(parsed):
-                self._record_batch(parsed, batch_id)
-                self.verdicts.write(self._score(accepted_transactions(parsed)), batch_id)
+        sizes = [F.count("*").alias("messages"), F.count("reject_reason").alias("rejected")]
+        with cached(parsed):
+            concurrently(
+                self.spark,
+                lambda: self.rejects.write(rejected_messages(parsed), batch_id),
+                lambda: self.batch_sizes.write(parsed.agg(*sizes), batch_id),
+                lambda: self._store_verdicts(accepted_transactions(parsed), batch_id),
+            )
         verdicts = self.verdicts.read(batch_id)
         concurrently(
             self.spark,
@@ -77,21 +80,19 @@ class FraudScoring(StreamJob):
             lines = verdicts.select(transaction_to_json().alias("transaction"), "status")
             lines.show(self.echo_rows, truncate=False)
 
-    def _record_batch(self, parsed: DataFrame, batch_id: int) -> None:
-        sizes = parsed.agg(F.count("*").alias("messages"), F.count("reject_reason").alias("rejected"))
-        concurrently(
-            self.spark,
-            lambda: self.rejects.write(rejected_messages(parsed), batch_id),
-            lambda: self.batch_sizes.write(sizes, batch_id),
-        )
-
-    def _score(self, transactions: DataFrame) -> DataFrame:
+    def _store_verdicts(self, transactions: DataFrame, batch_id: int) -> None:
+        # A replayed batch keeps its verdicts: ``last_seen`` may already have moved past them.
+        if self.verdicts.has(batch_id):
+            return
         version = self.store.profiles.current()
-        profiles = self.store.profiles.read(version)
-        logger.info("scoring with profile version %d", version.number)
+        # Narrowing the lookups to the batch's cards spares a small batch from shuffling them whole.
+        cards = transactions.select("card_id").distinct()
+        profiles = self.store.profiles.read(version).join(cards, "card_id", "left_semi")
         linked = in_arrival_order(transactions)
         if self.last_seen.exists():
-            places = self.last_seen.read().where(F.col("profile_version") == version.number)
+            places = self.last_seen.read().join(cards, "card_id", "left_semi")
+            places = places.where(F.col("profile_version") == version.number)
             linked = continue_from(linked, places.drop("profile_version"))
         verdicts = score_transactions(linked, profiles, self.store.postcodes.read(), self.rules)
-        return verdicts.withColumn("profile_version", F.lit(version.number))
+        self.verdicts.write(verdicts.withColumn("profile_version", F.lit(version.number)), batch_id)
+        logger.info("scored batch %d with profile version %d", batch_id, version.number)

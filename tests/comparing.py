@@ -1,7 +1,9 @@
 """Comparing Spark results with expected rows and with DuckDB."""
 
+import io
 import math
 from collections.abc import Iterable
+from contextlib import redirect_stdout
 from datetime import datetime
 
 import duckdb
@@ -42,6 +44,13 @@ def assert_matches_sql(df: DataFrame, data_dir: str, sql: str) -> None:
     assert_rows(df, result.fetchall())
 
 
+def physical_plan(df: DataFrame) -> str:
+    """What ``explain`` prints for ``df``."""
+    with redirect_stdout(io.StringIO()) as printed:
+        df.explain()
+    return printed.getvalue()
+
+
 def _sorted(rows: Iterable[tuple]) -> list[tuple]:
     def order(row: tuple) -> tuple:
         exact = [repr(value) for value in row if not isinstance(value, float)]
