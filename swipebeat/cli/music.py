@@ -57,7 +57,9 @@ def daily_chart(
     charts.DailyCharts(spark, store).publish(charts.PlayStore(spark, store).plays.read(), spec)
 
 
-def watch_leaders(spark: SparkSession, source: str, output: str, every: float | None = None) -> None:
+def watch_leaders(
+    spark: SparkSession, source: str, output: str, every: float | None = None
+) -> None:
     """Stream: keep the ten most played songs of each day-part as log files arrive."""
     DaypartLeaders(spark, output).run(scan_lines(spark.readStream, source), every)
 

@@ -13,7 +13,8 @@ def import_profiles(spark: SparkSession, source: str, store: str, multiline: boo
 
 def evaluate_classifiers(spark: SparkSession, source: str, output: str) -> None:
     """Train a decision tree and a random forest on a CSV delivery and print their quality."""
-    social.evaluate_classifiers(spark, source, output).orderBy("model", "split_name", "label").show()
+    quality = social.evaluate_classifiers(spark, source, output)
+    quality.orderBy("model", "split_name", "label").show()
 
 
 def train_classifier(spark: SparkSession, store: str, model: str) -> None:

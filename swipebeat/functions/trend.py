@@ -45,7 +45,7 @@ def rounded_deviation(count: Column, total: Column, total_of_squares: Column) ->
 
 
 def observation_weight(plays: Column, mean: Column, deviation: Column, recency: Column) -> Column:
-    """A count's weight in whole tenths: less the further it lies from the mean, null right on it."""
+    """A count's weight in whole tenths: less the further it is from the mean, and null on it."""
     return F.round(F.abs(F.try_divide(deviation, plays - mean)) * recency * 10).cast("bigint")
 
 

@@ -69,7 +69,7 @@ def sweep_cohort_counts(
     ks: tuple[int, ...] = SWEPT_COUNTS,
     seed: int = SEED,
 ) -> DataFrame:
-    """Cluster the plays for each k; replace and return the table ``sweep`` of errors and centres."""
+    """Cluster the plays for each k; replace and return the table ``sweep``."""
     plays = load_artist_plays(spark, activity_path, song_artists_path, output)
     table = SnapshotTable(spark, f"{output}/sweep")
     return table.read(table.replace(kmeans_sweep(plays, ks, seed)))
@@ -83,13 +83,14 @@ def run_campaign(
     The assignment is stored as the table ``assignment`` first, and everything else is worked out
     from that table, so the report and the exports always agree.
     """
-    plays = load_artist_plays(spark, inputs.activity, inputs.song_artists, output).drop("date_epoch")
+    plays = load_artist_plays(spark, inputs.activity, inputs.song_artists, output)
     clicks = scan_csv_positional(spark.read, inputs.clicks, raw.CLICK_FIELDS)
     promoted = scan_csv_positional(
         spark.read, inputs.notification_artists, raw.NOTIFICATION_ARTIST_FIELDS
     )
     assignment = SnapshotTable(spark, f"{output}/assignment")
-    assignment.replace(CohortModel.fit(plays, k, seed).assign(plays).drop("is_known"))
+    model = CohortModel.fit(plays, k, seed)
+    assignment.replace(model.assign(plays).select(*ARTIST_PLAY_KEY, "plays", "cohort"))
     audiences = materialize(Targeting.by_assignment(assignment.read()).audiences())
     best, _ = concurrently(
         spark,
@@ -124,8 +125,10 @@ def read_notification_audiences(spark: SparkSession, output: str) -> DataFrame:
     return exports.read_csv_export(spark, f"{output}/notification_audiences", schema)
 
 
-def export_artist_audiences(audiences: DataFrame, output: str, files: int | None = None) -> DataFrame:
-    """Write all audiences with their cluster ids as ``artist_audiences``; return them as read back."""
+def export_artist_audiences(
+    audiences: DataFrame, output: str, files: int | None = None
+) -> DataFrame:
+    """Write the numbered audiences as ``artist_audiences`` and return them as read back."""
     numbered, path = audience_ids(audiences), f"{output}/artist_audiences"
     exports.write_csv(numbered, path, files)
     return exports.read_csv_export(audiences.sparkSession, path, numbered.schema)

@@ -20,14 +20,11 @@ from swipebeat.sources.tables import Version
 
 logger = logging.getLogger(__name__)
 
-# The history is rewritten only once the scored transactions beside it reach this share of its size.
-HISTORY_COMPACTION_SHARE = 0.05
-
 
 def build_profiles(store: CardStore, policy: LimitPolicy = LimitPolicy()) -> Version:
     """Publish new profiles from the stored history, members and scores."""
-    profiles = card_profiles(store.history.read(), store.members.read(), store.scores.read(), policy)
-    version = store.profiles.replace(profiles)
+    members, scores = store.members.read(), store.scores.read()
+    version = store.profiles.replace(card_profiles(store.history.read(), members, scores, policy))
     logger.info("published card profiles, version %d", version.number)
     return version
 
@@ -47,7 +44,7 @@ def refresh_card_profiles(
         store.spark,
         lambda: import_members(store, member_source),
         lambda: import_scores(store, score_source),
-        lambda: store.history.compact(min_share=HISTORY_COMPACTION_SHARE),
+        store.history.compact,
     )
     return build_profiles(store, policy)
 
@@ -60,7 +57,8 @@ def publish_recent_transactions(store: CardStore, n: int = LimitPolicy.transacti
 def stage_card_details(store: CardStore, n: int = LimitPolicy.transactions) -> Version:
     """Replace the text table of each card's amount statistics, last transaction and holder."""
     stats = card_amount_stats(last_n_transactions(store.history.read(), n))
-    return store.details.replace(join_card_details(stats, store.members.read(), store.scores.read()))
+    details = join_card_details(stats, store.members.read(), store.scores.read())
+    return store.details.replace(details)
 
 
 def update_profile_locations(store: CardStore, transactions: DataFrame) -> Version:

@@ -26,7 +26,7 @@ class PlayStore:
         self.quarantine = SnapshotTable(spark, f"{root}/quarantine")
 
     def line_counts(self) -> DataFrame:
-        """Accounts for every ingested line: counts per song, date and hour, and per reject reason."""
+        """All ingested lines, counted per song, date and hour or else per reject reason."""
         lines = self.plays.read().unionByName(self.quarantine.read(), allowMissingColumns=True)
         return lines.groupBy(*PLAY_COLUMNS, "reject_reason").agg(F.count("*").alias("line_count"))
 
@@ -42,7 +42,9 @@ def ingest_play_log(store: PlayStore, path: str) -> None:
     )
 
 
-def publish_trending_chart(spark: SparkSession, path: str, output: str, spec: ChartSpec) -> DataFrame:
+def publish_trending_chart(
+    spark: SparkSession, path: str, output: str, spec: ChartSpec
+) -> DataFrame:
     """Chart the play log at ``path``, write the chart to ``output`` as text and return it."""
     plays = valid_plays(scan_lines(spark.read, path))
     chart = materialize(trend_chart(daypart_counts(plays), spec))

@@ -54,11 +54,8 @@ class ClosedLoopReplay:
         self.verdicts = BatchFolders(self.spark, f"{output}/verdicts", "period")
         self.history = KeyedTable(self.spark, f"{output}/history", HISTORY_KEY)
         self._feed = SnapshotTable(self.spark, f"{output}/feed", partition_by=("period_start",))
-        self._scores, self._directory = concurrently(
-            self.spark,
-            lambda: materialize(holders.select("card_id", "score")),
-            lambda: materialize(directory),
-        )
+        self._scores = materialize(holders.select("card_id", "score"))
+        self._directory = directory
 
     def run(self, transactions: DataFrame, history: DataFrame) -> DataFrame:
         """Score ``transactions`` starting from ``history``; store and return the verdicts."""

@@ -41,12 +41,13 @@ _EXPECTED_TYPES = dict.fromkeys(PROFILE_HEADER, "string") | {
 def import_profiles(table: SnapshotTable, path: str, multiline: bool = False) -> int:
     """Replace ``table`` with the well-formed records of a CSV delivery; return how many were not.
 
-    Each profile gets a ``profile_id`` from its position in the delivery.
+    A delivery without a ``profile_id`` column gets one from the positions of its records.
     """
     records = scan_csv_inferred(table.spark, path, _EXPECTED_TYPES, multiline)
-    profiles = project_rename(accepted(records), PROFILE_HEADER)
-    numbered = profiles.select(F.monotonically_increasing_id().alias("profile_id"), "*")
-    _, dropped = concurrently(table.spark, lambda: table.replace(numbered), rejected(records).count)
+    if "profile_id" not in records.columns:
+        records = records.withColumn("profile_id", F.monotonically_increasing_id())
+    profiles = project_rename(accepted(records), {"profile_id": "profile_id", **PROFILE_HEADER})
+    _, dropped = concurrently(table.spark, lambda: table.replace(profiles), rejected(records).count)
     logger.info("dropped %d malformed records of %s", dropped, path)
     return dropped
 

@@ -99,21 +99,15 @@ class WordClassifier:
         if self.model is None:
             return []
         trees = [self.model] if self.learner.trees == 1 else self.model.trees
-        names = FEATURES if self.learner.order_per_node else self.encoding.share_names()
-        entries = self.encoding.categories.select("feature", "category_index", "category").collect()
-        values = {(feature, f"{index}.0"): repr(value) for feature, index, value in entries}
+        categories = self.encoding.category_names() if self.learner.order_per_node else {}
+        return [(tree.depth, tree.numNodes, self._rules(tree, categories)) for tree in trees]
 
-        def category_set(match: re.Match) -> str:
-            members = (values.get((match[1], index), "other") for index in match[3].split(","))
-            return f"{match[1]} {match[2]} {{{', '.join(members)}}}"
-
-        def rules(tree: DecisionTreeClassificationModel) -> str:
-            text = tree.toDebugString.partition("\n")[2]
-            text = re.sub(r"feature (\d+)", lambda match: names[int(match[1])], text)
-            text = re.sub(r"(?<=Predict: )(\d+)\.0", lambda m: self.encoding.labels[int(m[1])], text)
-            return re.sub(r"(?<=\()(\w+) (not in|in) \{(.*)\}", category_set, text)
-
-        return [(tree.depth, tree.numNodes, rules(tree)) for tree in trees]
+    def importances(self) -> dict[str, float]:
+        """Each feature's share of the impurity that the model's splits remove."""
+        if self.model is None:
+            return {}
+        by_feature = self.model.featureImportances.toArray().reshape(len(FEATURES), -1)
+        return dict(zip(FEATURES, by_feature.sum(axis=1).tolist(), strict=True))
 
     def save(self, path: str) -> None:
         """Write the model and its encoding to a new folder."""
@@ -140,3 +134,20 @@ class WordClassifier:
         single = learner.trees == 1
         kind = DecisionTreeClassificationModel if single else RandomForestClassificationModel
         return cls(learner, encoding, kind.load(f"{path}/trees"))
+
+    def _rules(
+        self, tree: DecisionTreeClassificationModel, categories: dict[tuple[str, int], str]
+    ) -> str:
+        """Spark's description of a tree, with names in place of all indexes."""
+        features = FEATURES if self.learner.order_per_node else self.encoding.share_names()
+
+        def name_categories(match: re.Match) -> str:
+            feature, test, indexes = match.groups()
+            keys = [(feature, int(float(index))) for index in indexes.split(",")]
+            names = [repr(categories[key]) if key in categories else "other" for key in keys]
+            return f"{feature} {test} {{{', '.join(names)}}}"
+
+        text = tree.toDebugString.partition("\n")[2]
+        text = re.sub(r"feature (\d+)", lambda match: features[int(match[1])], text)
+        text = re.sub(r"(?<=Predict: )(\d+)\.0", lambda m: self.encoding.labels[int(m[1])], text)
+        return re.sub(r"(?<=\()(\w+) (not in|in) \{(.*)\}", name_categories, text)

@@ -118,8 +118,12 @@ def kmeans_sweep(plays: DataFrame, ks: Sequence[int] = SWEPT_COUNTS, seed: int =
 
     models = concurrently(spark, *(partial(fit, k) for k in ks))
     centres = cluster_centres(spark, models)
-    nearest = [F.struct(F.lit(k).alias("k"), F.col(f"nearest_of_{k}").alias("cluster_no")) for k in ks]
-    offsets = [F.col(axis) - F.col(centre) for axis, centre in zip(COORDINATES, CENTRES, strict=True)]
+    nearest = [
+        F.struct(F.lit(k).alias("k"), F.col(f"nearest_of_{k}").alias("cluster_no")) for k in ks
+    ]
+    offsets = [
+        F.col(axis) - F.col(centre) for axis, centre in zip(COORDINATES, CENTRES, strict=True)
+    ]
     error = F.col("plays") * sum(offset * offset for offset in offsets)
     return (
         PipelineModel(models)
@@ -147,7 +151,8 @@ def listener_segments(habits: DataFrame, k: int = COHORTS, seed: int = SEED) ->
     """Add one ``segment`` per user, clustering the standardised logarithms of their habits."""
     measures = ["plays", "artists", "active_days"]
     habits = materialize(habits)
-    moments = habits.agg(*(F.struct(F.avg(F.ln(m)), F.stddev_pop(F.ln(m))) for m in measures)).first()
+    logs = map(F.ln, measures)
+    moments = habits.agg(*(F.struct(F.avg(log), F.stddev_pop(log)) for log in logs)).first()
     if moments[0][0] is None:
         return habits.withColumn("segment", F.lit(None).cast("int"))
     scaled = {
@@ -164,4 +169,5 @@ def _bisect(
     points: DataFrame, coordinates: list[str], weight: str, k: int, seed: int
 ) -> BisectingKMeansModel:
     spread = spread_for_training(points.select(*coordinates, weight), coordinates)
-    return BisectingKMeans(k=k, seed=seed, weightCol=weight).fit(assemble_features(spread, coordinates))
+    estimator = BisectingKMeans(k=k, seed=seed, weightCol=weight)
+    return estimator.fit(assemble_features(spread, coordinates))

@@ -49,7 +49,8 @@ def tree_report(spark: SparkSession, classifiers: Mapping[str, WordClassifier])
         for name, classifier in classifiers.items()
         for number, tree in enumerate(classifier.describe_trees())
     ]
-    return spark.createDataFrame(rows, "model string, tree_no int, depth int, nodes int, rules string")
+    schema = "model string, tree_no int, depth int, nodes int, rules string"
+    return spark.createDataFrame(rows, schema)
 
 
 def tune_depth(
@@ -105,16 +106,19 @@ def compare_split_units(words: DataFrame, seed: int = SPLIT_SEED) -> DataFrame:
 
 
 def _accuracies(counted: Column) -> list[Column]:
+    """Aggregates of the ``counted`` outcomes: rows and accuracy of training and of test."""
+
     def cases(side: str, condition: Column) -> Column:
         matching = F.when(condition & (F.col("split_name") == side), F.col("cases"))
         return F.coalesce(F.sum(matching), F.lit(0))
 
-    rows = {side: cases(side, counted) for side in (TRAIN, TEST)}
     correct = counted & (F.col("prediction") == F.col("label"))
+    rows = {side: cases(side, counted) for side in (TRAIN, TEST)}
+    shares = {side: F.try_divide(cases(side, correct), rows[side]) for side in rows}
     has_both = F.least(*rows.values()) > 0
     return [
-        *(rows[side].alias(f"{side}_rows") for side in rows),
-        *(F.when(has_both, F.try_divide(cases(s, correct), rows[s])).alias(f"{s}_accuracy") for s in rows),
+        *(count.alias(f"{side}_rows") for side, count in rows.items()),
+        *(F.when(has_both, share).alias(f"{side}_accuracy") for side, share in shares.items()),
     ]
 
 

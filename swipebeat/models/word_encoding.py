@@ -19,7 +19,8 @@ from swipebeat.scratch import materialize
 FEATURES = ["word", *COLOURS]
 INDEXES = {"word": "word_ind", "sidebar_color": "sbcolor_ind", "link_color": "lnkcolor_ind"}
 
-# With one more category for all other values, a feature stays below a tree's 3,000 bins.
+# With one more category for all other values, a feature stays below a tree's 3,000 bins. The same
+# bound makes the dictionaries safe to broadcast.
 MAX_CATEGORIES = 2998
 
 
@@ -29,7 +30,8 @@ def word_features(words: DataFrame, max_categories: int = MAX_CATEGORIES) -> Dat
     Null and rare values get the index ``max_categories``. ``decoded_label`` is ``label_ind`` turned
     back into text.
     """
-    dictionary = materialize(string_index(words, ["label", *FEATURES], keep=max_categories))
+    bounded = string_index(words, ["label", *FEATURES], keep=max_categories)
+    dictionary = F.broadcast(materialize(bounded))
     outputs = {"label": "label_ind", **INDEXES}
     indexed = apply_index(words, dictionary, outputs, dict.fromkeys(FEATURES, max_categories))
     indexed = index_to_string(indexed, dictionary, "label", "label_ind", "decoded_label")
@@ -67,6 +69,11 @@ class WordEncoding:
             other[feature] = (size, [a - b for a, b in zip(other[feature][1], kept, strict=True)])
         return cls(labels, categories, other)
 
+    def category_names(self) -> dict[tuple[str, int], str]:
+        """The value behind each feature and index."""
+        entries = self.categories.select("feature", "category_index", "category").collect()
+        return {(feature, index): value for feature, index, value in entries}
+
     def share_names(self) -> list[str]:
         """Readable names of the features that ``as_shares`` makes."""
         return [f"{label} share of {feature}" for feature in FEATURES for label in self.labels]
@@ -97,7 +104,7 @@ class WordEncoding:
             entries = self.categories.where(F.col("feature") == feature).select(
                 F.col("category").alias(feature), "category_index", "rows"
             )
-            words = words.join(entries, feature, "left").select(
+            words = words.join(F.broadcast(entries), feature, "left").select(
                 *words.columns,
                 F.coalesce("category_index", F.lit(other_index)).alias(INDEXES[feature]),
                 F.coalesce("rows", F.lit(other_rows)).alias(f"{feature}_rows"),

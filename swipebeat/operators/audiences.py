@@ -54,7 +54,7 @@ class Targeting:
 
     @classmethod
     def by_assignment(cls, assigned: DataFrame) -> "Targeting":
-        """Target the cohorts that a model has given to the rows of a stored table of artist plays."""
+        """Target the cohorts that a model has given to a stored table of artist plays."""
         members = assigned.groupBy("userid", "cohort").agg(F.sum("plays").alias("plays"))
         return cls(
             *concurrently(

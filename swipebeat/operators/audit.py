@@ -40,7 +40,8 @@ def audit_card_inputs(records: DataFrame, holders: DataFrame, directory: DataFra
 
 
 def _summarize_by_card(records: DataFrame, directory: DataFrame) -> DataFrame:
-    winners = [F.max_by(name, "line_no").alias(name) for name in ("member_id", "postcode", "status")]
+    checked_columns = ("member_id", "postcode", "status")
+    winners = [F.max_by(name, "line_no").alias(name) for name in checked_columns]
     kept, status = F.col("reject_reason").isNull(), F.col("status")
     return (
         check_transaction_records(records)

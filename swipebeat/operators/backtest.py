@@ -81,7 +81,7 @@ def with_prior_limit(history: DataFrame, policy: LimitPolicy = LimitPolicy()) ->
 def limit_versions(
     history: DataFrame, policy: LimitPolicy = LimitPolicy(), refresh_seconds: int = REFRESH_SECONDS
 ) -> DataFrame:
-    """Every limit and last place that periodic refreshes would have published, with its validity."""
+    """Every limit and last place that periodic refreshes would have published, and when."""
 
     def first_refresh_after(seconds: str) -> Column:
         return period_start(F.col(seconds), refresh_seconds) + refresh_seconds

@@ -80,7 +80,9 @@ def profile_changes(old: DataFrame, new: DataFrame) -> DataFrame:
     """The cards ``added``, ``removed`` or ``changed`` in limit or last place between snapshots."""
 
     def side(profiles: DataFrame, name: str) -> DataFrame:
-        names = {"ucl": f"{name}_ucl", "postcode": f"{name}_postcode", "transaction_dt": f"{name}_dt"}
+        names = {
+            "ucl": f"{name}_ucl", "postcode": f"{name}_postcode", "transaction_dt": f"{name}_dt"
+        }
         renamed = project_rename(profiles, {"card_id": "card_id", **names})
         return renamed.withColumn(f"in_{name}", F.lit(True))
 

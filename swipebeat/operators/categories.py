@@ -31,7 +31,7 @@ def category_counts(
 
 
 def rank_categories(counts: DataFrame, keep: int | None = None) -> DataFrame:
-    """The dictionary of counted categories: all of them, or each feature's ``keep`` most frequent."""
+    """The dictionary of counted categories: all, or each feature's ``keep`` most frequent."""
     order = [F.desc("occurrences"), "category"]
     if keep is None:
         return number_rows(counts, ["feature"], order, "category_index")
@@ -75,7 +75,7 @@ def apply_index(
 def index_to_string(
     df: DataFrame, dictionary: DataFrame, feature: str, index: str, output: str
 ) -> DataFrame:
-    """Add the column ``output``: the category of ``feature`` that the column ``index`` stands for."""
+    """Add ``output``: the category of ``feature`` that the column ``index`` stands for."""
     entries = dictionary.where(F.col("feature") == feature).select(
         F.col("category_index").alias("_index"), F.col("category").alias(output)
     )

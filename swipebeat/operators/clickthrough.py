@@ -51,7 +51,7 @@ def ctr_by_matched_click(targeting: Targeting, promoted: DataFrame, clicks: Data
     """Click-through counted over plays matched to clicks, for comparison with older reports.
 
     A user only gets a notification id by clicking, so the rate is 1 for every notification and 0
-    under the null id. The pairs of plays and clicks are counted by multiplying, not by listing them.
+    under the null id. Pairs of plays and clicks are counted by multiplying, never listed.
     """
     click_counts = clicks.groupBy(CLICKER).agg(F.count("*").alias("clicks"))
     listings = promoted.groupBy("notificationid", F.col("artistid").alias("topartistid")).agg(
@@ -145,8 +145,14 @@ def targeting_lift(targeting: Targeting, promoted: DataFrame, clicks: DataFrame)
         .join(clicked, "notificationid", "left")
         .fillna(0)
         .withColumn("untargeted", everyone - F.col("targeted"))
-        .select("notificationid", "targeted", "targeted_clickers", "untargeted", "untargeted_clickers")
-        .withColumn("lift", F.try_divide(*rates))
+        .select(
+            "notificationid",
+            "targeted",
+            "targeted_clickers",
+            "untargeted",
+            "untargeted_clickers",
+            F.try_divide(*rates).alias("lift"),
+        )
     )
 
 

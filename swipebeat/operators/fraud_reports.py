@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from itertools import product
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from swipebeat.functions.dates import utc_date
@@ -39,6 +39,19 @@ def daily_report(verdicts: DataFrame, directory: DataFrame) -> DataFrame:
     )
 
 
+def verdict_differences(live: DataFrame, backfill: DataFrame) -> DataFrame:
+    """The messages that two scorings of one feed give different reasons, with both verdicts."""
+
+    def outcome(name: str) -> list[Column]:
+        return [F.col(column).alias(f"{name}_{column}") for column in ("status", "reasons")]
+
+    return (
+        live.select("msg_offset", "card_id", "transaction_dt", *outcome("live"))
+        .join(backfill.select("msg_offset", *outcome("backfill")), "msg_offset")
+        .where(F.col("live_reasons") != F.col("backfill_reasons"))
+    )
+
+
 def threshold_sweep(
     cases: DataFrame,
     sigmas: Sequence[int] = (2, 3, 4),

@@ -32,5 +32,7 @@ def upsert_columns(target: DataFrame, updates: DataFrame, keys: Sequence[str]) -
     changed = [name for name in updates.columns if name not in keys]
     incoming = updates.select(*keys, F.struct(*changed).alias("_update"))
     update = F.col("_update")
-    merged = {name: F.when(update.isNull(), F.col(name)).otherwise(update[name]) for name in changed}
+    merged = {
+        name: F.when(update.isNull(), F.col(name)).otherwise(update[name]) for name in changed
+    }
     return target.join(incoming, list(keys), "full").withColumns(merged).select(target.columns)

@@ -1,22 +1,32 @@
 """A spending limit that moves with every transaction instead of with every refresh.
 
-Whether an amount is accepted depends on all earlier decisions for its card, so this is the one
-place where a card's messages must pass through a single task. Spark sorts them, spilling if need
-be, and they stream through Python with only the card's current list in memory.
+Each card has a list of its last accepted amounts. Whether an amount is accepted depends on all
+earlier decisions, which no window can express, so sorted rows stream through a little Python that
+keeps only the current list in memory.
+
+A very busy card's messages are cut into pieces that run in parallel. Each piece starts from a
+guess, and is run again until it starts from exactly the list that the piece before it ended with.
+As a list soon forgets how it started, the second guess is nearly always the last.
 """
 
 import math
 from collections import deque
 from collections.abc import Callable, Iterator
 from itertools import groupby, islice
+from operator import itemgetter
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from swipebeat.functions.rules import AMOUNT_TOLERANCE, LimitPolicy, fires, rule_over_ucl
 from swipebeat.operators.card_profiles import last_n_transactions
+from swipebeat.scratch import materialize
+
+PIECE_ROWS = 50_000
 
+_PIECE = ["card_id", "piece"]
 _ROWS_PER_BATCH = 10_000
 
 
@@ -27,23 +37,71 @@ def starting_lists(history: DataFrame, policy: LimitPolicy) -> DataFrame:
     return recent.groupBy("card_id").agg(oldest_first["amount"].alias("amounts"))
 
 
-def roll_limits(transactions: DataFrame, lists: DataFrame, policy: LimitPolicy) -> DataFrame:
+def roll_limits(
+    transactions: DataFrame, lists: DataFrame, policy: LimitPolicy, piece_rows: int = PIECE_ROWS
+) -> DataFrame:
     """Give each transaction the ``ucl`` of its card's list, which it joins unless ``over_limit``.
 
     A card's last transaction also carries the list as it ends up, in ``amounts``.
     """
-    # A card's list has no offset, so it sorts ahead of the card's transactions.
-    rows = (
-        transactions.select("msg_offset", "card_id", "amount", F.lit(None).cast("double").alias("ucl"))
-        .unionByName(lists, allowMissingColumns=True)
-        .repartition("card_id")
-        .sortWithinPartitions("card_id", "msg_offset")
+    busy = (
+        transactions.groupBy("card_id")
+        .agg(
+            F.ceil(F.count("*") / piece_rows).alias("pieces"),
+            F.min("msg_offset").cast("double").alias("first"),
+            F.max("msg_offset").cast("double").alias("last"),
+        )
+        .where(F.col("pieces") > 1)
+    )
+    # Pieces are numbered backwards, so that every card's last one is 0.
+    last_piece = F.lit(0).cast("bigint")
+    rows, starts = (df.withColumn("piece", last_piece) for df in (transactions, lists))
+    if not busy.isEmpty():
+        busy = materialize(busy)
+        from_end = (F.col("last") - F.col("msg_offset")) / (F.col("last") - F.col("first") + 1)
+        piece = F.coalesce(F.floor(from_end * F.col("pieces")), last_piece)
+        rows = transactions.join(busy, "card_id", "left").withColumn("piece", piece)
+        busy_starts = _piece_starts(rows.where(F.col("pieces").isNotNull()), lists, policy)
+        starts = starts.join(busy, "card_id", "left_anti").unionByName(busy_starts)
+    return _roll(rows, starts, policy).select(
+        "msg_offset",
+        "card_id",
+        "amount",
+        "ucl",
+        fires(rule_over_ucl(F.col("amount"), F.col("ucl"))).alias("over_limit"),
+        F.when(F.col("piece") == last_piece, F.col("amounts")).alias("amounts"),
     )
-    rolled = rows.mapInArrow(_roller(policy.transactions, policy.sigmas), rows.schema)
-    return rolled.withColumn("over_limit", fires(rule_over_ucl(F.col("amount"), F.col("ucl"))))
 
 
-def _roller(size: int, sigmas: float) -> Callable[..., Iterator[pa.RecordBatch]]:
+def _piece_starts(rows: DataFrame, lists: DataFrame, policy: LimitPolicy) -> DataFrame:
+    """The list that each piece starts from. Every pass settles at least one more piece per card."""
+    previous = F.lead("piece").over(Window.partitionBy("card_id").orderBy("piece"))
+    pieces = rows.select(_PIECE).distinct().withColumn("previous", previous)
+    starts = materialize(pieces.join(lists, "card_id", "left").withColumn("is_new", F.lit(True)))
+    while not (untried := starts.where("is_new")).isEmpty():
+        rolled = _roll(rows.join(untried, _PIECE, "left_semi"), untried, policy)
+        ends = rolled.select(*_PIECE, "amounts").dropna().toDF("card_id", "previous", "handed_on")
+        guess = F.coalesce("handed_on", "amounts")
+        revised = {"amounts": guess, "is_new": ~guess.eqNullSafe(F.col("amounts"))}
+        joined = starts.join(ends, ["card_id", "previous"], "left")
+        starts = materialize(joined.withColumns(revised).drop("handed_on"))
+    return starts.select(*_PIECE, "amounts")
+
+
+def _roll(rows: DataFrame, starts: DataFrame, policy: LimitPolicy) -> DataFrame:
+    """Add each row's ``ucl``, and to the last row of each piece the resulting ``amounts``."""
+    # A starting list has no offset, so it sorts ahead of its piece's transactions.
+    ordered = (
+        rows.select(*_PIECE, "msg_offset", "amount", F.lit(None).cast("double").alias("ucl"))
+        .unionByName(starts.select(*_PIECE, "amounts"), allowMissingColumns=True)
+        .repartition(*_PIECE)
+        .sortWithinPartitions(*_PIECE, "msg_offset")
+    )
+    roller = _roller(policy.transactions, policy.sigmas, to_arrow_schema(ordered.schema))
+    return ordered.mapInArrow(roller, ordered.schema)
+
+
+def _roller(size: int, sigmas: float, schema: pa.Schema) -> Callable[..., Iterator[pa.RecordBatch]]:
     """The task's function. It is a closure so that executors do not need this package installed."""
 
     def limit_of(amounts: deque[float]) -> float | None:
@@ -53,11 +111,11 @@ def _roller(size: int, sigmas: float) -> Callable[..., Iterator[pa.RecordBatch]]
         mean = pivot + sum(amount - pivot for amount in amounts) / count
         return mean + sigmas * math.dist(amounts, [mean] * count) / math.sqrt(count)
 
-    def roll_card(rows: Iterator[dict]) -> Iterator[dict]:
+    def roll_piece(rows: Iterator[dict]) -> Iterator[dict]:
         accepted, limit, last = deque(maxlen=size), None, None
         for row in rows:
             if row["msg_offset"] is None:
-                accepted.extend(row["amounts"])
+                accepted.extend(row["amounts"] or ())
                 limit = limit_of(accepted)
                 continue
             if last:
@@ -70,18 +128,9 @@ def _roller(size: int, sigmas: float) -> Callable[..., Iterator[pa.RecordBatch]]
             yield last | {"amounts": list(accepted)}
 
     def roll(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        schema = pa.schema(
-            {
-                "msg_offset": pa.int64(),
-                "card_id": pa.string(),
-                "amount": pa.float64(),
-                "ucl": pa.float64(),
-                "amounts": pa.list_(pa.float64()),
-            }
-        )
         rows = (row for batch in batches for row in batch.to_pylist())
-        cards = groupby(rows, key=lambda row: row["card_id"])
-        rolled = (row for _, card_rows in cards for row in roll_card(card_rows))
+        pieces = groupby(rows, key=itemgetter(*_PIECE))
+        rolled = (row for _, piece in pieces for row in roll_piece(piece))
         while chunk := list(islice(rolled, _ROWS_PER_BATCH)):
             yield pa.RecordBatch.from_pylist(chunk, schema)
 

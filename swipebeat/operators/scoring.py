@@ -36,7 +36,7 @@ def previous_place(window: WindowSpec) -> dict[str, Column]:
 
 
 def in_arrival_order(transactions: DataFrame, *within: str) -> DataFrame:
-    """Link each transaction to the card's previous one to arrive, restarting for each ``within``."""
+    """Link each transaction to the card's previous one to arrive, anew for each ``within``."""
     keys, slices = ["card_id", *within], [_offset_slice()]
     return sliced_window(transactions, keys, ["msg_offset"], slices, previous_place, before=1)
 

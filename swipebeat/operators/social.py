@@ -27,7 +27,7 @@ def filter_confident_labels(profiles: DataFrame, labels: Sequence[str] = LABELS)
 
 
 def explode_words(profiles: DataFrame) -> DataFrame:
-    """One row per word of each post that is not a stop word, with the profile's label and colours."""
+    """One row per word of each post, stop words aside, with the profile's label and colours."""
     words = F.posexplode(remove_stop_words(tokenize(F.col("tweet_text")))).alias("offset", "word")
     return profiles.select("*", words).select(
         "profile_id",
@@ -58,7 +58,8 @@ def train_test_split(
     seed: int = SPLIT_SEED,
 ) -> DataFrame:
     """Add ``split_name``; rows that agree on ``keys`` land on the same side."""
-    return df.withColumn("split_name", F.when(draw(keys, seed) < train_share, TRAIN).otherwise(TEST))
+    side = F.when(draw(keys, seed) < train_share, TRAIN).otherwise(TEST)
+    return df.withColumn("split_name", side)
 
 
 def distinctive_words(words: DataFrame, n: int = 25, min_profiles: int = 5) -> DataFrame:

@@ -68,7 +68,7 @@ def baselines(buckets: DataFrame, item: str = "songid") -> DataFrame:
 
 
 def join_chart_window(buckets: DataFrame, spec: ChartSpec) -> DataFrame:
-    """Repeat each bucket for every ``chart_date`` that sees it, with its time ``x`` in that window."""
+    """Repeat each bucket for every ``chart_date`` that sees it, with its time ``x`` there."""
     days_ahead = F.col("_days_ahead")
     day_start = (spec.window_days - days_ahead) * DAY_UNITS
     return (
@@ -85,8 +85,8 @@ def join_chart_window(buckets: DataFrame, spec: ChartSpec) -> DataFrame:
 def weighted_slope(df: DataFrame, keys: Sequence[str], x: str, y: str, weight: str) -> DataFrame:
     """Per key, the ``slope`` of the weighted least-squares line through whole-number points.
 
-    ``observations`` counts the rows and ``points`` those with a positive weight. The sums are exact.
-    The slope is null unless the points have at least two different ``x``.
+    ``observations`` counts the rows and ``points`` those with a positive weight. The sums are
+    exact. The slope is null unless the points have at least two different ``x``.
     """
     w = F.when(F.col(weight) > 0, F.col(weight).cast(EXACT_INTEGER))
     wx, wy = w * F.col(x), w * F.col(y)

@@ -40,7 +40,9 @@ promotions AS (
     SELECT DISTINCT notificationid, artistid AS topartistid
     FROM notification_artists WHERE notificationid IS NOT NULL
 ),
-targets AS (SELECT DISTINCT notificationid, userid FROM promotions JOIN audiences USING (topartistid)),
+targets AS (
+    SELECT DISTINCT notificationid, userid FROM promotions JOIN audiences USING (topartistid)
+),
 clickers AS (SELECT DISTINCT notificationid, userid, true AS clicked FROM notification_clicks),
 rates AS (
     SELECT notificationid, topartistid, count(*) AS notifiedcount, count(clicked) AS clickedcount,
@@ -102,7 +104,9 @@ inside AS (
     SELECT notificationid, count(*) AS users, count(clicked) AS hits
     FROM targets LEFT JOIN clickers USING (notificationid, userid) GROUP BY ALL
 ),
-overall AS (SELECT notificationid, count(*) AS hits FROM clickers JOIN members USING (userid) GROUP BY ALL),
+overall AS (
+    SELECT notificationid, count(*) AS hits FROM clickers JOIN members USING (userid) GROUP BY ALL
+),
 counts AS (
     SELECT notificationid, coalesce(users, 0) AS targeted,
            coalesce(inside.hits, 0) AS targeted_clickers,

@@ -10,13 +10,18 @@ from swipebeat.operators.history import history_from_records
 from swipebeat.operators.messages import transactions_of
 from swipebeat.operators.postcodes import postcode_directory
 from swipebeat.operators.scoring import in_arrival_order, score_transactions
-from swipebeat.scratch import scratch_folder
+from swipebeat.scratch import materialize, scratch_folder
 from swipebeat.session import concurrently
 from swipebeat.sources.raw import raw_table
 
 
 class CardInputs:
-    """Lazy views of the raw card tables in ``data_dir``."""
+    """Views of the raw card tables in ``data_dir``.
+
+    The directory and the profiles are stored before they are used, as they are in production. Spark
+    then knows whether it can broadcast them, and if not it can split a busy key's side of the join,
+    which it cannot do against a result that is still partitioned by that key.
+    """
 
     def __init__(self, spark: SparkSession, data_dir: str):
         self.spark = spark
@@ -38,9 +43,13 @@ class CardInputs:
         """The live feed's messages, unparsed."""
         return raw_table(self.spark, self.data_dir, "pos_messages")
 
+    def postcode_records(self) -> DataFrame:
+        """The postcode file's records, unchecked."""
+        return raw_table(self.spark, self.data_dir, "postcode_geo")
+
     def directory(self) -> DataFrame:
-        """The coordinates and state of each postcode."""
-        return postcode_directory(raw_table(self.spark, self.data_dir, "postcode_geo"))
+        """The coordinates and state of each postcode, stored."""
+        return materialize(postcode_directory(self.postcode_records()))
 
     def history(self) -> DataFrame:
         """One transaction per card and second."""
@@ -55,14 +64,17 @@ class CardInputs:
         return transactions_of(self.messages())
 
     def profiles(self, history: DataFrame | None = None) -> DataFrame:
-        """The profiles that ``history`` gives, by default the folder's own."""
+        """The profiles that ``history`` gives, by default the folder's own, stored."""
         history = self.history() if history is None else history
-        return card_profiles(history, self.members(), self.scores())
+        return materialize(card_profiles(history, self.members(), self.scores()))
+
+    def lookups(self, history: DataFrame | None = None) -> list[DataFrame]:
+        """The profiles and the directory, which is what scoring needs."""
+        return concurrently(self.spark, lambda: self.profiles(history), self.directory)
 
-    def verdicts(self, profiles: DataFrame | None = None) -> DataFrame:
-        """The verdicts that the live stream gives with ``profiles``, by default the folder's own."""
-        profiles = self.profiles() if profiles is None else profiles
-        return score_transactions(in_arrival_order(self.transactions()), profiles, self.directory())
+    def verdicts(self, profiles: DataFrame, directory: DataFrame) -> DataFrame:
+        """The verdicts that the live stream gives."""
+        return score_transactions(in_arrival_order(self.transactions()), profiles, directory)
 
     def empty_store(self) -> CardStore:
         """A new store that lasts as long as the application."""
@@ -74,7 +86,7 @@ class CardInputs:
         concurrently(
             self.spark,
             lambda: store.history.upsert(self.history()),
-            lambda: store.postcodes.replace(self.directory()),
+            lambda: store.postcodes.replace(postcode_directory(self.postcode_records())),
             lambda: store.members.upsert(self.members().withColumn("import_run", F.lit(0))),
             lambda: import_scores(store, self.scores()),
         )

@@ -3,14 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from swipebeat.jobs import card_profiles as profile_jobs
+from swipebeat.jobs.card_store import CardStore
 from swipebeat.jobs.fraud import merge_verdicts
 from swipebeat.operators import backtest
 from swipebeat.operators.audit import audit_card_inputs
-from swipebeat.operators.card_profiles import card_limits, profile_changes
+from swipebeat.operators.card_profiles import card_limits, card_profiles, profile_changes
 from swipebeat.operators.history import HISTORY_KEY
 from swipebeat.operators.sketches import amount_quantiles
 from swipebeat.plans.card_inputs import CardInputs
-from swipebeat.scratch import materialize
 
 
 def card_profile_build(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -22,20 +22,15 @@ def card_profile_build(spark: SparkSession, data_dir: str) -> DataFrame:
 def card_profile_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """The profiles that one refresh cycle publishes after the whole feed has been scored."""
     inputs = CardInputs(spark, data_dir)
-    store = inputs.empty_store()
-    history = store.history.upsert(inputs.history())
-    merge_verdicts(store, inputs.verdicts(inputs.profiles(history)))
+    store, _ = _after_scoring(inputs)
     version = profile_jobs.refresh_card_profiles(store, inputs.members(), inputs.scores())
     return store.profiles.read(version)
 
 
 def profile_refresh_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cards that a refresh after the feed removes, or whose limit or last place it changes."""
-    inputs = CardInputs(spark, data_dir)
-    store = inputs.empty_store()
-    old = materialize(inputs.profiles(store.history.upsert(inputs.history())))
-    merge_verdicts(store, inputs.verdicts(old))
-    return profile_changes(old, card_limits(store.history.read()))
+    store, old_profiles = _after_scoring(CardInputs(spark, data_dir))
+    return profile_changes(old_profiles, card_limits(store.history.read()))
 
 
 def recent_genuine_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -54,10 +49,7 @@ def card_details_staging(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def history_upsert_scored(spark: SparkSession, data_dir: str) -> DataFrame:
     """The history after the scored feed has been merged into it, with each row's origin."""
-    inputs = CardInputs(spark, data_dir)
-    store = inputs.empty_store()
-    history = store.history.upsert(inputs.history())
-    merge_verdicts(store, inputs.verdicts(inputs.profiles(history)))
+    store, _ = _after_scoring(CardInputs(spark, data_dir))
     return store.history.read().drop("row_key")
 
 
@@ -65,7 +57,7 @@ def profile_location_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The profiles after the feed has moved each card's last place and time."""
     inputs = CardInputs(spark, data_dir)
     store = inputs.empty_store()
-    store.profiles.replace(inputs.profiles())
+    store.profiles.replace(card_profiles(inputs.history(), inputs.members(), inputs.scores()))
     return store.profiles.read(profile_jobs.update_profile_locations(store, inputs.transactions()))
 
 
@@ -95,3 +87,11 @@ def card_input_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_amount_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated median and tail amounts of genuine and fraudulent transactions per month."""
     return amount_quantiles(CardInputs(spark, data_dir).history())
+
+
+def _after_scoring(inputs: CardInputs) -> tuple[CardStore, DataFrame]:
+    """A store whose history includes the scored feed, and the profiles that it was scored by."""
+    store = inputs.empty_store()
+    profiles, directory = inputs.lookups(store.history.upsert(inputs.history()))
+    merge_verdicts(store, inputs.verdicts(profiles, directory))
+    return store, profiles

@@ -16,7 +16,7 @@ def epoch_seconds(text: str) -> str:
 
 
 def kilometres(here: str, there: str) -> str:
-    """An expression for the distance between two rows of ``directory``, by the chord between them."""
+    """An expression for the distance between two rows of ``directory``, from their chord."""
     axes = (
         "cos(radians({0}.lat)) * cos(radians({0}.lon))",
         "cos(radians({0}.lat)) * sin(radians({0}.lon))",
@@ -48,7 +48,7 @@ def profiles_from(history: str, name: str, members: str = "card_member") -> str:
 
 
 def verdicts_from(messages: str, profiles: str, name: str, order: str = "m.msg_offset") -> str:
-    """The table ``name``: ``messages`` scored against ``profiles``, each card's taken in ``order``."""
+    """The table ``name``: ``messages`` scored against ``profiles``, each card's in ``order``."""
     return f"""
 {name} AS MATERIALIZED (
     SELECT linked.*, {kilometres("here", "there")} AS km,
@@ -63,7 +63,8 @@ def verdicts_from(messages: str, profiles: str, name: str, order: str = "m.msg_o
            if(reasons = '', 'GENUINE', 'FRAUD') AS status
     FROM (
         SELECT m.*, p.ucl, p.score,
-               if(row_number() OVER card = 1, p.postcode, lag(m.postcode) OVER card) AS prev_postcode,
+               if(row_number() OVER card = 1, p.postcode, lag(m.postcode) OVER card)
+                   AS prev_postcode,
                coalesce(lag(m.transaction_dt) OVER card, p.transaction_dt) AS prev_dt
         FROM {messages} m LEFT JOIN {profiles} p ON m.card_id = p.card_id
         WINDOW card AS (PARTITION BY m.card_id ORDER BY {order})
@@ -124,7 +125,8 @@ checked_messages AS MATERIALIZED (
                WHEN doc IS NULL THEN 'bad_json'
                WHEN NOT list_has_all({_FIELDS}, json_keys(doc)) THEN 'unknown_key'
                WHEN NOT list_has_all(json_keys(doc), {_FIELDS})
-                 OR list_has_any(json_type(doc, '$.*'), ['NULL', 'ARRAY', 'OBJECT']) THEN 'bad_field'
+                 OR list_has_any(json_type(doc, '$.*'), ['NULL', 'ARRAY', 'OBJECT'])
+                   THEN 'bad_field'
                WHEN NOT (regexp_full_match(doc->>'amount', '{DECIMAL_NUMBER}') AND isfinite(amount))
                  OR amount IS NULL THEN 'bad_amount'
                WHEN transaction_dt IS NULL THEN 'bad_date'
@@ -197,7 +199,8 @@ WHERE o.postcode IS DISTINCT FROM n.postcode OR o.transaction_dt IS DISTINCT FRO
 
 RECENT_GENUINE_TRANSACTIONS = f"""
 WITH {HISTORY}
-SELECT card_id, row_number() OVER (PARTITION BY card_id ORDER BY transaction_dt DESC)::INT AS txrank,
+SELECT card_id,
+       row_number() OVER (PARTITION BY card_id ORDER BY transaction_dt DESC)::INT AS txrank,
        transaction_dt, member_id, amount, postcode, pos_id
 FROM history WHERE status = 'GENUINE' QUALIFY txrank <= 10"""
 

@@ -41,7 +41,9 @@ def trending_chart_week_window(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def trending_chart_day_axis(spark: SparkSession, data_dir: str) -> DataFrame:
     """The top 100 over three whole days, all weighing the same; a song is out after any gap."""
-    spec = replace(CHART_WEEK, window_days=3, whole_days=True, favour_recent=False, stop_at_gap=True)
+    spec = replace(
+        CHART_WEEK, window_days=3, whole_days=True, favour_recent=False, stop_at_gap=True
+    )
     return charts.trend_chart(_buckets(spark, data_dir), spec)
 
 

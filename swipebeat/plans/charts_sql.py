@@ -145,5 +145,6 @@ SELECT chart_date, count(chart_position)::INT AS charted,
        coalesce(sum(plays), 0)::BIGINT AS day_plays,
        coalesce(sum(plays) FILTER (chart_position IS NOT NULL), 0)::BIGINT AS charted_plays,
        charted_plays / nullif(day_plays, 0) AS play_share
-FROM chart_dates LEFT JOIN (FROM chart FULL JOIN played USING (chart_date, songid)) USING (chart_date)
+FROM chart_dates
+LEFT JOIN (FROM chart FULL JOIN played USING (chart_date, songid)) USING (chart_date)
 GROUP BY chart_date"""

@@ -3,8 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from swipebeat.plans.card_inputs import CardInputs
-from swipebeat.scratch import materialize, scratch_folder
-from swipebeat.session import concurrently
+from swipebeat.scratch import scratch_folder
 from swipebeat.sources.raw import raw_stream
 from swipebeat.streaming.base import StreamJob
 from swipebeat.streaming.transactions import CardBursts, MessageCounts, MessageEnrichment
@@ -17,10 +16,7 @@ def stream_message_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_message_enrichment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each live transaction with its card's profile and the coordinates of both postcodes."""
-    inputs = CardInputs(spark, data_dir)
-    profiles, directory = concurrently(
-        spark, lambda: materialize(inputs.profiles()), lambda: materialize(inputs.directory())
-    )
+    profiles, directory = CardInputs(spark, data_dir).lookups()
     job = MessageEnrichment(profiles, directory, scratch_folder(spark, "enrichment"))
     return _stream_through(job, data_dir)
 

@@ -13,9 +13,15 @@ from swipebeat.operators.card_profiles import (
 )
 from swipebeat.operators.messages import PAYLOAD_FIELDS
 from swipebeat.operators.postcodes import with_distance
-from swipebeat.operators.scoring import continue_from, in_time_order
+from swipebeat.operators.scoring import (
+    continue_from,
+    in_arrival_order,
+    in_time_order,
+    score_transactions,
+)
 from swipebeat.plans.card_inputs import CardInputs
-from swipebeat.scratch import scratch_folder
+from swipebeat.scratch import materialize, scratch_folder
+from swipebeat.session import concurrently
 
 VERDICT_COLUMNS = [
     "msg_offset",
@@ -39,16 +45,25 @@ def message_validation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fraud_scoring_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """The verdict of every usable message when the feed is scored in transaction-time order."""
+    inputs, output = CardInputs(spark, data_dir), scratch_folder(spark, "backfill")
+    verdicts = fraud_jobs.backfill_verdicts(inputs.messages(), *inputs.lookups(), output)
+    return verdicts.select(VERDICT_COLUMNS)
+
+
+def verdict_order_differences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The messages whose reasons would have been others had the feed arrived in time order."""
     inputs = CardInputs(spark, data_dir)
-    verdicts = fraud_jobs.backfill_verdicts(
-        inputs.messages(), inputs.profiles(), inputs.directory(), scratch_folder(spark, "backfill")
+    transactions, lookups = materialize(inputs.transactions()), inputs.lookups()
+    return fraud_reports.verdict_differences(
+        live=score_transactions(in_arrival_order(transactions), *lookups),
+        backfill=score_transactions(in_time_order(transactions), *lookups),
     )
-    return verdicts.select(VERDICT_COLUMNS)
 
 
 def verdict_json_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every live verdict beside its transaction and profile values as JSON."""
-    verdicts = CardInputs(spark, data_dir).verdicts()
+    inputs = CardInputs(spark, data_dir)
+    verdicts = inputs.verdicts(*inputs.lookups())
     return fraud_jobs.export_verdicts(verdicts, f"{scratch_folder(spark, 'export')}/verdicts")
 
 
@@ -63,16 +78,20 @@ def fraud_closed_loop_replay(spark: SparkSession, data_dir: str) -> DataFrame:
 def fraud_daily_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Live verdicts, blocked money and the reasons behind them per day and state."""
     inputs = CardInputs(spark, data_dir)
-    return fraud_reports.daily_report(inputs.verdicts(), inputs.directory())
+    profiles, directory = inputs.lookups()
+    return fraud_reports.daily_report(inputs.verdicts(profiles, directory), directory)
 
 
 def fraud_threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many transactions and cards, and how much money, other thresholds would block."""
     inputs = CardInputs(spark, data_dir)
     stats = card_amount_stats(last_n_transactions(inputs.history()))
-    cards = join_card_details(stats, inputs.members(), inputs.scores()).select(*stats.columns, "score")
+    details = join_card_details(stats, inputs.members(), inputs.scores())
+    cards, directory = concurrently(
+        spark, lambda: materialize(details.select(*stats.columns, "score")), inputs.directory
+    )
     linked = continue_from(in_time_order(inputs.transactions()), cards)
-    return fraud_reports.threshold_sweep(with_distance(linked, inputs.directory()))
+    return fraud_reports.threshold_sweep(with_distance(linked, directory))
 
 
 def fraud_rule_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:

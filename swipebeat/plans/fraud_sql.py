@@ -26,6 +26,14 @@ WITH {BACKFILL}
 SELECT msg_offset, card_id, transaction_dt, prev_postcode, prev_dt, km, status, reasons
 FROM verdicts"""
 
+VERDICT_ORDER_DIFFERENCES = f"""
+WITH {BACKFILL}, {verdicts_from("messages", "profiles", "live")}
+SELECT msg_offset, live.card_id, live.transaction_dt,
+       live.status AS live_status, live.reasons AS live_reasons,
+       verdicts.status AS backfill_status, verdicts.reasons AS backfill_reasons
+FROM live JOIN verdicts USING (msg_offset)
+WHERE live.reasons != verdicts.reasons"""
+
 FRAUD_DAILY_REPORT = f"""
 WITH {LIVE_VERDICTS}
 SELECT make_timestamp(transaction_dt * 1000000)::DATE AS txn_date, state_name, count(*) AS messages,

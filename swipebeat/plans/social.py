@@ -46,16 +46,19 @@ def class_top_words(spark: SparkSession, data_dir: str) -> DataFrame:
     return social.distinctive_words(profile_words(spark, data_dir))
 
 
+def label_confusion_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often each of the experts' labels occurs with each of the annotators'."""
+    return metrics.confusion_counts(social.annotator_cases(_profiles(spark, data_dir)))
+
+
 def label_confusion_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The annotators' labels cross-tabulated against the experts'."""
-    counts = metrics.confusion_counts(social.annotator_cases(_profiles(spark, data_dir)))
-    return metrics.confusion_matrix(counts, social.LABELS)
+    return metrics.confusion_matrix(label_confusion_counts(spark, data_dir), social.LABELS)
 
 
 def label_class_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Precision, recall and F1 per class of the annotators' labels against the experts'."""
-    counts = metrics.confusion_counts(social.annotator_cases(_profiles(spark, data_dir)))
-    return metrics.class_metrics(counts)
+    return metrics.class_metrics(label_confusion_counts(spark, data_dir))
 
 
 def label_accuracy_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -82,8 +85,14 @@ def tree_rules_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return experiments.tree_report(spark, classifiers)
 
 
+def classifier_feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of what the decision tree learns comes from the word and from each colour."""
+    tree = experiments.train_classifiers(_split_words(spark, data_dir), {"tree": TREE})["tree"]
+    return spark.createDataFrame(tree.importances().items(), "feature string, importance double")
+
+
 def unlabelled_profile_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One label for each profile without a reliable one, from a forest that was saved and reloaded."""
+    """One label for each profile without a reliable one, from a saved and reloaded forest."""
     profiles, root = _profiles(spark, data_dir), scratch_folder(spark, "profile-labels")
     labels = SnapshotTable(spark, f"{root}/labels")
     social_jobs.train_and_save(profiles, f"{root}/model")

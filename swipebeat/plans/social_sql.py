@@ -1,6 +1,6 @@
 """The social profile queries in DuckDB SQL, over views named after the raw tables."""
 
-# Spark ML's default English stop words, without those that hold an apostrophe and so match no token.
+# Spark ML's default English stop words, without those whose apostrophe no token can hold.
 STOP_WORDS = """
 a about above after again against all am an and any are as at be because been before being below
 between both but by can cannot could did do does doing don down during each few for from further had
@@ -54,7 +54,8 @@ classes AS (
         FROM cases GROUP BY ALL
     )
     LEFT JOIN (
-        SELECT subset, prediction AS label, count(*) AS guesses FROM cases GROUP BY subset, prediction
+        SELECT subset, prediction AS label, count(*) AS guesses
+        FROM cases GROUP BY subset, prediction
     ) USING (subset, label)
 )"""
 
@@ -79,13 +80,18 @@ WITH {WORDS},
 shares AS (
     SELECT *, label_profiles / all_profiles AS label_share
     FROM (SELECT label, word, count(DISTINCT profile_id) AS label_profiles FROM words GROUP BY ALL)
-    JOIN (SELECT word, count(DISTINCT profile_id) AS all_profiles FROM words GROUP BY ALL) USING (word)
+    JOIN (SELECT word, count(DISTINCT profile_id) AS all_profiles FROM words GROUP BY ALL)
+        USING (word)
     WHERE all_profiles >= 5
 )
 SELECT label, row_number() OVER best::INT AS place, word, label_profiles, all_profiles, label_share
 FROM shares WINDOW best AS (PARTITION BY label ORDER BY label_share DESC, label_profiles DESC, word)
 QUALIFY place <= 25"""
 
+LABEL_CONFUSION_COUNTS = f"""
+WITH {CLASSES}
+SELECT label, prediction, count(*) AS cases FROM cases WHERE subset = 'all' GROUP BY ALL"""
+
 LABEL_CONFUSION_MATRIX = f"""
 WITH {CLASSES}
 SELECT label, count(*) FILTER (prediction = 'brand') AS as_brand,

@@ -1,11 +1,11 @@
 r"""Headerless delimited text and plain text lines.
 
 Fields are quoted as in RFC 4180. ``\N`` or nothing at all is null, and ``""`` is the empty string.
-Backslashes and line breaks inside a value are written as octal escapes, so that a record is always
-one line, large files can be split between tasks, and no value can be mistaken for null.
+Backslashes, tabs and line breaks inside a value are written as octal escapes, so that a record is
+always one line, large files can be split between tasks, and no value can be mistaken for null.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
@@ -15,7 +15,9 @@ from pyspark.sql.types import StructType
 NULL_MARKER = r"\N"
 
 # The backslash comes first: it is escaped before the others and restored after them.
-_ESCAPES = {"\\": r"\134", "\n": r"\012", "\r": r"\015", "\0": r"\000"}
+_ESCAPES = {"\\": r"\134", "\n": r"\012", "\r": r"\015", "\t": r"\011", "\0": r"\000"}
+# For values of nothing but spaces, which could otherwise make up a blank line that readers skip.
+_SPACE = {" ": r"\040"}
 
 VERBATIM_CSV = {
     "escape": '"',
@@ -25,17 +27,20 @@ VERBATIM_CSV = {
 }
 
 
-def _escape(text: Column) -> Column:
-    for plain, escaped in _ESCAPES.items():
-        text = F.replace(text, F.lit(plain), F.lit(escaped))
+def _replace_each(text: Column, pairs: Iterable[tuple[str, str]]) -> Column:
+    for old, new in pairs:
+        text = F.replace(text, F.lit(old), F.lit(new))
     return text
 
 
+def _escape(text: Column) -> Column:
+    spaces, escaped = (_replace_each(text, table.items()) for table in (_SPACE, _ESCAPES))
+    return F.when(F.trim(text) == "", spaces).otherwise(escaped)
+
+
 def _unescape(text: Column) -> Column:
-    restored = text
-    for plain, escaped in reversed(_ESCAPES.items()):
-        restored = F.replace(restored, F.lit(escaped), F.lit(plain))
-    return F.when(text.contains("\\"), restored).otherwise(text)
+    pairs = [(escaped, plain) for plain, escaped in reversed((_ESCAPES | _SPACE).items())]
+    return F.when(text.contains("\\"), _replace_each(text, pairs)).otherwise(text)
 
 
 def _on_text_columns(df: DataFrame, change: Callable[[Column], Column]) -> DataFrame:

@@ -16,7 +16,7 @@ def write_csv(df: DataFrame, path: str, files: int | None = None) -> None:
 
 
 def write_csv_single(report: DataFrame, path: str, order: str, columns: list[str]) -> None:
-    """Write the ``columns`` of a short report as one CSV file with a header, sorted by ``order``."""
+    """Write ``columns`` of a short report as one CSV file with a header, sorted by ``order``."""
     _csv_writer(report.repartition(1).sortWithinPartitions(order).select(columns)).csv(path)
 
 

@@ -2,14 +2,19 @@
 
 import json
 import posixpath
+import re
 import uuid
 from typing import Any
 
 from pyspark.sql import SparkSession
 
 
+def _java(spark: SparkSession, class_name: str) -> Any:
+    return getattr(spark._jvm, class_name)
+
+
 def _locate(spark: SparkSession, path: str) -> tuple[Any, Any]:
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    location = _java(spark, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
@@ -19,13 +24,15 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
-def list_names(spark: SparkSession, folder: str, prefix: str = "") -> list[str]:
+def list_names(spark: SparkSession, folder: str, prefix: str) -> list[str]:
     """The sorted names in ``folder`` that start with ``prefix``; none if it does not exist."""
     system, location = _locate(spark, folder)
     if not system.exists(location):
         return []
-    names = (status.getPath().getName() for status in system.listStatus(location))
-    return sorted(name for name in names if name.startswith(prefix))
+    # One string crosses from the JVM, instead of several calls for each of perhaps many entries.
+    paths = _java(spark, "org.apache.hadoop.fs.FileUtil").stat2Paths(system.listStatus(location))
+    listing = _java(spark, "org.apache.commons.lang3.ArrayUtils").toString(paths)
+    return sorted(re.findall(rf"/({re.escape(prefix)}[^/,]*)[,}}]", listing))
 
 
 def size_in_bytes(spark: SparkSession, folder: str) -> int:

@@ -4,11 +4,11 @@ Published folders are never modified or deleted; ``obsolete_folders`` tells a re
 it may expire. A table takes one writer at a time and any number of readers.
 """
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import LongType, StructField, StructType
+from pyspark.sql.types import StructType
 
 from swipebeat.operators.keyed import latest_per_key, upsert_rows
 from swipebeat.sources import files
@@ -110,7 +110,7 @@ class DelimitedTable(SnapshotTable):
 class KeyedTable:
     """A table with one row per key, in which a later write replaces the whole row.
 
-    An upsert writes only its own rows, and reads apply such changes to the last compacted copy.
+    An upsert writes only its own rows, and reads apply such changes to what was last compacted.
     ``compact`` writes to a folder of its own, so it may run while a stream keeps upserting.
     """
 
@@ -131,50 +131,63 @@ class KeyedTable:
 
     def read(self) -> DataFrame:
         """The table as it is now; later writes do not affect the result."""
-        return self._merge(self._layers())
+        return self._merge(*self._layers())
 
-    def compact(self, min_changes: int = 1, min_share: float = 0.0) -> bool:
-        """Fold the pending changes into a new copy, and say whether that was due.
+    def compact(self, min_changes: int = 1, rewrite_share: float = 0.1) -> None:
+        """Fold the pending changes into one folder, if there are at least ``min_changes``.
 
-        It is due once there are ``min_changes`` of them and their size is ``min_share`` of the
-        rest, so that a small change does not cause a large table to be rewritten.
+        Until they add up to ``rewrite_share`` of the bulk of the table they only become a patch
+        beside it, so that a few new rows never cause a large table to be rewritten.
         """
-        layers = self._layers()
-        if len(layers) <= min_changes:
-            return False
-        base_size, *change_sizes = (files.size_in_bytes(self.spark, v.folder) for v in layers)
-        if sum(change_sizes) < min_share * base_size:
-            return False
-        self._compacted.replace(self._merge(layers), last_change=layers[-1].number)
-        return True
+        (bulk, *patch), changes = self._layers()
+        if len(changes) < min_changes:
+            return
+        sizes = [files.size_in_bytes(self.spark, v.folder) for v in (bulk, *patch, *changes)]
+        if sum(sizes[1:]) >= rewrite_share * sizes[0]:
+            rows, beneath = self._merge([bulk, *patch], changes), None
+        else:
+            rows, beneath = self._merge(patch, changes), bulk.folder.removeprefix(self.path)
+        self._compacted.replace(rows, last_change=changes[-1].number, beneath=beneath)
 
     def obsolete_folders(self) -> list[str]:
         """Folders that no new reader will open: earlier copies and the changes folded into them."""
-        base = self._compacted.current()
-        folded = self._changes.folders_before(base.notes["last_change"] if base else 0)
-        return self._compacted.obsolete_folders() + folded
-
-    def _layers(self) -> list[Version]:
-        base = self._compacted.current()
-        if base is None:
-            return self._changes.versions()
-        return [base, *self._changes.versions(after=base.notes["last_change"])]
-
-    def _merge(self, layers: list[Version]) -> DataFrame:
-        if not layers:
-            raise FileNotFoundError(f"nothing has been published at {self.path}")
-        base, *changes = layers
-        rows = self._compacted.read(base)
-        if not changes:
-            return rows
-        changed = (
-            self.spark.read.schema(StructType([*base.schema, StructField(_VERSION, LongType())]))
-            .option("basePath", self._changes.path)
-            .parquet(*(change.folder for change in changes))
-        )
-        if len(changes) > 1:
-            changed = latest_per_key(changed, self.keys, _VERSION)
-        return upsert_rows(rows, changed.drop(_VERSION), self.keys)
+        newest = self._compacted.current()
+        if newest is None:
+            return []
+        earlier = self._compacted.folders_before(newest.number)
+        folded = self._changes.folders_before(newest.notes["last_change"])
+        in_use = {version.folder for version in self._settled(newest)}
+        return [folder for folder in earlier + folded if folder not in in_use]
+
+    def _settled(self, compacted: Version) -> list[Version]:
+        """The bulk of the table and, if ``compacted`` is only a patch to it, that patch."""
+        if beneath := compacted.notes["beneath"]:
+            return [replace(compacted, folder=self.path + beneath), compacted]
+        return [compacted]
+
+    def _layers(self) -> tuple[list[Version], list[Version]]:
+        """The settled folders and the changes since; at first the oldest change is the bulk."""
+        if newest := self._compacted.current():
+            return self._settled(newest), self._changes.versions(after=newest.notes["last_change"])
+        if changes := self._changes.versions():
+            return changes[:1], changes[1:]
+        raise FileNotFoundError(f"nothing has been published at {self.path}")
+
+    def _merge(self, settled: list[Version], changes: list[Version]) -> DataFrame:
+        layers = [self._compacted.read(version) for version in settled]
+        if changes:
+            layers.append(self._latest_of(changes))
+        merged = layers.pop()
+        while layers:
+            merged = upsert_rows(layers.pop(), merged, self.keys)
+        return merged
+
+    def _latest_of(self, changes: list[Version]) -> DataFrame:
+        if len(changes) == 1:
+            return self._changes.read(changes[0])
+        reader = self.spark.read.schema(changes[0].schema).option("basePath", self._changes.path)
+        rows = reader.parquet(*(change.folder for change in changes))
+        return latest_per_key(rows, self.keys, _VERSION).drop(_VERSION)
 
 
 class BatchFolders:

@@ -1,4 +1,4 @@
-"""Sources of the live transaction feed. Each gives ``msg_offset``, ``received_at`` and ``payload``."""
+"""Sources of the transaction feed, as ``msg_offset``, ``received_at`` and ``payload``."""
 
 from collections.abc import Mapping
 

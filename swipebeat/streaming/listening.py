@@ -62,7 +62,8 @@ class NotificationCtr(AggregatingJob):
         clicked = self.totals.read().join(touched, "notificationid", "left_semi")
         report = ctr_by_day(clicked, self.members, self.reached)
         if self.report.current():
-            report = self.report.read().join(touched, "notificationid", "left_anti").unionByName(report)
+            untouched = self.report.read().join(touched, "notificationid", "left_anti")
+            report = untouched.unionByName(report)
         self.report.replace(report)
 
 

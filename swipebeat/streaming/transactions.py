@@ -6,7 +6,6 @@ therefore only grows, and belongs in the RocksDB state store that ``build_sessio
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
 from swipebeat.operators.bursts import SLOT_KEY, card_bursts, slot_totals
 from swipebeat.operators.messages import PAYLOAD_FIELDS, parse_messages, transactions_of
@@ -75,7 +74,9 @@ class CardBursts(AggregatingJob):
 
     keys = SLOT_KEY
 
-    def __init__(self, spark: SparkSession, output: str, gap_seconds: int = 60, min_messages: int = 3):
+    def __init__(
+        self, spark: SparkSession, output: str, gap_seconds: int = 60, min_messages: int = 3
+    ):
         super().__init__(spark, output)
         self.gap_seconds = gap_seconds
         self.min_messages = min_messages

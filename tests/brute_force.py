@@ -4,7 +4,7 @@ import json
 import math
 import re
 import statistics
-from collections import defaultdict
+from collections import defaultdict, deque
 from datetime import UTC, datetime
 
 import pyarrow.parquet as pq
@@ -48,7 +48,9 @@ def parse(payload):
         return "bad_amount"
     if seconds(text["transaction_dt"]) is None:
         return "bad_date"
-    return text | {"amount": float(text["amount"]), "transaction_dt": seconds(text["transaction_dt"])}
+    return text | {
+        "amount": float(text["amount"]), "transaction_dt": seconds(text["transaction_dt"])
+    }
 
 
 def limit(amounts):
@@ -71,7 +73,9 @@ class Bank:
                 amount = row["amount"] if math.isfinite(row["amount"] or 0) else None
                 self.store(row | {"amount": amount, "transaction_dt": time})
         scores = {row["member_id"]: row["score"] for row in table(data_dir, "member_score")}
-        self.scores = {r["card_id"]: scores.get(r["member_id"]) for r in table(data_dir, "card_member")}
+        self.scores = {
+            r["card_id"]: scores.get(r["member_id"]) for r in table(data_dir, "card_member")
+        }
         self.places = {
             row["postcode"]: (math.radians(row["lat"]), math.radians(row["lon"]))
             for row in table(data_dir, "postcode_geo")
@@ -95,7 +99,9 @@ class Bank:
         (lat1, lon1), (lat2, lon2) = self.places[start], self.places[end]
         if (lat1, lon1) == (lat2, lon2):
             return 0.0
-        cosine = math.sin(lat1) * math.sin(lat2) + math.cos(lat1) * math.cos(lat2) * math.cos(lon1 - lon2)
+        cosine = math.sin(lat1) * math.sin(lat2) + math.cos(lat1) * math.cos(lat2) * math.cos(
+            lon1 - lon2
+        )
         return math.degrees(math.acos(min(1.0, cosine))) * 111.18957696
 
     def score(self, messages):
@@ -111,12 +117,31 @@ class Bank:
             holds = {
                 "over_ucl": exceeds(message["amount"], ucl),
                 "low_score": score is not None and score < 200,
-                "too_fast": km and km > 4 * abs(message["transaction_dt"] - before["transaction_dt"]),
+                "too_fast": km and km > 4 * abs(
+                    message["transaction_dt"] - before["transaction_dt"]
+                ),
                 "no_profile": score is None or ucl is None,
-                "unknown_postcode": message["postcode"] not in self.places or (before and km is None),
+                "unknown_postcode": message["postcode"] not in self.places or (
+                    before and km is None
+                ),
             }
             reasons = ",".join(reason for reason, held in holds.items() if held)
             verdict = {"status": "FRAUD" if reasons else "GENUINE", "reasons": reasons}
-            verdicts.append(message | verdict | {"ucl": ucl, "score": score, "before": before or {}})
+            verdicts.append(
+                message | verdict | {"ucl": ucl, "score": score, "before": before or {}}
+            )
             last[card] = message
         return verdicts
+
+    def rolling_limits(self):
+        """Offset, card, amount, limit and whether it was broken, with a limit that keeps moving."""
+        lists = {}
+        for message in self.messages:
+            card, amount = message["card_id"], message["amount"]
+            if card not in lists:
+                amounts = [row["amount"] for row in self.recent(card) if row["amount"] is not None]
+                lists[card] = deque(amounts, maxlen=10)
+            ucl = limit(lists[card])
+            yield message["msg_offset"], card, amount, ucl, exceeds(amount, ucl)
+            if not exceeds(amount, ucl):
+                lists[card].append(amount)

@@ -38,7 +38,9 @@ def deliver_messages(folder: Path, messages: Iterable[dict]) -> str:
 
 def in_parts(rows: list, parts: int) -> list[list]:
     """``rows`` cut into consecutive parts."""
-    return [rows[len(rows) * part // parts : len(rows) * (part + 1) // parts] for part in range(parts)]
+    return [
+        rows[len(rows) * part // parts : len(rows) * (part + 1) // parts] for part in range(parts)
+    ]
 
 
 def run_in_parts(
@@ -51,7 +53,9 @@ def run_in_parts(
     for number, part in enumerate(in_parts(rows, 3)):
         source = deliver(part)
         if number == 1:
-            with pytest.MonkeyPatch.context() as patch, pytest.raises(StreamingQueryException, match=_STOP):
+            with pytest.MonkeyPatch.context() as patch, pytest.raises(
+                StreamingQueryException, match=_STOP
+            ):
                 patch.setattr(DataStreamWriter, "foreachBatch", _handle_batch_then_stop)
                 make_job().run(source)
         job = make_job()

@@ -71,12 +71,16 @@ class _Maker(random.Random):
         return self.sample(numbered, len(numbered))
 
     def time_text(self, start, hours):
-        offset = timedelta(hours=self.randrange(hours), seconds=self.choice([0, 0, 1, 30, 59, 60, 119]))
+        offset = timedelta(
+            hours=self.randrange(hours), seconds=self.choice([0, 0, 1, 30, 59, 60, 119])
+        )
         text = (start + offset).strftime("%d-%m-%Y %H:%M:%S")
         return self.mostly(self.mostly(text, *_RARE_TIMES, rate=0.01), *_BAD_TIMES, rate=0.05)
 
     def compact_date(self):
-        return self.mostly(f"202312{self.randint(20, 28)}", None, "20230229", "2023-12-24", "2023122")
+        return self.mostly(
+            f"202312{self.randint(20, 28)}", None, "20230229", "2023-12-24", "2023122"
+        )
 
     def card_transactions(self):
         def record():
@@ -97,7 +101,9 @@ class _Maker(random.Random):
 
     def card_member(self):
         marks = [datetime(2010, 2, 2, tzinfo=UTC), datetime(2020, 1, 1, tzinfo=UTC)]
-        times = [mark + timedelta(microseconds=step) for mark in marks for step in (-1, 0, 1, 10**14)]
+        times = [
+            mark + timedelta(microseconds=step) for mark in marks for step in (-1, 0, 1, 10**14)
+        ]
         return [
             (
                 card,
@@ -118,20 +124,32 @@ class _Maker(random.Random):
         places = [(40.0, -74.0), (40.0, -73.0), (41.5, -74.0), (41.5, -74.0), (0.0, 179.9)]
         places += [(0.0, -179.9), (90.0, 180.0)]
         rows = [
-            (code, *place, self.choice(AWKWARD_IDS), self.choice(["North", "South", "", None]), None)
+            (
+                code,
+                *place,
+                self.choice(AWKWARD_IDS),
+                self.choice(["North", "South", "", None]),
+                None,
+            )
             for code, place in zip(_POSTCODES, places, strict=True)
         ]
         unusable = [(NAN, 0.0), (None, 0.0), (90.1, 0.0), (0.0, -180.1), (0.0, INF)]
         rows += [("01234", *place, "Lost", "North", "t1") for place in unusable]
-        return self.numbered([("1234", 1.0, 1.0, "Old", "North", "t1"), *rows, (None, 0.0, 0.0) + ("",) * 3])
+        return self.numbered(
+            [("1234", 1.0, 1.0, "Old", "North", "t1"), *rows, (None, 0.0, 0.0) + ("",) * 3]
+        )
 
     def pos_messages(self):
         def payload():
             message = {
                 "card_id": self.key([*_CARDS, "stranger", 9999999999999999]),
                 "member_id": self.mostly("m", 7, True, "[7]", [7], {"id": 7}),
-                "amount": self.mostly(self.randint(1, 30000) / 100, "12.5", "1e2", -3, 0.1, "NaN", "1,5"),
-                "postcode": self.mostly(self.choice(_POSTCODES[:4]), 1234, "nowhere", "east", "west"),
+                "amount": self.mostly(
+                    self.randint(1, 30000) / 100, "12.5", "1e2", -3, 0.1, "NaN", "1,5"
+                ),
+                "postcode": self.mostly(
+                    self.choice(_POSTCODES[:4]), 1234, "nowhere", "east", "west"
+                ),
                 "pos_id": "t1",
                 "transaction_dt": self.time_text(datetime(2023, 12, 31, 12), 16),
             }
@@ -140,7 +158,9 @@ class _Maker(random.Random):
             return self.mostly(text, f"{text} x", *_BAD_PAYLOADS, rate=0.05)
 
         start = datetime(2023, 12, 31, 16, tzinfo=UTC)
-        arrivals = [start + timedelta(minutes=step * 2 + self.mostly(0, -9, 0.01)) for step in range(350)]
+        arrivals = [
+            start + timedelta(minutes=step * 2 + self.mostly(0, -9, 0.01)) for step in range(350)
+        ]
         return self.numbered([(arrival, payload()) for arrival in arrivals], step=9000)
 
     def play_log(self):
@@ -148,8 +168,12 @@ class _Maker(random.Random):
             song = self.mostly(f"s{int(self.paretovariate(0.6)) % 25}", "", "S1", '"s1"', "ａ", "😀")
             hour = self.mostly(self.randrange(24), "24", "-1", "+7", "007", "7.0", "", "1234567890")
             day = f"2023-12-{self.randint(21, 31)}"
-            day = self.mostly(day, "2023-11-24", "2024-01-01", "2023-02-30", "2023-12-2", "2023-12-24 ")
-            return self.mostly(f"{song},u,0,{hour},{day}", None, "", "a,b,c,1", f"{song},,,{hour},{day},,x")
+            day = self.mostly(
+                day, "2023-11-24", "2024-01-01", "2023-02-30", "2023-12-2", "2023-12-24 "
+            )
+            return self.mostly(
+                f"{song},u,0,{hour},{day}", None, "", "a,b,c,1", f"{song},,,{hour},{day},,x"
+            )
 
         return self.numbered([(line(),) for _ in range(3000)])
 
@@ -160,7 +184,9 @@ class _Maker(random.Random):
 
     def song_artists(self):
         songs = [f"s{n}" for n in range(22)] + AWKWARD_IDS + [None]
-        rows = [(song, self.artist()) for song in songs for _ in range(self.mostly(1, 2, 3, rate=0.3))]
+        rows = [
+            (song, self.artist()) for song in songs for _ in range(self.mostly(1, 2, 3, rate=0.3))
+        ]
         return rows + rows[:4]
 
     def artist(self):
@@ -179,7 +205,9 @@ class _Maker(random.Random):
         return [*rows, *rows[:10], ("silent", None)]
 
     def social_profiles(self):
-        words = ["The", "don't", "Café_x,", "#A1", "shoes", "SALE", "İstanbul", "Kelvin", "a\nb", "😀"]
+        words = [
+            "The", "don't", "Café_x,", "#A1", "shoes", "SALE", "İstanbul", "Kelvin", "a\nb", "😀"
+        ]
 
         def profile():
             label = self.choice(["brand", "female", "male"])

@@ -34,7 +34,9 @@ def test_sliced_window_equals_the_plain_window(events, widths):
 
     slices = [F.floor(F.col("time") / width) for width in widths]
     sliced = sliced_window(events, ["key"], ["time"], slices, columns, before=4, after=2)
-    assert rows_of(sliced) == rows_of(events.withColumns(columns(Window.partitionBy("key").orderBy("time"))))
+    assert rows_of(sliced) == rows_of(
+        events.withColumns(columns(Window.partitionBy("key").orderBy("time")))
+    )
 
 
 def test_sliced_window_never_gathers_a_busy_key(events):
@@ -54,7 +56,9 @@ def test_preceding_values_reach_across_any_number_of_slices(events, width):
         expected.append((key, time, value, seen.get(key, [])[:3]))
         seen[key] = ([] if value is None else [value]) + seen.get(key, [])[:3]
     slice_of = F.floor(F.col("time") / width)
-    assert_rows(preceding_values(events, "key", "time", slice_of, F.col("value"), 3, "last"), expected)
+    assert_rows(
+        preceding_values(events, "key", "time", slice_of, F.col("value"), 3, "last"), expected
+    )
 
 
 @pytest.mark.parametrize("n", [3, 1200])
@@ -81,7 +85,9 @@ def test_dictionary_numbers_like_string_indexer_and_decodes_again(events):
 
 
 def test_latest_row_wins_with_its_nulls(spark):
-    writes = spark.createDataFrame([("a", 1, "x"), ("a", 2, None), (None, 3, "y")], "k string, n int, v string")
+    writes = spark.createDataFrame(
+        [("a", 1, "x"), ("a", 2, None), (None, 3, "y")], "k string, n int, v string"
+    )
     assert_rows(latest_per_key(writes, ["k"], "n"), [("a", 2, None), (None, 3, "y")])
 
 
@@ -90,7 +96,9 @@ def test_upserts_replace_rows_or_columns_and_can_be_repeated(spark):
     target = spark.createDataFrame([("kept", 1, 1), ("hit", 2, 2)], schema)
     updates = spark.createDataFrame([("hit", None, 9), ("new", 8, 8)], schema)
     rows = upsert_rows(upsert_rows(target, updates, ["k"]), updates, ["k"])
-    columns = upsert_columns(upsert_columns(target, updates.drop("b"), ["k"]), updates.drop("b"), ["k"])
+    columns = upsert_columns(
+        upsert_columns(target, updates.drop("b"), ["k"]), updates.drop("b"), ["k"]
+    )
     assert_rows(rows, [("kept", 1, 1), ("hit", None, 9), ("new", 8, 8)])
     assert_rows(columns, [("kept", 1, 1), ("hit", None, 2), ("new", 8, None)])
 
@@ -98,7 +106,11 @@ def test_upserts_replace_rows_or_columns_and_can_be_repeated(spark):
 def test_components_of_a_long_chain_a_star_and_a_pair(spark):
     chain = [(f"c{n}", f"c{n + 1}") for n in range(300)]
     star = [("hub", f"s{n}") for n in range(100)]
-    edges = spark.createDataFrame([*chain, *star, ("p", "q"), ("q", "p"), ("x", "x")], "a string, b string")
+    edges = spark.createDataFrame(
+        [*chain, *star, ("p", "q"), ("q", "p"), ("x", "x")], "a string, b string"
+    )
     components = connected_components(edges).groupBy("component").agg(F.collect_list("node"))
     found = sorted(sorted(nodes) for _, nodes in components.collect())
-    assert found == [sorted({n for edge in part for n in edge}) for part in (chain, star, [("p", "q")])]
+    assert found == [
+        sorted({n for edge in part for n in edge}) for part in (chain, star, [("p", "q")])
+    ]

@@ -23,7 +23,9 @@ from tests.feeding import deliver_lines, run_in_parts
 def targeting(spark):
     """Four users with one play each of artist a, and one heavy listener of b."""
     plays = [(f"u{n}", "a", 1) for n in range(1, 5)] + [("fan", "b", 9)]
-    return Targeting.by_activity(spark.createDataFrame(plays, "userid string, artistid string, plays long"))
+    return Targeting.by_activity(
+        spark.createDataFrame(plays, "userid string, artistid string, plays long")
+    )
 
 
 @pytest.fixture
@@ -32,7 +34,11 @@ def promoted(spark):
 
 
 def csv_rows(folder):
-    return [row for file in folder.glob("part-*") for row in csv.DictReader(file.read_text().splitlines())]
+    return [
+        row
+        for file in folder.glob("part-*")
+        for row in csv.DictReader(file.read_text().splitlines())
+    ]
 
 
 def test_the_two_click_through_rates_of_one_click_in_four(spark, targeting, promoted):
@@ -45,11 +51,20 @@ def test_the_two_click_through_rates_of_one_click_in_four(spark, targeting, prom
 
 
 def test_a_late_earlier_click_moves_its_user_to_that_date(spark, tmp_path, targeting, promoted):
-    lines = ["n,u1,20231209", "n,fan,20231201", "n,u2,20231205", "n,u3,20231299", "n,u1,20231202", "x,u4,20231201"]
+    lines = [
+        "n,u1,20231209",
+        "n,fan,20231201",
+        "n,u2,20231205",
+        "n,u3,20231299",
+        "n,u1,20231202",
+        "x,u4,20231201",
+    ]
     job = run_in_parts(
         lambda: NotificationCtr(targeting, promoted, str(tmp_path / "out")),
         lines,
-        lambda part: scan_csv_positional(spark.readStream, deliver_lines(tmp_path / "in", part), raw.CLICK_FIELDS),
+        lambda part: scan_csv_positional(
+            spark.readStream, deliver_lines(tmp_path / "in", part), raw.CLICK_FIELDS
+        ),
     )
     expected = [("n", date(2023, 12, 2), 4, 1, 1, 0.25), ("n", date(2023, 12, 5), 4, 1, 2, 0.5)]
     assert_rows(job.result(), expected)
@@ -100,10 +115,14 @@ def test_campaign_report_and_exports_follow_from_the_stored_assignment(spark, tm
 
     assert len(plays) == 4
     assert_rows(best, [(place, *row, row[3] / row[2]) for place, row in enumerate(top, 1)])
-    assert [row["notificationid"] for row in csv_rows(output / "top_notifications")] == [r[0] for r in top]
+    assert [
+        row["notificationid"] for row in csv_rows(output / "top_notifications")
+    ] == [r[0] for r in top]
     folders = {f.name: csv_rows(f) for f in (output / "notification_audiences").glob("id=*")}
     assert {name: sorted(tuple(r.values()) for r in rows) for name, rows in folders.items()} == {
-        f"id={chosen}": sorted((n, u, a) for n, a, *_ in counted if n == chosen for u in audiences[a])
+        f"id={chosen}": sorted(
+            (n, u, a) for n, a, *_ in counted if n == chosen for u in audiences[a]
+        )
         for chosen, *_ in top
     }
     assert len(csv_rows(output / "artist_audiences")) == sum(map(len, audiences.values()))

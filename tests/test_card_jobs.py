@@ -86,14 +86,18 @@ def test_history_load_quarantines_and_can_be_repeated(store, tmp_path):
     stored = ["row_key", "member_id", "amount", "status"]
     expected = [("01~5", None, 20.0, "FRAUD"), ("01 ~5", "m", None, "GENUINE")]
     assert_rows(store.history.read().select(stored), expected)
-    assert rows_of(store.quarantine("history").read(), "reject_reason") == [("bad_date",), ("no_card",)]
+    assert rows_of(
+        store.quarantine("history").read(), "reject_reason"
+    ) == [("bad_date",), ("no_card",)]
 
     card_loads.load_transaction_history(store, deliver_lines(tmp_path / "correction", lines[:1]))
     assert_rows(store.history.read().select(stored), [("01~5", "m", 10.0, "GENUINE"), expected[1]])
 
 
 def test_an_unusable_postcode_record_never_hides_a_usable_one(store, tmp_path):
-    lines = ["01234,1,1,Old,S,t", '01234,90,-180,"New, North",,t', "01234,91,0,Bad,S,t", ",0,0,c,S,t"]
+    lines = [
+        "01234,1,1,Old,S,t", '01234,90,-180,"New, North",,t', "01234,91,0,Bad,S,t", ",0,0,c,S,t"
+    ]
     card_loads.load_postcode_directory(store, deliver_lines(tmp_path / "in", lines))
     assert_rows(store.postcodes.read(), [("01234", 90.0, -180.0, "New, North", None, "t")])
     assert store.quarantine("postcodes").read().count() == 2
@@ -122,11 +126,15 @@ def test_member_import_stopped_before_saving_the_mark_repeats_nothing(spark, sto
     assert rows_of(store.members.read(), "card_id", "import_run") == [("a", 1), ("b", 1)]
 
 
-def test_a_failed_refresh_keeps_the_old_profiles_and_later_ones_catch_up(spark, store, odd_dir, monkeypatch):
+def test_a_failed_refresh_keeps_the_old_profiles_and_later_ones_catch_up(
+    spark, store, odd_dir, monkeypatch
+):
     inputs = CardInputs(spark, odd_dir)
     store.history.upsert(inputs.history())
-    first = refresh_card_profiles(store, inputs.members(), inputs.scores().withColumn("score", F.lit(1)))
-    merge_verdicts(store, inputs.verdicts())
+    first = refresh_card_profiles(
+        store, inputs.members(), inputs.scores().withColumn("score", F.lit(1))
+    )
+    merge_verdicts(store, inputs.verdicts(*inputs.lookups()))
 
     fail_once(monkeypatch, store.scores, "replace")
     with pytest.raises(InterruptedError):

@@ -1,7 +1,7 @@
 """The card streams give the same result whatever the batch boundaries, stops and replays."""
 
-from collections import deque
 from datetime import UTC, datetime
+from functools import partial
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 
 from swipebeat.jobs.card_profiles import build_profiles, refresh_card_profiles
 from swipebeat.operators.messages import PAYLOAD_FIELDS
+from swipebeat.operators.rolling_limit import PIECE_ROWS, roll_limits
 from swipebeat.plans import cards_sql, feed_sql
 from swipebeat.plans.card_inputs import CardInputs
-from swipebeat.streaming import scoring
+from swipebeat.streaming import limits, scoring
 from swipebeat.streaming.feeds import folder_feed, messages_from_topic
 from swipebeat.streaming.limits import RollingLimit
 from swipebeat.streaming.scoring import FraudScoring
@@ -53,7 +54,9 @@ def verdict_rows(verdicts):
     return [[verdict[name] for name in VERDICT] for verdict in verdicts]
 
 
-def test_scoring_stores_verdicts_rejects_sizes_and_history(inputs, odd_dir, messages, stream, monkeypatch):
+def test_scoring_stores_verdicts_rejects_sizes_and_history(
+    inputs, odd_dir, messages, stream, monkeypatch
+):
     monkeypatch.setattr(scoring, "COMPACT_AFTER", 1)
     store, bank = inputs.loaded_store(), brute_force.Bank(odd_dir)
     build_profiles(store)
@@ -62,11 +65,17 @@ def test_scoring_stores_verdicts_rejects_sizes_and_history(inputs, odd_dir, mess
     unusable = len(messages) - len(bank.messages)
     assert_rows(job.result().select(VERDICT), verdict_rows(bank.score(bank.messages)))
     assert job.rejects.read().count() == unusable
-    assert job.batch_sizes.read().agg(F.sum("messages"), F.sum("rejected")).first() == (len(messages), unusable)
-    assert_matches_sql(store.history.read().drop("row_key"), odd_dir, cards_sql.HISTORY_UPSERT_SCORED)
+    assert job.batch_sizes.read().agg(
+        F.sum("messages"), F.sum("rejected")
+    ).first() == (len(messages), unusable)
+    assert_matches_sql(
+        store.history.read().drop("row_key"), odd_dir, cards_sql.HISTORY_UPSERT_SCORED
+    )
 
 
-def test_scoring_stopped_between_its_writes_loses_nothing(spark, inputs, odd_dir, messages, tmp_path, monkeypatch):
+def test_scoring_stopped_between_its_writes_loses_nothing(
+    spark, inputs, odd_dir, messages, tmp_path, monkeypatch
+):
     store = inputs.loaded_store()
     build_profiles(store)
     job = FraudScoring(store, str(tmp_path / "out"))
@@ -75,7 +84,9 @@ def test_scoring_stopped_between_its_writes_loses_nothing(spark, inputs, odd_dir
     with pytest.raises(StreamingQueryException):
         job.run(feed)
     job.run(feed)
-    assert_matches_sql(store.history.read().drop("row_key"), odd_dir, cards_sql.HISTORY_UPSERT_SCORED)
+    assert_matches_sql(
+        store.history.read().drop("row_key"), odd_dir, cards_sql.HISTORY_UPSERT_SCORED
+    )
 
 
 def test_a_running_stream_switches_to_rebuilt_profiles(spark, inputs, odd_dir, messages, tmp_path):
@@ -113,13 +124,18 @@ def test_refreshing_beside_the_stream_loses_no_verdict(spark, inputs, odd_dir, m
     finally:
         query.stop()
 
-    limits = {v.number: dict(rows_of(store.profiles.read(v), "card_id", "ucl")) for v in store.profiles.versions()}
+    ucls = {
+        v.number: dict(rows_of(store.profiles.read(v), "card_id", "ucl"))
+        for v in store.profiles.versions()
+    }
     verdicts = job.result().orderBy("msg_offset").collect()
     assert [row.msg_offset for row in verdicts] == [m["msg_offset"] for m in bank.messages]
     for row in verdicts:
-        assert row.ucl == limits[row.profile_version].get(row.card_id)
+        assert row.ucl == ucls[row.profile_version].get(row.card_id)
         bank.store(row.asDict())
-    expected = [(card, t, row["status"]) for card, rows in bank.history.items() for t, row in rows.items()]
+    expected = [
+        (card, t, row["status"]) for card, rows in bank.history.items() for t, row in rows.items()
+    ]
     assert_rows(store.history.read().select("card_id", "transaction_dt", "status"), expected)
 
 
@@ -129,7 +145,8 @@ def test_message_counts(spark, odd_dir, stream):
 
 
 def test_enrichment(inputs, odd_dir, stream):
-    job = stream(lambda output: MessageEnrichment(inputs.profiles(), inputs.directory(), output))
+    profiles, directory = inputs.lookups()
+    job = stream(lambda output: MessageEnrichment(profiles, directory, output))
     assert_matches_sql(job.result(), odd_dir, feed_sql.STREAM_MESSAGE_ENRICHMENT)
 
 
@@ -147,17 +164,14 @@ def test_only_first_deliveries_pass(spark, odd_dir, stream):
     assert_rows(job.result(), [(offset, *fields) for fields, offset in first.items()])
 
 
-def test_rolling_limit(inputs, odd_dir, stream, configured):
+@pytest.mark.parametrize("piece_rows", [PIECE_ROWS, 9])
+def test_rolling_limit_whether_or_not_the_busy_card_is_cut_up(
+    inputs, odd_dir, stream, configured, monkeypatch, piece_rows
+):
     configured({"spark.sql.execution.arrow.maxRecordsPerBatch": "7"})
-    bank, lists, expected = brute_force.Bank(odd_dir), {}, []
-    for message in bank.messages:
-        card, amount = message["card_id"], message["amount"]
-        start = (row["amount"] for row in bank.recent(card) if row["amount"] is not None)
-        ucl = brute_force.limit(lists.setdefault(card, deque(start, maxlen=10)))
-        expected.append((message["msg_offset"], card, amount, ucl, brute_force.exceeds(amount, ucl)))
-        if not brute_force.exceeds(amount, ucl):
-            lists[card].append(amount)
-    assert_rows(stream(lambda output: RollingLimit(inputs.history(), output)).result(), expected)
+    monkeypatch.setattr(limits, "roll_limits", partial(roll_limits, piece_rows=piece_rows))
+    job = stream(lambda output: RollingLimit(inputs.history(), output))
+    assert_rows(job.result(), brute_force.Bank(odd_dir).rolling_limits())
 
 
 def test_topic_records_get_offsets_that_are_unique_and_keep_their_order(spark):
@@ -166,4 +180,6 @@ def test_topic_records_get_offsets_that_are_unique_and_keep_their_order(spark):
         [(0, 5, now, b"a"), (1, 5, now, "é".encode()), (0, 6, now, None)],
         "partition int, offset long, timestamp timestamp, value binary",
     )
-    assert_rows(messages_from_topic(records), [(5120, now, "a"), (5121, now, "é"), (6144, now, None)])
+    assert_rows(
+        messages_from_topic(records), [(5120, now, "a"), (5121, now, "é"), (6144, now, None)]
+    )

@@ -42,7 +42,9 @@ def lines(odd_dir):
 
 
 def test_known_trends(spark):
-    counts = buckets(spark, steady=[10, 20, 30, 40], jumpy=[10, 40, 20, 50], flat=[5] * 4, rare=[1, 9])
+    counts = buckets(
+        spark, steady=[10, 20, 30, 40], jumpy=[10, 40, 20, 50], flat=[5] * 4, rare=[1, 9]
+    )
     flat_recency = replace(CHRISTMAS, favour_recent=False)
     assert trends_of(counts, CHRISTMAS) == pytest.approx({"steady": 5.16, "jumpy": 9.121043})
     assert trends_of(counts, flat_recency) == pytest.approx({"steady": 5.16, "jumpy": 5.323636})
@@ -67,9 +69,13 @@ def test_a_chart_that_could_have_no_slope_is_refused():
 
 def test_slope_equals_the_weighted_fit_of_numpy(spark):
     chance = random.Random(5)
-    groups = [[(x, chance.randint(-50, 50), chance.randint(1, 99)) for x in range(6)] for _ in range(20)]
+    groups = [
+        [(x, chance.randint(-50, 50), chance.randint(1, 99)) for x in range(6)] for _ in range(20)
+    ]
     rows = [(key, *point) for key, points in enumerate(groups) for point in [*points, (9, 9, 0)]]
-    fits = weighted_slope(spark.createDataFrame(rows, "k int, x int, y long, w long"), ["k"], "x", "y", "w")
+    fits = weighted_slope(
+        spark.createDataFrame(rows, "k int, x int, y long, w long"), ["k"], "x", "y", "w"
+    )
     columns = [np.array(points).T for points in groups]
     slopes = [float(np.polyfit(x, y, 1, w=np.sqrt(w))[0]) for x, y, w in columns]
     assert_rows(fits, [(key, 7, 6, slope) for key, slope in enumerate(slopes)])
@@ -79,7 +85,8 @@ def test_ingest_accounts_for_every_line_once(spark, tmp_path, odd_dir, lines):
     store, path = PlayStore(spark, str(tmp_path / "store")), deliver_lines(tmp_path / "log", lines)
     ingest_play_log(store, path)
     ingest_play_log(store, path)
-    counted = f"WITH {charts_sql.PLAYS} SELECT *, count(*) AS line_count FROM checked_lines GROUP BY ALL"
+    counted = f"""WITH {charts_sql.PLAYS}
+                  SELECT *, count(*) AS line_count FROM checked_lines GROUP BY ALL"""
     assert_matches_sql(store.line_counts(), odd_dir, counted)
     assert all("/play_date=" in file for file in store.plays.read().inputFiles())
     assert ("a,b,c,1", "short_line") in rows_of(store.quarantine.read())
@@ -97,7 +104,9 @@ def test_chart_text_lists_each_day_best_first(spark, tmp_path, odd_dir, lines):
     assert written == "".join(f"{day}\t{song}\n" for day, song in expected.fetchall())
 
 
-def test_daily_charts_survive_a_stop_and_a_repeated_day(spark, tmp_path, odd_dir, lines, monkeypatch):
+def test_daily_charts_survive_a_stop_and_a_repeated_day(
+    spark, tmp_path, odd_dir, lines, monkeypatch
+):
     store, daily = PlayStore(spark, str(tmp_path)), DailyCharts(spark, str(tmp_path))
     ingest_play_log(store, deliver_lines(tmp_path / "log", lines))
     plays, from_boxing_day = store.plays.read(), replace(CHART_WEEK, first_date=date(2023, 12, 26))

@@ -19,7 +19,10 @@ from tests.comparing import assert_rows, rows_of, run_sql
 
 def word_rows(spark, *rows):
     """Word rows from (word, label, sidebar colour) triples."""
-    schema = "profile_id long, word_no int, word string, label string, sidebar_color string, link_color string"
+    schema = (
+        "profile_id long, word_no int, word string, label string, sidebar_color string, "
+        "link_color string"
+    )
     return spark.createDataFrame([(n, 1, *row, None) for n, row in enumerate(rows)], schema).cache()
 
 
@@ -71,19 +74,31 @@ def test_learners_find_labels_scattered_over_the_vocabulary(spark, tmp_path, lea
     rules = "".join(tree[2] for tree in classifier.describe_trees())
     assert rule in rules
     assert "Predict: female" in rules
+    assert classifier.importances() == pytest.approx(
+        {"word": 1, "sidebar_color": 0, "link_color": 0}
+    )
 
 
 def test_one_label_or_none_to_learn_from(spark):
     rows = word_rows(spark, ("w", "male", "x"))
-    assert rows_of(WordClassifier.fit(rows, FOREST).predict(rows), "prediction", "probability") == [("male", 1.0)]
+    assert rows_of(
+        WordClassifier.fit(rows, FOREST).predict(rows), "prediction", "probability"
+    ) == [("male", 1.0)]
     untrained = WordClassifier.fit(rows.limit(0), TREE)
     assert rows_of(untrained.predict(rows), "prediction", "probability") == [(None, None)]
 
 
-@pytest.mark.parametrize("query", [social.profile_tree_predictions, social.profile_forest_predictions])
-def test_predictions_cover_all_words_and_hold_up_on_unseen_profiles(spark, medium_dir, words, query):
+@pytest.mark.parametrize(
+    "query", [social.profile_tree_predictions, social.profile_forest_predictions]
+)
+def test_predictions_cover_all_words_and_hold_up_on_unseen_profiles(
+    spark, medium_dir, words, query
+):
     rows = {row[:2]: row for row in query(spark, medium_dir).collect()}
-    sides = {row.profile_id: row.split_name for row in social.profile_train_test_split(spark, medium_dir).collect()}
+    sides = {
+        row.profile_id: row.split_name
+        for row in social.profile_train_test_split(spark, medium_dir).collect()
+    }
     by_features, correct = defaultdict(set), defaultdict(list)
     for profile_id, word_no, word, label, *colours in words:
         row = rows.pop((profile_id, word_no))
@@ -101,6 +116,12 @@ def test_rules_are_reported_for_the_tree_and_each_tree_of_the_forest(spark, smal
     assert all(tree.nodes == 2 * tree.rules.count("Predict: ") - 1 for tree in trees)
 
 
+def test_words_and_both_colours_all_matter_to_the_tree(spark, medium_dir):
+    shares = dict(social.classifier_feature_importance(spark, medium_dir).collect())
+    assert sum(shares.values()) == pytest.approx(1)
+    assert min(shares[feature] for feature in ("word", "sidebar_color", "link_color")) > 0.05
+
+
 def test_votes_tie_alphabetically_and_a_silent_profile_gets_no_label(spark):
     predictions = [(0, "male"), (0, "female"), (1, "male"), (1, "male"), (1, "brand")]
     votes = majority_votes(
@@ -119,7 +140,11 @@ def test_unsure_profiles_mostly_get_the_label_their_annotators_leaned_to(spark,
     rows = social.unlabelled_profile_scoring(spark, medium_dir).collect()
     assert sorted(row.profile_id for row in rows) == sorted(unsure)
     assert all(row.words == row.votes_brand + row.votes_female + row.votes_male for row in rows)
-    pairs = [(r.prediction, unsure[r.profile_id]) for r in rows if r.words and unsure[r.profile_id] in LABELS]
+    pairs = [
+        (r.prediction, unsure[r.profile_id])
+        for r in rows
+        if r.words and unsure[r.profile_id] in LABELS
+    ]
     assert sum(ours == theirs for ours, theirs in pairs) >= 0.42 * len(pairs)
 
 
@@ -135,7 +160,9 @@ def test_depth_tuning_shares_its_folds_and_chooses_the_best_mean(spark, medium_d
 
 
 def test_splitting_by_word_row_flatters_the_test_accuracy(spark, medium_dir, words):
-    whole, single = social.split_leakage_comparison(spark, medium_dir).orderBy("split_unit").collect()
+    whole, single = social.split_leakage_comparison(
+        spark, medium_dir
+    ).orderBy("split_unit").collect()
     for row in (whole, single):
         assert row.train_rows + row.test_rows == row.total_rows == len(words)
         assert 0.6 < row.train_rows / row.total_rows < 0.8
@@ -145,10 +172,15 @@ def test_splitting_by_word_row_flatters_the_test_accuracy(spark, medium_dir, wor
 
 
 def test_known_metrics(spark):
-    cases = spark.createDataFrame(zip("aaab", "aabb", strict=True), "label string, prediction string")
+    cases = spark.createDataFrame(
+        zip("aaab", "aabb", strict=True), "label string, prediction string"
+    )
     counts = metrics.confusion_counts(cases)
     classes = metrics.class_metrics(counts)
-    assert_rows(metrics.confusion_matrix(counts, "abc"), [("a", 2, 1, 0, 3), ("b", 0, 1, 0, 1), ("c", 0, 0, 0, 0)])
+    assert_rows(
+        metrics.confusion_matrix(counts, "abc"),
+        [("a", 2, 1, 0, 3), ("b", 0, 1, 0, 1), ("c", 0, 0, 0, 0)],
+    )
     assert_rows(classes, [("a", 3, 2, 2, 1.0, 2 / 3, 0.8), ("b", 1, 2, 1, 0.5, 1.0, 2 / 3)])
     assert_rows(metrics.weighted_metrics(classes), [(4, 0.75, 75, 0.875, 0.75, 23 / 30)])
 
@@ -156,9 +188,12 @@ def test_known_metrics(spark):
 def test_overall_metrics_equal_those_of_spark_ml(spark):
     number = F.col("id")
     cases = spark.range(200).select(
-        (number % 3).cast("double").alias("label"), (number * number % 7).cast("double").alias("prediction")
+        (number % 3).cast("double").alias("label"),
+        (number * number % 7).cast("double").alias("prediction"),
     )
     ours = metrics.weighted_metrics(metrics.class_metrics(metrics.confusion_counts(cases))).first()
     names = {"accuracy": "accuracy", "weighted_precision": "weightedPrecision", "weighted_f1": "f1"}
     for column, name in names.items():
-        assert ours[column] == pytest.approx(MulticlassClassificationEvaluator(metricName=name).evaluate(cases))
+        assert ours[column] == pytest.approx(
+            MulticlassClassificationEvaluator(metricName=name).evaluate(cases)
+        )

@@ -34,14 +34,18 @@ def card_inputs(spark, tmp_path, database_url):
         spark.createDataFrame([row], SCHEMAS[name]).write.jdbc(database_url, name)
     config = {name: {"url": database_url, "table": name} for name in sources}
     (tmp_path / "db.json").write_text(json.dumps(config))
-    deliver_lines(tmp_path / "history", [f"1,m,{n}0,A,t,0{n}-01-2023 00:00:00,GENUINE" for n in (1, 3)])
+    deliver_lines(
+        tmp_path / "history", [f"1,m,{n}0,A,t,0{n}-01-2023 00:00:00,GENUINE" for n in (1, 3)]
+    )
     deliver_lines(tmp_path / "postcodes", ["A,0,0,Here,S,t", "B,0,1,There,S,t"])
     fields = {"card_id": 1, "member_id": "m", "postcode": "B", "pos_id": "t"}
     payloads = [
         json.dumps(fields | {"amount": amount, "transaction_dt": f"01-01-2024 00:00:{amount}"})
         for amount in (20, 20, 45)
     ]
-    messages = [{"msg_offset": n, "received_at": now, "payload": p} for n, p in enumerate([*payloads, "?"])]
+    messages = [
+        {"msg_offset": n, "received_at": now, "payload": p} for n, p in enumerate([*payloads, "?"])
+    ]
     deliver_messages(tmp_path / "feed", messages)
 
 
@@ -57,11 +61,15 @@ def test_card_commands(spark, tmp_path, run, table, card_inputs, capsys):
     run("backfill --messages @feed --store @store --output @back --min-score 301 --export @json")
     assert rows_of(spark.read.json(str(tmp_path / "json")), "status") == [("FRAUD",)] * 3
     run("replay --messages @feed --store @store --output @replay")
-    assert rows_of(table("replay/verdicts", lambda *a: BatchFolders(*a, "period")), "ucl") == [(50.0,)] * 3
+    assert rows_of(
+        table("replay/verdicts", lambda *a: BatchFolders(*a, "period")), "ucl"
+    ) == [(50.0,)] * 3
     run("enrich-messages --feed @feed --store @store --output @enriched")
     assert rows_of(table("enriched/rows", BatchFolders), "lon", "profile_lon") == [(1.0, 0.0)] * 3
     run("roll-limits --feed @feed --store @store --output @limits")
-    assert rows_of(table("limits/checks", BatchFolders), "over_limit") == [(False,), (False,), (True,)]
+    assert rows_of(
+        table("limits/checks", BatchFolders), "over_limit"
+    ) == [(False,), (False,), (True,)]
 
     run("score-live --feed @feed --store @store --output @live --echo-rows 5")
     assert '"amount":45.0' in capsys.readouterr().out
@@ -90,7 +98,12 @@ def test_feed_commands(run, table, card_inputs):
 
 def test_chart_commands(spark, tmp_path, run, table):
     counts = {"up": [1, 2, 6], "down": [6, 2, 1]}
-    lines = [f"{song},u,0,{7 * n},2023-12-24" for song in counts for n in range(3) for _ in range(counts[song][n])]
+    lines = [
+        f"{song},u,0,{7 * n},2023-12-24"
+        for song in counts
+        for n in range(3)
+        for _ in range(counts[song][n])
+    ]
     deliver_lines(tmp_path / "log", [*lines, "broken"])
     run("chart --source @log --output @chart --first-date 2023-12-25 --last-date 2023-12-26")
     assert [f.read_text() for f in (tmp_path / "chart").glob("part-*")] == ["25\tup\n25\tdown\n"]
@@ -98,7 +111,10 @@ def test_chart_commands(spark, tmp_path, run, table):
     run("daily-chart --store @plays --chart-date 2023-12-25 --length 1")
     assert rows_of(DailyCharts(spark, str(tmp_path / "plays")).charts.read(), "songid") == [("up",)]
     run("watch-leaders --source @log --output @leaders")
-    assert_rows(table("leaders/leaders").where("plays = 6").select("daypart", "songid"), [(0, "down"), (50, "up")])
+    assert_rows(
+        table("leaders/leaders").where("plays = 6").select("daypart", "songid"),
+        [(0, "down"), (50, "up")],
+    )
 
 
 def test_campaign_commands(tmp_path, run, table):

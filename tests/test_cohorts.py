@@ -1,4 +1,4 @@
-"""Clustering. Cluster numbers and boundaries are not pinned, only what must hold for any of them."""
+"""Clustering. Cluster numbers and boundaries are not pinned, only what must hold for any."""
 
 from datetime import date
 
@@ -6,7 +6,13 @@ import numpy as np
 import pytest
 from pyspark.errors import AnalysisException
 
-from swipebeat.models.cohorts import CENTRES, COORDINATES, CohortModel, kmeans_sweep, listener_segments
+from swipebeat.models.cohorts import (
+    CENTRES,
+    COORDINATES,
+    CohortModel,
+    kmeans_sweep,
+    listener_segments,
+)
 from swipebeat.operators.listening import ARTIST_PLAY_KEY
 from swipebeat.plans import campaigns, campaigns_sql
 from swipebeat.scratch import materialize
@@ -37,7 +43,9 @@ def test_cohorts_keep_every_row_and_explain_most_of_the_spread(spark, medium_dir
     cohorts = {row[:4]: row.cohort for row in assigned}
     assert len(assigned) == len(features)
     assert set(cohorts.values()) == set(range(8))
-    points, weights, clusters = zip(*((row[4:], row[3], cohorts[row[:4]]) for row in features), strict=True)
+    points, weights, clusters = zip(
+        *((row[4:], row[3], cohorts[row[:4]]) for row in features), strict=True
+    )
     assert unexplained_share(points, weights, clusters) < 0.35
 
 
@@ -50,9 +58,13 @@ def test_streamed_cohorts_cover_all_plays_and_know_who_was_fitted(spark, small_d
 
 
 def test_sweep_reports_the_true_error_of_nearly_settled_centres(spark, medium_dir):
-    features = np.array([row[3:] for row in run_sql(medium_dir, campaigns_sql.LISTENING_FEATURES).fetchall()])
+    features = np.array(
+        [row[3:] for row in run_sql(medium_dir, campaigns_sql.LISTENING_FEATURES).fetchall()]
+    )
     weights, points = features[:, 0], features[:, 1:]
-    sweep = kmeans_sweep(materialize(campaigns.ListeningInputs(spark, medium_dir).plays())).toPandas()
+    sweep = kmeans_sweep(
+        materialize(campaigns.ListeningInputs(spark, medium_dir).plays())
+    ).toPandas()
     total = ((points - np.average(points, axis=0, weights=weights)) ** 2).sum(axis=1) @ weights
     for _, fit in sweep.groupby("k"):
         distances = ((points[:, None] - fit[CENTRES].to_numpy()) ** 2).sum(axis=2)
@@ -67,7 +79,9 @@ def test_sweep_reports_the_true_error_of_nearly_settled_centres(spark, medium_di
 
 def test_a_single_point_gives_one_cluster(spark):
     plays = spark.createDataFrame([("u", "a", DAY, 3)], PLAYS)
-    habits = spark.createDataFrame([("u", 3, 1, 1)], "userid string, plays long, artists long, active_days int")
+    habits = spark.createDataFrame(
+        [("u", 3, 1, 1)], "userid string, plays long, artists long, active_days int"
+    )
     assert rows_of(kmeans_sweep(plays, ks=[2]), "k", "points", "wssse") == [(2, 3, 0.0)]
     assert rows_of(CohortModel.fit(plays).assign(plays), "cohort") == [(0,)]
     assert rows_of(listener_segments(habits), "segment") == [(0,)]
@@ -99,8 +113,16 @@ def test_a_saved_model_assigns_arriving_plays_as_the_fitted_one_does(spark, tmp_
     songs = spark.createDataFrame([("s", "a"), ("t", "b")], raw.SONG_ARTIST_FIELDS)
     job = run_in_parts(
         lambda: CohortAssignment(str(tmp_path / "model"), songs, str(tmp_path / "out")),
-        ["u0,0,s,20231201", "new,0,s,20231201", "u0,0,s,20231201", "u7,0,t,20231202", "u7,0,s,20231202"],
-        lambda part: scan_csv_positional(spark.readStream, deliver_lines(tmp_path / "in", part), raw.ACTIVITY_FIELDS),
+        [
+            "u0,0,s,20231201",
+            "new,0,s,20231201",
+            "u0,0,s,20231201",
+            "u7,0,t,20231202",
+            "u7,0,s,20231202",
+        ],
+        lambda part: scan_csv_positional(
+            spark.readStream, deliver_lines(tmp_path / "in", part), raw.ACTIVITY_FIELDS
+        ),
     )
     plays = job.result().select(*ARTIST_PLAY_KEY, "plays")
     assert rows_of(job.result()) == rows_of(model.assign(plays))

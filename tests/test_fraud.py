@@ -20,22 +20,20 @@ REPLAY_COLUMNS = ["msg_offset", "card_id", "period_start", "ucl", "status", "rea
 
 
 def reasons_for(spark, cases, link=in_arrival_order, rules=FraudRules()):
-    """Score (card, amount, postcode, second) rows. A is 111.19 km from B; profiles are at A at 0."""
-    scores = {"low": 199, "unscored": None}
-    profiles = [(card, 100.0, scores.get(card, 200), "A", 0) for card in {c[0] for c in cases} - {"new"}]
-    verdicts = score_transactions(
-        link(
-            spark.createDataFrame(
-                [(offset << 17, *case) for offset, case in enumerate(cases)],
-                "msg_offset long, card_id string, amount double, postcode string, transaction_dt long",
-            )
-        ),
-        spark.createDataFrame(
-            profiles, "card_id string, ucl double, score int, postcode string, transaction_dt long"
-        ),
-        spark.createDataFrame([("A", 0.0, 0.0), ("B", 0.0, 1.0)], "postcode string, lat double, lon double"),
-        rules,
+    """Score (card, amount, postcode, second) rows. Cards start at A, 111.19 km from B, at 0."""
+    scores, known_cards = {"low": 199, "unscored": None}, {case[0] for case in cases} - {"new"}
+    profiles = spark.createDataFrame(
+        [(card, 100.0, scores.get(card, 200), "A", 0) for card in known_cards],
+        "card_id string, ucl double, score int, postcode string, transaction_dt long",
     )
+    transactions = spark.createDataFrame(
+        [(offset << 17, *case) for offset, case in enumerate(cases)],
+        "msg_offset long, card_id string, amount double, postcode string, transaction_dt long",
+    )
+    directory = spark.createDataFrame(
+        [("A", 0.0, 0.0), ("B", 0.0, 1.0)], "postcode string, lat double, lon double"
+    )
+    verdicts = score_transactions(link(transactions), profiles, directory, rules)
     rows = verdicts.orderBy("msg_offset").collect()
     assert all(row.status == ("FRAUD" if row.reasons else "GENUINE") for row in rows)
     return [row.reasons for row in rows]
@@ -63,7 +61,9 @@ def test_thresholds_are_parameters(spark):
 
 
 def test_a_fraud_moves_the_card_too_and_the_order_decides_what_came_before(spark):
-    cases = [("c", 1.0, "A", 3600), ("c", 1.0, "B", 3601), ("c", 1.0, "B", 3601), ("c", 1.0, "A", 3599)]
+    cases = [
+        ("c", 1.0, "A", 3600), ("c", 1.0, "B", 3601), ("c", 1.0, "B", 3601), ("c", 1.0, "A", 3599)
+    ]
     assert reasons_for(spark, cases) == ["", "too_fast", "", "too_fast"]
     assert reasons_for(spark, cases, in_time_order) == ["", "too_fast", "", ""]
 
@@ -86,8 +86,11 @@ def test_replay_equals_scoring_one_message_at_a_time(spark, medium_dir):
 
 
 def test_replay_resumes_after_a_stop_and_stores_the_history(spark, odd_dir, tmp_path, monkeypatch):
+    monkeypatch.setattr("swipebeat.jobs.replay._PERIODS_BETWEEN_TRIMS", 2)
     inputs = CardInputs(spark, odd_dir)
-    stopped, resumed = (ClosedLoopReplay(inputs.holders(), inputs.directory(), str(tmp_path)) for _ in "ab")
+    stopped, resumed = (
+        ClosedLoopReplay(inputs.holders(), inputs.directory(), str(tmp_path)) for _ in "ab"
+    )
     write = stopped.verdicts.write
 
     def write_two_periods(verdicts, period):
@@ -100,10 +103,14 @@ def test_replay_resumes_after_a_stop_and_stores_the_history(spark, odd_dir, tmp_
         stopped.run(inputs.transactions(), inputs.history())
 
     expected, bank = replayed_one_by_one(odd_dir)
-    assert_rows(resumed.run(inputs.transactions(), inputs.history()).select(REPLAY_COLUMNS), expected)
+    assert_rows(
+        resumed.run(inputs.transactions(), inputs.history()).select(REPLAY_COLUMNS), expected
+    )
     stored = ["card_id", "transaction_dt", "amount", "status"]
     history = [row for card in bank.history.values() for row in card.values()]
-    assert_rows(resumed.history.read().select(stored), [[row[c] for c in stored] for row in history])
+    assert_rows(
+        resumed.history.read().select(stored), [[row[c] for c in stored] for row in history]
+    )
 
 
 def test_rings_equal_merging_sets_one_by_one(spark, data_dir):
@@ -113,7 +120,9 @@ def test_rings_equal_merging_sets_one_by_one(spark, data_dir):
     for row in frauds:
         visitors[row["pos_id"], row["transaction_dt"] // 86400].add(row["card_id"])
     for cards in visitors.values():
-        rings = [r for r in rings if not r & cards] + [cards.union(*(r for r in rings if r & cards))]
+        rings = [r for r in rings if not r & cards] + [
+            cards.union(*(r for r in rings if r & cards))
+        ]
     counts = Counter(row["card_id"] for row in frauds)
     expected = [(card, min(r), len(r), counts[card]) for r in rings if len(r) > 1 for card in r]
     assert expected
@@ -128,9 +137,13 @@ def test_forest_separates_later_frauds_and_drops_no_case(spark, medium_dir):
         for time, row in rows.items()
         if time >= TRAIN_BEFORE.timestamp() and row["status"] in ("FRAUD", "GENUINE")
     ]
-    assert_rows(scores.where("fraud_probability BETWEEN 0 AND 1").drop("fraud_probability"), expected)
+    assert_rows(
+        scores.where("fraud_probability BETWEEN 0 AND 1").drop("fraud_probability"), expected
+    )
     labelled = scores.withColumn("label", (F.col("status") == "FRAUD").cast("double"))
-    assert BinaryClassificationEvaluator(rawPredictionCol="fraud_probability").evaluate(labelled) > 0.75
+    assert BinaryClassificationEvaluator(
+        rawPredictionCol="fraud_probability"
+    ).evaluate(labelled) > 0.75
 
 
 def test_forest_without_frauds_or_without_training_cases(spark):
@@ -142,4 +155,6 @@ def test_forest_without_frauds_or_without_training_cases(spark):
         "score int, km_per_second double",
     )
     assert rows_of(score_later_cases(cases), "fraud_probability") == [(0.0,)]
-    assert rows_of(score_later_cases(cases.where("transaction_dt > 0")), "fraud_probability") == [(None,)]
+    assert rows_of(
+        score_later_cases(cases.where("transaction_dt > 0")), "fraud_probability"
+    ) == [(None,)]

@@ -4,7 +4,7 @@ import math
 from datetime import date
 
 import pytest
-from hypothesis import given, settings
+from hypothesis import Phase, given, settings
 from hypothesis import strategies as st
 from pyspark.ml.feature import RegexTokenizer, StopWordsRemover
 from pyspark.sql import functions as F
@@ -25,7 +25,9 @@ def evaluate(spark):
 
 
 def test_transaction_times_parse_strictly_and_format_back(evaluate):
-    good = ["29-02-2024 23:59:59", "12-03-2023 02:30:00", "31-12-1969 23:59:59", "01-01-0001 00:00:00"]
+    good = [
+        "29-02-2024 23:59:59", "12-03-2023 02:30:00", "31-12-1969 23:59:59", "01-01-0001 00:00:00"
+    ]
     bad = ["29-02-2023 00:00:00", "01-13-2023 00:00:00", "01-01-2023 24:00:00", "1-1-2023 1:00:00"]
     bad += ["01-01-2023 00:00:00\n", "01-01-0000 00:00:00", "2023-01-01 00:00:00", "", None]
     parsed = evaluate(dates.parse_transaction_time, "string", good + bad)
@@ -54,7 +56,7 @@ def test_known_distances(evaluate):
     assert (same, unknown) == (0.0, None)
 
 
-@settings(max_examples=5, deadline=None, database=None)
+@settings(max_examples=5, deadline=None, database=None, phases=[Phase.generate])
 @given(st.lists(st.tuples(*[st.floats(-90, 90), st.floats(-180, 180)] * 2), min_size=40))
 def test_distance_is_symmetric_and_always_a_number(evaluate, legs):
     back = [(*leg[2:], *leg[:2]) for leg in legs]
@@ -85,7 +87,9 @@ def test_deviation_takes_exact_halves_up_and_copes_with_billions(evaluate):
 
 def test_words_are_those_of_the_spark_ml_transformers(spark, odd_dir):
     posts = raw_table(spark, odd_dir, "social_profiles").select("tweet_text").dropna()
-    tokens = RegexTokenizer(inputCol="tweet_text", outputCol="tokens", pattern=r"\W").transform(posts)
+    tokens = RegexTokenizer(
+        inputCol="tweet_text", outputCol="tokens", pattern=r"\W"
+    ).transform(posts)
     expected = StopWordsRemover(inputCol="tokens", outputCol="words").transform(tokens)
     ours = text.remove_stop_words(text.tokenize(F.col("tweet_text")))
     assert expected.where(F.size("words") > 0).count() > 50

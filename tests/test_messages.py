@@ -49,20 +49,20 @@ CASES = {
 
 
 def parsed(spark, payloads):
-    messages = spark.createDataFrame([(payload,) for payload in payloads], "payload string")
-    return parse_messages(messages)
+    rows = [(payload, payload) for payload in payloads]
+    return parse_messages(spark.createDataFrame(rows, "sent string, payload string"))
 
 
 def by_python(payload):
     outcome = brute_force.parse(payload)
     if isinstance(outcome, str):
-        return (payload, *[None] * 6, outcome)
-    return (payload, *(outcome[name] for name in PAYLOAD_FIELDS), None)
+        return (payload, payload, *[None] * 6, outcome)
+    return (payload, None, *(outcome[name] for name in PAYLOAD_FIELDS), None)
 
 
 def test_each_fault_gets_the_first_reason_that_applies(spark):
     result = parsed(spark, CASES)
-    assert dict(result.select("payload", "reject_reason").collect()) == CASES
+    assert dict(result.select("sent", "reject_reason").collect()) == CASES
     assert_rows(result, map(by_python, CASES))
 
 
@@ -72,12 +72,14 @@ def test_randomly_damaged_payloads_are_rejected_as_a_strict_parser_does(spark):
     def damage(text):
         for _ in range(chance.randint(1, 3)):
             at = chance.randrange(len(text))
-            text = text[:at] + chance.choice([*'{}[]",:\\\t 0', ""]) + text[at + chance.randint(0, 1) :]
+            text = text[:at] + chance.choice([*'{}[]",:\\\t 0', ""]) + text[
+                at + chance.randint(0, 1) :
+            ]
         return text
 
     payloads = {damage(GOOD) for _ in range(4000)}
     expected = [(payload, by_python(payload)[-1]) for payload in payloads]
-    assert_rows(parsed(spark, payloads).select("payload", "reject_reason"), expected)
+    assert_rows(parsed(spark, payloads).select("sent", "reject_reason"), expected)
 
 
 def test_exported_json_gives_back_the_values_behind_each_verdict(spark, data_dir):

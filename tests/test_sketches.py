@@ -25,15 +25,20 @@ def assert_heavy_songs(reported, counts):
 
 
 def test_heavy_songs(spark, data_dir):
-    exact = f"WITH {charts_sql.PLAYS} SELECT play_date, songid, count(*) FROM valid_plays GROUP BY ALL"
+    exact = f"""WITH {charts_sql.PLAYS}
+                SELECT play_date, songid, count(*) FROM valid_plays GROUP BY ALL"""
     counts = {(day, song): plays for day, song, plays in run_sql(data_dir, exact).fetchall()}
     assert_heavy_songs(charts.approx_heavy_songs(spark, data_dir), counts)
 
 
 def test_heavy_songs_among_far_more_songs_than_the_sketch_holds(spark):
     number = F.col("id")
-    song = F.when(number < 1500, "just in").when(number < 2699, "just out").otherwise(number.cast("string"))
-    plays = spark.range(300_000).select(F.lit(date(2023, 1, 1)).alias("play_date"), song.alias("songid"))
+    song = F.when(number < 1500, "just in").when(
+        number < 2699, "just out"
+    ).otherwise(number.cast("string"))
+    plays = spark.range(300_000).select(
+        F.lit(date(2023, 1, 1)).alias("play_date"), song.alias("songid")
+    )
     (row,) = heavy_songs(plays).collect()
     assert row.songid == "just in"
     assert abs(row.est_plays - 1500) <= 300
@@ -45,7 +50,8 @@ def test_amount_quantiles(spark, large_dir):
         f"""WITH {cards_sql.HISTORY}
             SELECT date_trunc('month', make_timestamp(transaction_dt * 1000000))::DATE, status,
                    list(amount ORDER BY amount)
-            FROM history WHERE amount IS NOT NULL AND status IN ('FRAUD', 'GENUINE') GROUP BY ALL""",
+            FROM history WHERE amount IS NOT NULL AND status IN ('FRAUD', 'GENUINE')
+            GROUP BY ALL""",
     ).fetchall()
     rows = {row[:2]: row for row in cards.approx_amount_quantiles(spark, large_dir).collect()}
     assert len(rows) == len(groups)
@@ -60,7 +66,8 @@ def test_amount_quantiles(spark, large_dir):
 
 def test_artist_reach(spark, large_dir):
     exact = f"""WITH {campaigns_sql.ARTIST_PLAYS}
-                SELECT artistid, play_date, sum(plays), list(userid) FROM artist_plays GROUP BY ALL"""
+                SELECT artistid, play_date, sum(plays), list(userid)
+                FROM artist_plays GROUP BY ALL"""
     days = {row[:2]: row[2:] for row in run_sql(large_dir, exact).fetchall()}
     rows = campaigns.approx_artist_reach(spark, large_dir).collect()
     assert {row[:2]: row.plays for row in rows} == {key: day[0] for key, day in days.items()}

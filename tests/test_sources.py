@@ -6,7 +6,7 @@ from datetime import UTC, datetime
 from types import SimpleNamespace
 
 import pytest
-from hypothesis import given, settings
+from hypothesis import Phase, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
@@ -26,14 +26,19 @@ def pairs(spark, *rows):
 
 
 def failing(spark):
-    return pairs(spark, ("a", "b")).withColumn("v", F.raise_error("source went away").cast("string"))
+    return pairs(spark, ("a", "b")).withColumn(
+        "v", F.raise_error("source went away").cast("string")
+    )
 
 
-@settings(max_examples=5, deadline=None, database=None)
-@given(st.lists(st.text('\\N013"\',#\t\r\n\0 é\ufeff\u2028', max_size=6), min_size=60), st.sampled_from(",\t"))
+@settings(max_examples=5, deadline=None, database=None, phases=[Phase.generate])
+@given(
+    st.lists(st.text('\\N013"\',#\t\r\n\0 é\ufeff\u2028', max_size=6), min_size=60),
+    st.sampled_from(",\t"),
+)
 def test_any_text_survives_a_delimited_file(spark, tmp_path_factory, texts, sep):
     path = str(tmp_path_factory.mktemp("text") / "out")
-    rows = [(text, text) for text in [*texts, None, r"\134", r"\012", *AWKWARD_IDS]]
+    rows = [(text, text) for text in [*texts, None, "  ", r"\134", r"\012", *AWKWARD_IDS]]
     write_delimited(pairs(spark, *rows), path, sep)
     assert_rows(scan_csv_positional(spark.read, path, "k string, v string", sep), rows)
 
@@ -58,17 +63,23 @@ def test_types_follow_the_majority_and_rejects_ignore_the_selected_columns(spark
     lines = ["flag,count,share,a.b:c,code", "TRUE,1,1,x,007", "false,2,0.5,,008", "true,3,,y,009"]
     path = deliver_lines(tmp_path, [*lines, "true,many,1,x,1", "true,1", "true,1,1,x,1,surplus"])
     records = scan_csv_inferred(spark, path, expected={"code": "string"})
-    assert [kind for _, kind in records.dtypes[:5]] == ["boolean", "bigint", "double", "string", "string"]
+    assert [kind for _, kind in records.dtypes[:5]] == [
+        "boolean", "bigint", "double", "string", "string"
+    ]
     usable = records.where("reject_reason IS NULL")
     assert rows_of(usable, "code") == [("007",), ("008",), ("009",)]
     assert usable.count() == 3
-    assert_rows(records.groupBy("reject_reason").count(), [(None, 3), ("bad_value", 1), ("field_count", 2)])
+    assert_rows(
+        records.groupBy("reject_reason").count(), [(None, 3), ("bad_value", 1), ("field_count", 2)]
+    )
     with pytest.raises(ValueError, match="no column 'colour'"):
         scan_csv_inferred(spark, path, expected={"colour": "string"})
 
 
 def test_export_per_key_keeps_awkward_ids_and_forgets_earlier_keys(spark, tmp_path):
-    path, rows = str(tmp_path / "out"), [(key, key) for key in [*AWKWARD_IDS, "../up", "7"]]
+    path, rows = str(tmp_path / "out"), [
+        (key, key) for key in [*AWKWARD_IDS, "../up", "7", "a\r\nb", "c\rd"]
+    ]
     exports.write_csv_per_key(pairs(spark, ("old", "x")), "k", path)
     exports.write_csv_per_key(pairs(spark, *rows), "k", path)
     assert_rows(exports.read_csv_export(spark, path, "k string, v string"), rows)
@@ -91,29 +102,30 @@ def test_failed_replacement_leaves_the_table_as_it_was(spark, tmp_path, kind):
     assert table.current().folder not in table.obsolete_folders()
 
 
-def test_keyed_table_is_the_same_before_and_after_compaction_and_expiry(spark, tmp_path):
+@pytest.mark.parametrize("shares", [(0, 0), (100, 100), (0, 100), (100, 0)])
+def test_keyed_table_is_the_same_after_patches_rewrites_and_expiry(spark, tmp_path, shares):
     table = KeyedTable(spark, str(tmp_path / "table"), ["k"])
-    table.upsert(pairs(spark, ("a", "1"), ("b", "1"), (None, "1")))
+    bulk = table.upsert(pairs(spark, ("a", "1"), ("b", "1"), (None, "1"))).inputFiles()
     table.upsert(pairs(spark, ("b", "2"), ("c", "2"), (None, "2")))
     with pytest.raises(Exception, match="source went away"):
         table.upsert(failing(spark))
-    table.upsert(pairs(spark, ("c", None)))
-    expected = [("a", "1"), ("b", "2"), ("c", None), (None, "2")]
-    assert_rows(table.read(), expected)
+    expected = {"a": "1", "b": "2", None: "2"}
+    for share, value in zip(shares, ["3", None], strict=True):
+        table.upsert(pairs(spark, ("c", value)))
+        expected["c"] = value
+        assert_rows(table.read(), expected.items())
+        table.compact(rewrite_share=share)
+    assert (bulk[0] in table.read().inputFiles()) == (0 not in shares)
 
-    assert not table.compact(min_changes=3)
-    assert not table.compact(min_share=10)
-    assert table.compact()
-    assert not table.compact()
-    table.upsert(pairs(spark, ("d", "4")))
-    obsolete = set(table.obsolete_folders())
+    obsolete = table.obsolete_folders()
 
     def expired(parent, names):
         return [name for name in names if f"{parent}/{name}" in obsolete]
 
-    kept = shutil.copytree(table.path, str(tmp_path / "kept"), ignore=expired)
+    copy = KeyedTable(spark, shutil.copytree(table.path, f"{tmp_path}/copy", ignore=expired), ["k"])
+    copy.upsert(pairs(spark, ("d", "4")))
     assert obsolete
-    assert_rows(KeyedTable(spark, kept, ["k"]).read(), [*expected, ("d", "4")])
+    assert_rows(copy.read(), [*expected.items(), ("d", "4")])
 
 
 def test_a_batch_written_twice_counts_once_and_a_failed_one_not_at_all(spark, tmp_path):
@@ -139,7 +151,11 @@ def test_parallel_fetch_returns_each_row_once(spark, database_url, column):
 def test_logins_come_from_the_environment_and_are_not_printed(tmp_path, monkeypatch):
     # The host and the password are made up for the test.
     monkeypatch.setenv("CARDS_PASSWORD", "not-a-real-password")
-    entry = {"url": "jdbc:mysql://db.example/cards", "table": "t", "options": {"password": "${CARDS_PASSWORD}"}}
+    entry = {
+        "url": "jdbc:mysql://db.example/cards",
+        "table": "t",
+        "options": {"password": "${CARDS_PASSWORD}"},
+    }
     (tmp_path / "db.json").write_text(json.dumps({"members": entry}))
     table = JdbcTable.from_config(str(tmp_path / "db.json"), "members")
     assert table.options == {"password": "not-a-real-password"}
