@@ -6,13 +6,13 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from swipebeat.models import experiments
 from swipebeat.models.classifier import FOREST, Learner, WordClassifier
-from swipebeat.models.experiments import LEARNERS, count_outcomes, train_classifiers, tree_report
+from swipebeat.models.training import training_table
 from swipebeat.operators import social
 from swipebeat.operators.columns import project_rename
 from swipebeat.operators.metrics import quality_report
 from swipebeat.operators.validation import accepted, rejected
-from swipebeat.scratch import materialize
 from swipebeat.session import concurrently
 from swipebeat.sources.headed_csv import scan_csv_inferred
 from swipebeat.sources.tables import SnapshotTable
@@ -60,7 +60,10 @@ def keep_confident_profiles(profiles: DataFrame) -> DataFrame:
 
 
 def evaluate_classifiers(
-    spark: SparkSession, path: str, output: str, learners: Mapping[str, Learner] = LEARNERS
+    spark: SparkSession,
+    path: str,
+    output: str,
+    learners: Mapping[str, Learner] = experiments.LEARNERS,
 ) -> DataFrame:
     """Train each learner on one split of the CSV delivery at ``path`` and return their quality.
 
@@ -71,12 +74,12 @@ def evaluate_classifiers(
     )
     import_profiles(profiles, path, multiline=True)
     words = social.explode_words(keep_confident_profiles(profiles.read()))
-    split_words = materialize(social.train_test_split(words))
-    classifiers = train_classifiers(split_words, learners)
+    split_words = experiments.split_by_profile(words)
+    classifiers = experiments.train_classifiers(split_words, learners)
     outcomes, _ = concurrently(
         spark,
-        lambda: count_outcomes(split_words, classifiers),
-        lambda: trees.replace(tree_report(spark, classifiers)),
+        lambda: experiments.count_outcomes(split_words, classifiers),
+        lambda: trees.replace(experiments.tree_report(spark, classifiers)),
     )
     quality.replace(quality_report(outcomes, ["model", "split_name"], social.LABELS))
     return quality.read()
@@ -84,7 +87,8 @@ def evaluate_classifiers(
 
 def train_and_save(profiles: DataFrame, model_path: str, learner: Learner = FOREST) -> None:
     """Train on all confidently labelled profiles and save the model to a new folder."""
-    WordClassifier.fit(materialize(social.labelled_words(profiles)), learner).save(model_path)
+    words = training_table(social.labelled_words(profiles), social.WORD_KEY)
+    WordClassifier.fit(words, learner).save(model_path)
 
 
 def label_unsure_profiles(profiles: DataFrame, model_path: str, table: SnapshotTable) -> None:

@@ -13,7 +13,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from swipebeat.models.training import fit_trees, nominal, spread_for_training
+from swipebeat.models.training import fit_trees, nominal
 from swipebeat.models.word_encoding import FEATURES, MAX_CATEGORIES, WordEncoding
 from swipebeat.sources import files
 
@@ -73,13 +73,12 @@ class WordClassifier:
     def fit(
         cls, train: DataFrame, learner: Learner, encoding: WordEncoding | None = None
     ) -> "WordClassifier":
-        """Train on stored word rows. Models of the same rows can share their ``encoding``."""
+        """Train on word rows from a ``training_table``; models can share their ``encoding``."""
         encoding = encoding or WordEncoding.fit(train)
         if not encoding.labels:
             return cls(learner, encoding, None)
         label_index = F.array_position(F.lit(encoding.labels), F.col("label")) - 1
-        rows = spread_for_training(learner.encode(encoding, train), ["profile_id", "word_no"])
-        rows = rows.withColumn("label_ind", label_index)
+        rows = learner.encode(encoding, train).withColumn("label_ind", label_index)
         rows = rows.select(nominal("label_ind", len(encoding.labels)), "features")
         return cls(learner, encoding, fit_trees(learner.estimator(), rows))
 

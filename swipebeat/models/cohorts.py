@@ -12,7 +12,7 @@ from pyspark.ml.clustering import BisectingKMeans, BisectingKMeansModel, KMeans,
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from swipebeat.models.training import assemble_features, spread_for_training
+from swipebeat.models.training import assemble_features, training_table
 from swipebeat.operators.categories import apply_index, dictionary_sizes, string_index
 from swipebeat.operators.columns import literal_rows
 from swipebeat.scratch import materialize
@@ -109,7 +109,7 @@ def kmeans_sweep(plays: DataFrame, ks: Sequence[int] = SWEPT_COUNTS, seed: int =
     if not indexes.sizes["userid"]:
         return spark.createDataFrame([], _SWEEP_SCHEMA)
     points = indexes.index(plays).select(*COORDINATES, "plays")
-    training = assemble_features(materialize(spread_for_training(points, COORDINATES)), COORDINATES)
+    training = assemble_features(training_table(points, COORDINATES), COORDINATES)
 
     def fit(k: int) -> KMeansModel:
         # The default solver fails when there are fewer than k different points.
@@ -148,16 +148,19 @@ def cluster_centres(spark: SparkSession, models: Sequence[KMeansModel]) -> DataF
 
 
 def listener_segments(habits: DataFrame, k: int = COHORTS, seed: int = SEED) -> DataFrame:
-    """Add one ``segment`` per user, clustering the standardised logarithms of their habits."""
+    """Add one ``segment`` per user, clustering the standardised logarithms of their habits.
+
+    The points are scaled but not centred, which leaves all distances the same. Spark splits a
+    cluster by nudging its centre in proportion to its length, and cannot split one at the origin.
+    """
     measures = ["plays", "artists", "active_days"]
     habits = materialize(habits)
-    logs = map(F.ln, measures)
-    moments = habits.agg(*(F.struct(F.avg(log), F.stddev_pop(log)) for log in logs)).first()
-    if moments[0][0] is None:
+    deviations = habits.agg(*(F.stddev_pop(F.ln(name)) for name in measures)).first()
+    if deviations[0] is None:
         return habits.withColumn("segment", F.lit(None).cast("int"))
     scaled = {
-        f"scaled_{name}": (F.ln(name) - mean) / deviation if deviation else F.lit(0.0)
-        for name, (mean, deviation) in zip(measures, moments, strict=True)
+        f"scaled_{name}": F.ln(name) / deviation if deviation else F.lit(0.0)
+        for name, deviation in zip(measures, deviations, strict=True)
     }
     points = habits.groupBy(measures).agg(F.count("*").alias("users")).withColumns(scaled)
     model = _bisect(points, list(scaled), "users", k, seed)
@@ -168,6 +171,6 @@ def listener_segments(habits: DataFrame, k: int = COHORTS, seed: int = SEED) ->
 def _bisect(
     points: DataFrame, coordinates: list[str], weight: str, k: int, seed: int
 ) -> BisectingKMeansModel:
-    spread = spread_for_training(points.select(*coordinates, weight), coordinates)
+    stored = training_table(points.select(*coordinates, weight), coordinates)
     estimator = BisectingKMeans(k=k, seed=seed, weightCol=weight)
-    return estimator.fit(assemble_features(spread, coordinates))
+    return estimator.fit(assemble_features(stored, coordinates))

@@ -8,15 +8,21 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from swipebeat.models.classifier import FOREST, TREE, Learner, WordClassifier
+from swipebeat.models.training import training_table
 from swipebeat.models.word_encoding import WordEncoding
 from swipebeat.operators.metrics import confusion_counts
-from swipebeat.operators.social import SPLIT_SEED, TEST, TRAIN, draw, train_test_split
+from swipebeat.operators.social import SPLIT_SEED, TEST, TRAIN, WORD_KEY, draw, train_test_split
 from swipebeat.scratch import materialize
 from swipebeat.session import concurrently
 
 LEARNERS = {"tree": TREE, "forest": FOREST}
 TUNED_DEPTHS = (5, 10, 15, 20)
-SPLIT_UNITS = {"profile": ("profile_id",), "word_row": ("profile_id", "word_no")}
+SPLIT_UNITS = {"profile": ("profile_id",), "word_row": WORD_KEY}
+
+
+def split_by_profile(words: DataFrame) -> DataFrame:
+    """Word rows with their profile's ``split_name``, stored for training."""
+    return training_table(train_test_split(words), WORD_KEY)
 
 
 def train_classifiers(
@@ -57,7 +63,7 @@ def tune_depth(
     words: DataFrame, depths: Sequence[int] = TUNED_DEPTHS, folds: int = 3, seed: int = SPLIT_SEED
 ) -> DataFrame:
     """Cross-validate a tree's depth over folds of whole profiles; the best depth is ``chosen``."""
-    words = materialize(words)
+    words = training_table(words, WORD_KEY)
     learners = {str(depth): replace(TREE, max_depth=depth) for depth in depths}
     fold_of_row = F.floor(draw(["profile_id"], seed) * folds)
 
@@ -85,7 +91,7 @@ def compare_split_units(words: DataFrame, seed: int = SPLIT_SEED) -> DataFrame:
 
     Word rows of one profile share its colours, so the second way tests on what was trained on.
     """
-    words = materialize(words)
+    words = training_table(words, WORD_KEY)
 
     def measure(unit: str) -> DataFrame:
         split = train_test_split(words, SPLIT_UNITS[unit], seed=seed)

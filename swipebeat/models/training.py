@@ -7,6 +7,8 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from swipebeat.scratch import materialize
+
 
 def assemble_features(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Add the vector ``features`` made of ``columns``."""
@@ -19,14 +21,14 @@ def nominal(name: str, categories: int) -> Column:
     return F.col(name).cast("double").alias(name, metadata=metadata)
 
 
-def spread_for_training(df: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Deal rows evenly over the cluster, in an order that depends only on their unique ``keys``.
+def training_table(df: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Store rows spread evenly, in an order that depends only on their unique ``keys``.
 
     Learners draw their random numbers by position. A fixed order makes a seed repeatable, and
-    makes a partition that is recomputed after losing an executor identical to the lost one.
+    makes a partition that is read again after losing an executor identical to the lost one.
     """
     tasks = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return df.repartition(tasks, *keys).sortWithinPartitions(*keys)
+    return materialize(df.repartition(tasks, *keys).sortWithinPartitions(*keys))
 
 
 def fit_trees(estimator: Estimator, rows: DataFrame) -> Model:

@@ -9,6 +9,7 @@ from swipebeat.functions.text import remove_stop_words, tokenize
 from swipebeat.operators.ranking import top_per_group
 
 LABELS = ("brand", "female", "male")
+WORD_KEY = ("profile_id", "word_no")
 COLOURS = ["sidebar_color", "link_color"]
 TRAIN, TEST = "train", "test"
 TRAIN_SHARE = 0.7

@@ -9,7 +9,7 @@ from swipebeat.models.classifier import FOREST, TREE, Learner, WordClassifier
 from swipebeat.models.word_encoding import FEATURES, INDEXES, word_features
 from swipebeat.operators import metrics, social
 from swipebeat.operators.categories import string_index
-from swipebeat.scratch import materialize, scratch_folder
+from swipebeat.scratch import scratch_folder
 from swipebeat.sources.raw import raw_table
 from swipebeat.sources.tables import SnapshotTable
 
@@ -115,7 +115,7 @@ def _profiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _split_words(spark: SparkSession, data_dir: str) -> DataFrame:
-    return materialize(social.train_test_split(profile_words(spark, data_dir)))
+    return experiments.split_by_profile(profile_words(spark, data_dir))
 
 
 def _predictions(spark: SparkSession, data_dir: str, learner: Learner) -> DataFrame:

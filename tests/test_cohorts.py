@@ -87,14 +87,15 @@ def test_a_single_point_gives_one_cluster(spark):
     assert rows_of(listener_segments(habits), "segment") == [(0,)]
 
 
-def test_segments_depend_only_on_habits_and_explain_them(spark, medium_dir):
+@pytest.mark.parametrize("data_dir", ["small_dir", "medium_dir"], indirect=True)
+def test_segments_depend_only_on_habits_and_explain_them(spark, data_dir):
     habits = run_sql(
-        medium_dir,
+        data_dir,
         f"""WITH {campaigns_sql.ARTIST_PLAYS}
             SELECT userid, sum(plays), count(DISTINCT artistid), count(DISTINCT play_date)
             FROM artist_plays GROUP BY userid""",
     )
-    segments = campaigns.listener_segments_scaled(spark, medium_dir)
+    segments = campaigns.listener_segments_scaled(spark, data_dir)
     assert_rows(segments.drop("segment"), habits.fetchall())
     rows = segments.drop("userid").collect()
     assert len(set(rows)) == len({row[:3] for row in rows})
