@@ -1 +1 @@
-"""The command line. A command is a function of a session, and its other parameters are options."""
+"""The command line: each command is a function whose parameters, but for ``spark``, are options."""

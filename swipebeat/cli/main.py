@@ -66,13 +66,16 @@ def main(arguments: Sequence[str] | None = None) -> None:
     command = options.pop("command")
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("swipebeat").setLevel(logging.INFO)
-    command(build_session(f"swipebeat {command.__name__}"), **options)
+    if "spark" in inspect.signature(command).parameters:
+        options["spark"] = build_session(f"swipebeat {command.__name__}")
+    command(**options)
 
 
 def _add_options(parser: argparse.ArgumentParser, command: Callable[..., None]) -> None:
     parser.set_defaults(command=command)
-    _session, *parameters = inspect.signature(command).parameters.values()
-    for parameter in parameters:
+    for parameter in inspect.signature(command).parameters.values():
+        if parameter.name == "spark":
+            continue
         flag, text = "--" + parameter.name.replace("_", "-"), OPTION_HELP[parameter.name]
         convert = _CONVERTERS.get(parameter.annotation, str)
         if parameter.annotation is bool:

@@ -7,7 +7,7 @@ from pyspark.sql import SparkSession
 from swipebeat.plans.catalog import named_queries
 
 
-def list_queries(spark: SparkSession) -> None:
+def list_queries() -> None:
     """Print the named queries and what each returns."""
     for name, plan in sorted(named_queries().items()):
         print(f"{name:30} {inspect.getdoc(plan)}")

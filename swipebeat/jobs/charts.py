@@ -1,5 +1,6 @@
 """Ingesting the play log and publishing trending charts."""
 
+import hashlib
 from dataclasses import replace
 from datetime import date
 
@@ -12,18 +13,33 @@ from swipebeat.operators.trends import ChartSpec
 from swipebeat.operators.validation import rejected
 from swipebeat.scratch import materialize
 from swipebeat.session import concurrently
+from swipebeat.sources import files
 from swipebeat.sources.delimited import scan_lines
 from swipebeat.sources.exports import write_chart
-from swipebeat.sources.tables import BatchFolders, SnapshotTable
+from swipebeat.sources.tables import BatchFolders
 
 
 class PlayStore:
-    """The parsed play log under one root folder: ``plays`` by date, and the ``quarantine``."""
+    """The parsed play log under one root folder. Each ``delivery`` of log files is kept apart.
+
+    Attributes:
+        plays: The valid plays, laid out by date.
+        quarantine: The broken lines, with their text and reason.
+    """
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
-        self.plays = SnapshotTable(spark, f"{root}/plays", partition_by=("play_date",))
-        self.quarantine = SnapshotTable(spark, f"{root}/quarantine")
+        self.plays = BatchFolders(spark, f"{root}/plays", "delivery", partition_by=("play_date",))
+        self.quarantine = BatchFolders(spark, f"{root}/quarantine", "delivery")
+
+    def ingest(self, lines: DataFrame, delivery: str) -> None:
+        """Store raw ``lines``, replacing what an earlier run stored for the same ``delivery``."""
+        broken = rejected(parse_play_lines(lines)).select("raw_line", "reject_reason")
+        concurrently(
+            self.spark,
+            lambda: self.plays.write(valid_plays(lines), delivery),
+            lambda: self.quarantine.write(broken, delivery),
+        )
 
     def line_counts(self) -> DataFrame:
         """All ingested lines, counted per song, date and hour or else per reject reason."""
@@ -32,14 +48,9 @@ class PlayStore:
 
 
 def ingest_play_log(store: PlayStore, path: str) -> None:
-    """Replace the stored plays with those in the text files at ``path``; set broken lines aside."""
-    lines = scan_lines(store.spark.read, path)
-    broken = rejected(parse_play_lines(lines)).select("raw_line", "reject_reason")
-    concurrently(
-        store.spark,
-        lambda: store.plays.replace(valid_plays(lines)),
-        lambda: store.quarantine.replace(broken),
-    )
+    """Add the text files at ``path`` to the store; the same path again adds no second copy."""
+    digest = hashlib.sha256(files.qualified(store.spark, path).encode()).hexdigest()
+    store.ingest(scan_lines(store.spark.read, path), delivery=f"path-{digest[:16]}")
 
 
 def publish_trending_chart(

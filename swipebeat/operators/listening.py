@@ -19,23 +19,26 @@ def check_activity(activity: DataFrame) -> DataFrame:
     return dated.withColumn("reject_reason", reason)
 
 
-def join_song_artists(plays: DataFrame, song_artists: DataFrame) -> DataFrame:
-    """One row per play and artist of its song; plays of songs without an artist vanish.
+def join_song_artists(activity: DataFrame, song_artists: DataFrame) -> DataFrame:
+    """One row per usable play and artist of its song; plays of songs without an artist vanish.
 
-    A pair that the metadata repeats gives one row whose ``credits`` counts the repeats.
+    A pair that the metadata repeats still gives one row, which counts for that many ``plays``.
     """
-    credits = song_artists.dropna().groupBy("songid", "artistid").agg(F.count("*").alias("credits"))
-    return plays.join(credits, "songid")
+    credits = song_artists.dropna().groupBy("songid", "artistid").agg(F.count("*").alias("plays"))
+    credited = accepted(check_activity(activity)).join(credits, "songid")
+    return credited.select(*ARTIST_PLAY_KEY, "plays")
 
 
 def artist_plays(activity: DataFrame, song_artists: DataFrame) -> DataFrame:
     """``plays`` per user, artist and date."""
-    return _sum_plays(activity, song_artists, ARTIST_PLAY_KEY)
+    credited = join_song_artists(activity, song_artists)
+    return credited.groupBy(ARTIST_PLAY_KEY).agg(F.sum("plays").alias("plays"))
 
 
 def user_artist_plays(activity: DataFrame, song_artists: DataFrame) -> DataFrame:
     """``plays`` per user and artist, over all dates."""
-    return _sum_plays(activity, song_artists, ["userid", "artistid"])
+    credited = join_song_artists(activity, song_artists)
+    return credited.groupBy("userid", "artistid").agg(F.sum("plays").alias("plays"))
 
 
 def listening_habits(plays: DataFrame) -> DataFrame:
@@ -45,8 +48,3 @@ def listening_habits(plays: DataFrame) -> DataFrame:
         F.count_distinct("artistid").alias("artists"),
         F.count_distinct("play_date").cast("int").alias("active_days"),
     )
-
-
-def _sum_plays(activity: DataFrame, song_artists: DataFrame, keys: list[str]) -> DataFrame:
-    credited = join_song_artists(accepted(check_activity(activity)), song_artists)
-    return credited.groupBy(*keys).agg(F.sum("credits").alias("plays"))

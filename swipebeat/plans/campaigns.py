@@ -39,6 +39,10 @@ class ListeningInputs:
         """The artists that each notification promotes."""
         return raw_table(self.spark, self.data_dir, "notification_artists")
 
+    def credited_plays(self) -> DataFrame:
+        """One row per play and artist, which takes no shuffle while the songs can be broadcast."""
+        return listening.join_song_artists(self.activity(), self.song_artists())
+
     def plays(self) -> DataFrame:
         """Plays per user, artist and date."""
         return listening.artist_plays(self.activity(), self.song_artists())
@@ -130,10 +134,10 @@ def click_to_listen_conversion(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_artist_reach(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each artist's estimated distinct listeners per day and over the trailing week."""
-    return sketches.artist_reach(ListeningInputs(spark, data_dir).plays())
+    return sketches.artist_reach(ListeningInputs(spark, data_dir).credited_plays())
 
 
 def approx_audience_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far the listeners of each two notifications' artists overlap, estimated."""
     inputs = ListeningInputs(spark, data_dir)
-    return sketches.audience_overlap(inputs.user_plays(), inputs.promoted())
+    return sketches.audience_overlap(inputs.credited_plays(), inputs.promoted())

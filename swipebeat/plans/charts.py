@@ -51,7 +51,7 @@ def trending_chart_daily_update(spark: SparkSession, data_dir: str) -> DataFrame
     """The charts as seven daily runs publish them, each knowing only the plays before its date."""
     root = scratch_folder(spark, "daily-charts")
     store, daily = PlayStore(spark, root), DailyCharts(spark, root)
-    store.plays.replace(_plays(spark, data_dir))
+    store.plays.write(_plays(spark, data_dir), "whole-log")
     daily.publish(store.plays.read(), CHART_WEEK)
     return daily.charts.read().select("chart_date", "chart_position", "songid", "trend")
 

@@ -7,7 +7,7 @@ it may expire. A table takes one writer at a time and any number of readers.
 from dataclasses import dataclass, replace
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.types import StructType
 
 from swipebeat.operators.keyed import latest_per_key, upsert_rows
@@ -45,6 +45,8 @@ class SnapshotTable:
         number = max(self._numbers(), default=0) + 1
         version = Version(number, self._folder(number), df.schema, notes)
         self._write(df, version.folder)
+        if max(self._numbers()) > number:
+            raise RuntimeError(f"another job wrote to {self.path} meanwhile; nothing was published")
         marker = {"schema": df.schema.jsonValue(), "notes": notes}
         files.create_json(self.spark, f"{version.folder}/{_MARKER}", marker)
         return version
@@ -74,10 +76,7 @@ class SnapshotTable:
         return [self._folder(n) for n in self._numbers() if n < number]
 
     def _write(self, df: DataFrame, folder: str) -> None:
-        if self.partition_by:
-            # Gives well-sized files: small partitions are gathered and large ones are split.
-            df = df.hint("rebalance", *self.partition_by)
-        df.write.partitionBy(*self.partition_by).parquet(folder)
+        _parquet_writer(df, self.partition_by).save(folder)
 
     def _scan(self, version: Version) -> DataFrame:
         return self.spark.read.schema(version.schema).parquet(version.folder)
@@ -127,6 +126,9 @@ class KeyedTable:
 
     def upsert(self, rows: DataFrame) -> DataFrame:
         """Insert or replace ``rows``, which hold each key once, and return them as stored."""
+        last = self._changes.current()
+        if last and _column_types(last.schema) != _column_types(rows.schema):
+            raise ValueError(f"{self.path} has the columns {_column_types(last.schema)}")
         return self._changes.read(self._changes.replace(rows))
 
     def read(self) -> DataFrame:
@@ -197,14 +199,21 @@ class BatchFolders:
     partitioned Parquet table.
     """
 
-    def __init__(self, spark: SparkSession, path: str, column: str = "batch_id"):
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        column: str = "batch_id",
+        partition_by: tuple[str, ...] = (),
+    ):
         self.spark = spark
         self.path = path
         self.column = column
+        self.partition_by = partition_by
 
     def write(self, df: DataFrame, batch: object) -> None:
         """Store ``df`` as the rows of ``batch``."""
-        df.write.mode("overwrite").parquet(self._folder(batch))
+        _parquet_writer(df, self.partition_by).mode("overwrite").save(self._folder(batch))
         marker = {"schema": df.schema.jsonValue()}
         files.create_json(self.spark, f"{self._folder(batch)}/{_MARKER}", marker)
 
@@ -218,7 +227,7 @@ class BatchFolders:
         return list(filter(self.has, (name.partition("=")[2] for name in names)))
 
     def read(self, *batches: object) -> DataFrame:
-        """The rows of ``batches``, by default all finished ones, with the id as the last column."""
+        """The rows of ``batches``, by default all finished ones, with their id in ``column``."""
         folders = [self._folder(batch) for batch in batches or self.batches()]
         if not folders:
             raise FileNotFoundError(f"no batch has been written to {self.path}")
@@ -228,3 +237,14 @@ class BatchFolders:
 
     def _folder(self, batch: object) -> str:
         return f"{self.path}/{self.column}={batch}"
+
+
+def _parquet_writer(df: DataFrame, partition_by: tuple[str, ...]) -> DataFrameWriter:
+    if partition_by:
+        # Gives well-sized files: small partitions are gathered and large ones are split.
+        df = df.hint("rebalance", *partition_by)
+    return df.write.format("parquet").partitionBy(*partition_by)
+
+
+def _column_types(schema: StructType) -> dict[str, str]:
+    return {field.name: field.dataType.simpleString() for field in schema}

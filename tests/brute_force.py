@@ -48,9 +48,8 @@ def parse(payload):
         return "bad_amount"
     if seconds(text["transaction_dt"]) is None:
         return "bad_date"
-    return text | {
-        "amount": float(text["amount"]), "transaction_dt": seconds(text["transaction_dt"])
-    }
+    typed = {"amount": float(text["amount"]), "transaction_dt": seconds(text["transaction_dt"])}
+    return text | typed
 
 
 def limit(amounts):
@@ -99,9 +98,8 @@ class Bank:
         (lat1, lon1), (lat2, lon2) = self.places[start], self.places[end]
         if (lat1, lon1) == (lat2, lon2):
             return 0.0
-        cosine = math.sin(lat1) * math.sin(lat2) + math.cos(lat1) * math.cos(lat2) * math.cos(
-            lon1 - lon2
-        )
+        cosine = math.sin(lat1) * math.sin(lat2)
+        cosine += math.cos(lat1) * math.cos(lat2) * math.cos(lon1 - lon2)
         return math.degrees(math.acos(min(1.0, cosine))) * 111.18957696
 
     def score(self, messages):
@@ -114,22 +112,19 @@ class Bank:
             score = self.scores.get(card) if recent else None
             before = last.get(card, recent[-1] if recent else None)
             km = before and self.km(before["postcode"], message["postcode"])
+            gap = before and abs(message["transaction_dt"] - before["transaction_dt"])
+            came_from_unknown = before and before["postcode"] not in self.places
             holds = {
                 "over_ucl": exceeds(message["amount"], ucl),
                 "low_score": score is not None and score < 200,
-                "too_fast": km and km > 4 * abs(
-                    message["transaction_dt"] - before["transaction_dt"]
-                ),
+                "too_fast": km is not None and km > 4 * gap,
                 "no_profile": score is None or ucl is None,
-                "unknown_postcode": message["postcode"] not in self.places or (
-                    before and km is None
-                ),
+                "unknown_postcode": message["postcode"] not in self.places or came_from_unknown,
             }
             reasons = ",".join(reason for reason, held in holds.items() if held)
             verdict = {"status": "FRAUD" if reasons else "GENUINE", "reasons": reasons}
-            verdicts.append(
-                message | verdict | {"ucl": ucl, "score": score, "before": before or {}}
-            )
+            grounds = {"ucl": ucl, "score": score, "before": before or {}}
+            verdicts.append(message | verdict | grounds)
             last[card] = message
         return verdicts
 

@@ -53,9 +53,8 @@ def run_in_parts(
     for number, part in enumerate(in_parts(rows, 3)):
         source = deliver(part)
         if number == 1:
-            with pytest.MonkeyPatch.context() as patch, pytest.raises(
-                StreamingQueryException, match=_STOP
-            ):
+            stop = pytest.raises(StreamingQueryException, match=_STOP)
+            with pytest.MonkeyPatch.context() as patch, stop:
                 patch.setattr(DataStreamWriter, "foreachBatch", _handle_batch_then_stop)
                 make_job().run(source)
         job = make_job()

@@ -34,9 +34,8 @@ def test_sliced_window_equals_the_plain_window(events, widths):
 
     slices = [F.floor(F.col("time") / width) for width in widths]
     sliced = sliced_window(events, ["key"], ["time"], slices, columns, before=4, after=2)
-    assert rows_of(sliced) == rows_of(
-        events.withColumns(columns(Window.partitionBy("key").orderBy("time")))
-    )
+    plain = events.withColumns(columns(Window.partitionBy("key").orderBy("time")))
+    assert rows_of(sliced) == rows_of(plain)
 
 
 def test_sliced_window_never_gathers_a_busy_key(events):

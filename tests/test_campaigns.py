@@ -115,9 +115,8 @@ def test_campaign_report_and_exports_follow_from_the_stored_assignment(spark, tm
 
     assert len(plays) == 4
     assert_rows(best, [(place, *row, row[3] / row[2]) for place, row in enumerate(top, 1)])
-    assert [
-        row["notificationid"] for row in csv_rows(output / "top_notifications")
-    ] == [r[0] for r in top]
+    reported = [row["notificationid"] for row in csv_rows(output / "top_notifications")]
+    assert reported == [row[0] for row in top]
     folders = {f.name: csv_rows(f) for f in (output / "notification_audiences").glob("id=*")}
     assert {name: sorted(tuple(r.values()) for r in rows) for name, rows in folders.items()} == {
         f"id={chosen}": sorted(

@@ -86,9 +86,8 @@ def test_history_load_quarantines_and_can_be_repeated(store, tmp_path):
     stored = ["row_key", "member_id", "amount", "status"]
     expected = [("01~5", None, 20.0, "FRAUD"), ("01 ~5", "m", None, "GENUINE")]
     assert_rows(store.history.read().select(stored), expected)
-    assert rows_of(
-        store.quarantine("history").read(), "reject_reason"
-    ) == [("bad_date",), ("no_card",)]
+    quarantine = store.quarantine("history").read()
+    assert rows_of(quarantine, "reject_reason") == [("bad_date",), ("no_card",)]
 
     card_loads.load_transaction_history(store, deliver_lines(tmp_path / "correction", lines[:1]))
     assert_rows(store.history.read().select(stored), [("01~5", "m", 10.0, "GENUINE"), expected[1]])

@@ -65,9 +65,8 @@ def test_scoring_stores_verdicts_rejects_sizes_and_history(
     unusable = len(messages) - len(bank.messages)
     assert_rows(job.result().select(VERDICT), verdict_rows(bank.score(bank.messages)))
     assert job.rejects.read().count() == unusable
-    assert job.batch_sizes.read().agg(
-        F.sum("messages"), F.sum("rejected")
-    ).first() == (len(messages), unusable)
+    totals = job.batch_sizes.read().agg(F.sum("messages"), F.sum("rejected"))
+    assert totals.first() == (len(messages), unusable)
     assert_matches_sql(
         store.history.read().drop("row_key"), odd_dir, cards_sql.HISTORY_UPSERT_SCORED
     )

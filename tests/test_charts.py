@@ -82,14 +82,17 @@ def test_slope_equals_the_weighted_fit_of_numpy(spark):
 
 
 def test_ingest_accounts_for_every_line_once(spark, tmp_path, odd_dir, lines):
-    store, path = PlayStore(spark, str(tmp_path / "store")), deliver_lines(tmp_path / "log", lines)
-    ingest_play_log(store, path)
-    ingest_play_log(store, path)
+    store = PlayStore(spark, str(tmp_path / "store"))
+    first = deliver_lines(tmp_path / "monday", lines[:1000])
+    second = deliver_lines(tmp_path / "tuesday", lines[1000:])
+    for path in (first, second, f"{first}/", deliver_lines(tmp_path / "nothing", [])):
+        ingest_play_log(store, path)
     counted = f"""WITH {charts_sql.PLAYS}
                   SELECT *, count(*) AS line_count FROM checked_lines GROUP BY ALL"""
     assert_matches_sql(store.line_counts(), odd_dir, counted)
     assert all("/play_date=" in file for file in store.plays.read().inputFiles())
-    assert ("a,b,c,1", "short_line") in rows_of(store.quarantine.read())
+    set_aside = rows_of(store.quarantine.read(), "raw_line", "reject_reason")
+    assert ("a,b,c,1", "short_line") in set_aside
 
 
 def test_chart_text_lists_each_day_best_first(spark, tmp_path, odd_dir, lines):

@@ -81,9 +81,8 @@ def test_learners_find_labels_scattered_over_the_vocabulary(spark, tmp_path, lea
 
 def test_one_label_or_none_to_learn_from(spark):
     rows = word_rows(spark, ("w", "male", "x"))
-    assert rows_of(
-        WordClassifier.fit(rows, FOREST).predict(rows), "prediction", "probability"
-    ) == [("male", 1.0)]
+    trained = WordClassifier.fit(rows, FOREST)
+    assert rows_of(trained.predict(rows), "prediction", "probability") == [("male", 1.0)]
     untrained = WordClassifier.fit(rows.limit(0), TREE)
     assert rows_of(untrained.predict(rows), "prediction", "probability") == [(None, None)]
 
@@ -160,9 +159,8 @@ def test_depth_tuning_shares_its_folds_and_chooses_the_best_mean(spark, medium_d
 
 
 def test_splitting_by_word_row_flatters_the_test_accuracy(spark, medium_dir, words):
-    whole, single = social.split_leakage_comparison(
-        spark, medium_dir
-    ).orderBy("split_unit").collect()
+    comparison = social.split_leakage_comparison(spark, medium_dir)
+    whole, single = comparison.orderBy("split_unit").collect()
     for row in (whole, single):
         assert row.train_rows + row.test_rows == row.total_rows == len(words)
         assert 0.6 < row.train_rows / row.total_rows < 0.8

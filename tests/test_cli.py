@@ -61,15 +61,13 @@ def test_card_commands(spark, tmp_path, run, table, card_inputs, capsys):
     run("backfill --messages @feed --store @store --output @back --min-score 301 --export @json")
     assert rows_of(spark.read.json(str(tmp_path / "json")), "status") == [("FRAUD",)] * 3
     run("replay --messages @feed --store @store --output @replay")
-    assert rows_of(
-        table("replay/verdicts", lambda *a: BatchFolders(*a, "period")), "ucl"
-    ) == [(50.0,)] * 3
+    replayed = spark.read.parquet(str(tmp_path / "replay/verdicts"))
+    assert rows_of(replayed, "ucl") == [(50.0,)] * 3
     run("enrich-messages --feed @feed --store @store --output @enriched")
     assert rows_of(table("enriched/rows", BatchFolders), "lon", "profile_lon") == [(1.0, 0.0)] * 3
     run("roll-limits --feed @feed --store @store --output @limits")
-    assert rows_of(
-        table("limits/checks", BatchFolders), "over_limit"
-    ) == [(False,), (False,), (True,)]
+    checks = table("limits/checks", BatchFolders)
+    assert rows_of(checks, "over_limit") == [(False,), (False,), (True,)]
 
     run("score-live --feed @feed --store @store --output @live --echo-rows 5")
     assert '"amount":45.0' in capsys.readouterr().out

@@ -62,9 +62,8 @@ def test_sweep_reports_the_true_error_of_nearly_settled_centres(spark, medium_di
         [row[3:] for row in run_sql(medium_dir, campaigns_sql.LISTENING_FEATURES).fetchall()]
     )
     weights, points = features[:, 0], features[:, 1:]
-    sweep = kmeans_sweep(
-        materialize(campaigns.ListeningInputs(spark, medium_dir).plays())
-    ).toPandas()
+    plays = materialize(campaigns.ListeningInputs(spark, medium_dir).plays())
+    sweep = kmeans_sweep(plays).toPandas()
     total = ((points - np.average(points, axis=0, weights=weights)) ** 2).sum(axis=1) @ weights
     for _, fit in sweep.groupby("k"):
         distances = ((points[:, None] - fit[CENTRES].to_numpy()) ** 2).sum(axis=2)

@@ -88,9 +88,8 @@ def test_replay_equals_scoring_one_message_at_a_time(spark, medium_dir):
 def test_replay_resumes_after_a_stop_and_stores_the_history(spark, odd_dir, tmp_path, monkeypatch):
     monkeypatch.setattr("swipebeat.jobs.replay._PERIODS_BETWEEN_TRIMS", 2)
     inputs = CardInputs(spark, odd_dir)
-    stopped, resumed = (
-        ClosedLoopReplay(inputs.holders(), inputs.directory(), str(tmp_path)) for _ in "ab"
-    )
+    stopped = ClosedLoopReplay(inputs.holders(), inputs.directory(), str(tmp_path))
+    resumed = ClosedLoopReplay(inputs.holders(), inputs.directory(), str(tmp_path))
     write = stopped.verdicts.write
 
     def write_two_periods(verdicts, period):
@@ -120,9 +119,8 @@ def test_rings_equal_merging_sets_one_by_one(spark, data_dir):
     for row in frauds:
         visitors[row["pos_id"], row["transaction_dt"] // 86400].add(row["card_id"])
     for cards in visitors.values():
-        rings = [r for r in rings if not r & cards] + [
-            cards.union(*(r for r in rings if r & cards))
-        ]
+        merged = cards.union(*(ring for ring in rings if ring & cards))
+        rings = [merged, *(ring for ring in rings if not ring & cards)]
     counts = Counter(row["card_id"] for row in frauds)
     expected = [(card, min(r), len(r), counts[card]) for r in rings if len(r) > 1 for card in r]
     assert expected
@@ -141,9 +139,8 @@ def test_forest_separates_later_frauds_and_drops_no_case(spark, medium_dir):
         scores.where("fraud_probability BETWEEN 0 AND 1").drop("fraud_probability"), expected
     )
     labelled = scores.withColumn("label", (F.col("status") == "FRAUD").cast("double"))
-    assert BinaryClassificationEvaluator(
-        rawPredictionCol="fraud_probability"
-    ).evaluate(labelled) > 0.75
+    area_under_roc = BinaryClassificationEvaluator(rawPredictionCol="fraud_probability")
+    assert area_under_roc.evaluate(labelled) > 0.75
 
 
 def test_forest_without_frauds_or_without_training_cases(spark):
@@ -155,6 +152,5 @@ def test_forest_without_frauds_or_without_training_cases(spark):
         "score int, km_per_second double",
     )
     assert rows_of(score_later_cases(cases), "fraud_probability") == [(0.0,)]
-    assert rows_of(
-        score_later_cases(cases.where("transaction_dt > 0")), "fraud_probability"
-    ) == [(None,)]
+    untrained = score_later_cases(cases.where("transaction_dt > 0"))
+    assert rows_of(untrained, "fraud_probability") == [(None,)]

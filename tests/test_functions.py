@@ -87,10 +87,9 @@ def test_deviation_takes_exact_halves_up_and_copes_with_billions(evaluate):
 
 def test_words_are_those_of_the_spark_ml_transformers(spark, odd_dir):
     posts = raw_table(spark, odd_dir, "social_profiles").select("tweet_text").dropna()
-    tokens = RegexTokenizer(
-        inputCol="tweet_text", outputCol="tokens", pattern=r"\W"
-    ).transform(posts)
-    expected = StopWordsRemover(inputCol="tokens", outputCol="words").transform(tokens)
+    tokenizer = RegexTokenizer(inputCol="tweet_text", outputCol="tokens", pattern=r"\W")
+    remover = StopWordsRemover(inputCol="tokens", outputCol="words")
+    expected = remover.transform(tokenizer.transform(posts))
     ours = text.remove_stop_words(text.tokenize(F.col("tweet_text")))
     assert expected.where(F.size("words") > 0).count() > 50
     assert expected.where(ours != F.col("words")).isEmpty()

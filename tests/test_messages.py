@@ -72,9 +72,8 @@ def test_randomly_damaged_payloads_are_rejected_as_a_strict_parser_does(spark):
     def damage(text):
         for _ in range(chance.randint(1, 3)):
             at = chance.randrange(len(text))
-            text = text[:at] + chance.choice([*'{}[]",:\\\t 0', ""]) + text[
-                at + chance.randint(0, 1) :
-            ]
+            inserted, removed = chance.choice([*'{}[]",:\\\t 0', ""]), chance.randint(0, 1)
+            text = text[:at] + inserted + text[at + removed :]
         return text
 
     payloads = {damage(GOOD) for _ in range(4000)}

@@ -33,12 +33,9 @@ def test_heavy_songs(spark, data_dir):
 
 def test_heavy_songs_among_far_more_songs_than_the_sketch_holds(spark):
     number = F.col("id")
-    song = F.when(number < 1500, "just in").when(
-        number < 2699, "just out"
-    ).otherwise(number.cast("string"))
-    plays = spark.range(300_000).select(
-        F.lit(date(2023, 1, 1)).alias("play_date"), song.alias("songid")
-    )
+    near_the_cut = F.when(number < 1500, "just in").when(number < 2699, "just out")
+    song = F.coalesce(near_the_cut, number.cast("string"))
+    plays = spark.range(300_000).withColumns({"play_date": F.lit(date(2023, 1, 1)), "songid": song})
     (row,) = heavy_songs(plays).collect()
     assert row.songid == "just in"
     assert abs(row.est_plays - 1500) <= 300

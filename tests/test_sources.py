@@ -77,9 +77,8 @@ def test_types_follow_the_majority_and_rejects_ignore_the_selected_columns(spark
 
 
 def test_export_per_key_keeps_awkward_ids_and_forgets_earlier_keys(spark, tmp_path):
-    path, rows = str(tmp_path / "out"), [
-        (key, key) for key in [*AWKWARD_IDS, "../up", "7", "a\r\nb", "c\rd"]
-    ]
+    path = str(tmp_path / "out")
+    rows = [(key, key) for key in [*AWKWARD_IDS, "../up", "7", "a\r\nb", "c\rd"]]
     exports.write_csv_per_key(pairs(spark, ("old", "x")), "k", path)
     exports.write_csv_per_key(pairs(spark, *rows), "k", path)
     assert_rows(exports.read_csv_export(spark, path, "k string, v string"), rows)
@@ -128,6 +127,27 @@ def test_keyed_table_is_the_same_after_patches_rewrites_and_expiry(spark, tmp_pa
     assert_rows(copy.read(), [*expected.items(), ("d", "4")])
 
 
+def test_a_writer_that_is_overtaken_fails_instead_of_being_lost(spark, tmp_path, monkeypatch):
+    slow, fast = SnapshotTable(spark, str(tmp_path)), SnapshotTable(spark, str(tmp_path))
+    write = slow._write
+
+    def write_and_be_overtaken(df, folder):
+        write(df, folder)
+        fast.replace(pairs(spark, ("a", "fast")))
+
+    monkeypatch.setattr(slow, "_write", write_and_be_overtaken)
+    with pytest.raises(RuntimeError, match="another job"):
+        slow.replace(pairs(spark, ("a", "slow")))
+    assert len(slow.versions()) == 1
+
+
+def test_an_upsert_with_other_columns_is_refused(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), ["k"])
+    table.upsert(pairs(spark, ("a", "1")))
+    with pytest.raises(ValueError, match="has the columns"):
+        table.upsert(pairs(spark, ("a", "2")).withColumn("v", F.lit(2)))
+
+
 def test_a_batch_written_twice_counts_once_and_a_failed_one_not_at_all(spark, tmp_path):
     output = BatchFolders(spark, str(tmp_path))
     for batch, value in [(0, "x"), (1, "lost"), (1, "y")]:
