@@ -18,6 +18,7 @@ from swipebeat.operators.history import (
     filter_genuine,
     history_from_verdicts,
 )
+from swipebeat.operators.keyed import as_lookup
 from swipebeat.operators.ranking import top_per_group
 from swipebeat.operators.scoring import in_arrival_order, score_transactions
 from swipebeat.scratch import materialize
@@ -103,7 +104,7 @@ class ClosedLoopReplay:
         cards = messages.select("card_id").distinct()
         standing = basis.where(F.col("stands_until") >= period).join(cards, "card_id", "left_semi")
         profiles = card_limits(standing, self.policy).join(self._scores, "card_id", "left")
-        verdicts = score_transactions(messages, profiles, self._directory, self.rules)
+        verdicts = score_transactions(messages, as_lookup(profiles), self._directory, self.rules)
         self.verdicts.write(verdicts, period)
 
     def _with_verdicts(self, basis: DataFrame, periods: list[int]) -> DataFrame:

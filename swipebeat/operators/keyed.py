@@ -1,4 +1,4 @@
-"""Last-write-wins merging of rows that share a key."""
+"""Tables with one row per key: keeping the last write, upserting and looking up."""
 
 from collections.abc import Sequence
 
@@ -36,3 +36,12 @@ def upsert_columns(target: DataFrame, updates: DataFrame, keys: Sequence[str]) -
         name: F.when(update.isNull(), F.col(name)).otherwise(update[name]) for name in changed
     }
     return target.join(incoming, list(keys), "full").withColumns(merged).select(target.columns)
+
+
+def as_lookup(df: DataFrame) -> DataFrame:
+    """Prepare freshly grouped or joined rows, one per key, for a join with many rows per key.
+
+    Spark splits a busy key's partition only if it shuffles both sides for that very join, and it
+    would not shuffle a side that is still partitioned by the key.
+    """
+    return df.hint("rebalance")

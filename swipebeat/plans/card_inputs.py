@@ -19,8 +19,7 @@ class CardInputs:
     """Views of the raw card tables in ``data_dir``.
 
     The directory and the profiles are stored before they are used, as they are in production. Spark
-    then knows whether it can broadcast them, and if not it can split a busy key's side of the join,
-    which it cannot do against a result that is still partitioned by that key.
+    then knows whether it can broadcast them, and otherwise is free to split a busy key's join.
     """
 
     def __init__(self, spark: SparkSession, data_dir: str):

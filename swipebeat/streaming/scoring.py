@@ -10,16 +10,17 @@ from swipebeat.functions.rules import FraudRules
 from swipebeat.jobs.card_store import CardStore
 from swipebeat.jobs.fraud import merge_verdicts
 from swipebeat.operators.card_profiles import last_locations
+from swipebeat.operators.keyed import as_lookup, upsert_columns
 from swipebeat.operators.messages import (
     accepted_transactions,
     parse_messages,
     rejected_messages,
     transaction_to_json,
 )
-from swipebeat.operators.scoring import continue_from, in_arrival_order, score_transactions
+from swipebeat.operators.scoring import in_arrival_order, score_transactions
 from swipebeat.scratch import cached
 from swipebeat.session import concurrently
-from swipebeat.sources.tables import BatchFolders, KeyedTable
+from swipebeat.sources.tables import BatchFolders, KeyedTable, Version
 from swipebeat.streaming.base import COMPACT_AFTER, StreamJob
 
 logger = logging.getLogger(__name__)
@@ -85,14 +86,20 @@ class FraudScoring(StreamJob):
         if self.verdicts.has(batch_id):
             return
         version = self.store.profiles.current()
-        # Narrowing the lookups to the batch's cards spares a small batch from shuffling them whole.
-        cards = transactions.select("card_id").distinct()
+        profiles = self._live_profiles(transactions.select("card_id").distinct(), version)
+        directory = self.store.postcodes.read()
+        scored = score_transactions(in_arrival_order(transactions), profiles, directory, self.rules)
+        self.verdicts.write(scored.withColumn("profile_version", F.lit(version.number)), batch_id)
+        logger.info("scored batch %d with profile version %d", batch_id, version.number)
+
+    def _live_profiles(self, cards: DataFrame, version: Version) -> DataFrame:
+        """The profiles of ``cards``, moved to where each was last seen under that ``version``.
+
+        Both tables are narrowed to the cards first, so a small batch does not shuffle them whole.
+        """
         profiles = self.store.profiles.read(version).join(cards, "card_id", "left_semi")
-        linked = in_arrival_order(transactions)
         if self.last_seen.exists():
             places = self.last_seen.read().join(cards, "card_id", "left_semi")
             places = places.where(F.col("profile_version") == version.number)
-            linked = continue_from(linked, places.drop("profile_version"))
-        verdicts = score_transactions(linked, profiles, self.store.postcodes.read(), self.rules)
-        self.verdicts.write(verdicts.withColumn("profile_version", F.lit(version.number)), batch_id)
-        logger.info("scored batch %d with profile version %d", batch_id, version.number)
+            profiles = upsert_columns(profiles, places.drop("profile_version"), ["card_id"])
+        return as_lookup(profiles)
