@@ -47,7 +47,15 @@ OPTION_HELP = {
     "window_days": "days before a chart that its trends are measured over",
 }
 
-_CONVERTERS = {int: int, float: float, float | None: float, date: date.fromisoformat}
+
+def _date(text: str) -> date:
+    try:
+        return date.fromisoformat(text)
+    except ValueError:
+        raise argparse.ArgumentTypeError(f"{text!r} is not a date written yyyy-MM-dd") from None
+
+
+_CONVERTERS = {int: int, float: float, float | None: float, date: _date}
 
 
 def build_parser() -> argparse.ArgumentParser:

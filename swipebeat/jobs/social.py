@@ -7,8 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from swipebeat.models import experiments
-from swipebeat.models.classifier import FOREST, Learner, WordClassifier
-from swipebeat.models.training import training_table
+from swipebeat.models.classifier import FOREST, Learner, WordClassifier, store_words
 from swipebeat.operators import social
 from swipebeat.operators.columns import project_rename
 from swipebeat.operators.metrics import quality_report
@@ -87,8 +86,7 @@ def evaluate_classifiers(
 
 def train_and_save(profiles: DataFrame, model_path: str, learner: Learner = FOREST) -> None:
     """Train on all confidently labelled profiles and save the model to a new folder."""
-    words = training_table(social.labelled_words(profiles), social.WORD_KEY)
-    WordClassifier.fit(words, learner).save(model_path)
+    WordClassifier.fit(store_words(social.labelled_words(profiles)), learner).save(model_path)
 
 
 def label_unsure_profiles(profiles: DataFrame, model_path: str, table: SnapshotTable) -> None:

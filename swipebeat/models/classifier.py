@@ -13,8 +13,10 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from swipebeat.models.training import fit_trees, nominal
+from swipebeat.models.training import fit_trees, in_fixed_order, nominal
 from swipebeat.models.word_encoding import FEATURES, MAX_CATEGORIES, WordEncoding
+from swipebeat.operators.social import WORD_KEY
+from swipebeat.scratch import materialize
 from swipebeat.sources import files
 
 _SHARE_BINS = 128
@@ -32,6 +34,7 @@ class Learner:
 
     max_depth: int
     trees: int = 1
+    min_leaf_rows: int = 1
     seed: int = 0
     order_per_node: bool = False
 
@@ -44,7 +47,7 @@ class Learner:
             "maxDepth": self.max_depth,
             "maxBins": MAX_CATEGORIES + 2 if self.order_per_node else _SHARE_BINS,
             "minInfoGain": 0.0,
-            "minInstancesPerNode": 1,
+            "minInstancesPerNode": self.min_leaf_rows,
             "cacheNodeIds": True,
             "seed": self.seed,
         }
@@ -61,6 +64,11 @@ TREE = Learner(max_depth=20)
 FOREST = Learner(max_depth=25, trees=20)
 
 
+def store_words(words: DataFrame) -> DataFrame:
+    """Store word rows in even files, since training and predicting read them many times."""
+    return materialize(in_fixed_order(words, WORD_KEY))
+
+
 @dataclass(frozen=True)
 class WordClassifier:
     """A trained model with its encoding; without training rows there is no ``model``."""
@@ -73,12 +81,13 @@ class WordClassifier:
     def fit(
         cls, train: DataFrame, learner: Learner, encoding: WordEncoding | None = None
     ) -> "WordClassifier":
-        """Train on word rows from a ``training_table``; models can share their ``encoding``."""
+        """Train on stored word rows. Models of the same rows can share their ``encoding``."""
         encoding = encoding or WordEncoding.fit(train)
         if not encoding.labels:
             return cls(learner, encoding, None)
         label_index = F.array_position(F.lit(encoding.labels), F.col("label")) - 1
-        rows = learner.encode(encoding, train).withColumn("label_ind", label_index)
+        rows = learner.encode(encoding, in_fixed_order(train, WORD_KEY))
+        rows = rows.withColumn("label_ind", label_index)
         rows = rows.select(nominal("label_ind", len(encoding.labels)), "features")
         return cls(learner, encoding, fit_trees(learner.estimator(), rows))
 

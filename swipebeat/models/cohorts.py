@@ -12,11 +12,10 @@ from pyspark.ml.clustering import BisectingKMeans, BisectingKMeansModel, KMeans,
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from swipebeat.models.training import assemble_features, training_table
+from swipebeat.models.training import assemble_features, in_fixed_order, run_fits
 from swipebeat.operators.categories import apply_index, dictionary_sizes, string_index
 from swipebeat.operators.columns import literal_rows
 from swipebeat.scratch import materialize
-from swipebeat.session import concurrently
 from swipebeat.sources import files
 
 INDEXES = {"userid": "userid_ind", "artistid": "artistid_ind", "play_date": "date_ind"}
@@ -102,21 +101,21 @@ class CohortModel:
 def kmeans_sweep(plays: DataFrame, ks: Sequence[int] = SWEPT_COUNTS, seed: int = SEED) -> DataFrame:
     """For each k, the centres that k-means finds, their ``points`` and the squared error ``wssse``.
 
-    The fits run side by side, and one further pass measures all of them.
+    After the fits, a single further pass measures all of them.
     """
     spark = plays.sparkSession
     indexes = PlayIndexes.fit(plays)
     if not indexes.sizes["userid"]:
         return spark.createDataFrame([], _SWEEP_SCHEMA)
-    points = indexes.index(plays).select(*COORDINATES, "plays")
-    training = assemble_features(training_table(points, COORDINATES), COORDINATES)
+    points = materialize(indexes.index(plays).select(*COORDINATES, "plays"))
+    training = assemble_features(in_fixed_order(points, COORDINATES), COORDINATES)
 
     def fit(k: int) -> KMeansModel:
         # The default solver fails when there are fewer than k different points.
         estimator = KMeans(k=k, seed=seed, weightCol="plays", solver="row")
         return estimator.fit(training).setPredictionCol(f"nearest_of_{k}")
 
-    models = concurrently(spark, *(partial(fit, k) for k in ks))
+    models = run_fits(points, [partial(fit, k) for k in ks])
     centres = cluster_centres(spark, models)
     nearest = [
         F.struct(F.lit(k).alias("k"), F.col(f"nearest_of_{k}").alias("cluster_no")) for k in ks
@@ -127,7 +126,7 @@ def kmeans_sweep(plays: DataFrame, ks: Sequence[int] = SWEPT_COUNTS, seed: int =
     error = F.col("plays") * sum(offset * offset for offset in offsets)
     return (
         PipelineModel(models)
-        .transform(training)
+        .transform(assemble_features(points, COORDINATES))
         .select(*points.columns, F.inline(F.array(*nearest)))
         .join(centres, ["k", "cluster_no"])
         .groupBy(centres.columns)
@@ -171,6 +170,6 @@ def listener_segments(habits: DataFrame, k: int = COHORTS, seed: int = SEED) ->
 def _bisect(
     points: DataFrame, coordinates: list[str], weight: str, k: int, seed: int
 ) -> BisectingKMeansModel:
-    stored = training_table(points.select(*coordinates, weight), coordinates)
+    ordered = in_fixed_order(points.select(*coordinates, weight), coordinates)
     estimator = BisectingKMeans(k=k, seed=seed, weightCol=weight)
-    return estimator.fit(assemble_features(stored, coordinates))
+    return estimator.fit(assemble_features(ordered, coordinates))

@@ -7,8 +7,8 @@ from functools import partial, reduce
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from swipebeat.models.classifier import FOREST, TREE, Learner, WordClassifier
-from swipebeat.models.training import training_table
+from swipebeat.models.classifier import FOREST, TREE, Learner, WordClassifier, store_words
+from swipebeat.models.training import run_fits
 from swipebeat.models.word_encoding import WordEncoding
 from swipebeat.operators.metrics import confusion_counts
 from swipebeat.operators.social import SPLIT_SEED, TEST, TRAIN, WORD_KEY, draw, train_test_split
@@ -22,7 +22,7 @@ SPLIT_UNITS = {"profile": ("profile_id",), "word_row": WORD_KEY}
 
 def split_by_profile(words: DataFrame) -> DataFrame:
     """Word rows with their profile's ``split_name``, stored for training."""
-    return training_table(train_test_split(words), WORD_KEY)
+    return store_words(train_test_split(words))
 
 
 def train_classifiers(
@@ -32,7 +32,7 @@ def train_classifiers(
     train = split_words.where(F.col("split_name") == TRAIN)
     encoding = WordEncoding.fit(train)
     fits = [partial(WordClassifier.fit, train, learner, encoding) for learner in learners.values()]
-    return dict(zip(learners, concurrently(train.sparkSession, *fits), strict=True))
+    return dict(zip(learners, run_fits(train, fits), strict=True))
 
 
 def count_outcomes(split_words: DataFrame, classifiers: Mapping[str, WordClassifier]) -> DataFrame:
@@ -45,7 +45,8 @@ def count_outcomes(split_words: DataFrame, classifiers: Mapping[str, WordClassif
         predictions = classifiers[name].predict(split_words).withColumn("model", F.lit(name))
         return materialize(confusion_counts(predictions, ["model", "split_name"]))
 
-    return _union(split_words.sparkSession, [partial(outcomes, name) for name in classifiers])
+    jobs = [partial(outcomes, name) for name in classifiers]
+    return _union(concurrently(split_words.sparkSession, *jobs))
 
 
 def tree_report(spark: SparkSession, classifiers: Mapping[str, WordClassifier]) -> DataFrame:
@@ -63,7 +64,7 @@ def tune_depth(
     words: DataFrame, depths: Sequence[int] = TUNED_DEPTHS, folds: int = 3, seed: int = SPLIT_SEED
 ) -> DataFrame:
     """Cross-validate a tree's depth over folds of whole profiles; the best depth is ``chosen``."""
-    words = training_table(words, WORD_KEY)
+    words = store_words(words)
     learners = {str(depth): replace(TREE, max_depth=depth) for depth in depths}
     fold_of_row = F.floor(draw(["profile_id"], seed) * folds)
 
@@ -80,7 +81,7 @@ def tune_depth(
         ]
         return outcomes.agg(F.array(*results).alias("results")).select(F.inline("results"))
 
-    results = _union(words.sparkSession, [partial(hold_out, fold) for fold in range(folds)])
+    results = _union(run_fits(words, [partial(hold_out, fold) for fold in range(folds)]))
     merit = F.round(F.avg("test_accuracy").over(Window.partitionBy("max_depth")), 12)
     best = results.withColumn("merit", merit).orderBy(F.desc("merit"), "max_depth").limit(1)
     return results.withColumn("chosen", F.col("max_depth") == best.select("max_depth").scalar())
@@ -91,7 +92,7 @@ def compare_split_units(words: DataFrame, seed: int = SPLIT_SEED) -> DataFrame:
 
     Word rows of one profile share its colours, so the second way tests on what was trained on.
     """
-    words = training_table(words, WORD_KEY)
+    words = store_words(words)
 
     def measure(unit: str) -> DataFrame:
         split = train_test_split(words, SPLIT_UNITS[unit], seed=seed)
@@ -108,7 +109,7 @@ def compare_split_units(words: DataFrame, seed: int = SPLIT_SEED) -> DataFrame:
             "test_accuracy",
         )
 
-    return _union(words.sparkSession, [partial(measure, unit) for unit in SPLIT_UNITS])
+    return _union(run_fits(words, [partial(measure, unit) for unit in SPLIT_UNITS]))
 
 
 def _accuracies(counted: Column) -> list[Column]:
@@ -128,5 +129,5 @@ def _accuracies(counted: Column) -> list[Column]:
     ]
 
 
-def _union(spark: SparkSession, parts: list[partial]) -> DataFrame:
-    return reduce(DataFrame.unionByName, concurrently(spark, *parts))
+def _union(parts: list[DataFrame]) -> DataFrame:
+    return reduce(DataFrame.unionByName, parts)

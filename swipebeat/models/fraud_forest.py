@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from swipebeat.functions.numbers import finite
 from swipebeat.functions.rules import FRAUD
-from swipebeat.models.training import assemble_features, fit_trees, nominal, training_table
+from swipebeat.models.training import assemble_features, fit_trees, in_fixed_order, nominal
 from swipebeat.operators.history import HISTORY_KEY
 from swipebeat.scratch import materialize
 
@@ -43,7 +43,7 @@ def score_later_cases(
 
     probability = F.lit(None).cast("double")
     if not earlier.isEmpty():
-        training = assemble_features(training_table(earlier, HISTORY_KEY), list(inputs))
+        training = assemble_features(in_fixed_order(earlier, HISTORY_KEY), list(inputs))
         training = training.withColumn("label", F.col("status") == FRAUD)
         forest = RandomForestClassifier(numTrees=trees, maxDepth=max_depth, maxBins=64, seed=seed)
         model = fit_trees(forest, training.select(nominal("label", 2), "features"))

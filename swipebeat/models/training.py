@@ -1,13 +1,16 @@
 """Helpers around Spark ML."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from typing import Any
 
 from pyspark.ml import Estimator, Model
 from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from swipebeat.scratch import materialize
+from swipebeat.session import concurrently
+
+_FEW_ROWS_PER_CORE = 500_000
 
 
 def assemble_features(df: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -21,14 +24,25 @@ def nominal(name: str, categories: int) -> Column:
     return F.col(name).cast("double").alias(name, metadata=metadata)
 
 
-def training_table(df: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Store rows spread evenly, in an order that depends only on their unique ``keys``.
+def in_fixed_order(df: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Spread rows evenly over the cluster, in an order that depends only on their unique ``keys``.
 
-    Learners draw their random numbers by position. A fixed order makes a seed repeatable, and
-    makes a partition that is read again after losing an executor identical to the lost one.
+    Learners draw their random numbers by position. A fixed order makes a model depend on nothing
+    but its rows and its seed, and a partition that is recomputed identical to the lost one.
     """
     tasks = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return materialize(df.repartition(tasks, *keys).sortWithinPartitions(*keys))
+    return df.repartition(tasks, *keys).sortWithinPartitions(*keys)
+
+
+def run_fits(rows: DataFrame, fits: Sequence[Callable[[], Any]]) -> list[Any]:
+    """Run several fits of the stored ``rows``: side by side if those are few, else in turn.
+
+    Every fit caches its own copy of the rows, and with many rows one fit fills the cluster anyway.
+    """
+    spark = rows.sparkSession
+    if len(fits) > 1 and rows.count() <= _FEW_ROWS_PER_CORE * spark.sparkContext.defaultParallelism:
+        return concurrently(spark, *fits)
+    return [fit() for fit in fits]
 
 
 def fit_trees(estimator: Estimator, rows: DataFrame) -> Model:

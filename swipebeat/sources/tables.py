@@ -1,6 +1,6 @@
 """Folder conventions that make plain Parquet output safe to rerun and to read while it changes.
 
-Published folders are never modified or deleted; ``obsolete_folders`` tells a retention policy what
+Numbered versions are never modified or deleted; ``obsolete_folders`` tells a retention policy what
 it may expire. A table takes one writer at a time and any number of readers.
 """
 

@@ -9,6 +9,7 @@ from pyspark.ml.evaluation import MulticlassClassificationEvaluator
 from pyspark.sql import functions as F
 
 from swipebeat.models.classifier import FOREST, TREE, WordClassifier
+from swipebeat.models.experiments import split_by_profile, train_classifiers
 from swipebeat.models.word_encoding import WordEncoding, word_features
 from swipebeat.operators import metrics
 from swipebeat.operators.social import LABELS, majority_votes, train_test_split
@@ -79,6 +80,16 @@ def test_learners_find_labels_scattered_over_the_vocabulary(spark, tmp_path, lea
     )
 
 
+def test_a_forest_depends_neither_on_the_test_rows_nor_on_the_order_of_rows(spark, small_dir):
+    def learned(words):
+        classifiers = train_classifiers(split_by_profile(words), {"forest": FOREST})
+        return classifiers["forest"].describe_trees()
+
+    words = social.profile_words(spark, small_dir)
+    training_side = train_test_split(words).where("split_name = 'train'")
+    assert learned(words) == learned(training_side.repartition(3, "word"))
+
+
 def test_one_label_or_none_to_learn_from(spark):
     rows = word_rows(spark, ("w", "male", "x"))
     trained = WordClassifier.fit(rows, FOREST)

@@ -165,7 +165,14 @@ def test_named_query_commands(spark, tmp_path, run, small_dir, capsys):
         run(f"query --name nothing --data {small_dir}")
 
 
-def test_a_missing_option_is_reported(capsys):
+@pytest.mark.parametrize(
+    ("line", "complaint"),
+    [
+        ("load-history --source somewhere", "required: --store"),
+        ("daily-chart --store somewhere --chart-date 25-12-2023", "not a date written yyyy-MM-dd"),
+    ],
+)
+def test_a_wrong_command_line_is_explained(capsys, line, complaint):
     with pytest.raises(SystemExit):
-        build_parser().parse_args(["load-history", "--source", "somewhere"])
-    assert "--store" in capsys.readouterr().err
+        build_parser().parse_args(line.split())
+    assert complaint in capsys.readouterr().err

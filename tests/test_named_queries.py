@@ -5,10 +5,10 @@ import re
 import pytest
 
 from swipebeat.operators.card_profiles import card_limits
-from swipebeat.plans import charts, social
+from swipebeat.plans import charts, feed, feed_sql, social
 from swipebeat.plans.card_inputs import CardInputs
 from swipebeat.plans.catalog import named_queries
-from tests.comparing import physical_plan
+from tests.comparing import assert_matches_sql, physical_plan
 
 FIXED_ROWS = {
     "card_input_audit": 8,
@@ -28,6 +28,13 @@ def test_query_has_a_sound_plan_and_runs_on_empty_tables(spark, empty_dir, name)
     assert len(result.collect()) == FIXED_ROWS.get(name, 0)
 
 
+def test_a_raw_table_of_several_files_streams_like_a_single_file(spark, small_dir, tmp_path):
+    messages = CardInputs(spark, small_dir).messages()
+    messages.repartition(3).write.parquet(str(tmp_path / "pos_messages.parquet"))
+    counts = feed.stream_message_counts(spark, str(tmp_path))
+    assert_matches_sql(counts, small_dir, feed_sql.STREAM_MESSAGE_COUNTS)
+
+
 def test_limits_trim_each_card_before_their_only_shuffle(spark, small_dir):
     inputs = CardInputs(spark, small_dir)
     plan = physical_plan(card_limits(inputs.empty_store().history.upsert(inputs.history())))

@@ -180,6 +180,9 @@ def test_logins_come_from_the_environment_and_are_not_printed(tmp_path, monkeypa
     table = JdbcTable.from_config(str(tmp_path / "db.json"), "members")
     assert table.options == {"password": "not-a-real-password"}
     assert "not-a-real" not in repr(table)
+    monkeypatch.delenv("CARDS_PASSWORD")
+    with pytest.raises(ValueError, match="environment variable 'CARDS_PASSWORD'"):
+        JdbcTable.from_config(str(tmp_path / "db.json"), "members")
 
 
 def test_a_cluster_without_a_shared_folder_is_refused():
