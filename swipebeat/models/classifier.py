@@ -66,7 +66,7 @@ FOREST = Learner(max_depth=25, trees=20)
 
 def store_words(words: DataFrame) -> DataFrame:
     """Store word rows in even files, since training and predicting read them many times."""
-    return materialize(in_fixed_order(words, WORD_KEY))
+    return materialize(words.hint("rebalance"))
 
 
 @dataclass(frozen=True)
@@ -86,7 +86,8 @@ class WordClassifier:
         if not encoding.labels:
             return cls(learner, encoding, None)
         label_index = F.array_position(F.lit(encoding.labels), F.col("label")) - 1
-        rows = learner.encode(encoding, in_fixed_order(train, WORD_KEY))
+        # Ordering comes after encoding, because Spark drops a sort that feeds a join.
+        rows = in_fixed_order(learner.encode(encoding, train), WORD_KEY)
         rows = rows.withColumn("label_ind", label_index)
         rows = rows.select(nominal("label_ind", len(encoding.labels)), "features")
         return cls(learner, encoding, fit_trees(learner.estimator(), rows))

@@ -170,6 +170,6 @@ def listener_segments(habits: DataFrame, k: int = COHORTS, seed: int = SEED) ->
 def _bisect(
     points: DataFrame, coordinates: list[str], weight: str, k: int, seed: int
 ) -> BisectingKMeansModel:
-    ordered = in_fixed_order(points.select(*coordinates, weight), coordinates)
+    ordered = in_fixed_order(materialize(points.select(*coordinates, weight)), coordinates)
     estimator = BisectingKMeans(k=k, seed=seed, weightCol=weight)
     return estimator.fit(assemble_features(ordered, coordinates))

@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 
 from swipebeat.session import concurrently
 
+_MIN_ROWS_PER_TASK = 1_000
+_MAX_ROWS_PER_TASK = 2_000_000
 _FEW_ROWS_PER_CORE = 500_000
 
 
@@ -25,12 +27,14 @@ def nominal(name: str, categories: int) -> Column:
 
 
 def in_fixed_order(df: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Spread rows evenly over the cluster, in an order that depends only on their unique ``keys``.
+    """Spread stored rows over the cluster, in an order that depends only on their unique ``keys``.
 
-    Learners draw their random numbers by position. A fixed order makes a model depend on nothing
-    but its rows and its seed, and a partition that is recomputed identical to the lost one.
+    Learners draw their random numbers by position, so a fixed order makes a seed repeatable and a
+    recomputed partition identical to the lost one. They also run a job per iteration, which Spark
+    does not adapt to the data, so the number of tasks is chosen here from the number of rows.
     """
-    tasks = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    rows, cores = df.count(), df.sparkSession.sparkContext.defaultParallelism
+    tasks = max(1, min(cores, rows // _MIN_ROWS_PER_TASK), rows // _MAX_ROWS_PER_TASK)
     return df.repartition(tasks, *keys).sortWithinPartitions(*keys)
 
 

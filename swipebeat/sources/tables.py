@@ -45,7 +45,7 @@ class SnapshotTable:
         number = max(self._numbers(), default=0) + 1
         version = Version(number, self._folder(number), df.schema, notes)
         self._write(df, version.folder)
-        if max(self._numbers()) > number:
+        if max(self._numbers(), default=0) > number:
             raise RuntimeError(f"another job wrote to {self.path} meanwhile; nothing was published")
         marker = {"schema": df.schema.jsonValue(), "notes": notes}
         files.create_json(self.spark, f"{version.folder}/{_MARKER}", marker)
