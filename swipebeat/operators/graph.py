@@ -1,5 +1,7 @@
 """Connected components by randomised contraction (Bögeholz, Brand and Todor, ICDE 2020)."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -14,15 +16,25 @@ def connected_components(edges: DataFrame) -> DataFrame:
     constant factor on average, and needs only aggregates and joins: no node's neighbours are ever
     gathered in one place.
     """
+    _, merges = contract(edges, max_edges=0)
+    return follow_merges(merges)
+
+
+def contract(edges: DataFrame, max_edges: int) -> tuple[DataFrame, list[DataFrame]]:
+    """Merge nodes until at most ``max_edges`` are left; returns those and each step's merges."""
     edges = _distinct_links(edges)
     merges: list[DataFrame] = []
-    while not merges or not edges.isEmpty():
+    while not merges or edges.count() > max_edges:
         merge = _choose_representatives(edges, step=len(merges))
         merges.append(merge)
         edges = _distinct_links(_relabel(_relabel(edges, "a", merge), "b", merge))
+    return edges, merges
+
 
-    labels = merges.pop()
-    for merge in reversed(merges):
+def follow_merges(merges: Sequence[DataFrame]) -> DataFrame:
+    """The ``component`` in which each ``node`` of the first step has ended after the last."""
+    labels = merges[-1]
+    for merge in reversed(merges[:-1]):
         labels = _relabel(merge, "component", labels)
     return labels
 

@@ -59,11 +59,16 @@ def read_json(spark: SparkSession, path: str) -> dict[str, Any]:
 
 def create_json(spark: SparkSession, path: str, document: dict[str, Any]) -> None:
     """Create a small JSON document that appears whole or not at all."""
+    create_file(spark, path, json.dumps(document).encode())
+
+
+def create_file(spark: SparkSession, path: str, content: bytes) -> None:
+    """Create a small file that appears whole or not at all."""
     system, location = _locate(spark, path)
     _, draft = _locate(spark, posixpath.join(posixpath.dirname(path), f".{uuid.uuid4().hex}.tmp"))
     stream = system.create(draft, False)
     try:
-        stream.write(json.dumps(document).encode())
+        stream.write(content)
     finally:
         stream.close()
     if system.exists(location) or not system.rename(draft, location):
