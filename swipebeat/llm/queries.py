@@ -3,15 +3,26 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from swipebeat.llm.bpe import ByteBpe, round_trip, tokenizer_file
 from swipebeat.llm.exact_dedup import exact_duplicates
+from swipebeat.llm.language_model import LanguageModel
 from swipebeat.llm.mixing import SourceMix, cyclic_weights
+from swipebeat.llm.ordinal_quality import OrdinalModel, grade_quality
 from swipebeat.llm.quality_rules import judge_quality
+from swipebeat.llm.secret_scan import (
+    PATTERNS,
+    RANDOM,
+    SecretScanner,
+    scan_secrets,
+    training_samples,
+)
 from swipebeat.llm.sharding import assign_shards, numbered_shards
 from swipebeat.llm.simhash import near_duplicates
 from swipebeat.llm.toxicity import REJECT_FROM, ToxicityModel, score_toxicity
 
 SOURCE_WEIGHTS = (3, 1, 2)
 SHARDS = 256
+TOKENIZER = "byte_bpe_50k.json"
 
 
 def corpus_table(spark: SparkSession, data_dir: str, name: str = "documents") -> DataFrame:
@@ -35,6 +46,17 @@ def weighted_mix(documents: DataFrame) -> SourceMix:
     return SourceMix(documents, cyclic_weights(SOURCE_WEIGHTS))
 
 
+def corpus_tokenizer() -> ByteBpe:
+    """The byte-level tokenizer with 50,257 ids, from the folder in ``TOKENIZER_DIR``."""
+    return ByteBpe.from_file(tokenizer_file(TOKENIZER))
+
+
+def graded_ratings(labels: DataFrame) -> DataFrame:
+    """Both labels as one grade: 0 for junk, 1 for sound but toxic text, 2 for sound and civil text."""
+    grade = F.when(F.col("quality") == 0, 0).when(F.col("quality") == 1, 2 - F.col("toxic"))
+    return labels.select("doc_id", grade.alias("grade"))
+
+
 def quality_rule_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's main counts, the rules' votes and whether their consensus keeps it."""
     counts = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
@@ -53,6 +75,30 @@ def source_mix_shares(spark: SparkSession, data_dir: str) -> DataFrame:
     return weighted_mix(corpus_table(spark, data_dir)).taken()
 
 
+def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's secrets as ``kind:start:end``, with counts and a digest of the patterns' own."""
+    documents = corpus_table(spark, data_dir)
+    scanned = scan_secrets(documents, SecretScanner.fit(training_samples(documents)))
+
+    def of_kinds(*kinds: str) -> Column:
+        return F.filter("secrets", lambda span: span["kind"].isin(*kinds))
+
+    def listed(spans: Column) -> Column:
+        parts = F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"]))
+        return F.array_join(parts, ",")
+
+    def counted(kind: str) -> Column:
+        return F.size(of_kinds(kind)).cast("long").alias(f"n_{kind}")
+
+    return scanned.select(
+        "doc_id",
+        *map(counted, PATTERNS),
+        F.sha2(listed(of_kinds(*PATTERNS)), 256).alias("base_sha256"),
+        listed(F.col("secrets")).alias("spans"),
+        counted(RANDOM),
+    )
+
+
 def shard_placement(spark: SparkSession, data_dir: str) -> DataFrame:
     """All documents with their slot in the lookup table and the shard that owns it."""
     return assign_shards(corpus_table(spark, data_dir), numbered_shards(SHARDS))
@@ -65,6 +111,41 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored.select("doc_id", held_out(4), "score", predicted)
 
 
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's log10 probability under a trigram model of six sevenths of the corpus."""
+    documents = corpus_table(spark, data_dir)
+    model = LanguageModel.fit(documents.where(~held_out(7)))
+    return model.score(documents).select(
+        "doc_id",
+        held_out(7),
+        "n_tokens",
+        "n_known",
+        F.lit(model.train_tokens).cast("long").alias("train_tokens"),
+        F.col("unigram_score").alias("base_score"),
+        "score",
+        "perplexity",
+    )
+
+
+def quality_grades(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's expected grade; it is kept if it is more likely than not better than junk."""
+    documents = corpus_table(spark, data_dir)
+    ratings = graded_ratings(corpus_table(spark, data_dir, "labels").where(~held_out(4)))
+    graded = grade_quality(documents, OrdinalModel.fit(documents, ratings, grades=3))
+    return graded.select("doc_id", "expected_grade", "tail_probability", "kept", held_out(4))
+
+
 def exact_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's digest, how many share its text, and which of them stays."""
     return exact_duplicates(corpus_table(spark, data_dir))
+
+
+def token_digests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's number of tokens, and digests of their ids and of the text they decode to."""
+    listed = F.array_join(F.col("token_ids").cast("array<string>"), ",")
+    return round_trip(corpus_table(spark, data_dir), corpus_tokenizer()).select(
+        "doc_id",
+        F.size("token_ids").cast("long").alias("n_tokens"),
+        F.sha2(listed, 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
