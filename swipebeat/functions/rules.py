@@ -39,6 +39,23 @@ def upper_control_limit(mean: Column, deviation: Column, sigmas: float) -> Colum
     return mean + sigmas * deviation
 
 
+def limit_of(amounts: Column, sigmas: float) -> Column:
+    """The upper control limit of an array of amounts; null if it is empty."""
+    # Measuring from one of the amounts keeps precision, and equal amounts give exactly that amount.
+    pivot = F.get(amounts, 0)
+
+    def add(sums: Column, amount: Column) -> Column:
+        offset = amount - pivot
+        return F.array(sums[0] + offset, sums[1] + offset * offset)
+
+    def limit(sums: Column) -> Column:
+        shift, square = (F.try_divide(sums[power], F.size(amounts)) for power in (0, 1))
+        deviation = F.sqrt(F.greatest(square - shift * shift, F.lit(0.0)))
+        return upper_control_limit(pivot + shift, deviation, sigmas)
+
+    return F.aggregate(amounts, F.lit([0.0, 0.0]).cast("array<double>"), add, limit)
+
+
 def rule_over_ucl(amount: Column, ucl: Column) -> Column:
     """Whether the amount is above the card's upper control limit."""
     return amount - ucl > AMOUNT_TOLERANCE

@@ -1,6 +1,6 @@
 """Helpers for shaping rows."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,6 +27,17 @@ def with_parsed(df: DataFrame, **columns: Column) -> DataFrame:
     return parsed.select("*", F.inline(F.array("_parsed"))).drop("_parsed")
 
 
+def bind(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body(value)`` with ``value`` computed once, even if lambdas in the body read it often."""
+    return F.transform(F.array(value), lambda bound: body(bound))[0]
+
+
+def is_among(name: str, values: Sequence[str | int]) -> Column:
+    """``isin`` for thousands of values, in one call to the JVM instead of several for each."""
+    listed = [f"string(x'{v.encode().hex()}')" if isinstance(v, str) else f"{v:d}" for v in values]
+    return F.expr(f"`{name}` IN ({', '.join(listed)})") if listed else F.lit(False)
+
+
 def literal_rows(spark: SparkSession, names: Sequence[str], rows: Sequence[tuple]) -> DataFrame:
     """A few constant rows, such as the lines a report always has, built without Python workers."""
     structs = [

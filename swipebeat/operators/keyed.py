@@ -1,10 +1,14 @@
 """Tables with one row per key: keeping the last write, upserting and looking up."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from swipebeat.operators.columns import is_among
+
+MAX_PUSHED_KEYS = 2000
+
 
 def latest_per_key(df: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
     """Keep, whole, the row with the highest ``order`` for each key.
@@ -38,6 +42,20 @@ def upsert_columns(target: DataFrame, updates: DataFrame, keys: Sequence[str]) -
     return target.join(incoming, list(keys), "full").withColumns(merged).select(target.columns)
 
 
+def narrowing(wanted: DataFrame, key: str) -> Callable[[DataFrame], DataFrame]:
+    """A function that keeps the rows of a table whose ``key`` occurs in ``wanted``.
+
+    Up to ``MAX_PUSHED_KEYS`` values become a filter in the scan, which skips nearly all of a table
+    that is sorted by the key. More are matched by a join.
+    """
+    keys = wanted.select(key).dropna().distinct()
+    values = [value for (value,) in keys.orderBy(key).limit(MAX_PUSHED_KEYS + 1).collect()]
+    if len(values) > MAX_PUSHED_KEYS:
+        return lambda table: table.join(keys, key, "left_semi")
+    condition = is_among(key, values)
+    return lambda table: table.where(condition)
+
+
 def as_lookup(df: DataFrame) -> DataFrame:
     """Prepare freshly grouped or joined rows, one per key, for a join with many rows per key.
 

@@ -3,6 +3,7 @@
 import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -18,7 +19,8 @@ def _shared_root(spark: SparkSession) -> str:
         return root
     if context.master.split("[")[0] != "local":
         raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that every executor can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="swipebeat-"))
+    local = Path(tempfile.gettempdir()).resolve()
+    context.setCheckpointDir(files.create_temporary_folder(spark, f"file:{local}", "swipebeat"))
     return context.getCheckpointDir()
 
 

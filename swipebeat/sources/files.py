@@ -75,6 +75,12 @@ def create_file(spark: SparkSession, path: str, content: bytes) -> None:
         raise FileExistsError(f"could not create {path}; is another writer running?")
 
 
+def rename(spark: SparkSession, path: str, new_path: str) -> bool:
+    """Give a file another name; returns whether it was there to be renamed."""
+    system, location = _locate(spark, path)
+    return system.exists(location) and system.rename(location, _locate(spark, new_path)[1])
+
+
 def create_temporary_folder(spark: SparkSession, parent: str, prefix: str) -> str:
     """Make a new, uniquely named folder in ``parent`` that is removed when the application ends."""
     path = posixpath.join(parent, f"{prefix}-{uuid.uuid4().hex}")
