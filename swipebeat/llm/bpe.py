@@ -58,8 +58,10 @@ class WordTrie:
         bounds = bounds_of(lengths)
         earlier = np.repeat(np.concatenate([[0], lengths])[:-1], lengths)
         depths = ranges(np.zeros_like(lengths), lengths)
-        differences = bounds_of((depths >= earlier) | (data != data[np.arange(len(data)) - earlier]))
-        return run_sums(differences[1:] == np.repeat(differences[bounds[:-1]], lengths), bounds).tolist()
+        differs = (depths >= earlier) | (data != data[np.arange(len(data)) - earlier])
+        differences_so_far = bounds_of(differs)
+        shared = differences_so_far[1:] == np.repeat(differences_so_far[bounds[:-1]], lengths)
+        return run_sums(shared, bounds).tolist()
 
 
 class _Memo(dict):
@@ -169,14 +171,16 @@ class ByteBpe:
         ids = model["vocab"]
         self._added = {token["content"]: token["id"] for token in description["added_tokens"]}
         spellings = {
-            token: bytes(map(byte_of.get, name)) for name, token in ids.items() if name not in self._added
+            token: bytes(map(byte_of.get, name))
+            for name, token in ids.items()
+            if name not in self._added
         }
         pairs = (merge.split(" ") if isinstance(merge, str) else merge for merge in model["merges"])
         self._rules = MergeRules(spellings, ((ids[a], ids[b], ids[a + b]) for a, b in pairs))
 
         spellings |= {token: content.encode() for content, token in self._added.items()}
         # The last entry is empty and stands for every id that the vocabulary lacks.
-        self._spellings = pa.array([spellings.get(token, b"") for token in range(max(spellings) + 2)])
+        self._spellings = pa.array([spellings.get(n, b"") for n in range(max(spellings) + 2)])
 
         classes = {"L": _members(r"\p{L}"), "N": _members(r"\p{N}"), "S": _members(r"\s")}
         spelled = {
@@ -196,7 +200,7 @@ class ByteBpe:
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """The token ids of each text."""
         chunks, text_bounds = self._chunks(texts)
-        split = [self._words(chunk.decode(errors="replace")) for chunk in utf8_bytes(chunks.dictionary)]
+        split = [self._words(chunk) for chunk in utf8_bytes(chunks.dictionary)]
         chunk_bounds = bounds_of(np.fromiter(map(len, split), np.int64, len(split)))
         words = pa.array(chain.from_iterable(split), pa.string()).dictionary_encode()
         added = pc.index_in(words.dictionary, pa.array(self._added, pa.string()))
@@ -229,8 +233,8 @@ class ByteBpe:
         chunks = pa.Array.from_buffers(pa.large_binary(), len(cuts) - 1, buffers)
         return chunks.dictionary_encode(), np.searchsorted(cuts, text_starts)
 
-    def _words(self, chunk: str) -> list[str]:
-        parts = self._added_token.split(chunk)
+    def _words(self, chunk: bytes) -> list[str]:
+        parts = self._added_token.split(chunk.decode(errors="replace"))
         words = self._word.findall(parts[0])
         for place in range(1, len(parts), 2):
             words += [parts[place], *self._word.findall(parts[place + 1])]
@@ -243,7 +247,9 @@ def encode_texts(documents: DataFrame, tokenizer: ByteBpe) -> DataFrame:
     A null or empty text has no tokens. A column that is already called ``token_ids`` is replaced.
     """
     shared = documents.sparkSession.sparkContext.broadcast(tokenizer)
-    ids = map_pieces(F.col("text"), lambda texts: shared.value.encode(texts), "array<int>", _PIECE_BYTES)
+    ids = map_pieces(
+        F.col("text"), lambda texts: shared.value.encode(texts), "array<int>", _PIECE_BYTES
+    )
     return documents.withColumn("token_ids", ids)
 
 
@@ -265,7 +271,7 @@ def round_trip(documents: DataFrame, tokenizer: ByteBpe) -> DataFrame:
         ids = shared.value.encode(texts)
         return pa.StructArray.from_arrays([ids, shared.value.decode(ids)], ["ids", "text"])
 
-    both = map_pieces(F.col("text"), there_and_back, "struct<ids:array<int>,text:string>", _PIECE_BYTES)
+    both = map_pieces(F.col("text"), there_and_back, "ids array<int>, text string", _PIECE_BYTES)
     return documents.withColumns({"token_ids": both["ids"], "decoded": both["text"]})
 
 
@@ -283,7 +289,7 @@ def _byte_alphabet() -> dict[str, int]:
 
 @cache
 def _members(character_class: str) -> list[str]:
-    """The runs of characters that ``tokenizers`` has in a class; Unicode versions differ on that."""
+    """The runs of characters that ``tokenizers`` has in a class, by its own Unicode version."""
     first_planes = "".join(map(chr, chain(range(0xD800), range(0xE000, 0x40000))))
     without_others = pre_tokenizers.Split(Regex(f"[^{character_class}]+"), "removed")
     return [run for run, _ in without_others.pre_tokenize_str(first_planes)]

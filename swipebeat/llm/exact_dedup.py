@@ -63,6 +63,7 @@ def misra_gries(
     counted = rows.select(key, chunk.alias("chunk")).groupBy("chunk", key)
     summaries = _decrement(counted.agg(F.count("*").alias("estimate")), counters)
     merged = summaries.groupBy(key).agg(F.sum("estimate").alias("estimate"))
+    # The few largest counts end up in one partition, which makes them one last chunk.
     largest = merged.orderBy(F.desc("estimate")).limit(counters + 1)
     return _decrement(largest.withColumn("chunk", F.spark_partition_id()), counters).drop("chunk")
 

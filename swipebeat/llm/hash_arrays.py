@@ -33,7 +33,9 @@ _RELEASE_SHUFFLE = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "
 class Shard:
     """The sorted entries of one range of hashes, whose common leading bits are shifted away."""
 
-    def __init__(self, directory: np.ndarray, tails: np.ndarray, codes: np.ndarray, rows: np.ndarray):
+    def __init__(
+        self, directory: np.ndarray, tails: np.ndarray, codes: np.ndarray, rows: np.ndarray
+    ):
         self.arrays = {"directory": directory, "tails": tails, "codes": codes, "rows": rows}
 
     @classmethod
@@ -49,7 +51,8 @@ class Shard:
         listed = np.zeros((len(distinct) + 1, rows.shape[1]))
         listed[codes + 1] = rows
         # A spare entry at the end lets a search that runs off the last one still read something.
-        return cls(_narrow(directory), np.pad(tails, (0, 1)), _narrow(np.pad(codes + 1, (0, 1))), listed)
+        tails, codes = np.pad(tails, (0, 1)), np.pad(codes + 1, (0, 1))
+        return cls(_narrow(directory), tails, _narrow(codes), listed)
 
     def find(self, hashes: np.ndarray) -> np.ndarray:
         """The row of each hash, by binary search between two neighbours of the directory."""

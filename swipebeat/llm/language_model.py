@@ -27,7 +27,7 @@ SHARD_TEXT_BYTES = 16 << 20
 FALLBACK_DISCOUNTS = (0.5, 1.0, 1.5)
 
 # The columns of a table: an n-gram's occurrences and the number of different tokens before it, and,
-# taking it as a context, its followers' counts and discounts in sum. The longest have only the first.
+# taking it as a context, its followers' counts and discounts in sum. The longest have just one.
 _OCCURRENCES, _CONTINUATIONS, _FOLLOWING, _DISCOUNTED = range(4)
 
 _START, _END = np.uint64(1), np.uint64(2)
@@ -94,9 +94,10 @@ class LanguageModel:
         """One row per document: ``doc_id, n_tokens, n_known, unigram_score, score, perplexity``.
 
         ``score`` is the log10 probability of the whole text, every unseen word counting as the one
-        unknown word. ``unigram_score`` is the same under add-one word counts, for comparison. A null
-        or empty text is just the end token. Repeated rows and null ids are scored like any others,
-        and other input columns are ignored. A model of no texts gives everything probability 1.
+        unknown word. ``unigram_score`` is the same under add-one word counts, for comparison.
+
+        A null or empty text is just the end token. Repeated rows and null ids are scored like any
+        others, and other columns are ignored. A model of no texts gives everything probability 1.
         """
         lengths = range(1, len(self.tables) + 1)
         scoring = CorpusPass(self.tables, partial(_questions, lengths), self._score, _SCORES)
@@ -135,7 +136,7 @@ class LanguageModel:
 
 @dataclass(frozen=True)
 class _Summary:
-    """Sums over a table's n-grams, and how many of them have a count of one, two, three and four."""
+    """Sums over a table's n-grams, and how many have a count of one, two, three and four."""
 
     distinct: float
     occurrences: float
@@ -184,7 +185,7 @@ def _questions(lengths: Sequence[int], piece: Piece) -> list[np.ndarray]:
 
 
 def _counting(table: HashTable, length: int, longer: HashTable | None) -> CorpusPass:
-    """The pass that fills ``table`` with n-grams of ``length``, given the table one token longer."""
+    """The pass that fills ``table`` with n-grams of ``length``, given the next longer one."""
 
     def longest(piece: Piece) -> tuple[np.ndarray, np.ndarray]:
         (hashes,) = _questions([length], piece)
@@ -204,7 +205,8 @@ def _counting(table: HashTable, length: int, longer: HashTable | None) -> Corpus
         entries = shorter if longer else longest
         return table.blocks(entries(piece, *finders) for piece, finders in pieces)
 
-    return CorpusPass([longer] if longer else [], partial(_questions, [length + 1]), consume, BLOCKS)
+    consulted = [longer] if longer else []
+    return CorpusPass(consulted, partial(_questions, [length + 1]), consume, BLOCKS)
 
 
 def _counts(rows: np.ndarray) -> np.ndarray:
@@ -217,7 +219,7 @@ def _discount_of(counts: np.ndarray, discount: np.ndarray) -> np.ndarray:
 
 
 def _round(rows: np.ndarray) -> np.ndarray:
-    """Shares add up to whole numbers but for rounding errors, which would make equal rows differ."""
+    """Shares add up to whole numbers but for rounding, which would make equal rows differ."""
     rows[:, :_DISCOUNTED] = np.rint(rows[:, :_DISCOUNTED])
     rows[:, _DISCOUNTED:] = rows[:, _DISCOUNTED:].astype(np.float32)
     return rows

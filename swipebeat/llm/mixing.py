@@ -3,7 +3,7 @@
 The mix is a row of slots, each holding one block of equally many words from one source. Slot ``j``
 goes to the source into whose share of the cumulative weights the ``j``-th golden-ratio point falls,
 so every stretch of the mix has nearly the target proportions. Each source's documents are shuffled,
-anew for each epoch, laid end to end and cut into blocks; its ``k``-th slot takes its ``k``-th block.
+anew for each epoch, laid end to end and cut into blocks, which fill the source's slots in order.
 """
 
 import math
@@ -82,7 +82,7 @@ class SourceMix:
         self._sized = join_salted(sizes, self._sources, "origin")
 
     def schedule(self) -> DataFrame:
-        """Each ``slot``, from 0, with its ``source_no`` and which ``block`` of that source it takes.
+        """Each ``slot``, from 0, with its ``source_no`` and the ``block`` of that source in it.
 
         The golden-ratio points are rounded to a lattice with one cell per slot. They then visit
         every cell once, so each source gets exactly as many slots as it has blocks.
@@ -102,7 +102,8 @@ class SourceMix:
             .where(F.col("cell").between(first, last))
             .select("slot", "source_no")
         )
-        ranked = with_total_before(owned, ["source_no"], quotient("slot", width), ["slot"], F.lit(1))
+        stretch = quotient("slot", width)
+        ranked = with_total_before(owned, ["source_no"], stretch, ["slot"], F.lit(1))
         return ranked.withColumnRenamed("before", "block")
 
     def spans(self) -> DataFrame:
@@ -115,7 +116,7 @@ class SourceMix:
         return self._spans().withColumn("doc_id", F.col("row_key.id")).select(names)
 
     def taken(self) -> DataFrame:
-        """One row per document: ``doc_id, size, source_size, target, taken, source, first_slot``."""
+        """Per document: ``doc_id, size, source_size, target, taken, source, first_slot``."""
         used = (
             self._spans()
             .groupBy("row_no")

@@ -147,7 +147,8 @@ def grade_quality(
 
     def grade(texts: pa.Array) -> pa.Array:
         tails = shared.value.tails(texts)
-        return pa.StructArray.from_arrays([tails.sum(axis=1), tails[:, min_grade - 1]], ["mean", "tail"])
+        mean, tail = tails.sum(axis=1), tails[:, min_grade - 1]
+        return pa.StructArray.from_arrays([mean, tail], ["mean", "tail"])
 
     graded = map_pieces(F.col("text"), grade, "struct<mean:double,tail:double>")
     return documents.withColumns(
@@ -160,7 +161,7 @@ def grade_quality(
 
 
 def _thresholds(steps: np.ndarray) -> np.ndarray:
-    """The first threshold and the logarithms of the gaps give thresholds that are always in order."""
+    """Thresholds that are always in order, from the first one and the logarithms of the gaps."""
     return np.cumsum(np.concatenate([steps[:1], np.exp(steps[1:])]))
 
 
@@ -184,4 +185,5 @@ def _loss(
     by_weight = matrix.transposed_times(-(by_low + by_high)[: len(rated)], width)
     by_edge = np.bincount(grades, by_low, len(edges)) + np.bincount(grades + 1, by_high, len(edges))
     by_step = np.cumsum(by_edge[-2:0:-1])[::-1] * np.concatenate([[1], np.exp(steps[1:])])
-    return value + ridge * np.sum(weights**2) / 2, np.concatenate([by_weight + ridge * weights, by_step])
+    penalty = ridge * np.sum(weights**2) / 2
+    return value + penalty, np.concatenate([by_weight + ridge * weights, by_step])

@@ -60,8 +60,9 @@ def close_links(
     """Links ``(a, b)`` that connect exactly what the pairs within ``max_distance`` bits connect.
 
     ``fingerprints`` has a column ``fingerprint`` of distinct, non-null longs. A bucket gives fewer
-    links than it has members, however many of its pairs are close. ``bucket_size`` bounds the work
-    on one bucket and does not change what is connected.
+    links than it has members, however many of its pairs are close: each member is linked to the
+    least one that it reaches there. ``bucket_size`` bounds the work on one bucket and does not
+    change what is connected.
     """
     if not 0 <= max_distance <= MAX_DISTANCE or bucket_size < 2:
         raise ValueError(f"max_distance must be 0 to {MAX_DISTANCE} and bucket_size at least 2")
@@ -71,7 +72,8 @@ def close_links(
     to_split = {-1: 0}
     settled = []
     while to_split:
-        entries = _deal(pending, {start: rings.add(bits) for start, bits in to_split.items()}, rings)
+        next_starts = {start: rings.add(bits) for start, bits in to_split.items()}
+        entries = _deal(pending, next_starts, rings)
         sizes = entries.groupBy(_BUCKET).count()
         crowded = materialize(sizes.where(F.col("count") > bucket_size).select(_BUCKET))
         starts = sorted(crowded.agg(F.collect_set("start")).first()[0])

@@ -13,7 +13,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from swipebeat.llm.text import WORD, bind, whole_text, words
+from swipebeat.llm.text import WORD, whole_text, words
+from swipebeat.operators.columns import bind
 from swipebeat.scratch import materialize
 
 GOOD, ABSTAIN, BAD = 1, 0, -1
@@ -80,9 +81,12 @@ def judge_quality(
     )
     counted = voted.groupBy("votes").count().collect()
     model = VoteModel.fit({tuple(votes): count for votes, count in counted}, len(rules))
-    return voted.withColumns(
-        {"quality_probability": model.posterior(F.col("votes")), "base_failed": F.expr(base_failure)}
-    ).withColumn("kept", ~F.col("base_failed") & (F.col("quality_probability") >= min_probability))
+    likely_good = F.col("quality_probability") >= min_probability
+    return (
+        voted.withColumn("quality_probability", model.posterior(F.col("votes")))
+        .withColumn("base_failed", F.expr(base_failure))
+        .withColumn("kept", likely_good & ~F.col("base_failed"))
+    )
 
 
 def text_signals(documents: DataFrame) -> DataFrame:
@@ -220,7 +224,7 @@ class VoteModel:
         as_good = [dict.fromkeys((GOOD, ABSTAIN, BAD), 0.0) for _ in weights]
         as_bad = [dict(tally) for tally in as_good]
         for votes, documents in patterns:
-            log_odds = prior + sum(weight[vote] for weight, vote in zip(weights, votes, strict=True))
+            log_odds = prior + sum(weights[rule][vote] for rule, vote in enumerate(votes))
             good = documents / (1 + math.exp(-log_odds))
             for rule, vote in enumerate(votes):
                 as_good[rule][vote] += good

@@ -31,7 +31,7 @@ def corpus_table(spark: SparkSession, data_dir: str, name: str = "documents") ->
 
 
 def held_out(folds: int) -> Column:
-    """Whether a row is in the one fold, of ``folds``, that no model learns from; a null id is not."""
+    """Whether a row is in the one of ``folds`` that no model learns from; a null id never is."""
     return (F.crc32(F.col("doc_id").cast("string")) % folds).eqNullSafe(2).alias("held_out")
 
 
@@ -52,7 +52,7 @@ def corpus_tokenizer() -> ByteBpe:
 
 
 def graded_ratings(labels: DataFrame) -> DataFrame:
-    """Both labels as one grade: 0 for junk, 1 for sound but toxic text, 2 for sound and civil text."""
+    """Both labels as one grade: 0 for junk, 1 for sound but toxic text, 2 for sound and civil."""
     grade = F.when(F.col("quality") == 0, 0).when(F.col("quality") == 1, 2 - F.col("toxic"))
     return labels.select("doc_id", grade.alias("grade"))
 
@@ -76,7 +76,7 @@ def source_mix_shares(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's secrets as ``kind:start:end``, with counts and a digest of the patterns' own."""
+    """Each document's secrets as ``kind:start:end``, with counts and a digest of known shapes."""
     documents = corpus_table(spark, data_dir)
     scanned = scan_secrets(documents, SecretScanner.fit(training_samples(documents)))
 

@@ -68,7 +68,9 @@ def near_duplicates(documents: DataFrame, policy: SimHashPolicy = SimHashPolicy(
     )
 
 
-def drop_near_duplicates(documents: DataFrame, policy: SimHashPolicy = SimHashPolicy()) -> DataFrame:
+def drop_near_duplicates(
+    documents: DataFrame, policy: SimHashPolicy = SimHashPolicy()
+) -> DataFrame:
     """Exactly one row of each group, one with its least id, with all its columns."""
     nodes = _linked_nodes(_stored_fingerprints(documents, policy), policy)
     leaders = nodes.groupBy("component").agg(F.min("first")["row_key"].alias("row_key"))

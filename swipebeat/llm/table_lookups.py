@@ -23,6 +23,7 @@ MAX_MAPPED_BYTES = 8 << 30
 
 _MAPPED_PIECE_BYTES = 2 << 20
 _ROUTED_PIECE_BYTES = 16 << 20
+_QUESTIONS = "piece long, table long, shard long, hashes binary"
 
 Piece = pa.RecordBatch | pa.Table
 Finder = Callable[[np.ndarray], np.ndarray]
@@ -67,15 +68,13 @@ class CorpusPass:
 
         answers = (
             by_piece()
-            .applyInArrow(
-                lambda piece: self._ask(piece), "piece long, table long, shard long, hashes binary"
-            )
+            .applyInArrow(lambda piece: self._ask(piece), _QUESTIONS)
             .repartition("table", "shard")
             .sortWithinPartitions("table", "shard")
-            .mapInArrow(self._answer, "piece long, table long, shard long, hashes binary, rows binary")
+            .mapInArrow(self._answer, f"{_QUESTIONS}, rows binary")
         )
         paired = by_piece().cogroup(answers.groupBy("piece"))
-        return paired.applyInArrow(lambda piece, found: self._consume_answers(piece, found), self.schema)
+        return paired.applyInArrow(lambda rows, own: self._consume_answers(rows, own), self.schema)
 
     def _ask(self, piece: pa.Table) -> pa.Table:
         asked = []

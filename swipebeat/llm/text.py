@@ -1,7 +1,5 @@
 """Column expressions over document texts."""
 
-from collections.abc import Callable
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -21,8 +19,3 @@ def words(text: Column) -> Column:
 def word_count(text: Column) -> Column:
     """The number of ``words``."""
     return F.regexp_count(text, F.lit(WORD)).cast("long")
-
-
-def bind(value: Column, body: Callable[[Column], Column]) -> Column:
-    """``body(value)`` with ``value`` computed once, even if lambdas in the body read it often."""
-    return F.transform(F.array(value), lambda bound: body(bound))[0]

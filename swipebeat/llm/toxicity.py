@@ -36,7 +36,7 @@ _PIECE_BYTES = 4 << 20
 
 @dataclass(frozen=True)
 class ToxicityPolicy:
-    """``sample`` also bounds the broadcast model, which has at most one n-gram per byte and order."""
+    """``sample`` also bounds the broadcast model: at most one n-gram per byte and order."""
 
     order: int = 6
     discount: float = 0.75
@@ -53,7 +53,7 @@ class ToxicityPolicy:
 
 @dataclass(frozen=True)
 class _Spelling:
-    """The distinct words of some texts as n-grams, each packed into an integer, last byte lowest."""
+    """The distinct words of some texts as n-grams, packed into integers, last byte lowest."""
 
     grams: np.ndarray
     gram_bounds: np.ndarray
@@ -246,12 +246,13 @@ def _fit_curve(evidence: np.ndarray, toxic: np.ndarray) -> tuple[float, float]:
     targets = np.where(toxic, (positives + 1) / (positives + 2), 1 / (negatives + 2))
 
     def loss(curve: np.ndarray) -> tuple[float, np.ndarray]:
-        # The slope is fitted as its logarithm, drawn towards zero, so more evidence never scores less.
+        # Fitting the logarithm of the slope means that more evidence never scores less.
         log_slope, intercept = curve
         scaled = np.exp(log_slope) * evidence
         errors = sigmoid(scaled + intercept) - targets
         value = np.sum(np.logaddexp(0, scaled + intercept) - targets * (scaled + intercept))
-        return value + log_slope**2 / 2, np.array([np.sum(errors * scaled) + log_slope, errors.sum()])
+        gradient = np.array([np.sum(errors * scaled) + log_slope, errors.sum()])
+        return value + log_slope**2 / 2, gradient
 
     log_slope, intercept = minimise(loss, np.array([0.0, base_log_odds]))
     return float(np.exp(log_slope)), float(intercept)

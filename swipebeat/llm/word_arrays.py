@@ -10,10 +10,10 @@ SPACE = ord(" ")
 
 
 def folding(separators: str = "", lower: bool = True) -> bytes:
-    """A byte table that turns ASCII white space and ``separators`` into spaces, and A-Z into a-z."""
-    gaps = string.whitespace + separators
-    capitals = string.ascii_uppercase if lower else ""
-    return bytes.maketrans((gaps + capitals).encode(), (" " * len(gaps) + capitals.lower()).encode())
+    """A byte table that makes spaces of ASCII white space and ``separators``, and a-z of A-Z."""
+    gaps = (string.whitespace + separators).encode()
+    capitals = string.ascii_uppercase.encode() if lower else b""
+    return bytes.maketrans(gaps + capitals, b" " * len(gaps) + capitals.lower())
 
 
 LOWER_CASE = folding()

@@ -89,7 +89,10 @@ def test_query_digests_ids_and_decoded_texts(spark, small_dir, library):
     encoded = zip(rows, library_ids(library, [row.text for row in rows]), strict=True)
     assert_rows(
         queries.token_digests(spark, small_dir),
-        [(row[0], len(ids), digest(",".join(map(str, ids))), digest(row.text)) for row, ids in encoded],
+        [
+            (row.doc_id, len(ids), digest(",".join(map(str, ids))), digest(row.text))
+            for row, ids in encoded
+        ],
     )
 
 

@@ -49,7 +49,8 @@ def test_every_source_gives_its_target_to_the_word(spark):
     )
     taken = Counter()
     for row in found:
-        assert (row.source_size, row.target) == (sizes[row.source], pytest.approx(targets[row.source]))
+        assert row.source_size == sizes[row.source]
+        assert row.target == pytest.approx(targets[row.source])
         assert 0 <= row.taken <= 2 * row.size
         taken[row.source] += row.taken
     assert taken == pytest.approx(targets, abs=0.5001)

@@ -17,7 +17,7 @@ def counted_by_hand(text):
     lines = [line for line in (text or "").split("\n") if words_of(line)]
     windows = [tuple(words[start : start + 5]) for start in range(len(words) - 4)]
     times = Counter(windows)
-    repeats = {at + step for at, found in enumerate(windows) if times[found] > 1 for step in range(5)}
+    repeats = {at + n for at, found in enumerate(windows) if times[found] > 1 for n in range(5)}
     symbols = re.findall("[#*$%&|<>]", text or "")
     failed = len(words) < 10 or 100 * len(repeats) > 20 * len(words)
     counts = len(words), len("".join(words)), len(symbols), len(lines) - len(set(lines))

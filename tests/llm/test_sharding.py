@@ -41,8 +41,8 @@ def test_every_row_goes_to_the_owner_of_its_slot(spark, tmp_path):
     assert rows_of(assigned, "doc_id", "text") == rows_of(frame, "doc_id", "text")
 
     write_shards(assigned, str(tmp_path / "shards"))
-    written = spark.read.parquet(str(tmp_path / "shards"))
-    assert rows_of(written, "doc_id", "text", "shard") == rows_of(assigned, "doc_id", "text", "shard")
+    written, names = spark.read.parquet(str(tmp_path / "shards")), ("doc_id", "text", "shard")
+    assert rows_of(written, *names) == rows_of(assigned, *names)
 
 
 def test_query_spreads_documents_without_a_shuffle(spark, large_dir):

@@ -82,7 +82,6 @@ def test_links_connect_what_all_pairs_connect(spark, max_distance, bucket_size):
     }
     frame = documents(spark, [(bits,) for bits in prints]).selectExpr("doc_id AS fingerprint")
     links = close_links(frame, max_distance, bucket_size).collect()
-    assert all(distance(a, b) <= max_distance for a, b in links)
     assert groups_of(prints, links) == groups_by_all_pairs(prints, max_distance)
 
 
