@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from swipebeat.jobs.card_store import CardStore
 from swipebeat.operators.card_profiles import MEMBER_COLUMNS
-from swipebeat.operators.history import check_transaction_records, history_from_records
+from swipebeat.operators.history import check_transaction_records, history_from_checked
 from swipebeat.operators.postcodes import check_postcode_records, postcode_directory
 from swipebeat.operators.validation import rejected
 from swipebeat.scratch import materialize
@@ -23,20 +23,20 @@ logger = logging.getLogger(__name__)
 FIRST_MARK = datetime(2010, 2, 2, tzinfo=UTC)
 
 
-def load_transaction_history(store: CardStore, path: str) -> None:
+def load_transaction_history(store: CardStore, path: str, escaped: bool = False) -> None:
     """Upsert the transactions in the CSV files at ``path`` and quarantine unusable records."""
-    records = scan_csv_in_order(store.spark, path, TRANSACTION_FIELDS)
-    unusable = rejected(check_transaction_records(records)).drop("epoch_seconds")
+    records = scan_csv_in_order(store.spark, path, TRANSACTION_FIELDS, escaped)
+    checked = materialize(check_transaction_records(records))
     concurrently(
         store.spark,
-        lambda: store.history.upsert(history_from_records(records)),
-        lambda: store.quarantine("history").replace(unusable),
+        lambda: store.history.upsert(history_from_checked(checked)),
+        lambda: store.quarantine("history").replace(rejected(checked).drop("epoch_seconds")),
     )
 
 
-def load_postcode_directory(store: CardStore, path: str) -> None:
+def load_postcode_directory(store: CardStore, path: str, escaped: bool = False) -> None:
     """Replace the directory from the CSV files at ``path`` and quarantine unusable records."""
-    records = scan_csv_in_order(store.spark, path, POSTCODE_FIELDS)
+    records = scan_csv_in_order(store.spark, path, POSTCODE_FIELDS, escaped)
     concurrently(
         store.spark,
         lambda: store.postcodes.replace(postcode_directory(records)),

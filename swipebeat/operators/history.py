@@ -30,7 +30,12 @@ def check_transaction_records(records: DataFrame) -> DataFrame:
 
 def history_from_records(records: DataFrame) -> DataFrame:
     """History rows from raw file records; the last usable line for a card and second wins."""
-    usable = accepted(check_transaction_records(records)).withColumns(
+    return history_from_checked(check_transaction_records(records))
+
+
+def history_from_checked(checked: DataFrame) -> DataFrame:
+    """History rows from the result of ``check_transaction_records``."""
+    usable = accepted(checked).withColumns(
         {"transaction_dt": F.col("epoch_seconds"), "amount": finite(F.col("amount"))}
     )
     return _history_rows(usable, order="line_no", origin="history")

@@ -15,9 +15,10 @@ PAYLOAD_FIELDS = ["card_id", "member_id", "amount", "postcode", "pos_id", "trans
 def parse_messages(messages: DataFrame) -> DataFrame:
     """Replace each ``payload`` by its six typed fields, or keep it and give a ``reject_reason``.
 
-    The reason is the first that applies of ``bad_json``, ``unknown_key`` (so that a message cannot
-    bring its own score or limit), ``bad_field`` (absent, null or nested), ``bad_amount`` and
-    ``bad_date``. Ids may be bare or quoted and keep every digit. Works on streams too.
+    The reason is the first that applies of ``bad_envelope`` (the feed gave it no offset),
+    ``bad_json``, ``unknown_key`` (so that a message cannot bring its own score or limit),
+    ``bad_field`` (absent, null or nested), ``bad_amount`` and ``bad_date``. Ids may be bare or
+    quoted and keep every digit. Works on streams too.
     """
     payload, members = F.col("payload"), F.col("_members")
     texts = {name: F.col("_texts")[name] for name in PAYLOAD_FIELDS}
@@ -26,7 +27,8 @@ def parse_messages(messages: DataFrame) -> DataFrame:
     irregular = missing | (F.size(members) > len(PAYLOAD_FIELDS))
     strange_keys = F.array_except(F.map_keys(members), F.lit(PAYLOAD_FIELDS))
     reason = (
-        F.when(members.isNull(), "bad_json")
+        F.when(F.col("msg_offset").isNull(), "bad_envelope")
+        .when(members.isNull(), "bad_json")
         .when(irregular & (F.size(strange_keys) > 0), "unknown_key")
         .when(missing | json_text.any_nested(payload, texts), "bad_field")
         .when(values["amount"].isNull(), "bad_amount")

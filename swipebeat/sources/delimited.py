@@ -1,8 +1,9 @@
 r"""Headerless delimited text and plain text lines.
 
 Fields are quoted as in RFC 4180. ``\N`` or nothing at all is null, and ``""`` is the empty string.
-Backslashes, tabs and line breaks inside a value are written as octal escapes, so that a record is
-always one line, large files can be split between tasks, and no value can be mistaken for null.
+Files are read as they are. Only those that ``write_delimited`` makes are *escaped*: backslashes,
+tabs and line breaks inside a value are written in octal, so that a record is always one line, large
+files can be split between tasks, and no value can be mistaken for null.
 """
 
 from collections.abc import Callable, Iterable
@@ -12,6 +13,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
+from swipebeat.sources.raw import FILES_OF_ANY_AGE
+
 NULL_MARKER = r"\N"
 
 # The backslash comes first: it is escaped before the others and restored after them.
@@ -48,7 +51,7 @@ def _on_text_columns(df: DataFrame, change: Callable[[Column], Column]) -> DataF
 
 
 def write_delimited(df: DataFrame, path: str, sep: str = ",", null: str = NULL_MARKER) -> None:
-    """Write ``df`` to a new folder so that ``scan_csv_positional`` reads it back unchanged."""
+    """Write ``df`` to a new folder, from which a scan of ``escaped`` text reads it unchanged."""
     _on_text_columns(df, _escape).write.options(**VERBATIM_CSV).csv(path, sep=sep, nullValue=null)
 
 
@@ -58,30 +61,48 @@ def scan_csv_positional(
     schema: StructType | str,
     sep: str = ",",
     null: str = NULL_MARKER,
+    escaped: bool = False,
 ) -> DataFrame:
     """Read headerless files, naming and typing their fields by position.
 
     ``reader`` is ``spark.read`` or ``spark.readStream``. A field that is missing, or does not fit
     its type, is null.
     """
-    rows = reader.options(**VERBATIM_CSV).csv(path, schema=schema, sep=sep, nullValue=null)
-    return _on_text_columns(rows, _unescape)
+    reader = reader.options(**VERBATIM_CSV, **FILES_OF_ANY_AGE)
+    rows = reader.csv(path, schema=schema, sep=sep, nullValue=null)
+    return _on_text_columns(rows, _unescape) if escaped else rows
+
+
+def scan_csv_in_order(
+    spark: SparkSession, path: str, schema: StructType | str, escaped: bool = False
+) -> DataFrame:
+    """Read headerless files with each record's ``line_number`` as ``line_no``."""
+    rows = scan_csv_positional(spark.read, path, schema, escaped=escaped)
+    return rows.select(line_number().alias("line_no"), "*")
 
 
-def scan_csv_in_order(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
-    """Read headerless files with a ``line_no`` that sorts as the lines stand in them.
+def line_number() -> Column:
+    """A value that sorts as the lines of a file scan stand, files in the order of their paths.
 
-    Files count in the order of their paths. ``line_no`` is a struct of the file, the start of the
-    split and a counter that rises within it, which takes no extra pass over the input.
+    It is a struct of the file, the start of the split and a counter that rises within it, which
+    takes no extra pass over the input.
     """
-    line_no = F.struct(
+    return F.struct(
         F.col("_metadata.file_path").alias("file"),
         F.col("_metadata.file_block_start").alias("split_start"),
         F.monotonically_increasing_id().alias("counter"),
     )
-    return scan_csv_positional(spark.read, path, schema).select(line_no.alias("line_no"), "*")
 
 
 def scan_lines(reader: DataFrameReader | DataStreamReader, path: str) -> DataFrame:
-    """Read text files as one ``raw_line`` per line feed, empty lines included."""
-    return reader.text(path, lineSep="\n").withColumnRenamed("value", "raw_line")
+    """Read text files as one ``raw_line`` per LF or CRLF, empty lines included.
+
+    A carriage return anywhere else is part of its line.
+    """
+    lines = reader.options(**FILES_OF_ANY_AGE).text(path, lineSep="\n")
+    return lines.select(without_carriage_return(F.col("value")).alias("raw_line"))
+
+
+def without_carriage_return(line: Column) -> Column:
+    """A line that was cut at a line feed, without the rest of a CRLF."""
+    return F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line)

@@ -2,6 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+# By default a file stream silently skips a file that is a week older than the newest it has seen,
+# as a moved or restored file may well be. Every stream over files needs this option.
+FILES_OF_ANY_AGE = {"maxFileAge": "36500d"}
+
 # Fields of the headerless CSV inputs, in file order.
 TRANSACTION_FIELDS = (
     "card_id string, member_id string, amount double, postcode string, pos_id string, "
@@ -50,6 +54,6 @@ def raw_stream(
     spark: SparkSession, data_dir: str, name: str, bytes_per_batch: int = 64 << 30
 ) -> DataFrame:
     """The raw table ``name`` as a stream whose files arrive in no particular order."""
-    reader = spark.readStream.schema(SCHEMAS[name]).option("maxBytesPerTrigger", bytes_per_batch)
+    reader = spark.readStream.options(maxBytesPerTrigger=bytes_per_batch, **FILES_OF_ANY_AGE)
     # A file stream accepts a table that is a single file only when it is named by a glob.
-    return reader.parquet(f"{data_dir}/{{{name}}}.parquet")
+    return reader.schema(SCHEMAS[name]).parquet(f"{data_dir}/{{{name}}}.parquet")

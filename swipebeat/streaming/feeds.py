@@ -1,10 +1,14 @@
 """Sources of the transaction feed, as ``msg_offset``, ``received_at`` and ``payload``."""
 
 from collections.abc import Mapping
+from urllib.parse import parse_qsl, urlsplit
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from swipebeat.operators.columns import with_parsed
+from swipebeat.sources.delimited import scan_lines
+from swipebeat.sources.environment import expand
 from swipebeat.sources.raw import MESSAGE_FIELDS
 
 MAX_TOPIC_PARTITIONS = 1024
@@ -13,22 +17,31 @@ _KAFKA_SCHEME = "kafka://"
 
 
 def live_feed(spark: SparkSession, location: str) -> DataFrame:
-    """The feed at ``location``: either ``kafka://host:port[,host:port]/topic`` or a folder."""
+    """The feed at ``location``: a folder, or ``kafka://host:port[,host:port]/topic``.
+
+    A topic may be followed by options of Spark's Kafka source, as in ``?kafka.group.id=scoring``.
+    ``${NAME}`` in their values is taken from the environment.
+    """
     if location.startswith(_KAFKA_SCHEME):
-        servers, _, topic = location.removeprefix(_KAFKA_SCHEME).partition("/")
-        return topic_feed(spark, servers, topic)
+        url = urlsplit(location)
+        options = {key: expand(value) for key, value in parse_qsl(url.query, strict_parsing=True)}
+        return topic_feed(spark, url.netloc, url.path.removeprefix("/"), options)
     return folder_feed(spark, location)
 
 
 def folder_feed(spark: SparkSession, path: str, files_per_batch: int = 1000) -> DataFrame:
-    """Messages from files of JSON lines with those three fields, oldest file first."""
-    reader = spark.readStream.schema(MESSAGE_FIELDS).option("maxFilesPerTrigger", files_per_batch)
-    return reader.json(path, mode="FAILFAST")
+    """Messages from files of JSON lines with those three fields, oldest file first.
+
+    A line that is damaged, or lacks its offset or time, does not stop the feed. It becomes a
+    message without an offset, received when its file was written, whose payload is the whole line.
+    """
+    reader = spark.readStream.option("maxFilesPerTrigger", files_per_batch)
+    return _messages_from_lines(scan_lines(reader, path))
 
 
 def stored_feed(spark: SparkSession, path: str) -> DataFrame:
     """The same files as a bounded table, for backfills and replays."""
-    return spark.read.schema(MESSAGE_FIELDS).json(path, mode="FAILFAST")
+    return _messages_from_lines(scan_lines(spark.read, path))
 
 
 def topic_feed(
@@ -59,3 +72,16 @@ def messages_from_topic(records: DataFrame) -> DataFrame:
         F.col("timestamp").alias("received_at"),
         F.col("value").cast("string").alias("payload"),
     )
+
+
+def _messages_from_lines(lines: DataFrame) -> DataFrame:
+    schema, options = f"{MESSAGE_FIELDS}, damage string", {"columnNameOfCorruptRecord": "damage"}
+    dated = lines.withColumn("written_at", F.col("_metadata.file_modification_time"))
+    read = with_parsed(dated.where("raw_line != ''"), sent=F.from_json("raw_line", schema, options))
+    sent = F.col("sent")
+    whole = F.isnull(sent.damage) & F.isnotnull(sent.msg_offset) & F.isnotnull(sent.received_at)
+    return read.select(
+        F.when(whole, sent.msg_offset).alias("msg_offset"),
+        F.when(whole, sent.received_at).otherwise(F.col("written_at")).alias("received_at"),
+        F.when(whole, sent.payload).otherwise(F.col("raw_line")).alias("payload"),
+    )

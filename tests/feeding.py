@@ -19,13 +19,13 @@ _for_each_batch = DataStreamWriter.foreachBatch
 _deliveries = itertools.count()
 
 
-def deliver_lines(folder: Path, lines: Iterable[str]) -> str:
-    """Add one file to ``folder`` that counts as newer than all earlier deliveries."""
+def deliver_lines(folder: Path, lines: Iterable[str], days_old: int = 0) -> str:
+    """Add one file to ``folder`` that, unless it is old, counts as newer than all before it."""
     number = next(_deliveries)
     folder.mkdir(exist_ok=True)
     draft = folder / ".draft"
     draft.write_text("".join(f"{line}\n" for line in lines), encoding="utf-8")
-    os.utime(draft, (time.time() + number,) * 2)
+    os.utime(draft, (time.time() + number - 86_400 * days_old,) * 2)
     draft.rename(folder / f"delivery-{number:05d}")
     return str(folder)
 

@@ -50,7 +50,8 @@ CASES = {
 
 def parsed(spark, payloads):
     rows = [(payload, payload) for payload in payloads]
-    return parse_messages(spark.createDataFrame(rows, "sent string, payload string"))
+    messages = spark.createDataFrame(rows, "sent string, payload string")
+    return parse_messages(messages.selectExpr("*", "0L AS msg_offset")).drop("msg_offset")
 
 
 def by_python(payload):
