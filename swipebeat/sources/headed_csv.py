@@ -1,22 +1,26 @@
 """CSV files with a header, whose column types are found from the data.
 
-Spark's own inference gives up on a column at its first bad value and strips the leading zeros of
-codes. Its ``DROPMALFORMED`` mode drops different records depending on which columns are selected.
+Spark's own reader gives up on a column's type at its first bad value, skips blank lines without
+counting them, drops different records depending on which columns are selected, and reads a file
+with quoted line breaks in a single task. Here the files are read as lines, in parallel, and each
+record is parsed once.
 """
 
+import csv
 import logging
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from swipebeat.functions.numbers import parse_decimal
-from swipebeat.operators.columns import quoted
-from swipebeat.sources.delimited import VERBATIM_CSV
+from swipebeat.operators.columns import quoted, with_parsed
+from swipebeat.scratch import materialize
+from swipebeat.sources.delimited import VERBATIM_CSV, line_number, without_carriage_return
 
 logger = logging.getLogger(__name__)
 
-_UNSPLIT = "_unsplit_record"
+_SPLIT = ["file", "split_start"]
 
 # Tried in this order; each gives null for text that is not of its type.
 _PARSERS = {
@@ -34,17 +38,14 @@ def scan_csv_inferred(
 ) -> DataFrame:
     """Read typed records with a ``reject_reason``: ``field_count``, ``bad_value`` or null.
 
-    A column has the narrowest type that most of its values fit. A type in ``expected`` overrules
-    that, with a warning. Empty fields are null and text is not trimmed. ``multiline`` allows line
-    breaks within quotes, at the price of reading each file in one task.
+    A column has the narrowest type that most of its values fit, which is logged. A type in
+    ``expected`` overrules that, with a warning. Empty fields are null, text is not trimmed, and a
+    blank line is a rejected record. ``multiline`` allows line breaks within quotes.
     """
-    options = {**VERBATIM_CSV, "header": True, "multiLine": multiline, "columnPruning": False}
-    header = spark.read.options(**options).csv(path).schema
-    names = header.fieldNames()
-    records = spark.read.options(**options).csv(
-        path, schema=header.add(_UNSPLIT, "string"), columnNameOfCorruptRecord=_UNSPLIT
-    )
-    types = infer_types(records.where(F.col(_UNSPLIT).isNull()).drop(_UNSPLIT))
+    records = _text_records(spark, path, multiline)
+    intact, names = F.col("_intact"), records.columns[1:]
+    types = infer_types(records.where(intact).drop("_intact"))
+    logger.info("the columns of %s look like %s", path, types)
     for name, kind in (expected or {}).items():
         if name not in types:
             raise ValueError(f"the header of {path} has no column {name!r}")
@@ -54,9 +55,7 @@ def scan_csv_inferred(
 
     values = {name: _parse(quoted(name), types[name]) for name in names}
     lost = [quoted(name).isNotNull() & values[name].isNull() for name in names]
-    reason = F.when(F.col(_UNSPLIT).isNotNull(), "field_count").when(
-        F.greatest(F.lit(False), *lost), "bad_value"
-    )
+    reason = F.when(~intact, "field_count").when(F.greatest(F.lit(False), *lost), "bad_value")
     return records.select(*(values[n].alias(n) for n in names), reason.alias("reject_reason"))
 
 
@@ -73,5 +72,65 @@ def infer_types(records: DataFrame) -> dict[str, str]:
     return types
 
 
+def _text_records(spark: SparkSession, path: str, multiline: bool) -> DataFrame:
+    """Whether each record is ``_intact``, and its fields as text under their names; stored."""
+    # A quote in the middle of a field neither opens nor closes it.
+    quotes = F.regexp_count(F.regexp_replace("value", '(?<=[^,"])"++(?=[^,\r])', ""), F.lit('"'))
+    toggles = (quotes % 2 if multiline else F.lit(0)).alias("toggles")
+    numbered = spark.read.text(path, lineSep="\n").select(line_number().alias("at"), "*", toggles)
+    lines = materialize(numbered).select("at.*", "value", "toggles")
+
+    earlier = F.sum("toggles").over(Window.partitionBy("file").orderBy("split_start"))
+    header = F.when(F.col("split_start") == 0, F.min_by("value", "counter"))
+    splits = materialize(
+        lines.groupBy(_SPLIT)
+        .agg(
+            F.sum("toggles").alias("toggles"),
+            F.min("counter").alias("first"),
+            without_carriage_return(header).alias("header"),
+        )
+        .withColumn("toggles_before", earlier - F.col("toggles"))
+    )
+    least, most, toggled = splits.agg(F.min("header"), F.max("header"), F.sum("toggles")).first()
+    if not least or least != most:
+        raise ValueError(f"the files at {path} must all begin with the same header")
+    names = next(csv.reader([least]))
+
+    is_header = (F.col("split_start") == 0) & (F.col("counter") == F.col("first"))
+    body = lines.join(splits.drop("toggles", "header"), _SPLIT).where(~is_header)
+    texts = _join_quoted_lines(body, len(names)) if toggled else body
+    parsed = with_parsed(texts.select("value"), fields=_fields(F.col("value"), len(names)))
+    intact = _is_intact(F.col("value"), F.col("fields")).alias("intact")
+    return materialize(parsed.select(intact, "fields.*").drop("unsplit")).toDF("_intact", *names)
+
+
+def _join_quoted_lines(lines: DataFrame, width: int) -> DataFrame:
+    """The text of each record. A line begins inside quotes if an odd number of them precede it."""
+    in_split = F.sum("toggles").over(Window.partitionBy(_SPLIT).orderBy("counter"))
+    placed = lines.withColumn("before", F.col("toggles_before") + in_split - F.col("toggles"))
+    is_part = (F.col("before") % 2 == 1) | (F.col("toggles") == 1)
+    in_order = F.sort_array(F.collect_list(F.struct("split_start", "counter", "value")))["value"]
+    joined = F.array_join("parts", "\n")
+    # A stray quote must not swallow the good lines after it, so a join that fails is undone.
+    texts = F.when(_is_intact(joined, _fields(joined, width)), F.array(joined))
+    return (
+        placed.where(is_part)
+        .groupBy("file", F.shiftright("before", 1))
+        .agg(in_order.alias("parts"))
+        .select(F.explode(F.coalesce(texts, "parts")).alias("value"))
+        .union(placed.where(~is_part).select("value"))
+    )
+
+
+def _fields(record: Column, width: int) -> Column:
+    schema = ", ".join([*(f"field{place} string" for place in range(width)), "unsplit string"])
+    options = {**VERBATIM_CSV, "columnNameOfCorruptRecord": "unsplit"}
+    return F.from_csv(without_carriage_return(record), schema, options)
+
+
+def _is_intact(record: Column, fields: Column) -> Column:
+    return (without_carriage_return(record) != "") & fields["unsplit"].isNull()
+
+
 def _parse(text: Column, kind: str) -> Column:
     return text if kind == "string" else _PARSERS[kind](text)
