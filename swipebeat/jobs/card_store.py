@@ -16,7 +16,7 @@ class CardStore:
         self.members = KeyedTable(spark, f"{root}/members", ["card_id"])
         self.scores = DelimitedTable(spark, f"{root}/scores")
         self.postcodes = SnapshotTable(spark, f"{root}/postcodes")
-        self.profiles = SnapshotTable(spark, f"{root}/profiles")
+        self.profiles = SnapshotTable(spark, f"{root}/profiles", sort_by=["card_id"])
         self.recent = SnapshotTable(spark, f"{root}/recent")
         self.details = DelimitedTable(spark, f"{root}/details")
 
@@ -26,5 +26,8 @@ class CardStore:
 
     def obsolete_folders(self) -> list[str]:
         """The folders that a retention policy may expire once running readers have finished."""
-        tables = [t for t in vars(self).values() if isinstance(t, SnapshotTable | KeyedTable)]
-        return [folder for table in tables for folder in table.obsolete_folders()]
+        tables = self.members, self.scores, self.postcodes, self.profiles, self.recent, self.details
+        profiles = self.profiles.current()
+        included = profiles.notes.get("history_change") if profiles else None
+        others = [folder for table in tables for folder in table.obsolete_folders()]
+        return self.history.obsolete_folders(needed_from=included) + others

@@ -1,48 +1,71 @@
 """Runs of transactions that follow each other closely on one card.
 
 Time is cut into slots as long as the gap that ends a run, so the messages of a slot always belong
-to the same run. Runs are then found among a card's slots, whose number depends on the calendar and
-not on how busy the card is.
+to the same run. Runs are found among a card's slots one day at a time, so a new message disturbs
+only its own day. Only the runs that come near midnight are compared across days.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from swipebeat.functions.dates import period_number
+from swipebeat.functions.dates import SECONDS_PER_DAY, period_number
+from swipebeat.operators.runs import with_run_start
 
-SLOT_KEY = ["card_id", "slot", "postcode"]
+CARD_DAY = ["day", "card_id"]
+SLOT_KEY = [*CARD_DAY, "slot", "postcode"]
+
+_RUN = ["first_dt", "last_dt", "messages", "postcodes", "total_amount"]
 
 
 def slot_totals(transactions: DataFrame, gap_seconds: int) -> DataFrame:
     """The time span, number and sum of the messages per card, slot and postcode."""
-    slotted = transactions.withColumn("slot", period_number(F.col("transaction_dt"), gap_seconds))
-    return slotted.groupBy(SLOT_KEY).agg(
-        F.min("transaction_dt").alias("first_dt"),
-        F.max("transaction_dt").alias("last_dt"),
-        F.count("*").alias("messages"),
-        F.sum("amount").alias("total_amount"),
+    return (
+        transactions.withColumn("slot", period_number(F.col("transaction_dt"), gap_seconds))
+        .withColumn("day", period_number(F.col("slot") * gap_seconds, SECONDS_PER_DAY))
+        .groupBy(SLOT_KEY)
+        .agg(
+            F.min("transaction_dt").alias("first_dt"),
+            F.max("transaction_dt").alias("last_dt"),
+            F.count("*").alias("messages"),
+            F.sum("amount").alias("total_amount"),
+        )
     )
 
 
-def card_bursts(totals: DataFrame, gap_seconds: int, min_messages: int) -> DataFrame:
-    """The runs of at least ``min_messages`` in which every gap is shorter than ``gap_seconds``."""
-    in_order = Window.partitionBy("card_id").orderBy("slot")
-    continues = F.col("first_dt") - F.lag("last_dt").over(in_order) < gap_seconds
-    runs = (
-        totals.groupBy("card_id", "slot")
-        .agg(F.min("first_dt").alias("first_dt"), F.max("last_dt").alias("last_dt"))
-        .withColumn("opens_run", F.when(continues, None).otherwise(F.col("first_dt")))
-        .select("card_id", "slot", F.max("opens_run").over(in_order).alias("first_dt"))
+def daily_bursts(totals: DataFrame, gap_seconds: int, min_messages: int) -> DataFrame:
+    """Per card and day, the ``runs`` that are bursts, or may be part of one that spans midnight."""
+    runs = _runs(totals, CARD_DAY, gap_seconds, F.collect_set("postcode"))
+    wanted = runs.where((F.col("messages") >= min_messages) | _near_midnight(gap_seconds))
+    return wanted.groupBy(CARD_DAY).agg(F.collect_list(F.struct(*_RUN)).alias("runs"))
+
+
+def card_bursts(days: DataFrame, gap_seconds: int, min_messages: int) -> DataFrame:
+    """From ``daily_bursts``, one row for each whole run of at least ``min_messages``."""
+    runs, is_open = days.select("card_id", F.inline("runs")), _near_midnight(gap_seconds)
+    all_postcodes = F.array_distinct(F.flatten(F.collect_list("postcodes")))
+    joined = _runs(runs.where(is_open), ["card_id"], gap_seconds, all_postcodes)
+    return (
+        runs.where(~is_open)
+        .unionByName(joined)
+        .where(F.col("messages") >= min_messages)
+        .withColumn("postcodes", F.size("postcodes").cast("bigint"))
     )
+
+
+def _runs(spans: DataFrame, keys: list[str], gap_seconds: int, postcodes: Column) -> DataFrame:
     return (
-        totals.drop("first_dt")
-        .join(runs, ["card_id", "slot"])
-        .groupBy("card_id", "first_dt")
+        with_run_start(spans, keys, gap_seconds)
+        .groupBy(*keys, F.col("run_start").alias("first_dt"))
         .agg(
             F.max("last_dt").alias("last_dt"),
             F.sum("messages").alias("messages"),
-            F.count_distinct("postcode").alias("postcodes"),
+            postcodes.alias("postcodes"),
             F.sum("total_amount").alias("total_amount"),
         )
-        .where(F.col("messages") >= min_messages)
     )
+
+
+def _near_midnight(gap_seconds: int) -> Column:
+    """A day's last slot may end up to one gap after midnight, hence the margin of two."""
+    before, after = F.col("first_dt") - 2 * gap_seconds, F.col("last_dt") + 2 * gap_seconds
+    return period_number(before, SECONDS_PER_DAY) != period_number(after, SECONDS_PER_DAY)

@@ -98,18 +98,27 @@ def targeted_cohorts(targeting: Targeting, promoted: DataFrame) -> DataFrame:
     return reached.select("notificationid", "cohort", "listeners").distinct()
 
 
-def ctr_by_day(clicked: DataFrame, members: DataFrame, reached: DataFrame) -> DataFrame:
-    """How each notification's click-through rate grew, on the dates when a target first clicked.
+def targeted_clickers(moves: DataFrame, members: DataFrame, reached: DataFrame) -> DataFrame:
+    """Per notification and date, the sum of the ``change`` of its targets' ``first_clicks``.
 
-    ``clicked`` comes from ``first_clicks`` and ``reached`` from ``targeted_cohorts``.
+    ``reached`` comes from ``targeted_cohorts``.
     """
-    targets = reached.groupBy("notificationid").agg(F.sum("listeners").alias("targeted"))
-    so_far = Window.partitionBy("notificationid").orderBy("click_date")
     return (
-        clicked.join(members, "userid")
+        moves.join(members, "userid")
         .join(reached, ["notificationid", "cohort"], "left_semi")
         .groupBy("notificationid", "click_date")
-        .agg(F.count("*").alias("new_clickers"))
+        .agg(F.sum("change").alias("new_clickers"))
+    )
+
+
+def ctr_by_day(counts: DataFrame, reached: DataFrame) -> DataFrame:
+    """How each notification's click-through rate grew, from any number of ``targeted_clickers``."""
+    targets = reached.groupBy("notificationid").agg(F.sum("listeners").alias("targeted"))
+    so_far = Window.partitionBy("notificationid").orderBy("click_date")
+    return (
+        counts.groupBy("notificationid", "click_date")
+        .agg(F.sum("new_clickers").alias("new_clickers"))
+        .where(F.col("new_clickers") > 0)
         .join(targets, "notificationid")
         .select("notificationid", "click_date", "targeted", "new_clickers")
         .withColumn("total_clickers", F.sum("new_clickers").over(so_far))

@@ -4,6 +4,8 @@ Numbered versions are never modified or deleted; ``obsolete_folders`` tells a re
 it may expire. A table takes one writer at a time and any number of readers.
 """
 
+import uuid
+from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from typing import Any
 
@@ -16,6 +18,7 @@ from swipebeat.sources.delimited import scan_csv_positional, write_delimited
 
 _VERSION = "table_version"
 _MARKER = "_published.json"
+_LAST = "_last"
 
 
 @dataclass(frozen=True)
@@ -32,24 +35,31 @@ class SnapshotTable:
     """A table that is replaced whole.
 
     Each replacement goes to a new numbered folder and counts only once its marker file exists, so
-    readers never see an empty or partial table and a failed write leaves the last one current.
+    readers never see an empty or partial table and a failed write leaves the last one current. The
+    name of one empty file tells the last number taken, so nobody has to list the earlier folders.
+    A table that is sorted by ``sort_by`` lets a filter on those columns skip most of its pages.
     """
 
-    def __init__(self, spark: SparkSession, path: str, partition_by: tuple[str, ...] = ()):
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        partition_by: tuple[str, ...] = (),
+        sort_by: Sequence[str] = (),
+    ):
         self.spark = spark
         self.path = path
         self.partition_by = partition_by
+        self.sort_by = sort_by
 
     def replace(self, df: DataFrame, **notes: Any) -> Version:
         """Publish ``df`` as the table's content; ``notes`` are kept with it."""
-        number = max(self._numbers(), default=0) + 1
+        number = self._take_number()
         version = Version(number, self._folder(number), df.schema, notes)
-        self._write(df, version.folder)
-        if max(self._numbers(), default=0) > number:
+        self._write(df.orderBy(*self.sort_by) if self.sort_by else df, version.folder)
+        if self._last_number() > number:
             raise RuntimeError(f"another job wrote to {self.path} meanwhile; nothing was published")
-        marker = {"schema": df.schema.jsonValue(), "notes": notes}
-        files.create_json(self.spark, f"{version.folder}/{_MARKER}", marker)
-        return version
+        return self._publish(version)
 
     def read(self, version: Version | None = None) -> DataFrame:
         """The content of ``version``, by default the current one."""
@@ -60,11 +70,11 @@ class SnapshotTable:
 
     def current(self) -> Version | None:
         """The newest published version, if there is one."""
-        return next(filter(None, map(self._published, reversed(self._numbers()))), None)
+        return next(filter(None, map(self._published, range(self._last_number(), 0, -1))), None)
 
-    def versions(self, after: int = 0) -> list[Version]:
-        """The published versions numbered above ``after``, oldest first."""
-        return list(filter(None, (self._published(n) for n in self._numbers() if n > after)))
+    def versions(self) -> list[Version]:
+        """All published versions, oldest first."""
+        return list(filter(None, map(self._published, self._numbers(self.path))))
 
     def obsolete_folders(self) -> list[str]:
         """Folders that no new reader will open: earlier versions and failed attempts."""
@@ -73,7 +83,7 @@ class SnapshotTable:
 
     def folders_before(self, number: int) -> list[str]:
         """All folders numbered below ``number``, published or not."""
-        return [self._folder(n) for n in self._numbers() if n < number]
+        return [self._folder(n) for n in self._numbers(self.path) if n < number]
 
     def _write(self, df: DataFrame, folder: str) -> None:
         _parquet_writer(df, self.partition_by).save(folder)
@@ -84,10 +94,26 @@ class SnapshotTable:
     def _folder(self, number: int) -> str:
         return f"{self.path}/{_VERSION}={number}"
 
-    def _numbers(self) -> list[int]:
-        names = files.list_names(self.spark, self.path, f"{_VERSION}=")
+    def _numbers(self, folder: str) -> list[int]:
+        names = files.list_names(self.spark, folder, f"{_VERSION}=")
         return sorted(int(name.partition("=")[2]) for name in names)
 
+    def _last_number(self) -> int:
+        # A listing can miss the file at the moment of its renaming; the folders then tell.
+        return max(self._numbers(f"{self.path}/{_LAST}") or self._numbers(self.path), default=0)
+
+    def _take_number(self) -> int:
+        last = self._last_number()
+        old, new = (f"{self.path}/{_LAST}/{_VERSION}={number}" for number in (last, last + 1))
+        if not files.rename(self.spark, old, new):
+            files.create_file(self.spark, new, b"")
+        return last + 1
+
+    def _publish(self, version: Version) -> Version:
+        marker = {"schema": version.schema.jsonValue(), "notes": version.notes}
+        files.create_json(self.spark, f"{version.folder}/{_MARKER}", marker)
+        return version
+
     def _published(self, number: int) -> Version | None:
         folder = self._folder(number)
         if not files.exists(self.spark, f"{folder}/{_MARKER}"):
@@ -103,22 +129,53 @@ class DelimitedTable(SnapshotTable):
         write_delimited(df, folder)
 
     def _scan(self, version: Version) -> DataFrame:
-        return scan_csv_positional(self.spark.read, version.folder, version.schema)
+        return scan_csv_positional(self.spark.read, version.folder, version.schema, escaped=True)
+
+
+class _Changes(SnapshotTable):
+    """Versions that all count. Each marker sums up those before it, so readers open only one."""
+
+    def after(self, number: int) -> list[Version]:
+        """The published versions above ``number``, all with the notes of the newest."""
+        if (last := self.current()) is None:
+            return []
+        numbers = sorted(set(range(number + 1, last.number + 1)) - set(last.notes["failed"]))
+        return [replace(last, number=n, folder=self._folder(n)) for n in numbers]
+
+    def _publish(self, version: Version) -> Version:
+        last = self.current() or replace(version, number=0, notes={"bytes": 0, "failed": []})
+        notes = {
+            "bytes": last.notes["bytes"] + files.size_in_bytes(self.spark, version.folder),
+            "failed": [*last.notes["failed"], *range(last.number + 1, version.number)],
+        }
+        return super()._publish(replace(version, notes=notes))
 
 
 class KeyedTable:
     """A table with one row per key, in which a later write replaces the whole row.
 
     An upsert writes only its own rows, and reads apply such changes to what was last compacted.
-    ``compact`` writes to a folder of its own, so it may run while a stream keeps upserting.
+    ``compact`` writes to a folder of its own, so it may run while a stream keeps upserting. A table
+    that is ``for_lookups`` is compacted in the order of its keys.
     """
 
-    def __init__(self, spark: SparkSession, path: str, keys: list[str]):
+    def __init__(self, spark: SparkSession, path: str, keys: list[str], for_lookups: bool = False):
         self.spark = spark
         self.path = path
         self.keys = keys
-        self._compacted = SnapshotTable(spark, f"{path}/compacted")
-        self._changes = SnapshotTable(spark, f"{path}/changes")
+        order = keys if for_lookups else ()
+        self._compacted = SnapshotTable(spark, f"{path}/compacted", sort_by=order)
+        self._changes = _Changes(spark, f"{path}/changes")
+
+    def last_change(self) -> int:
+        """The number of the latest upsert; 0 before the first."""
+        last = self._changes.current()
+        return last.number if last else 0
+
+    def changed_since(self, change: int) -> DataFrame:
+        """The rows that the upserts after number ``change`` have left."""
+        changes = self._changes.after(change)
+        return self._latest_of(changes) if changes else self._changes.read().limit(0)
 
     def exists(self) -> bool:
         """Whether anything has been written yet."""
@@ -144,20 +201,26 @@ class KeyedTable:
         (bulk, *patch), changes = self._layers()
         if len(changes) < min_changes:
             return
-        sizes = [files.size_in_bytes(self.spark, v.folder) for v in (bulk, *patch, *changes)]
-        if sum(sizes[1:]) >= rewrite_share * sizes[0]:
+        bulk_size, *patch_size = (files.size_in_bytes(self.spark, v.folder) for v in (bulk, *patch))
+        last, written = changes[-1].number, changes[-1].notes["bytes"]
+        pending = written - bulk.notes.get("bytes_folded", bulk_size)
+        if sum(patch_size) + pending >= rewrite_share * bulk_size:
             rows, beneath = self._merge([bulk, *patch], changes), None
         else:
             rows, beneath = self._merge(patch, changes), bulk.folder.removeprefix(self.path)
-        self._compacted.replace(rows, last_change=changes[-1].number, beneath=beneath)
+        self._compacted.replace(rows, last_change=last, bytes_folded=written, beneath=beneath)
 
-    def obsolete_folders(self) -> list[str]:
-        """Folders that no new reader will open: earlier copies and the changes folded into them."""
+    def obsolete_folders(self, needed_from: int | None = None) -> list[str]:
+        """Folders that no new reader will open: earlier copies and the changes folded into them.
+
+        Changes from number ``needed_from`` on are kept for a later ``changed_since``.
+        """
         newest = self._compacted.current()
         if newest is None:
             return []
+        last_folded = newest.notes["last_change"]
         earlier = self._compacted.folders_before(newest.number)
-        folded = self._changes.folders_before(newest.notes["last_change"])
+        folded = self._changes.folders_before(min(last_folded, needed_from or last_folded))
         in_use = {version.folder for version in self._settled(newest)}
         return [folder for folder in earlier + folded if folder not in in_use]
 
@@ -170,8 +233,8 @@ class KeyedTable:
     def _layers(self) -> tuple[list[Version], list[Version]]:
         """The settled folders and the changes since; at first the oldest change is the bulk."""
         if newest := self._compacted.current():
-            return self._settled(newest), self._changes.versions(after=newest.notes["last_change"])
-        if changes := self._changes.versions():
+            return self._settled(newest), self._changes.after(newest.notes["last_change"])
+        if changes := self._changes.after(0):
             return changes[:1], changes[1:]
         raise FileNotFoundError(f"nothing has been published at {self.path}")
 
@@ -214,13 +277,17 @@ class BatchFolders:
     def write(self, df: DataFrame, batch: object) -> None:
         """Store ``df`` as the rows of ``batch``."""
         _parquet_writer(df, self.partition_by).mode("overwrite").save(self._folder(batch))
-        marker = {"schema": df.schema.jsonValue()}
+        marker = {"schema": df.schema.jsonValue(), "stamp": f"w{uuid.uuid4().hex}"}
         files.create_json(self.spark, f"{self._folder(batch)}/{_MARKER}", marker)
 
     def has(self, batch: object) -> bool:
         """Whether ``batch`` was written to the end."""
         return files.exists(self.spark, f"{self._folder(batch)}/{_MARKER}")
 
+    def stamp(self, batch: object) -> str:
+        """A name for the content of ``batch`` that changes whenever it is written again."""
+        return files.read_json(self.spark, f"{self._folder(batch)}/{_MARKER}")["stamp"]
+
     def batches(self) -> list[str]:
         """The ids of the finished batches, as text."""
         names = files.list_names(self.spark, self.path, f"{self.column}=")

@@ -79,7 +79,7 @@ class AggregatingJob(StreamJob):
 
     def __init__(self, spark: SparkSession, output: str):
         super().__init__(spark, output)
-        self.totals = KeyedTable(spark, f"{output}/totals", self.keys)
+        self.totals = KeyedTable(spark, f"{output}/totals", self.keys, for_lookups=True)
 
     def result(self) -> DataFrame:
         return self.totals.read()
@@ -88,12 +88,13 @@ class AggregatingJob(StreamJob):
     def _aggregate(self, source: DataFrame) -> DataFrame:
         """The streaming aggregation."""
 
-    def _on_change(self, changed: DataFrame) -> None:
-        """Bring any tables that derive from ``totals`` up to date with its ``changed`` rows."""
+    def _store(self, changed: DataFrame, batch_id: int) -> None:
+        """Put the ``changed`` rows into ``totals`` and any tables that derive from it."""
+        self.totals.upsert(changed)
 
     def _writer(self, source: DataFrame) -> DataStreamWriter:
-        def store(changed: DataFrame, _batch_id: int) -> None:
-            self._on_change(self.totals.upsert(changed))
+        def handle(changed: DataFrame, batch_id: int) -> None:
+            self._store(changed, batch_id)
             self.totals.compact(min_changes=COMPACT_AFTER)
 
-        return self._aggregate(source).writeStream.outputMode("update").foreachBatch(store)
+        return self._aggregate(source).writeStream.outputMode("update").foreachBatch(handle)

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
 from swipebeat.functions.rules import LimitPolicy
+from swipebeat.operators.keyed import narrowing
 from swipebeat.operators.messages import transactions_of
 from swipebeat.operators.rolling_limit import roll_limits, starting_lists
 from swipebeat.scratch import cached
@@ -24,22 +25,21 @@ class RollingLimit(StreamJob):
         self.history = history
         self.policy = policy
         self.checks = BatchFolders(self.spark, f"{output}/checks")
-        self.lists = KeyedTable(self.spark, f"{output}/lists", ["card_id"])
+        self.lists = KeyedTable(self.spark, f"{output}/lists", ["card_id"], for_lookups=True)
 
     def result(self) -> DataFrame:
         return self.checks.read().select("msg_offset", "card_id", "amount", "ucl", "over_limit")
 
     def _writer(self, source: DataFrame) -> DataStreamWriter:
         if not self.lists.exists():
-            self.lists.upsert(starting_lists(self.history, self.policy))
+            self.lists.upsert(starting_lists(self.history, self.policy).orderBy("card_id"))
         return transactions_of(source).writeStream.foreachBatch(self._handle_batch)
 
     def _handle_batch(self, transactions: DataFrame, batch_id: int) -> None:
         # A replayed batch keeps its checks: ``lists`` may already have moved past them.
         if not self.checks.has(batch_id):
             with cached(transactions):
-                cards = transactions.select("card_id").distinct()
-                lists = self.lists.read().join(cards, "card_id", "left_semi")
+                lists = narrowing(transactions, "card_id")(self.lists.read())
                 self.checks.write(roll_limits(transactions, lists, self.policy), batch_id)
         self.lists.upsert(self.checks.read(batch_id).select("card_id", "amounts").dropna())
         self.lists.compact(min_changes=COMPACT_AFTER)

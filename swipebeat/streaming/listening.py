@@ -7,11 +7,16 @@ from pyspark.sql.streaming import DataStreamWriter
 from swipebeat.models.cohorts import CohortModel
 from swipebeat.operators.audiences import Targeting
 from swipebeat.operators.charts import daypart_leaders
-from swipebeat.operators.clickthrough import CLICKER, ctr_by_day, first_clicks, targeted_cohorts
-from swipebeat.operators.keyed import upsert_rows
+from swipebeat.operators.clickthrough import (
+    ctr_by_day,
+    first_clicks,
+    targeted_clickers,
+    targeted_cohorts,
+)
+from swipebeat.operators.keyed import narrowing, upsert_rows
 from swipebeat.operators.listening import ARTIST_PLAY_KEY, artist_plays
 from swipebeat.operators.plays import BUCKET, daypart_counts, valid_plays
-from swipebeat.scratch import materialize
+from swipebeat.scratch import cached, materialize
 from swipebeat.sources.tables import BatchFolders, SnapshotTable
 from swipebeat.streaming.base import AggregatingJob, StreamJob
 
@@ -32,9 +37,9 @@ class DaypartLeaders(AggregatingJob):
     def _aggregate(self, source: DataFrame) -> DataFrame:
         return daypart_counts(valid_plays(source))
 
-    def _on_change(self, changed: DataFrame) -> None:
+    def _store(self, changed: DataFrame, batch_id: int) -> None:
         # Counts only grow, so a song that neither led nor changed cannot lead now.
-        candidates = changed
+        candidates = changed = self.totals.upsert(changed)
         if self.leaders.current():
             candidates = upsert_rows(self.leaders.read().drop("place"), changed, self.keys)
         self.leaders.replace(daypart_leaders(candidates, self.places))
@@ -43,7 +48,7 @@ class DaypartLeaders(AggregatingJob):
 class NotificationCtr(AggregatingJob):
     """Keeps each notification's click-through rate day by day, among its activity cohorts."""
 
-    keys = CLICKER
+    keys = ["userid", "notificationid"]
 
     def __init__(self, targeting: Targeting, promoted: DataFrame, output: str):
         super().__init__(promoted.sparkSession, output)
@@ -57,14 +62,25 @@ class NotificationCtr(AggregatingJob):
     def _aggregate(self, source: DataFrame) -> DataFrame:
         return first_clicks(source)
 
-    def _on_change(self, changed: DataFrame) -> None:
-        touched = changed.select("notificationid").distinct()
-        clicked = self.totals.read().join(touched, "notificationid", "left_semi")
-        report = ctr_by_day(clicked, self.members, self.reached)
+    def _store(self, changed: DataFrame, batch_id: int) -> None:
+        with cached(changed):
+            # The report goes first, while ``totals`` still has the earlier dates, and only once.
+            last = self.report.current()
+            if last is None or last.notes["batch_id"] < batch_id:
+                self.report.replace(self._updated_report(changed), batch_id=batch_id)
+            self.totals.upsert(changed)
+
+    def _updated_report(self, changed: DataFrame) -> DataFrame:
+        """Count each changed first click on its date, and no longer on the date that it had."""
+        of_clickers = narrowing(changed, "userid")
+        moves = changed.withColumn("change", F.lit(1))
+        if self.totals.exists():
+            before = of_clickers(self.totals.read()).join(changed, self.keys, "left_semi")
+            moves = moves.unionByName(before.withColumn("change", F.lit(-1)))
+        counts = targeted_clickers(moves, of_clickers(self.members), self.reached)
         if self.report.current():
-            untouched = self.report.read().join(touched, "notificationid", "left_anti")
-            report = untouched.unionByName(report)
-        self.report.replace(report)
+            counts = counts.unionByName(self.report.read().select(counts.columns))
+        return ctr_by_day(counts, self.reached)
 
 
 class CohortAssignment(StreamJob):

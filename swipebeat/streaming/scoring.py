@@ -10,7 +10,7 @@ from swipebeat.functions.rules import FraudRules
 from swipebeat.jobs.card_store import CardStore
 from swipebeat.jobs.fraud import merge_verdicts
 from swipebeat.operators.card_profiles import last_locations
-from swipebeat.operators.keyed import as_lookup, upsert_columns
+from swipebeat.operators.keyed import as_lookup, narrowing, upsert_columns
 from swipebeat.operators.messages import (
     accepted_transactions,
     parse_messages,
@@ -53,7 +53,9 @@ class FraudScoring(StreamJob):
         self.verdicts = BatchFolders(self.spark, f"{output}/verdicts")
         self.rejects = BatchFolders(self.spark, f"{output}/rejects")
         self.batch_sizes = BatchFolders(self.spark, f"{output}/batch_sizes")
-        self.last_seen = KeyedTable(self.spark, f"{output}/last_seen", ["card_id"])
+        self.last_seen = KeyedTable(
+            self.spark, f"{output}/last_seen", ["card_id"], for_lookups=True
+        )
 
     def result(self) -> DataFrame:
         return self.verdicts.read()
@@ -86,20 +88,21 @@ class FraudScoring(StreamJob):
         if self.verdicts.has(batch_id):
             return
         version = self.store.profiles.current()
-        profiles = self._live_profiles(transactions.select("card_id").distinct(), version)
+        profiles = self._live_profiles(transactions, version)
         directory = self.store.postcodes.read()
         scored = score_transactions(in_arrival_order(transactions), profiles, directory, self.rules)
         self.verdicts.write(scored.withColumn("profile_version", F.lit(version.number)), batch_id)
         logger.info("scored batch %d with profile version %d", batch_id, version.number)
 
-    def _live_profiles(self, cards: DataFrame, version: Version) -> DataFrame:
-        """The profiles of ``cards``, moved to where each was last seen under that ``version``.
+    def _live_profiles(self, transactions: DataFrame, version: Version) -> DataFrame:
+        """The batch's profiles, moved to where each card was last seen under that ``version``.
 
-        Both tables are narrowed to the cards first, so a small batch does not shuffle them whole.
+        Both tables are sorted by card and narrowed first, so a small batch reads little of them.
         """
-        profiles = self.store.profiles.read(version).join(cards, "card_id", "left_semi")
+        of_batch = narrowing(transactions, "card_id")
+        profiles = of_batch(self.store.profiles.read(version))
         if self.last_seen.exists():
-            places = self.last_seen.read().join(cards, "card_id", "left_semi")
+            places = of_batch(self.last_seen.read())
             places = places.where(F.col("profile_version") == version.number)
             profiles = upsert_columns(profiles, places.drop("profile_version"), ["card_id"])
         return as_lookup(profiles)

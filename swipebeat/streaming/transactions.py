@@ -7,12 +7,13 @@ therefore only grows, and belongs in the RocksDB state store that ``build_sessio
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from swipebeat.operators.bursts import SLOT_KEY, card_bursts, slot_totals
+from swipebeat.operators.bursts import CARD_DAY, SLOT_KEY, card_bursts, daily_bursts, slot_totals
+from swipebeat.operators.keyed import narrowing
 from swipebeat.operators.messages import PAYLOAD_FIELDS, parse_messages, transactions_of
 from swipebeat.operators.postcodes import join_postcode_pair
 from swipebeat.operators.scoring import lookup_card_profile
-from swipebeat.sources.tables import SnapshotTable
-from swipebeat.streaming.base import AggregatingJob, AppendingJob
+from swipebeat.sources.tables import KeyedTable
+from swipebeat.streaming.base import COMPACT_AFTER, AggregatingJob, AppendingJob
 
 
 class MessageCounts(AggregatingJob):
@@ -70,7 +71,11 @@ class RedeliveryFilter(AppendingJob):
 
 
 class CardBursts(AggregatingJob):
-    """Keeps the table of runs of rapid transactions per card. A late message may join two runs."""
+    """Keeps the runs of rapid transactions per card. A late message may join two runs.
+
+    The table ``bursts`` has them by card and day, and a batch redoes only the days that it touches.
+    Runs only ever grow, so a day that has had any never needs to be emptied.
+    """
 
     keys = SLOT_KEY
 
@@ -80,17 +85,18 @@ class CardBursts(AggregatingJob):
         super().__init__(spark, output)
         self.gap_seconds = gap_seconds
         self.min_messages = min_messages
-        self.bursts = SnapshotTable(spark, f"{output}/bursts")
+        self.bursts = KeyedTable(spark, f"{output}/bursts", CARD_DAY)
 
     def result(self) -> DataFrame:
-        return self.bursts.read()
+        return card_bursts(self.bursts.read(), self.gap_seconds, self.min_messages)
 
     def _aggregate(self, source: DataFrame) -> DataFrame:
         return slot_totals(transactions_of(source), self.gap_seconds)
 
-    def _on_change(self, changed: DataFrame) -> None:
-        slots = self.totals.read().join(changed, "card_id", "left_semi")
-        bursts = card_bursts(slots, self.gap_seconds, self.min_messages)
-        if self.bursts.current():
-            bursts = self.bursts.read().join(changed, "card_id", "left_anti").unionByName(bursts)
-        self.bursts.replace(bursts)
+    def _store(self, changed: DataFrame, batch_id: int) -> None:
+        changed, slots = self.totals.upsert(changed), self.totals.read()
+        for key in CARD_DAY:
+            slots = narrowing(changed, key)(slots)
+        slots = slots.join(changed.select(CARD_DAY).distinct(), CARD_DAY, "left_semi")
+        self.bursts.upsert(daily_bursts(slots, self.gap_seconds, self.min_messages))
+        self.bursts.compact(min_changes=COMPACT_AFTER)

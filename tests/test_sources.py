@@ -1,6 +1,8 @@
 """Text formats, relational sources and published folders."""
 
+import csv
 import json
+import random
 import shutil
 from datetime import UTC, datetime
 from types import SimpleNamespace
@@ -11,8 +13,13 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from swipebeat import scratch
-from swipebeat.sources import exports
-from swipebeat.sources.delimited import scan_csv_in_order, scan_csv_positional, write_delimited
+from swipebeat.sources import exports, files
+from swipebeat.sources.delimited import (
+    scan_csv_in_order,
+    scan_csv_positional,
+    scan_lines,
+    write_delimited,
+)
 from swipebeat.sources.headed_csv import scan_csv_inferred
 from swipebeat.sources.jdbc import JdbcTable
 from swipebeat.sources.tables import BatchFolders, DelimitedTable, KeyedTable, SnapshotTable
@@ -40,7 +47,20 @@ def test_any_text_survives_a_delimited_file(spark, tmp_path_factory, texts, sep)
     path = str(tmp_path_factory.mktemp("text") / "out")
     rows = [(text, text) for text in [*texts, None, "  ", r"\134", r"\012", *AWKWARD_IDS]]
     write_delimited(pairs(spark, *rows), path, sep)
-    assert_rows(scan_csv_positional(spark.read, path, "k string, v string", sep), rows)
+    restored = scan_csv_positional(spark.read, path, "k string, v string", sep, escaped=True)
+    assert_rows(restored, rows)
+
+
+def test_files_from_outside_are_read_as_they_are(spark, tmp_path):
+    (tmp_path / "ids.csv").write_bytes(b"CORP\\0123,a\\134\r\nplain,b\r\n")
+    rows = scan_csv_positional(spark.read, str(tmp_path), "k string, v string")
+    assert_rows(rows, [(r"CORP\0123", r"a\134"), ("plain", "b")])
+
+
+def test_lines_end_with_lf_or_crlf(spark, tmp_path):
+    (tmp_path / "log").write_bytes(b"unix\nwindows\r\n\r\nin\rside\nkept\r\r\nlast")
+    lines = [line for (line,) in scan_lines(spark.read, str(tmp_path)).collect()]
+    assert lines == ["unix", "windows", "", "in\rside", "kept\r", "last"]
 
 
 def test_numbers_and_times_survive_a_delimited_table(spark, tmp_path):
@@ -76,6 +96,33 @@ def test_types_follow_the_majority_and_rejects_ignore_the_selected_columns(spark
         scan_csv_inferred(spark, path, expected={"colour": "string"})
 
 
+@pytest.mark.parametrize("line_end", ["\n", "\r\n"])
+def test_one_file_with_quoted_line_breaks_is_read_by_many_tasks(
+    spark, tmp_path, configured, line_end
+):
+    configured({"spark.sql.files.maxPartitionBytes": "900", "spark.sql.files.openCostInBytes": "0"})
+    chance, parts = random.Random(1), ["a", "é", ",", '"', "\n", "\r\n", " ", "\\", "#"]
+    texts = ["".join(chance.choices(parts, k=chance.randrange(1, 12))) for _ in range(800)]
+    rows = [*zip(range(400), texts[:400], texts[400:], strict=True), (400, "long\n" * 700, "x")]
+    with open(tmp_path / "posts.csv", "w", encoding="utf-8", newline="") as file:
+        csv.writer(file, lineterminator=line_end).writerows([("id", "post", "reply"), *rows])
+    path = str(tmp_path)
+    assert spark.read.text(path).select(F.spark_partition_id()).distinct().count() > 10
+    assert_rows(scan_csv_inferred(spark, path, multiline=True), [(*row, None) for row in rows])
+
+
+@pytest.mark.parametrize("multiline", [False, True])
+def test_every_line_after_a_header_is_kept_or_rejected(spark, tmp_path, multiline):
+    # The stray quotes and broken lines are made up for the test.
+    deliver_lines(tmp_path, ["n,text", "1,a", "", "  ", "n,text", '2,5" nail', "3,#b"])
+    path = deliver_lines(tmp_path, ["n,text", '"4,never closed', "5,c", "6,d"])
+    records = scan_csv_inferred(spark, path, multiline=multiline)
+    assert records.count() == 9
+    assert rows_of(records.where("reject_reason IS NULL"), "n") == [(1,), (2,), (3,), (5,), (6,)]
+    with pytest.raises(ValueError, match="same header"):
+        scan_csv_inferred(spark, deliver_lines(tmp_path, ["text,n"]))
+
+
 def test_export_per_key_keeps_awkward_ids_and_forgets_earlier_keys(spark, tmp_path):
     path = str(tmp_path / "out")
     rows = [(key, key) for key in [*AWKWARD_IDS, "../up", "7", "a\r\nb", "c\rd"]]
@@ -127,6 +174,28 @@ def test_keyed_table_is_the_same_after_patches_rewrites_and_expiry(spark, tmp_pa
     assert_rows(copy.read(), [*expected.items(), ("d", "4")])
 
 
+def test_the_file_operations_of_a_batch_do_not_grow_with_age(spark, tmp_path, monkeypatch):
+    table, row, work = KeyedTable(spark, str(tmp_path), ["k"]), spark.sql("SELECT 'a' k, 1 v"), []
+    for name in ("list_names", "read_json", "size_in_bytes"):
+
+        def counted(*arguments, call=getattr(files, name)):
+            found = call(*arguments)
+            work.append(len(found) if isinstance(found, list) else 1)
+            return found
+
+        monkeypatch.setattr(files, name, counted)
+
+    def work_of_the_last_of(upserts):
+        for _ in range(upserts):
+            work.clear()
+            table.upsert(row)
+        table.compact(rewrite_share=0)
+        return sum(work)
+
+    work_of_the_last_of(2)
+    assert len({work_of_the_last_of(upserts) for upserts in (1, 1, 9, 1)}) == 1
+
+
 def test_a_writer_that_is_overtaken_fails_instead_of_being_lost(spark, tmp_path, monkeypatch):
     slow, fast = SnapshotTable(spark, str(tmp_path)), SnapshotTable(spark, str(tmp_path))
     write = slow._write
