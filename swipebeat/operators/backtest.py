@@ -1,10 +1,10 @@
 """The history seen as it unfolded: what was known about each card before each transaction.
 
 The history holds a card and second once, so cutting it by day bounds the work of one task at
-86,400 rows per card however busy the card is.
+86,400 rows per card however busy the card is. It is read more than once, so it should be stored.
 """
 
-from pyspark.sql import Column, DataFrame, WindowSpec
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from swipebeat.functions.dates import SECONDS_PER_DAY, period_number, period_start
@@ -17,65 +17,29 @@ from swipebeat.functions.rules import (
     FraudRules,
     LimitPolicy,
     fires,
+    limit_of,
     rule_low_score,
     rule_over_ucl,
-    upper_control_limit,
 )
-from swipebeat.operators.card_profiles import amount_statistics
+from swipebeat.operators.columns import bind
 from swipebeat.operators.history import HISTORY_KEY, filter_genuine, filter_labelled
 from swipebeat.operators.postcodes import with_distance
-from swipebeat.operators.scoring import previous_place
-from swipebeat.operators.sequences import preceding_values, sliced_window
+from swipebeat.operators.scoring import place_trail, with_previous_place
+from swipebeat.operators.sequences import Trail, with_trails
 
-
-def with_travel(history: DataFrame, directory: DataFrame) -> DataFrame:
-    """Add the time, distance and speed since the card's previous row; nulls for its first."""
-    linked = sliced_window(
-        history, ["card_id"], ["transaction_dt"], [_day()], previous_place, before=1
-    )
-    now, before = F.col("transaction_dt"), F.col("prev_dt")
-    return with_distance(linked, directory).select(
-        *history.columns,
-        "prev_postcode",
-        (now - before).alias("gap_seconds"),
-        "km",
-        travel_speed(F.col("km"), now, before).alias("km_per_second"),
-    )
+# The history has no NaN, so it can stand for a missing amount, which still takes a place.
+_MISSING = float("nan")
 
 
 def travel_legs(history: DataFrame, directory: DataFrame) -> DataFrame:
     """One row for each move of a card from one transaction to its next."""
-    legs = with_travel(history.select(*HISTORY_KEY, "postcode"), directory)
-    return legs.where(F.col("gap_seconds").isNotNull())
+    trailed = _by_card(history.select(*HISTORY_KEY, "postcode"), place_trail())
+    return _with_travel(trailed, directory).where(F.col("gap_seconds").isNotNull())
 
 
 def with_prior_limit(history: DataFrame, policy: LimitPolicy = LimitPolicy()) -> DataFrame:
     """Add the limit that the card's earlier genuine rows gave it, and whether the row broke it."""
-    # The history has no NaN, so it can stand for a missing amount, which still takes a place.
-    missing = float("nan")
-    genuine_amount = F.when(F.col("status") == GENUINE, F.coalesce("amount", F.lit(missing)))
-    rows = preceding_values(
-        history, "card_id", "transaction_dt", _day(), genuine_amount, policy.transactions, "_basis"
-    )
-    amounts, mean = F.col("_amounts"), F.col("_mean")
-
-    def average(term) -> Column:
-        total = F.aggregate(amounts, F.lit(0.0), lambda so_far, amount: so_far + term(amount))
-        return F.try_divide(total, F.size(amounts))
-
-    # Averaging distances from one of the amounts makes equal amounts give exactly that amount.
-    pivot = F.get(amounts, 0)
-    deviation = F.sqrt(average(lambda amount: (amount - mean) * (amount - mean)))
-    return (
-        rows.withColumn("_amounts", F.array_remove("_basis", missing))
-        .withColumn("_mean", pivot + average(lambda amount: amount - pivot))
-        .select(
-            *history.columns,
-            F.size("_basis").alias("prior_count"),
-            upper_control_limit(mean, deviation, policy.sigmas).alias("prior_ucl"),
-        )
-        .withColumn("over_limit", fires(rule_over_ucl(F.col("amount"), F.col("prior_ucl"))))
-    )
+    return _with_limit(_by_card(history, _basis_trail(policy)), policy)
 
 
 def limit_versions(
@@ -83,33 +47,23 @@ def limit_versions(
 ) -> DataFrame:
     """Every limit and last place that periodic refreshes would have published, and when."""
 
-    def first_refresh_after(seconds: str) -> Column:
-        return period_start(F.col(seconds), refresh_seconds) + refresh_seconds
-
-    def limit_and_next(window: WindowSpec) -> dict[str, Column]:
-        mean, deviation = amount_statistics(window.rowsBetween(1 - policy.transactions, 0))
-        return {
-            "ucl": upper_control_limit(mean, deviation, policy.sigmas),
-            "next_dt": F.lead("transaction_dt").over(window),
-        }
-
-    limits = sliced_window(
-        filter_genuine(history).select(*HISTORY_KEY, "amount", "postcode"),
-        ["card_id"],
-        ["transaction_dt"],
-        [_day()],
-        limit_and_next,
-        before=policy.transactions - 1,
-        after=1,
+    def first_refresh_after(seconds: Column) -> Column:
+        return period_start(seconds, refresh_seconds) + refresh_seconds
+
+    trails = _basis_trail(policy) | {"_next": Trail(F.col("transaction_dt"), ahead=True)}
+    with_own = F.array_prepend("_basis", F.coalesce("amount", F.lit(_MISSING)))
+    return (
+        _by_card(filter_genuine(history), trails)
+        .select(
+            "card_id",
+            first_refresh_after(F.col("transaction_dt")).alias("valid_from"),
+            first_refresh_after(F.get("_next", 0)).alias("valid_to"),
+            _limit(F.slice(with_own, 1, policy.transactions), policy).alias("ucl"),
+            "postcode",
+            "transaction_dt",
+        )
+        .where(~F.col("valid_from").eqNullSafe(F.col("valid_to")))
     )
-    return limits.select(
-        "card_id",
-        first_refresh_after("transaction_dt").alias("valid_from"),
-        first_refresh_after("next_dt").alias("valid_to"),
-        "ucl",
-        "postcode",
-        "transaction_dt",
-    ).where(~F.col("valid_from").eqNullSafe(F.col("valid_to")))
 
 
 def labelled_cases(
@@ -119,11 +73,10 @@ def labelled_cases(
     policy: LimitPolicy = LimitPolicy(),
 ) -> DataFrame:
     """The rows recorded as GENUINE or FRAUD, with the inputs that the rules would have had."""
-    rows = history.select(*HISTORY_KEY, "amount", "postcode", "status")
-    cases = with_prior_limit(filter_labelled(with_travel(rows, directory)), policy)
-    return cases.join(holders.select("card_id", "score"), "card_id", "left").select(
-        *HISTORY_KEY, "status", "amount", "prior_ucl", "score", "km_per_second"
-    )
+    trailed = filter_labelled(_by_card(history, place_trail() | _basis_trail(policy)))
+    scored = trailed.join(holders.select("card_id", "score"), "card_id", "left")
+    cases = _with_travel(_with_limit(scored, policy), directory)
+    return cases.select(*HISTORY_KEY, "status", "amount", "prior_ucl", "score", "km_per_second")
 
 
 def rule_evaluation(cases: DataFrame, rules: FraudRules = FraudRules()) -> DataFrame:
@@ -155,5 +108,32 @@ def rule_evaluation(cases: DataFrame, rules: FraudRules = FraudRules()) -> DataF
     )
 
 
-def _day() -> Column:
-    return period_number(F.col("transaction_dt"), SECONDS_PER_DAY)
+def _by_card(history: DataFrame, trails: dict[str, Trail]) -> DataFrame:
+    day = period_number(F.col("transaction_dt"), SECONDS_PER_DAY)
+    return with_trails(history, ["card_id"], ["transaction_dt"], [day], trails)
+
+
+def _basis_trail(policy: LimitPolicy) -> dict[str, Trail]:
+    amount = F.when(F.col("status") == GENUINE, F.coalesce("amount", F.lit(_MISSING)))
+    return {"_basis": Trail(amount, policy.transactions)}
+
+
+def _limit(basis: Column, policy: LimitPolicy) -> Column:
+    return bind(F.array_remove(basis, _MISSING), lambda amounts: limit_of(amounts, policy.sigmas))
+
+
+def _with_limit(trailed: DataFrame, policy: LimitPolicy) -> DataFrame:
+    prior = {"prior_count": F.size("_basis"), "prior_ucl": _limit(F.col("_basis"), policy)}
+    over_limit = fires(rule_over_ucl(F.col("amount"), F.col("prior_ucl")))
+    return trailed.withColumns(prior).withColumn("over_limit", over_limit).drop("_basis")
+
+
+def _with_travel(trailed: DataFrame, directory: DataFrame) -> DataFrame:
+    """Add the time, distance and speed since the card's previous row; nulls for its first."""
+    linked, now, before = with_previous_place(trailed), F.col("transaction_dt"), F.col("prev_dt")
+    return with_distance(linked, directory).select(
+        *linked.drop("prev_dt").columns,
+        (now - before).alias("gap_seconds"),
+        "km",
+        travel_speed(F.col("km"), now, before).alias("km_per_second"),
+    )

@@ -4,7 +4,7 @@ A transaction is compared with the card's previous one whatever that one's verdi
 verdicts can be worked out at once instead of one after the other.
 """
 
-from pyspark.sql import Column, DataFrame, WindowSpec
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from swipebeat.functions.dates import period_number
@@ -18,7 +18,7 @@ from swipebeat.functions.rules import (
 )
 from swipebeat.operators.columns import project_rename
 from swipebeat.operators.postcodes import with_distance
-from swipebeat.operators.sequences import sliced_window
+from swipebeat.operators.sequences import Trail, with_trails
 
 REASONS = ["over_ucl", "low_score", "too_fast", "no_profile", "unknown_postcode"]
 
@@ -27,29 +27,34 @@ _OFFSET_SLICE_BITS = 18
 _TIME_SLICE_SECONDS = 600
 
 
-def previous_place(window: WindowSpec) -> dict[str, Column]:
-    """``prev_postcode`` and ``prev_dt`` from the preceding row of ``window``."""
-    return {
-        "prev_postcode": F.lag("postcode").over(window),
-        "prev_dt": F.lag("transaction_dt").over(window),
-    }
+def place_trail() -> dict[str, Trail]:
+    """The trail that ``with_previous_place`` needs."""
+    return {"_places": Trail(F.struct("postcode", "transaction_dt"))}
+
+
+def with_previous_place(trailed: DataFrame) -> DataFrame:
+    """Turn the ``place_trail`` into ``prev_postcode`` and ``prev_dt``."""
+    place = F.get("_places", 0)
+    previous = {"prev_postcode": place["postcode"], "prev_dt": place["transaction_dt"]}
+    return trailed.withColumns(previous).drop("_places")
 
 
 def in_arrival_order(transactions: DataFrame, *within: str) -> DataFrame:
-    """Link each transaction to the card's previous one to arrive, anew for each ``within``."""
+    """Link stored transactions to the card's previous one to arrive, anew for each ``within``."""
     keys, slices = ["card_id", *within], [_offset_slice()]
-    return sliced_window(transactions, keys, ["msg_offset"], slices, previous_place, before=1)
+    trailed = with_trails(transactions, keys, ["msg_offset"], slices, place_trail())
+    return with_previous_place(trailed)
 
 
 def in_time_order(transactions: DataFrame) -> DataFrame:
-    """Link each transaction to the card's previous one in time, ties going by arrival."""
+    """Link stored transactions to the card's previous one in time, ties going by arrival."""
     slices = [
         period_number(F.col("transaction_dt"), _TIME_SLICE_SECONDS),
         # A flood of redeliveries shares one second, so seconds are cut further by offset.
         F.struct("transaction_dt", _offset_slice().alias("offsets")),
     ]
     order = ["transaction_dt", "msg_offset"]
-    return sliced_window(transactions, ["card_id"], order, slices, previous_place, before=1)
+    return with_previous_place(with_trails(transactions, ["card_id"], order, slices, place_trail()))
 
 
 def continue_from(linked: DataFrame, locations: DataFrame) -> DataFrame:

@@ -1,95 +1,99 @@
 """Looking at a row's neighbours in order, when one key may hold a large share of all rows.
 
-A window partitioned by key sorts all of a busy key's rows in one task. These operators cut each
-key's sequence into slices, such as days, and work on the slices in parallel. Only the few rows at
-the ends of each slice are brought together to bridge the cuts. The results are exactly those of
-the plain window.
+A window partitioned by key sorts all of a busy key's rows in one task. Here the busy keys are cut
+into slices, such as days, and every row is shuffled once, by key and slice. Each slice is also
+reduced to one summary row with its last values. Only the summaries meet, and they are joined back
+where the rows already lie. The results are exactly those of the plain window.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from swipebeat.operators.columns import is_among
+from swipebeat.operators.ranking import top_per_group
 
-def sliced_window(
+# Below this, a key is not worth cutting however large its share is.
+MIN_BUSY_ROWS = 50
+
+
+@dataclass(frozen=True)
+class Trail:
+    """The ``count`` nearest non-null values before a row, or after it if ``ahead``."""
+
+    value: Column
+    count: int = 1
+    ahead: bool = False
+
+
+def with_trails(
     df: DataFrame,
     keys: Sequence[str],
     order: Sequence[str],
     slices: Sequence[Column],
-    columns: Callable[[WindowSpec], dict[str, Column]],
-    before: int,
-    after: int = 0,
+    trails: Mapping[str, Trail],
 ) -> DataFrame:
-    """Add window ``columns`` that look at most ``before`` rows back and ``after`` rows ahead.
+    """Add each trail as an array, nearest value first. Its values may lie any number of rows away.
 
-    ``order`` has no ties within a key. ``slices`` are non-null expressions, from coarse to fine,
-    that cut it into contiguous stretches. Each of them costs one more shuffle.
+    ``df`` is read more than once, so it should be stored. ``order`` has no ties within a key.
+    ``slices`` are non-null expressions, from coarse to fine, that never fall along it.
     """
-    names = [f"_slice{level}" for level in range(len(slices))]
-    window = Window.partitionBy(*keys, *names).orderBy(*order)
-    values = columns(window)
+    busy = busy_keys(df, keys[0])
+    is_busy = is_among(keys[0], busy)
+    cuts = {f"_slice{level}": F.when(is_busy, cut) for level, cut in enumerate(slices) if busy}
+    rows = df.withColumns(cuts)
+    # Without the repartition, input already partitioned by key would stay that way.
+    spread = rows.repartition(*keys, *cuts)
+    found = _add_trails(spread, rows.where(is_busy), keys, list(cuts), order, trails)
+    return found.select(*df.columns, *trails)
 
-    def near_ends(head: int, tail: int) -> Column:
-        in_head = F.row_number().over(window) <= head
-        return in_head | F.lead(F.lit(True), tail).over(window).isNull() if tail else in_head
 
-    # Without the repartition, input already partitioned by key would stay that way.
-    rows = (
-        df.withColumns(dict(zip(names, slices, strict=True)))
-        .repartition(*keys, *names)
-        .withColumns({**values, "_cut_off": F.lit(True), "_bridging": F.lit(True)})
-    )
-    cut_off, bridging = F.col("_cut_off"), F.col("_bridging")
-    for name in reversed(names):
-        rows = (
-            rows.withColumns(
-                {
-                    "_cut_off": cut_off & near_ends(before, after),
-                    "_bridging": bridging & near_ends(before + after, before + after),
-                }
-            )
-            .withColumn(name, F.when(~bridging, F.col(name)))
-            .withColumns(
-                {out: F.when(cut_off, value).otherwise(F.col(out)) for out, value in values.items()}
-            )
-        )
-    return rows.drop(*names, "_cut_off", "_bridging")
-
-
-def preceding_values(
-    df: DataFrame, key: str, order: str, slice_of: Column, value: Column, count: int, into: str
+def busy_keys(df: DataFrame, key: str) -> list:
+    """The values of ``key`` that fill over half a shuffle partition: at most two per partition."""
+    most = 2 * int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    counts = df.rollup(key).count().orderBy(F.desc("count")).limit(most + 1).collect()
+    least = max([MIN_BUSY_ROWS, *(count / most for _, count in counts)])
+    return [value for value, count in counts if value is not None and count > least]
+
+
+def _add_trails(
+    rows: DataFrame,
+    sliced: DataFrame,
+    keys: Sequence[str],
+    cuts: Sequence[str],
+    order: Sequence[str],
+    trails: Mapping[str, Trail],
 ) -> DataFrame:
-    """Add the array ``into``: the last ``count`` non-null values before each row, nearest first.
+    """Find the trails within each slice, and continue those of the ``sliced`` rows beyond it."""
+    part = [*keys, *cuts]
+    rows = rows.withColumns({name: trail.value for name, trail in trails.items()})
+    rows = rows.withColumns({name: _nearest(name, part, order, t) for name, t in trails.items()})
+    for name, trail in trails.items() if cuts else ():
+        ends = _slice_ends(sliced, part, order, trail)
+        of_ends = {"_ends": replace(trail, value=F.when(F.size("_end") > 0, F.col("_end")))}
+        neighbours = _add_trails(ends, ends, keys, cuts[:-1], cuts[-1:], of_ends)
+        beyond = neighbours.select(*part, F.col("_ends").alias("_beyond"))
+        continued = F.slice(F.concat(name, F.flatten("_beyond")), 1, trail.count)
+        rows = rows.join(beyond, part, "left").withColumn(name, F.coalesce(continued, name))
+        rows = rows.drop("_beyond")
+    return rows
 
-    They may lie any number of rows back. Each slice's first row learns them from the last values
-    of the earlier slices and hands them on to the rest of its own.
-    """
 
-    def window(part: str) -> WindowSpec:
-        return Window.partitionBy(key, part).orderBy(order)
-
-    def values_before(part: str) -> Column:
-        return F.count("_value").over(window(part).rowsBetween(Window.unboundedPreceding, -1))
-
-    def nearest(part: str) -> Column:
-        lags = [F.expr(f"lag(_value, {back}) IGNORE NULLS") for back in range(1, count + 1)]
-        found = F.least(values_before(part), F.lit(count)).cast("int")
-        return F.slice(F.array(*(lag.over(window(part)) for lag in lags)), 1, found)
-
-    in_slice = window("_slice")
-    whole_slice = in_slice.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    values_left = F.count("_value").over(whole_slice) - values_before("_slice")
-    closes_slice = F.col("_value").isNotNull() & (values_left <= count)
-    opens_slice = F.row_number().over(in_slice) == 1
-    inherited = F.first("_inherited").over(whole_slice)
-    return (
-        df.withColumns({"_slice": slice_of, "_value": value})
-        .repartition(key, "_slice")
-        .withColumns(
-            {"_opens": opens_slice, "_part": F.when(~(opens_slice | closes_slice), F.col("_slice"))}
-        )
-        .withColumn("_inherited", F.when(F.col("_opens"), nearest("_part")))
-        .withColumn(into, F.slice(F.concat(nearest("_slice"), inherited), 1, count))
-        .select(*df.columns, into)
-    )
+def _nearest(values: str, part: Sequence[str], order: Sequence[str], trail: Trail) -> Column:
+    window, step = Window.partitionBy(*part).orderBy(*order), "lead" if trail.ahead else "lag"
+    found = [F.expr(f"{step}({values}, {n + 1}) IGNORE NULLS") for n in range(trail.count)]
+    return F.array_compact(F.array(*(value.over(window) for value in found)))
+
+
+def _slice_ends(
+    rows: DataFrame, part: Sequence[str], order: Sequence[str], trail: Trail
+) -> DataFrame:
+    """One row per slice, with the values that a trail meets first as ``_end``."""
+    towards = F.asc if trail.ahead else F.desc
+    valued = rows.select(*part, *order, trail.value.alias("_value"))
+    nearest_first = [F.isnull("_value"), *map(towards, order)]
+    kept = top_per_group(valued, part, nearest_first, trail.count, "_place")
+    in_order = F.sort_array(F.collect_list(F.struct("_place", "_value")))["_value"]
+    return kept.groupBy(*part).agg(F.array_compact(in_order).alias("_end"))

@@ -54,6 +54,10 @@ class CardInputs:
         """One transaction per card and second."""
         return history_from_records(self.records())
 
+    def stored_history(self) -> DataFrame:
+        """The ``history`` as the stored table that it is in production."""
+        return materialize(self.history())
+
     def holders(self) -> DataFrame:
         """The member and credit score of each card."""
         return card_holders(self.members(), self.scores())
@@ -62,6 +66,10 @@ class CardInputs:
         """The usable messages, typed."""
         return transactions_of(self.messages())
 
+    def stored_transactions(self) -> DataFrame:
+        """The ``transactions``, parsed once for operators that read them several times."""
+        return materialize(self.transactions())
+
     def profiles(self, history: DataFrame | None = None) -> DataFrame:
         """The profiles that ``history`` gives, by default the folder's own, stored."""
         history = self.history() if history is None else history
@@ -73,7 +81,7 @@ class CardInputs:
 
     def verdicts(self, profiles: DataFrame, directory: DataFrame) -> DataFrame:
         """The verdicts that the live stream gives."""
-        return score_transactions(in_arrival_order(self.transactions()), profiles, directory)
+        return score_transactions(in_arrival_order(self.stored_transactions()), profiles, directory)
 
     def empty_store(self) -> CardStore:
         """A new store that lasts as long as the application."""

@@ -53,7 +53,7 @@ def fraud_scoring_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
 def verdict_order_differences(spark: SparkSession, data_dir: str) -> DataFrame:
     """The messages whose reasons would have been others had the feed arrived in time order."""
     inputs = CardInputs(spark, data_dir)
-    transactions, lookups = materialize(inputs.transactions()), inputs.lookups()
+    transactions, lookups = inputs.stored_transactions(), inputs.lookups()
     return fraud_reports.verdict_differences(
         live=score_transactions(in_arrival_order(transactions), *lookups),
         backfill=score_transactions(in_time_order(transactions), *lookups),
@@ -90,7 +90,7 @@ def fraud_threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     cards, directory = concurrently(
         spark, lambda: materialize(details.select(*stats.columns, "score")), inputs.directory
     )
-    linked = continue_from(in_time_order(inputs.transactions()), cards)
+    linked = continue_from(in_time_order(inputs.stored_transactions()), cards)
     return fraud_reports.threshold_sweep(with_distance(linked, directory))
 
 
@@ -116,4 +116,4 @@ def fraud_card_rings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _cases(inputs: CardInputs) -> DataFrame:
-    return backtest.labelled_cases(inputs.history(), inputs.holders(), inputs.directory())
+    return backtest.labelled_cases(inputs.stored_history(), inputs.holders(), inputs.directory())
