@@ -1,33 +1,47 @@
 """A spending limit that moves with every transaction instead of with every refresh.
 
 Each card has a list of its last accepted amounts. Whether an amount is accepted depends on all
-earlier decisions, which no window can express, so sorted rows stream through a little Python that
-keeps only the current list in memory.
+earlier decisions, which no window can express, so each card's amounts are folded in order.
 
-A very busy card's messages are cut into pieces that run in parallel. Each piece starts from a
-guess, and is run again until it starts from exactly the list that the piece before it ended with.
-As a list soon forgets how it started, the second guess is nearly always the last.
+A very busy card's messages are cut into pieces that are folded in parallel. Each piece starts from
+a guess, and is folded again until it starts from exactly the list that the one before ended with.
+A list that takes amounts soon forgets how it started, so the second guess is nearly always right.
+A list that is too low for a piece's smallest amount passes through it without being folded at all.
 """
 
 import math
-from collections import deque
-from collections.abc import Callable, Iterator
-from itertools import groupby, islice
-from operator import itemgetter
+from dataclasses import dataclass, field
+from itertools import count
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
 
-from swipebeat.functions.rules import AMOUNT_TOLERANCE, LimitPolicy, fires, rule_over_ucl
+from swipebeat.functions.rules import AMOUNT_TOLERANCE, LimitPolicy, fires, limit_of, rule_over_ucl
 from swipebeat.operators.card_profiles import last_n_transactions
-from swipebeat.scratch import materialize
+from swipebeat.operators.columns import bind, is_among, with_parsed
+from swipebeat.scratch import cached
 
-PIECE_ROWS = 50_000
+PIECE_ROWS = 20_000
+# Pieces grow beyond PIECE_ROWS rather than be more than this, as their summaries are collected.
+MAX_PIECES = 4096
+# After these passes only pieces with a certain start are folded, so the work stays linear.
+GUESSING_PASSES = 4
 
 _PIECE = ["card_id", "piece"]
-_ROWS_PER_BATCH = 10_000
+_STRETCH = 128
+
+Amounts = tuple[float, ...]
+
+
+@dataclass
+class _Summary:
+    """What is known of one piece: the list that it ends with for each start that was tried."""
+
+    number: int
+    smallest: float
+    start: Amounts = ()
+    ends: dict[Amounts, Amounts] = field(default_factory=dict)
 
 
 def starting_lists(history: DataFrame, policy: LimitPolicy) -> DataFrame:
@@ -42,96 +56,148 @@ def roll_limits(
 ) -> DataFrame:
     """Give each transaction the ``ucl`` of its card's list, which it joins unless ``over_limit``.
 
-    A card's last transaction also carries the list as it ends up, in ``amounts``.
+    A card's last transaction also carries the list as it ends up, in ``amounts``. ``piece_rows``
+    bounds the work of a task and never changes the result.
     """
-    busy = (
-        transactions.groupBy("card_id")
-        .agg(
-            F.ceil(F.count("*") / piece_rows).alias("pieces"),
-            F.min("msg_offset").cast("double").alias("first"),
-            F.max("msg_offset").cast("double").alias("last"),
-        )
-        .where(F.col("pieces") > 1)
-    )
-    # Pieces are numbered backwards, so that every card's last one is 0.
-    last_piece = F.lit(0).cast("bigint")
-    rows, starts = (df.withColumn("piece", last_piece) for df in (transactions, lists))
-    if not busy.isEmpty():
-        busy = materialize(busy)
-        from_end = (F.col("last") - F.col("msg_offset")) / (F.col("last") - F.col("first") + 1)
-        piece = F.coalesce(F.floor(from_end * F.col("pieces")), last_piece)
-        rows = transactions.join(busy, "card_id", "left").withColumn("piece", piece)
-        busy_starts = _piece_starts(rows.where(F.col("pieces").isNotNull()), lists, policy)
-        starts = starts.join(busy, "card_id", "left_anti").unionByName(busy_starts)
-    return _roll(rows, starts, policy).select(
-        "msg_offset",
+    cuts = _piece_cuts(transactions, piece_rows)
+    rows, starts = (df.withColumn("piece", F.lit(0)) for df in (transactions, lists))
+    if cuts:
+        is_busy = is_among("card_id", list(cuts))
+        table = pa.table({"card_id": list(cuts), "cuts": list(cuts.values())})
+        # Pieces are numbered backwards, so that every card's last one is 0.
+        later_cuts = F.array_size(F.filter("cuts", lambda cut: cut >= F.col("msg_offset")))
+        rows = rows.join(F.broadcast(rows.sparkSession.createDataFrame(table)), "card_id", "left")
+        rows = rows.withColumn("piece", F.coalesce(later_cuts, "piece"))
+        with cached(_gather(rows.where(is_busy))) as pieces:
+            settled = _piece_starts(pieces, lists.where(is_busy), policy)
+        starts = starts.where(~is_busy).unionByName(settled)
+
+    folded = _fold(_gather(rows).join(starts, _PIECE, "left"), policy)
+    checks = F.posexplode(F.arrays_zip("offsets", "spent", F.col("rolled.limits").alias("limits")))
+    closing = F.when(F.col("piece") == 0, F.size("spent") - 1).alias("closing")
+    amount, ucl = F.col("col.spent"), F.col("col.limits")
+    return folded.select("card_id", "rolled.amounts", closing, checks).select(
+        F.col("col.offsets").alias("msg_offset"),
         "card_id",
-        "amount",
-        "ucl",
-        fires(rule_over_ucl(F.col("amount"), F.col("ucl"))).alias("over_limit"),
-        F.when(F.col("piece") == last_piece, F.col("amounts")).alias("amounts"),
+        amount.alias("amount"),
+        ucl.alias("ucl"),
+        fires(rule_over_ucl(amount, ucl)).alias("over_limit"),
+        F.when(F.col("pos") == F.col("closing"), F.col("amounts")).alias("amounts"),
     )
 
 
-def _piece_starts(rows: DataFrame, lists: DataFrame, policy: LimitPolicy) -> DataFrame:
-    """The list that each piece starts from. Every pass settles at least one more piece per card."""
-    previous = F.lead("piece").over(Window.partitionBy("card_id").orderBy("piece"))
-    pieces = rows.select(_PIECE).distinct().withColumn("previous", previous)
-    starts = materialize(pieces.join(lists, "card_id", "left").withColumn("is_new", F.lit(True)))
-    while not (untried := starts.where("is_new")).isEmpty():
-        rolled = _roll(rows.join(untried, _PIECE, "left_semi"), untried, policy)
-        ends = rolled.select(*_PIECE, "amounts").dropna().toDF("card_id", "previous", "handed_on")
-        guess = F.coalesce("handed_on", "amounts")
-        revised = {"amounts": guess, "is_new": ~guess.eqNullSafe(F.col("amounts"))}
-        joined = starts.join(ends, ["card_id", "previous"], "left")
-        starts = materialize(joined.withColumns(revised).drop("handed_on"))
-    return starts.select(*_PIECE, "amounts")
-
-
-def _roll(rows: DataFrame, starts: DataFrame, policy: LimitPolicy) -> DataFrame:
-    """Add each row's ``ucl``, and to the last row of each piece the resulting ``amounts``."""
-    # A starting list has no offset, so it sorts ahead of its piece's transactions.
-    ordered = (
-        rows.select(*_PIECE, "msg_offset", "amount", F.lit(None).cast("double").alias("ucl"))
-        .unionByName(starts.select(*_PIECE, "amounts"), allowMissingColumns=True)
-        .repartition(*_PIECE)
-        .sortWithinPartitions(*_PIECE, "msg_offset")
+def _piece_cuts(transactions: DataFrame, piece_rows: int) -> dict[str, list[int]]:
+    """For each card that is too busy for one piece, the offsets after which a new piece begins."""
+    counts = transactions.groupBy("card_id").count().where(F.col("count") > piece_rows)
+    sizes = dict(counts.orderBy(F.desc("count")).limit(MAX_PIECES).collect())
+    if not sizes:
+        return {}
+    piece_rows = max(piece_rows, sum(sizes.values()) // MAX_PIECES)
+    steps = math.ceil(max(sizes.values()) / piece_rows)
+    shares = F.lit([step / steps for step in range(steps)])
+    pieces = F.ceil(F.col("rows") / piece_rows)
+    even = F.filter("quantiles", lambda _, step: (step > 0) & (step * pieces % steps < pieces))
+    return dict(
+        transactions.where(is_among("card_id", list(sizes)))
+        .groupBy("card_id")
+        .agg(
+            F.percentile_approx("msg_offset", shares).alias("quantiles"),
+            F.count("*").alias("rows"),
+            F.max("msg_offset").alias("last"),
+        )
+        .select("card_id", F.filter(even, lambda cut: cut < F.col("last")))
+        .collect()
     )
-    roller = _roller(policy.transactions, policy.sigmas, to_arrow_schema(ordered.schema))
-    return ordered.mapInArrow(roller, ordered.schema)
-
-
-def _roller(size: int, sigmas: float, schema: pa.Schema) -> Callable[..., Iterator[pa.RecordBatch]]:
-    """The task's function. It is a closure so that executors do not need this package installed."""
-
-    def limit_of(amounts: deque[float]) -> float | None:
-        if not amounts:
-            return None
-        pivot, count = amounts[0], len(amounts)
-        mean = pivot + sum(amount - pivot for amount in amounts) / count
-        return mean + sigmas * math.dist(amounts, [mean] * count) / math.sqrt(count)
-
-    def roll_piece(rows: Iterator[dict]) -> Iterator[dict]:
-        accepted, limit, last = deque(maxlen=size), None, None
-        for row in rows:
-            if row["msg_offset"] is None:
-                accepted.extend(row["amounts"] or ())
-                limit = limit_of(accepted)
-                continue
-            if last:
-                yield last
-            last = row | {"ucl": limit}
-            if limit is None or row["amount"] - limit <= AMOUNT_TOLERANCE:
-                accepted.append(row["amount"])
-                limit = limit_of(accepted)
-        if last:
-            yield last | {"amounts": list(accepted)}
-
-    def roll(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = (row for batch in batches for row in batch.to_pylist())
-        pieces = groupby(rows, key=itemgetter(*_PIECE))
-        rolled = (row for _, piece in pieces for row in roll_piece(piece))
-        while chunk := list(islice(rolled, _ROWS_PER_BATCH)):
-            yield pa.RecordBatch.from_pylist(chunk, schema)
-
-    return roll
+
+
+def _piece_starts(pieces: DataFrame, lists: DataFrame, policy: LimitPolicy) -> DataFrame:
+    """The list that each piece of the busy cards starts from."""
+    cards: dict[str, list[_Summary]] = {}
+    smallest = pieces.select(*_PIECE, F.array_min("spent")).collect()
+    for card, *summary in sorted(smallest, reverse=True):
+        cards.setdefault(card, []).append(_Summary(*summary))
+    limits: dict[Amounts, float | None] = {(): None}
+
+    def remembered(rows: DataFrame, *keys: str) -> dict[tuple, Amounts]:
+        found = rows.select(*keys, "amounts", limit_of(F.col("amounts"), policy.sigmas)).collect()
+        limits.update((tuple(amounts), limit) for *_, amounts, limit in found)
+        return {tuple(key): tuple(amounts) for *key, amounts, _ in found}
+
+    def starts_of(chosen: list[tuple[str, _Summary]]) -> DataFrame:
+        rows = [{"card_id": card, "piece": p.number, "amounts": p.start} for card, p in chosen]
+        types = {"card_id": pa.string(), "piece": pa.int32(), "amounts": pa.list_(pa.float64())}
+        return pieces.sparkSession.createDataFrame(pa.Table.from_pylist(rows, pa.schema(types)))
+
+    first = remembered(lists, "card_id")
+    for passes in count():
+        each = None if passes < GUESSING_PASSES else 1
+        untried = [
+            (card, piece)
+            for card, summaries in cards.items()
+            for piece in _hand_on(first.get((card,), ()), summaries, limits)[:each]
+        ]
+        if not untried:
+            break
+        folded = _fold(pieces.join(F.broadcast(starts_of(untried)), _PIECE), policy)
+        ends = remembered(folded.select(*_PIECE, "rolled.amounts"), *_PIECE)
+        for card, piece in untried:
+            piece.ends[piece.start] = ends[card, piece.number]
+    return starts_of([(card, piece) for card, summaries in cards.items() for piece in summaries])
+
+
+def _hand_on(
+    amounts: Amounts, pieces: list[_Summary], limits: dict[Amounts, float | None]
+) -> list[_Summary]:
+    """Give each piece its likeliest start; returns those that were not yet folded from theirs."""
+    untried = []
+    for piece in pieces:
+        piece.start, limit = amounts, limits[amounts]
+        if limit is not None and piece.smallest - limit > AMOUNT_TOLERANCE:
+            continue
+        if amounts not in piece.ends:
+            untried.append(piece)
+        latest_end = next(reversed(piece.ends.values()), amounts)
+        amounts = piece.ends.get(amounts, latest_end)
+    return untried
+
+
+def _gather(rows: DataFrame) -> DataFrame:
+    """One row per piece with its ``offsets`` in order and the amounts ``spent``."""
+    in_order = F.sort_array(F.collect_list(F.struct("msg_offset", "amount"))).alias("in_order")
+    offsets, spent = F.col("in_order.msg_offset"), F.col("in_order.amount")
+    gathered = rows.groupBy(_PIECE).agg(in_order)
+    return gathered.select(*_PIECE, offsets.alias("offsets"), spent.alias("spent"))
+
+
+def _fold(pieces: DataFrame, policy: LimitPolicy) -> DataFrame:
+    """Add ``rolled``: the ``limits`` that a piece's amounts meet, and the ``amounts`` left."""
+    nothing = F.array().cast("array<double>")
+
+    def state(amounts: Column, limits: Column) -> Column:
+        both = F.struct(amounts, limits)
+        return both.cast("struct<amounts:array<double>,limits:array<double>>")
+
+    def take(before: Column, amount: Column) -> Column:
+        longer = F.array_append(before["amounts"], amount)
+        length = F.least(F.size(longer), F.lit(policy.transactions))
+        moved = F.slice(longer, -length, policy.transactions)
+        return bind(
+            limit_of(before["amounts"], policy.sigmas),
+            lambda limit: state(
+                F.when(rule_over_ucl(amount, limit), before["amounts"]).otherwise(moved),
+                F.array_append(before["limits"], limit),
+            ),
+        )
+
+    # Appending copies an array, so limits are gathered in short stretches that are then joined.
+    def take_stretch(before: Column, first: Column) -> Column:
+        return F.aggregate(
+            F.slice("spent", first, _STRETCH),
+            state(before["amounts"], nothing),
+            take,
+            lambda after: state(after["amounts"], F.concat(before["limits"], after["limits"])),
+        )
+
+    stretches = F.sequence(F.lit(1), F.size("spent"), F.lit(_STRETCH))
+    start = state(F.coalesce("amounts", nothing), nothing)
+    return with_parsed(pieces, rolled=F.aggregate(stretches, start, take_stretch))

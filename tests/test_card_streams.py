@@ -1,17 +1,21 @@
 """The card streams give the same result whatever the batch boundaries, stops and replays."""
 
-from datetime import UTC, datetime
+import json
+from datetime import UTC, datetime, timedelta
 from functools import partial
 
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
+from swipebeat.functions.rules import LimitPolicy
 from swipebeat.jobs.card_profiles import build_profiles, refresh_card_profiles
+from swipebeat.operators import rolling_limit
 from swipebeat.operators.messages import PAYLOAD_FIELDS
 from swipebeat.operators.rolling_limit import PIECE_ROWS, roll_limits
 from swipebeat.plans import cards_sql, feed_sql
 from swipebeat.plans.card_inputs import CardInputs
+from swipebeat.sources import files
 from swipebeat.streaming import limits, scoring
 from swipebeat.streaming.feeds import folder_feed, messages_from_topic
 from swipebeat.streaming.limits import RollingLimit
@@ -24,7 +28,7 @@ from swipebeat.streaming.transactions import (
 )
 from tests import brute_force
 from tests.comparing import assert_matches_sql, assert_rows, rows_of
-from tests.feeding import deliver_messages, fail_once, in_parts, run_in_parts
+from tests.feeding import deliver_lines, deliver_messages, fail_once, in_parts, run_in_parts
 
 VERDICT = ["msg_offset", "ucl", "status", "reasons"]
 
@@ -88,6 +92,24 @@ def test_scoring_stopped_between_its_writes_loses_nothing(
     )
 
 
+def test_damaged_lines_are_quarantined_whole_and_scoring_goes_on(
+    spark, inputs, odd_dir, messages, tmp_path
+):
+    # These lines are damaged on purpose: cut off, without an envelope, and with a bad time.
+    sound = brute_force.Bank(odd_dir).messages
+    bare = next(m["payload"] for m in messages if m["msg_offset"] == sound[0]["msg_offset"])
+    cut_off = '{"msg_offset": 1, "received_at": "2024-01-01T00:00:00Z", "payload": "{'
+    damaged = [cut_off, bare, '{"msg_offset": 2, "received_at": "soon", "payload": "{}"}']
+    deliver_lines(tmp_path / "feed", damaged)
+    store = inputs.loaded_store()
+    build_profiles(store)
+    job = FraudScoring(store, str(tmp_path / "out"))
+    job.run(folder_feed(spark, deliver_messages(tmp_path / "feed", messages), files_per_batch=1))
+    quarantined = job.rejects.read().where("reject_reason = 'bad_envelope'")
+    assert_rows(quarantined.select("payload"), [(line,) for line in damaged])
+    assert job.result().count() == len(sound)
+
+
 def test_a_running_stream_switches_to_rebuilt_profiles(spark, inputs, odd_dir, messages, tmp_path):
     store, bank = inputs.loaded_store(), brute_force.Bank(odd_dir)
     job, expected = FraudScoring(store, str(tmp_path / "out")), []
@@ -154,6 +176,24 @@ def test_late_messages_extend_and_join_bursts(spark, odd_dir, stream):
     assert_matches_sql(job.result(), odd_dir, feed_sql.STREAM_CARD_BURSTS)
 
 
+@pytest.mark.parametrize("gap", [60, 77])
+def test_a_late_message_joins_runs_across_midnight(spark, tmp_path, gap):
+    midnight = datetime(2024, 1, 1, tzinfo=UTC)
+
+    def message(number, seconds):
+        time = (midnight + timedelta(seconds=seconds)).strftime("%d-%m-%Y %H:%M:%S")
+        fields = dict.fromkeys(PAYLOAD_FIELDS, 1) | {"transaction_dt": time, "postcode": number % 3}
+        return {"msg_offset": number, "received_at": midnight, "payload": json.dumps(fields)}
+
+    job = run_in_parts(
+        lambda: CardBursts(spark, str(tmp_path / "out"), gap),
+        [message(*sent) for sent in enumerate([-100, 100, -50, 50, 5000, 2])],
+        lambda part: folder_feed(spark, deliver_messages(tmp_path / "feed", part)),
+    )
+    start = int(midnight.timestamp())
+    assert_rows(job.result(), [("1", start - 100, start + 100, 5, 3, 5.0)])
+
+
 def test_only_first_deliveries_pass(spark, odd_dir, stream):
     usable, first = brute_force.Bank(odd_dir).messages, {}
     for message in usable:
@@ -173,6 +213,20 @@ def test_rolling_limit_whether_or_not_the_busy_card_is_cut_up(
     assert_rows(job.result(), brute_force.Bank(odd_dir).rolling_limits())
 
 
+@pytest.mark.parametrize("pieces", [8, 40])
+def test_a_stuck_list_takes_the_same_few_passes_and_no_scratch(spark, monkeypatch, pieces):
+    folds, fold = [], rolling_limit._fold
+    monkeypatch.setattr(rolling_limit, "_fold", lambda *given: folds.append(1) or fold(*given))
+    monkeypatch.delattr(files, "create_temporary_folder")
+    amount = "double(if(id < 10, 1, 100 + id % 7)) AS amount"
+    rows = spark.range(pieces * 200).selectExpr("id AS msg_offset", "'c' AS card_id", amount)
+    lists = spark.sql("SELECT 'c' AS card_id, array(50d, 150d) AS amounts")
+    checks = roll_limits(rows, lists, LimitPolicy(), piece_rows=200).orderBy("msg_offset").collect()
+    assert [row.over_limit for row in checks] == [False] * 10 + [True] * (pieces * 200 - 10)
+    assert [row.amounts for row in checks if row.amounts] == [checks[-1].amounts] == [[1.0] * 10]
+    assert len(folds) == 2
+
+
 def test_topic_records_get_offsets_that_are_unique_and_keep_their_order(spark):
     now = datetime(2024, 1, 1, tzinfo=UTC)
     records = spark.createDataFrame(
