@@ -15,18 +15,23 @@ OPTION_HELP = {
     "activity": "headerless CSV of user, time, song and yyyyMMdd date",
     "chart_date": "the date to publish, yyyy-MM-dd",
     "clicks": "headerless CSV of notification, user and yyyyMMdd date",
+    "cluster_by": "the features of a play that cohorts are formed by",
+    "cut_off": "learn from the plays before this date, yyyy-MM-dd",
     "data": "folder of raw Parquet tables",
     "database": "JSON file that names the source tables card_member and member_score",
     "echo_rows": "print up to this many verdicts of each batch",
     "every": "seconds between batches; without it, process what has arrived and stop",
     "export": "folder to write the verdicts to as JSON lines",
-    "feed": "folder of message files, or kafka://host:port/topic",
+    "feature_set": "columns to learn from, as [text column:]column,column; one may be word",
+    "feature_sets": "several such sets joined by /, as in word/description:word,link_color",
+    "feed": "folder of message files, or kafka://host:port/topic[?option=value&option=value]",
     "first_date": "first chart date, yyyy-MM-dd",
     "flat": "give recent plays no more weight than earlier ones",
-    "gap_seconds": "a gap this long ends a run of transactions",
+    "gap_seconds": "a gap this long ends a run of transactions or plays",
+    "incremental": "rebuild only the cards with new transactions",
     "k": "number of cohorts",
     "last_date": "last chart date, yyyy-MM-dd",
-    "length": "places in each chart",
+    "length": "places in each chart or list",
     "max_km_per_second": "travel above this speed is fraud",
     "merge": "also upsert the verdicts into the history",
     "messages": "folder of message files",

@@ -3,6 +3,8 @@
 from pyspark.sql import SparkSession
 
 from swipebeat.jobs import social
+from swipebeat.models.experiments import FEATURE_SETS, FeatureSet
+from swipebeat.operators.social import FEATURES, POST
 from swipebeat.sources.tables import SnapshotTable
 
 
@@ -11,12 +13,22 @@ def import_profiles(spark: SparkSession, source: str, store: str, multiline: boo
     social.import_profiles(_profiles(spark, store), source, multiline)
 
 
-def evaluate_classifiers(spark: SparkSession, source: str, output: str) -> None:
+def evaluate_classifiers(
+    spark: SparkSession, source: str, output: str, feature_set: str = ",".join(FEATURES)
+) -> None:
     """Train a decision tree and a random forest on a CSV delivery and print their quality."""
-    quality = social.evaluate_classifiers(spark, source, output)
+    quality = social.evaluate_classifiers(spark, source, output, chosen=_feature_set(feature_set))
     quality.orderBy("model", "split_name", "label").show()
 
 
+def compare_features(
+    spark: SparkSession, source: str, output: str, feature_sets: str | None = None
+) -> None:
+    """Train a decision tree on each set of features of a CSV delivery and print its accuracy."""
+    chosen = {text: _feature_set(text) for text in (feature_sets or "").split("/") if text}
+    social.compare_features(spark, source, output, chosen or FEATURE_SETS).show(truncate=False)
+
+
 def train_classifier(spark: SparkSession, store: str, model: str) -> None:
     """Train a forest on all confidently labelled stored profiles and save it."""
     social.train_and_save(_profiles(spark, store).read(), model)
@@ -28,8 +40,19 @@ def label_profiles(spark: SparkSession, store: str, model: str) -> None:
     social.label_unsure_profiles(_profiles(spark, store).read(), model, labels)
 
 
+def _feature_set(spelled: str) -> FeatureSet:
+    text, _, features = spelled.rpartition(":")
+    return FeatureSet(tuple(features.split(",")), text or POST)
+
+
 def _profiles(spark: SparkSession, store: str) -> SnapshotTable:
     return SnapshotTable(spark, f"{store}/profiles")
 
 
-COMMANDS = [import_profiles, evaluate_classifiers, train_classifier, label_profiles]
+COMMANDS = [
+    import_profiles,
+    evaluate_classifiers,
+    compare_features,
+    train_classifier,
+    label_profiles,
+]

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from swipebeat.models import experiments
 from swipebeat.models.classifier import FOREST, Learner, WordClassifier, store_words
+from swipebeat.models.experiments import FEATURE_SETS, FeatureSet
 from swipebeat.operators import social
 from swipebeat.operators.columns import project_rename
 from swipebeat.operators.metrics import quality_report
@@ -63,6 +64,8 @@ def evaluate_classifiers(
     path: str,
     output: str,
     learners: Mapping[str, Learner] = experiments.LEARNERS,
+    chosen: FeatureSet = FeatureSet(),
+    multiline: bool = True,
 ) -> DataFrame:
     """Train each learner on one split of the CSV delivery at ``path`` and return their quality.
 
@@ -71,19 +74,34 @@ def evaluate_classifiers(
     profiles, trees, quality = (
         SnapshotTable(spark, f"{output}/{name}") for name in ("profiles", "trees", "quality")
     )
-    import_profiles(profiles, path, multiline=True)
-    words = social.explode_words(keep_confident_profiles(profiles.read()))
+    import_profiles(profiles, path, multiline)
+    confident = keep_confident_profiles(profiles.read())
+    words = social.explode_words(confident, chosen.text, chosen.features)
     split_words = experiments.split_by_profile(words)
-    classifiers = experiments.train_classifiers(split_words, learners)
+    classifiers = experiments.train_classifiers(split_words, learners, chosen.features)
     outcomes, _ = concurrently(
         spark,
         lambda: experiments.count_outcomes(split_words, classifiers),
-        lambda: trees.replace(experiments.tree_report(spark, classifiers)),
+        lambda: trees.replace(experiments.tree_report(classifiers)),
     )
     quality.replace(quality_report(outcomes, ["model", "split_name"], social.LABELS))
     return quality.read()
 
 
+def compare_features(
+    spark: SparkSession,
+    path: str,
+    output: str,
+    feature_sets: Mapping[str, FeatureSet] = FEATURE_SETS,
+) -> DataFrame:
+    """Train a tree per feature set on a CSV delivery; replace and return the table ``features``."""
+    profiles = SnapshotTable(spark, f"{output}/profiles")
+    import_profiles(profiles, path, multiline=True)
+    table = SnapshotTable(spark, f"{output}/features")
+    table.replace(experiments.compare_feature_sets(profiles.read(), feature_sets))
+    return table.read()
+
+
 def train_and_save(profiles: DataFrame, model_path: str, learner: Learner = FOREST) -> None:
     """Train on all confidently labelled profiles and save the model to a new folder."""
     WordClassifier.fit(store_words(social.labelled_words(profiles)), learner).save(model_path)

@@ -1,6 +1,6 @@
-"""Decision trees and random forests that label a word row from its word and colours."""
+"""Decision trees and random forests that label a word row from its categorical features."""
 
-import re
+from collections.abc import Sequence
 from dataclasses import asdict, dataclass
 
 from pyspark.ml.classification import (
@@ -14,29 +14,30 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from swipebeat.models.training import fit_trees, in_fixed_order, nominal
-from swipebeat.models.word_encoding import FEATURES, MAX_CATEGORIES, WordEncoding
-from swipebeat.operators.social import WORD_KEY
-from swipebeat.scratch import materialize
+from swipebeat.models.word_encoding import MAX_CATEGORIES, WordEncoding
+from swipebeat.operators.social import FEATURES, WORD_KEY, draw
+from swipebeat.scratch import materialize, scratch_folder
 from swipebeat.sources import files
 
-_SHARE_BINS = 128
+MAX_BINS = MAX_CATEGORIES + 2
+
+_RULES = "tree_no int, depth int, nodes int, node_no int, rule string"
 
 
 @dataclass(frozen=True)
 class Learner:
     """How to grow a single tree, or a forest if ``trees`` is above 1.
 
-    Words and colours have no order of their own, so a tree must find one before it can split them.
-    By default they are ordered once, by each label's share of their training rows. With
-    ``order_per_node`` Spark ML orders them anew at every node, which takes time quadratic in the
-    number of categories and is practical only for small vocabularies or shallow trees.
+    Features are unordered categories, each in a bin of its own. Spark ML holds a model in one JVM,
+    and deep trees grow with the rows. ``sample_rows``, which is off by default, bounds that by
+    training on a repeatable sample of about that many rows.
     """
 
     max_depth: int
     trees: int = 1
     min_leaf_rows: int = 1
     seed: int = 0
-    order_per_node: bool = False
+    sample_rows: int | None = None
 
     def estimator(self) -> DecisionTreeClassifier | RandomForestClassifier:
         """The Spark ML estimator with these settings."""
@@ -45,7 +46,7 @@ class Learner:
             "predictionCol": "prediction_ind",
             "probabilityCol": "probabilities",
             "maxDepth": self.max_depth,
-            "maxBins": MAX_CATEGORIES + 2 if self.order_per_node else _SHARE_BINS,
+            "maxBins": MAX_BINS,
             "minInfoGain": 0.0,
             "minInstancesPerNode": self.min_leaf_rows,
             "cacheNodeIds": True,
@@ -55,10 +56,6 @@ class Learner:
             return DecisionTreeClassifier(**settings)
         return RandomForestClassifier(numTrees=self.trees, **settings)
 
-    def encode(self, encoding: WordEncoding, words: DataFrame) -> DataFrame:
-        """Add the ``features`` that this learner works on."""
-        return encoding.as_indexes(words) if self.order_per_node else encoding.as_shares(words)
-
 
 TREE = Learner(max_depth=20)
 FOREST = Learner(max_depth=25, trees=20)
@@ -79,16 +76,23 @@ class WordClassifier:
 
     @classmethod
     def fit(
-        cls, train: DataFrame, learner: Learner, encoding: WordEncoding | None = None
+        cls, train: DataFrame, learner: Learner, features: Sequence[str] = FEATURES
+    ) -> "WordClassifier":
+        """Train on the columns ``features`` of stored word rows."""
+        return cls.fit_encoded(train, learner, WordEncoding.fit(train, features))
+
+    @classmethod
+    def fit_encoded(
+        cls, train: DataFrame, learner: Learner, encoding: WordEncoding
     ) -> "WordClassifier":
-        """Train on stored word rows. Models of the same rows can share their ``encoding``."""
-        encoding = encoding or WordEncoding.fit(train)
+        """Train with an encoding that several models of the same rows share."""
         if not encoding.labels:
             return cls(learner, encoding, None)
+        if learner.sample_rows:
+            train = train.where(draw(WORD_KEY, learner.seed) < learner.sample_rows / train.count())
         label_index = F.array_position(F.lit(encoding.labels), F.col("label")) - 1
         # Ordering comes after encoding, because Spark drops a sort that feeds a join.
-        rows = in_fixed_order(learner.encode(encoding, train), WORD_KEY)
-        rows = rows.withColumn("label_ind", label_index)
+        rows = in_fixed_order(encoding.encode(train), WORD_KEY).withColumn("label_ind", label_index)
         rows = rows.select(nominal("label_ind", len(encoding.labels)), "features")
         return cls(learner, encoding, fit_trees(learner.estimator(), rows))
 
@@ -96,27 +100,59 @@ class WordClassifier:
         """Add the most probable label as ``prediction``, and its ``probability``."""
         scored, label, probability = words, F.lit(None).cast("string"), F.lit(None).cast("double")
         if self.model is not None:
-            scored = self.model.transform(self.learner.encode(self.encoding, words))
+            scored = self.model.transform(self.encoding.encode(words))
             label = F.get(F.lit(self.encoding.labels), F.col("prediction_ind").cast("int"))
             probability = F.array_max(vector_to_array("probabilities"))
         return scored.select(
             *words.columns, label.alias("prediction"), probability.alias("probability")
         )
 
-    def describe_trees(self) -> list[tuple[int, int, str]]:
-        """The depth, number of nodes and readable rules of each tree."""
+    def rules(self) -> DataFrame:
+        """The readable ``rule`` of each node, from root 0, with its tree's depth and node count.
+
+        They are worked out from the saved model's table of nodes, which can be large.
+        """
+        spark = self.encoding.categories.sparkSession
         if self.model is None:
-            return []
-        trees = [self.model] if self.learner.trees == 1 else self.model.trees
-        categories = self.encoding.category_names() if self.learner.order_per_node else {}
-        return [(tree.depth, tree.numNodes, self._rules(tree, categories)) for tree in trees]
+            return spark.createDataFrame([], _RULES)
+        path = f"{scratch_folder(spark, 'trees')}/model"
+        self.model.save(path)
+        nodes = spark.read.parquet(f"{path}/data")
+        if self.learner.trees == 1:
+            trees, nodes = [self.model], nodes.withColumn("treeID", F.lit(0))
+        else:
+            trees, nodes = self.model.trees, nodes.select("treeID", "nodeData.*")
+
+        going_left = F.transform(
+            F.sort_array(F.col("split.leftCategoriesOrThreshold").cast("array<int>")),
+            lambda index: F.coalesce(F.quote(F.get("names", index)), F.lit("other")),
+        )
+        split = F.format_string(
+            "if %s in {%s} go to node %d, else to node %d",
+            *("feature", F.array_join(going_left, ", "), "leftChild", "rightChild"),
+        )
+        label = F.lit(self.encoding.labels)[F.col("prediction").cast("int")]
+        rule = F.when(F.col("leftChild") < 0, F.concat(F.lit("predict "), label)).otherwise(split)
+        names = F.broadcast(self.encoding.category_names())
+        feature = F.get(F.lit(list(self.encoding.sizes)), F.col("split.featureIndex"))
+        return (
+            nodes.withColumn("feature", feature)
+            .join(names, "feature", "left")
+            .select(
+                F.col("treeID").alias("tree_no"),
+                F.lit([tree.depth for tree in trees])[F.col("treeID")].alias("depth"),
+                F.lit([tree.numNodes for tree in trees])[F.col("treeID")].alias("nodes"),
+                F.col("id").alias("node_no"),
+                rule.alias("rule"),
+            )
+        )
 
     def importances(self) -> dict[str, float]:
         """Each feature's share of the impurity that the model's splits remove."""
         if self.model is None:
             return {}
-        by_feature = self.model.featureImportances.toArray().reshape(len(FEATURES), -1)
-        return dict(zip(FEATURES, by_feature.sum(axis=1).tolist(), strict=True))
+        shares = self.model.featureImportances.toArray().tolist()
+        return dict(zip(self.encoding.sizes, shares, strict=True))
 
     def save(self, path: str) -> None:
         """Write the model and its encoding to a new folder."""
@@ -127,7 +163,7 @@ class WordClassifier:
         summary = {
             "learner": asdict(self.learner),
             "labels": self.encoding.labels,
-            "other": self.encoding.other,
+            "sizes": self.encoding.sizes,
         }
         files.create_json(categories.sparkSession, f"{path}/model.json", summary)
 
@@ -137,26 +173,9 @@ class WordClassifier:
         summary = files.read_json(spark, f"{path}/model.json")
         learner = Learner(**summary["learner"])
         categories = spark.read.parquet(f"{path}/categories")
-        encoding = WordEncoding(summary["labels"], categories, summary["other"])
+        encoding = WordEncoding(summary["labels"], categories, summary["sizes"])
         if not encoding.labels:
             return cls(learner, encoding, None)
         single = learner.trees == 1
         kind = DecisionTreeClassificationModel if single else RandomForestClassificationModel
         return cls(learner, encoding, kind.load(f"{path}/trees"))
-
-    def _rules(
-        self, tree: DecisionTreeClassificationModel, categories: dict[tuple[str, int], str]
-    ) -> str:
-        """Spark's description of a tree, with names in place of all indexes."""
-        features = FEATURES if self.learner.order_per_node else self.encoding.share_names()
-
-        def name_categories(match: re.Match) -> str:
-            feature, test, indexes = match.groups()
-            keys = [(feature, int(float(index))) for index in indexes.split(",")]
-            names = [repr(categories[key]) if key in categories else "other" for key in keys]
-            return f"{feature} {test} {{{', '.join(names)}}}"
-
-        text = tree.toDebugString.partition("\n")[2]
-        text = re.sub(r"feature (\d+)", lambda match: features[int(match[1])], text)
-        text = re.sub(r"(?<=Predict: )(\d+)\.0", lambda m: self.encoding.labels[int(m[1])], text)
-        return re.sub(r"(?<=\()(\w+) (not in|in) \{(.*)\}", name_categories, text)

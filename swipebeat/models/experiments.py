@@ -1,17 +1,28 @@
 """Training several classifiers on word rows and comparing them."""
 
 from collections.abc import Mapping, Sequence
-from dataclasses import replace
+from dataclasses import dataclass, replace
 from functools import partial, reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from swipebeat.models.classifier import FOREST, TREE, Learner, WordClassifier, store_words
 from swipebeat.models.training import run_fits
 from swipebeat.models.word_encoding import WordEncoding
 from swipebeat.operators.metrics import confusion_counts
-from swipebeat.operators.social import SPLIT_SEED, TEST, TRAIN, WORD_KEY, draw, train_test_split
+from swipebeat.operators.social import (
+    COLOURS,
+    FEATURES,
+    POST,
+    SPLIT_SEED,
+    TEST,
+    TRAIN,
+    WORD_KEY,
+    draw,
+    labelled_words,
+    train_test_split,
+)
 from swipebeat.scratch import materialize
 from swipebeat.session import concurrently
 
@@ -20,18 +31,35 @@ TUNED_DEPTHS = (5, 10, 15, 20)
 SPLIT_UNITS = {"profile": ("profile_id",), "word_row": WORD_KEY}
 
 
+@dataclass(frozen=True)
+class FeatureSet:
+    """The columns that a classifier learns from; ``word`` stands for the words of ``text``."""
+
+    features: tuple[str, ...] = FEATURES
+    text: str = POST
+
+
+FEATURE_SETS = {
+    "words": FeatureSet(("word",)),
+    "colours": FeatureSet(tuple(COLOURS)),
+    "words_colours": FeatureSet(),
+    "with_place": FeatureSet((*FEATURES, "tweet_location", "user_timezone")),
+    "description": FeatureSet(text="description"),
+}
+
+
 def split_by_profile(words: DataFrame) -> DataFrame:
     """Word rows with their profile's ``split_name``, stored for training."""
     return store_words(train_test_split(words))
 
 
 def train_classifiers(
-    split_words: DataFrame, learners: Mapping[str, Learner]
+    split_words: DataFrame, learners: Mapping[str, Learner], features: Sequence[str] = FEATURES
 ) -> dict[str, WordClassifier]:
     """Train each learner on the training side of stored word rows, with one shared encoding."""
     train = split_words.where(F.col("split_name") == TRAIN)
-    encoding = WordEncoding.fit(train)
-    fits = [partial(WordClassifier.fit, train, learner, encoding) for learner in learners.values()]
+    encoding = WordEncoding.fit(train, features)
+    fits = [partial(WordClassifier.fit_encoded, train, one, encoding) for one in learners.values()]
     return dict(zip(learners, run_fits(train, fits), strict=True))
 
 
@@ -49,15 +77,10 @@ def count_outcomes(split_words: DataFrame, classifiers: Mapping[str, WordClassif
     return _union(concurrently(split_words.sparkSession, *jobs))
 
 
-def tree_report(spark: SparkSession, classifiers: Mapping[str, WordClassifier]) -> DataFrame:
-    """One row for each tree of each model, with its depth, size and rules."""
-    rows = [
-        (name, number, *tree)
-        for name, classifier in classifiers.items()
-        for number, tree in enumerate(classifier.describe_trees())
-    ]
-    schema = "model string, tree_no int, depth int, nodes int, rules string"
-    return spark.createDataFrame(rows, schema)
+def tree_report(classifiers: Mapping[str, WordClassifier]) -> DataFrame:
+    """One row for each node of each tree of each ``model``, with its rule and its tree's size."""
+    rules = {name: classifier.rules() for name, classifier in classifiers.items()}
+    return _union([nodes.select(F.lit(name).alias("model"), "*") for name, nodes in rules.items()])
 
 
 def tune_depth(
@@ -112,6 +135,22 @@ def compare_split_units(words: DataFrame, seed: int = SPLIT_SEED) -> DataFrame:
     return _union(run_fits(words, [partial(measure, unit) for unit in SPLIT_UNITS]))
 
 
+def compare_feature_sets(
+    profiles: DataFrame, feature_sets: Mapping[str, FeatureSet] = FEATURE_SETS
+) -> DataFrame:
+    """A tree's accuracy with each ``feature_set``, all on the same split of the profiles."""
+
+    def measure(name: str) -> DataFrame:
+        chosen = feature_sets[name]
+        split = split_by_profile(labelled_words(profiles, chosen.text, chosen.features))
+        outcomes = count_outcomes(split, train_classifiers(split, {"tree": TREE}, chosen.features))
+        total = (F.col("train_rows") + F.col("test_rows")).alias("total_rows")
+        measured = outcomes.agg(*_accuracies(F.lit(True)))
+        return measured.select(F.lit(name).alias("feature_set"), total, "*")
+
+    return _union(run_fits(profiles, [partial(measure, name) for name in feature_sets]))
+
+
 def _accuracies(counted: Column) -> list[Column]:
     """Aggregates of the ``counted`` outcomes: rows and accuracy of training and of test."""
 

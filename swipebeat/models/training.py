@@ -10,8 +10,11 @@ from pyspark.sql import functions as F
 
 from swipebeat.session import concurrently
 
-_MIN_ROWS_PER_TASK = 1_000
-_MAX_ROWS_PER_TASK = 2_000_000
+# How training rows are cut into tasks. A model depends on this, so it must not follow the machine.
+TRAINING_TASKS = 8
+ROWS_PER_TASK = 250_000
+
+_MIN_ROWS_PER_TASK = 500
 _FEW_ROWS_PER_CORE = 500_000
 
 
@@ -26,15 +29,20 @@ def nominal(name: str, categories: int) -> Column:
     return F.col(name).cast("double").alias(name, metadata=metadata)
 
 
-def in_fixed_order(df: DataFrame, keys: Sequence[str]) -> DataFrame:
+def in_fixed_order(
+    df: DataFrame,
+    keys: Sequence[str],
+    tasks: int = TRAINING_TASKS,
+    rows_per_task: int = ROWS_PER_TASK,
+) -> DataFrame:
     """Spread stored rows over the cluster, in an order that depends only on their unique ``keys``.
 
-    Learners draw their random numbers by position, so a fixed order makes a seed repeatable and a
-    recomputed partition identical to the lost one. They also run a job per iteration, which Spark
-    does not adapt to the data, so the number of tasks is chosen here from the number of rows.
+    Learners draw their random numbers by position, so a fixed order makes a seed give the same
+    model on any cluster, and a recomputed partition identical to the lost one. There are ``tasks``
+    partitions, fewer for very few rows, and more where one would exceed ``rows_per_task``.
     """
-    rows, cores = df.count(), df.sparkSession.sparkContext.defaultParallelism
-    tasks = max(1, min(cores, rows // _MIN_ROWS_PER_TASK), rows // _MAX_ROWS_PER_TASK)
+    rows = df.count()
+    tasks = max(min(tasks, rows // _MIN_ROWS_PER_TASK), rows // rows_per_task + 1)
     return df.repartition(tasks, *keys).sortWithinPartitions(*keys)
 
 

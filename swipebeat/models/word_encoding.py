@@ -1,5 +1,6 @@
 """Turning word rows into feature vectors for tree learners."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -8,15 +9,13 @@ from pyspark.sql import functions as F
 from swipebeat.models.training import assemble_features, nominal
 from swipebeat.operators.categories import (
     apply_index,
-    category_counts,
+    dictionary_sizes,
     index_to_string,
-    rank_categories,
     string_index,
 )
-from swipebeat.operators.social import COLOURS
+from swipebeat.operators.social import FEATURES
 from swipebeat.scratch import materialize
 
-FEATURES = ["word", *COLOURS]
 INDEXES = {"word": "word_ind", "sidebar_color": "sbcolor_ind", "link_color": "lnkcolor_ind"}
 
 # With one more category for all other values, a feature stays below a tree's 3,000 bins. The same
@@ -41,72 +40,41 @@ def word_features(words: DataFrame, max_categories: int = MAX_CATEGORIES) -> Dat
 
 @dataclass(frozen=True)
 class WordEncoding:
-    """What training rows say about each category of word and colour.
+    """The categories that training rows give each feature.
 
     Attributes:
         labels: The labels seen, most frequent first.
-        categories: Per ``feature``, its most frequent values with their ``category_index`` and the
-            number of ``rows`` that each label has among them.
-        other: Per feature, the index and the rows per label of all remaining values, null included.
+        categories: Per ``feature``, its most frequent values with their ``category_index``.
+        sizes: Each feature's number of those. It is also the index of any other value, or null.
     """
 
     labels: list[str]
     categories: DataFrame
-    other: dict[str, tuple[int, list[int]]]
+    sizes: dict[str, int]
 
     @classmethod
-    def fit(cls, train: DataFrame, max_categories: int = MAX_CATEGORIES) -> "WordEncoding":
-        """Learn the encoding from stored word rows."""
+    def fit(
+        cls,
+        train: DataFrame,
+        features: Sequence[str] = FEATURES,
+        max_categories: int = MAX_CATEGORIES,
+    ) -> "WordEncoding":
+        """Learn the encoding of the columns ``features`` from stored word rows."""
         totals = train.groupBy("label").count().collect()
         totals.sort(key=lambda total: (-total["count"], total["label"]))
-        labels = [label for label, _ in totals]
-        rows = F.array(*(F.count_if(F.col("label") == label) for label in labels))
-        counts = category_counts(train, FEATURES, rows=rows.cast("array<bigint>"))
-        categories = materialize(rank_categories(counts, max_categories))
-        sums = F.array(*(F.sum(F.col("rows")[i]) for i in range(len(labels))))
-        other = {feature: (0, [count for _, count in totals]) for feature in FEATURES}
-        for feature, size, kept in categories.groupBy("feature").agg(F.count("*"), sums).collect():
-            other[feature] = (size, [a - b for a, b in zip(other[feature][1], kept, strict=True)])
-        return cls(labels, categories, other)
-
-    def category_names(self) -> dict[tuple[str, int], str]:
-        """The value behind each feature and index."""
-        entries = self.categories.select("feature", "category_index", "category").collect()
-        return {(feature, index): value for feature, index, value in entries}
-
-    def share_names(self) -> list[str]:
-        """Readable names of the features that ``as_shares`` makes."""
-        return [f"{label} share of {feature}" for feature in FEATURES for label in self.labels]
-
-    def as_shares(self, words: DataFrame) -> DataFrame:
-        """Add ``features``: for the word and each colour, how its training rows divide by label.
-
-        A threshold on such a share picks a set of categories, however they are spelled or numbered.
-        One imagined row per label keeps rare categories away from the extremes.
-        """
-        places = range(len(self.labels))
-        shares = {}
-        for feature in FEATURES:
-            rows = [F.col(f"{feature}_rows")[place] + 1 for place in places]
-            shares |= {f"{feature}_share{place}": rows[place] / sum(rows) for place in places}
-        vectors = assemble_features(self._look_up(words).withColumns(shares), list(shares))
+        categories = materialize(string_index(train, features, keep=max_categories))
+        sizes = dict.fromkeys(features, 0) | dictionary_sizes(categories)
+        return cls([label for label, _ in totals], categories, sizes)
+
+    def category_names(self) -> DataFrame:
+        """Per ``feature``, the ``names`` of its categories in the order of their indexes."""
+        in_order = F.sort_array(F.collect_list(F.struct("category_index", "category")))
+        return self.categories.groupBy("feature").agg(in_order["category"].alias("names"))
+
+    def encode(self, words: DataFrame) -> DataFrame:
+        """Add ``features``: the category indexes, marked as unordered."""
+        outputs = {feature: f"{feature}_ind" for feature in self.sizes}
+        indexed = apply_index(words, F.broadcast(self.categories), outputs, other=self.sizes)
+        marked = [nominal(outputs[feature], size + 1) for feature, size in self.sizes.items()]
+        vectors = assemble_features(indexed.select(*words.columns, *marked), list(outputs.values()))
         return vectors.select(*words.columns, "features")
-
-    def as_indexes(self, words: DataFrame) -> DataFrame:
-        """Add ``features``: the three category indexes, marked as unordered."""
-        marked = [nominal(INDEXES[feature], self.other[feature][0] + 1) for feature in FEATURES]
-        indexed = self._look_up(words).select(*words.columns, *marked)
-        return assemble_features(indexed, list(INDEXES.values())).select(*words.columns, "features")
-
-    def _look_up(self, words: DataFrame) -> DataFrame:
-        for feature in FEATURES:
-            other_index, other_rows = self.other[feature]
-            entries = self.categories.where(F.col("feature") == feature).select(
-                F.col("category").alias(feature), "category_index", "rows"
-            )
-            words = words.join(F.broadcast(entries), feature, "left").select(
-                *words.columns,
-                F.coalesce("category_index", F.lit(other_index)).alias(INDEXES[feature]),
-                F.coalesce("rows", F.lit(other_rows)).alias(f"{feature}_rows"),
-            )
-        return words

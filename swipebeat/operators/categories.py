@@ -12,21 +12,20 @@ from pyspark.sql import functions as F
 
 from swipebeat.operators.ranking import number_rows, top_per_group
 
+BROADCAST_CATEGORIES = 100_000
 
-def category_counts(
-    df: DataFrame, features: Sequence[str], weight: str | None = None, **measures: Column
-) -> DataFrame:
-    """How often each non-null value of each of ``features`` occurs, with further ``measures``."""
+
+def category_counts(df: DataFrame, features: Sequence[str], weight: str | None = None) -> DataFrame:
+    """How often each non-null value of each of ``features`` occurs."""
     values = [
         F.struct(F.lit(name).alias("feature"), F.col(name).cast("string").alias("category"))
         for name in features
     ]
-    measures = {"occurrences": F.sum(weight) if weight else F.count("*"), **measures}
     return (
         df.select("*", F.inline(F.array(*values)))
         .where(F.col("category").isNotNull())
         .groupBy("feature", "category")
-        .agg(*(measure.alias(name) for name, measure in measures.items()))
+        .agg((F.sum(weight) if weight else F.count("*")).alias("occurrences"))
     )
 
 
@@ -72,6 +71,29 @@ def apply_index(
     return df
 
 
+def apply_large_index(
+    df: DataFrame, entries: DataFrame, size: int, feature: str, output: str
+) -> DataFrame:
+    """Add the index of one feature from its ``size`` entries; any other value gets ``size``.
+
+    The most frequent ``BROADCAST_CATEGORIES`` are looked up by broadcast. Rows are shuffled only if
+    there are more, and never by a frequent value.
+    """
+    category, index = F.col(feature).cast("string"), F.col("category_index")
+
+    def look_up(rows: DataFrame, key: Column, among: DataFrame) -> DataFrame:
+        found = rows.join(among, key == F.col("category"), "left")
+        return found.select(*df.columns, F.coalesce(output, index).alias(output))
+
+    frequent = F.broadcast(entries.where(index < BROADCAST_CATEGORIES))
+    rows = look_up(df.withColumn(output, F.lit(None)), category, frequent)
+    if size > BROADCAST_CATEGORIES:
+        # Rows that have their index go anywhere; whatever else they may match is ignored.
+        anywhere = F.xxhash64(*df.columns).cast("string")
+        rows = look_up(rows, F.when(F.isnull(output), category).otherwise(anywhere), entries)
+    return rows.withColumn(output, F.coalesce(output, F.lit(size)))
+
+
 def index_to_string(
     df: DataFrame, dictionary: DataFrame, feature: str, index: str, output: str
 ) -> DataFrame:

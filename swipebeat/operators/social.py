@@ -11,6 +11,8 @@ from swipebeat.operators.ranking import top_per_group
 LABELS = ("brand", "female", "male")
 WORD_KEY = ("profile_id", "word_no")
 COLOURS = ["sidebar_color", "link_color"]
+FEATURES = ("word", *COLOURS)
+POST = "tweet_text"
 TRAIN, TEST = "train", "test"
 TRAIN_SHARE = 0.7
 SPLIT_SEED = 46
@@ -27,21 +29,25 @@ def filter_confident_labels(profiles: DataFrame, labels: Sequence[str] = LABELS)
     return profiles.where(is_confident(labels))
 
 
-def explode_words(profiles: DataFrame) -> DataFrame:
-    """One row per word of each post, stop words aside, with the profile's label and colours."""
-    words = F.posexplode(remove_stop_words(tokenize(F.col("tweet_text")))).alias("offset", "word")
+def explode_words(
+    profiles: DataFrame, text: str = POST, features: Sequence[str] = FEATURES
+) -> DataFrame:
+    """One row per word of ``text``, stop words aside, with the profile's label and ``features``."""
+    words = F.posexplode(remove_stop_words(tokenize(F.col(text)))).alias("offset", "word")
     return profiles.select("*", words).select(
         "profile_id",
         (F.col("offset") + 1).alias("word_no"),
         "word",
         F.col("gender").alias("label"),
-        *COLOURS,
+        *(name for name in features if name != "word"),
     )
 
 
-def labelled_words(profiles: DataFrame) -> DataFrame:
+def labelled_words(
+    profiles: DataFrame, text: str = POST, features: Sequence[str] = FEATURES
+) -> DataFrame:
     """The word rows of the confidently labelled profiles."""
-    return explode_words(filter_confident_labels(profiles))
+    return explode_words(filter_confident_labels(profiles), text, features)
 
 
 def draw(keys: Sequence[str], seed: int = SPLIT_SEED) -> Column:

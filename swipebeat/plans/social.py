@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from swipebeat.jobs import social as social_jobs
 from swipebeat.models import experiments
 from swipebeat.models.classifier import FOREST, TREE, Learner, WordClassifier
-from swipebeat.models.word_encoding import FEATURES, INDEXES, word_features
+from swipebeat.models.word_encoding import INDEXES, word_features
 from swipebeat.operators import metrics, social
 from swipebeat.operators.categories import string_index
 from swipebeat.scratch import scratch_folder
@@ -26,7 +26,7 @@ def profile_words(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def profile_category_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dictionaries that number labels, words and colours, most frequent first."""
-    return string_index(profile_words(spark, data_dir), ["label", *FEATURES])
+    return string_index(profile_words(spark, data_dir), ["label", *social.FEATURES])
 
 
 def profile_word_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -80,9 +80,9 @@ def profile_forest_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def tree_rules_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The depth, size and readable rules of the decision tree and of each tree of the forest."""
+    """The rule of each node of the tree and of the forest's trees, with their depth and size."""
     classifiers = experiments.train_classifiers(_split_words(spark, data_dir), experiments.LEARNERS)
-    return experiments.tree_report(spark, classifiers)
+    return experiments.tree_report(classifiers)
 
 
 def classifier_feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -110,6 +110,11 @@ def split_leakage_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     return experiments.compare_split_units(profile_words(spark, data_dir))
 
 
+def classifier_feature_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether words, colours, place or self-description let a decision tree predict best."""
+    return experiments.compare_feature_sets(_profiles(spark, data_dir))
+
+
 def _profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return raw_table(spark, data_dir, "social_profiles")
 

@@ -5,6 +5,7 @@ from collections import Counter, defaultdict
 from dataclasses import replace
 
 import pytest
+from pyspark import SparkContext
 from pyspark.ml.evaluation import MulticlassClassificationEvaluator
 from pyspark.sql import functions as F
 
@@ -54,40 +55,47 @@ def test_rare_and_null_values_count_as_other(spark):
         ([0, 0, 2], "brand"),
         ([0, 0, 2], "male"),
     ]
-    other = WordEncoding.fit(word_rows(spark, *rows), max_categories=2).other
-    assert other == {"word": (2, [1, 0]), "sidebar_color": (1, [1, 0]), "link_color": (0, [3, 1])}
+    encoding = WordEncoding.fit(word_rows(spark, *rows), max_categories=2)
+    assert encoding.sizes == {"word": 2, "sidebar_color": 1, "link_color": 0}
 
 
-@pytest.mark.parametrize(
-    ("learner", "rule"),
-    [
-        (TREE, "share of word <="),
-        (FOREST, "share of word <="),
-        (replace(TREE, order_per_node=True), "word in {'w"),
-    ],
-)
-def test_learners_find_labels_scattered_over_the_vocabulary(spark, tmp_path, learner, rule):
+def test_words_with_equal_label_counts_are_told_apart(spark):
+    rows = [("a", "male", "x"), ("a", "female", "y"), ("b", "female", "x"), ("b", "male", "z")]
+    train = word_rows(spark, *rows * 6)
+    classifier = WordClassifier.fit(train, TREE)
+    assert (classifier.model.numFeatures, classifier.model.getMaxBins()) == (3, 3000)
+    assert classifier.predict(train).where("prediction = label").count() == 24
+
+
+@pytest.mark.parametrize("learner", [TREE, FOREST, replace(TREE, sample_rows=45)])
+def test_learners_find_labels_scattered_over_the_vocabulary(spark, tmp_path, learner):
     train = word_rows(spark, *[(f"w{n}", LABELS[n * n % 7 % 3], "x") for n in range(9)] * 6)
     WordClassifier.fit(train, learner).save(str(tmp_path))
     classifier = WordClassifier.load(spark, str(tmp_path))
     assert classifier.predict(train).where("prediction = label").count() == train.count()
     assert classifier.predict(word_rows(spark, ("unseen", None, None))).first().prediction in LABELS
-    rules = "".join(tree[2] for tree in classifier.describe_trees())
-    assert rule in rules
-    assert "Predict: female" in rules
+    rules = [row.rule for row in classifier.rules().collect()]
+    assert any(rule.startswith("if word in {'w") for rule in rules)
+    assert "predict female" in rules
     assert classifier.importances() == pytest.approx(
         {"word": 1, "sidebar_color": 0, "link_color": 0}
     )
 
 
-def test_a_forest_depends_neither_on_the_test_rows_nor_on_the_order_of_rows(spark, small_dir):
-    def learned(words):
-        classifiers = train_classifiers(split_by_profile(words), {"forest": FOREST})
-        return classifiers["forest"].describe_trees()
+def test_a_forest_depends_neither_on_test_rows_nor_on_order_nor_on_the_machine(
+    spark, small_dir, configured, monkeypatch
+):
+    def learned(words, cores):
+        monkeypatch.setattr(SparkContext, "defaultParallelism", cores)
+        configured({"spark.sql.shuffle.partitions": str(cores)})
+        learners = {"forest": replace(FOREST, max_depth=6)}
+        return rows_of(train_classifiers(split_by_profile(words), learners)["forest"].rules())
 
     words = social.profile_words(spark, small_dir)
+    words = words.withColumn("word_no", F.explode(F.expr("sequence(8 * word_no, 8 * word_no + 7)")))
     training_side = train_test_split(words).where("split_name = 'train'")
-    assert learned(words) == learned(training_side.repartition(3, "word"))
+    assert training_side.count() > 4000
+    assert learned(words, cores=2) == learned(training_side.repartition(3, "word"), cores=4)
 
 
 def test_one_label_or_none_to_learn_from(spark):
@@ -115,15 +123,32 @@ def test_predictions_cover_all_words_and_hold_up_on_unseen_profiles(
         assert (row.word, row.label, row.split_name) == (word, label, sides[profile_id])
         by_features[word, *colours].add(row.prediction)
         correct[row.split_name].append(row.prediction == label)
+        assert 1 / 3 <= row.asDict().get("probability", 1) <= 1
     assert not rows
     assert all(len(predictions) == 1 for predictions in by_features.values())
     assert all(sum(correct[side]) > 0.6 * len(correct[side]) for side in ("train", "test"))
 
 
 def test_rules_are_reported_for_the_tree_and_each_tree_of_the_forest(spark, small_dir):
-    trees = social.tree_rules_report(spark, small_dir).collect()
-    assert Counter(tree.model for tree in trees) == {"tree": 1, "forest": 20}
-    assert all(tree.nodes == 2 * tree.rules.count("Predict: ") - 1 for tree in trees)
+    trees = defaultdict(list)
+    for node in social.tree_rules_report(spark, small_dir).collect():
+        trees[node.model, node.tree_no, node.nodes].append(node)
+    assert Counter(model for model, *_ in trees) == {"tree": 1, "forest": 20}
+    for (*_, size), nodes in trees.items():
+        assert sorted(node.node_no for node in nodes) == list(range(size))
+        assert size == 2 * sum(node.rule.startswith("predict ") for node in nodes) - 1
+    tested = {node.rule.split()[1] for nodes in trees.values() for node in nodes}
+    assert tested == {"word", "sidebar_color", "link_color", *LABELS}
+
+
+def test_feature_sets_share_their_split_and_all_predict(spark, medium_dir, words):
+    comparison = social.classifier_feature_comparison(spark, medium_dir)
+    rows = {row.feature_set: row for row in comparison.collect()}
+    assert set(rows) == {"words", "colours", "words_colours", "with_place", "description"}
+    assert all(min(row.train_accuracy, row.test_accuracy) >= 0.45 for row in rows.values())
+    assert rows.pop("description").total_rows != len(words)
+    ((total, train, test),) = {row[1:4] for row in rows.values()}
+    assert total == train + test == len(words)
 
 
 def test_words_and_both_colours_all_matter_to_the_tree(spark, medium_dir):
