@@ -1,12 +1,21 @@
 """Notification campaigns: load the listening data, form cohorts, measure and export."""
 
-from dataclasses import dataclass
+from collections.abc import Sequence
+from dataclasses import dataclass, field
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from swipebeat.functions.dates import midnight_seconds
-from swipebeat.models.cohorts import COHORTS, SEED, SWEPT_COUNTS, CohortModel, kmeans_sweep
+from swipebeat.models.cohorts import (
+    COHORTS,
+    PLAY_FEATURES,
+    SEED,
+    SWEPT_COUNTS,
+    CohortModel,
+    kmeans_sweep,
+)
 from swipebeat.operators.audiences import Targeting, audience_ids
 from swipebeat.operators.clickthrough import (
     ctr_by_audience,
@@ -14,6 +23,7 @@ from swipebeat.operators.clickthrough import (
     top_notifications,
 )
 from swipebeat.operators.listening import ARTIST_PLAY_KEY, artist_plays, check_activity
+from swipebeat.operators.recommendations import TASTE_KEY, RecommendationPolicy, recommend_artists
 from swipebeat.operators.validation import rejected
 from swipebeat.scratch import materialize
 from swipebeat.session import concurrently
@@ -25,33 +35,49 @@ TOP_NOTIFICATIONS = 5
 
 
 @dataclass(frozen=True)
-class CampaignFiles:
-    """Where the four headerless CSV inputs lie; each is a file or a folder."""
+class ListeningFiles:
+    """Where the headerless CSV inputs lie; each is a file or a folder.
+
+    They are ``escaped`` if ``write_delimited`` made them.
+    """
 
     activity: str
     song_artists: str
+    escaped: bool = field(default=False, kw_only=True)
+
+    def scan(self, spark: SparkSession) -> tuple[DataFrame, DataFrame]:
+        """The listening activity and the song metadata, all fields as text."""
+        return (
+            self._scan(spark, self.activity, raw.ACTIVITY_FIELDS),
+            self._scan(spark, self.song_artists, raw.SONG_ARTIST_FIELDS),
+        )
+
+    def _scan(self, spark: SparkSession, path: str, fields: str) -> DataFrame:
+        return scan_csv_positional(spark.read, path, fields, escaped=self.escaped)
+
+
+@dataclass(frozen=True)
+class CampaignFiles(ListeningFiles):
+    """The listening inputs and the two about notifications."""
+
     clicks: str
     notification_artists: str
 
-
-def scan_listening(
-    spark: SparkSession, activity_path: str, song_artists_path: str
-) -> tuple[DataFrame, DataFrame]:
-    """The listening activity and the song metadata in headerless CSV, all fields as text."""
-    return (
-        scan_csv_positional(spark.read, activity_path, raw.ACTIVITY_FIELDS),
-        scan_csv_positional(spark.read, song_artists_path, raw.SONG_ARTIST_FIELDS),
-    )
+    def scan_notifications(self, spark: SparkSession) -> tuple[DataFrame, DataFrame]:
+        """The clicks and the promoted artists, all fields as text."""
+        return (
+            self._scan(spark, self.clicks, raw.CLICK_FIELDS),
+            self._scan(spark, self.notification_artists, raw.NOTIFICATION_ARTIST_FIELDS),
+        )
 
 
-def load_artist_plays(
-    spark: SparkSession, activity_path: str, song_artists_path: str, output: str
-) -> DataFrame:
+def load_artist_plays(spark: SparkSession, inputs: ListeningFiles, output: str) -> DataFrame:
     """Replace and return the table ``artist_plays``; unusable activity goes to ``quarantine``."""
-    activity, song_artists = scan_listening(spark, activity_path, song_artists_path)
+    activity, song_artists = inputs.scan(spark)
+    checked = materialize(check_activity(activity))
     date_epoch = midnight_seconds(F.col("play_date")).cast("string").alias("date_epoch")
-    plays = artist_plays(activity, song_artists).select(*ARTIST_PLAY_KEY, date_epoch, "plays")
-    unusable = rejected(check_activity(activity)).drop("play_date")
+    plays = artist_plays(checked, song_artists).select(*ARTIST_PLAY_KEY, date_epoch, "plays")
+    unusable = rejected(checked).drop("play_date")
     table = SnapshotTable(spark, f"{output}/artist_plays")
     concurrently(
         spark,
@@ -63,34 +89,36 @@ def load_artist_plays(
 
 def sweep_cohort_counts(
     spark: SparkSession,
-    activity_path: str,
-    song_artists_path: str,
+    inputs: ListeningFiles,
     output: str,
     ks: tuple[int, ...] = SWEPT_COUNTS,
     seed: int = SEED,
+    features: Sequence[str] = PLAY_FEATURES,
 ) -> DataFrame:
     """Cluster the plays for each k; replace and return the table ``sweep``."""
-    plays = load_artist_plays(spark, activity_path, song_artists_path, output)
+    plays = load_artist_plays(spark, inputs, output)
     table = SnapshotTable(spark, f"{output}/sweep")
-    return table.read(table.replace(kmeans_sweep(plays, ks, seed)))
+    return table.read(table.replace(kmeans_sweep(plays, ks, seed, features)))
 
 
 def run_campaign(
-    spark: SparkSession, inputs: CampaignFiles, output: str, k: int = COHORTS, seed: int = SEED
+    spark: SparkSession,
+    inputs: CampaignFiles,
+    output: str,
+    k: int = COHORTS,
+    seed: int = SEED,
+    features: Sequence[str] = PLAY_FEATURES,
 ) -> DataFrame:
     """Form ``k`` cohorts, target each with its top artist, and return the best notifications.
 
     The assignment is stored as the table ``assignment`` first, and everything else is worked out
     from that table, so the report and the exports always agree.
     """
-    plays = load_artist_plays(spark, inputs.activity, inputs.song_artists, output)
-    clicks = scan_csv_positional(spark.read, inputs.clicks, raw.CLICK_FIELDS)
-    promoted = scan_csv_positional(
-        spark.read, inputs.notification_artists, raw.NOTIFICATION_ARTIST_FIELDS
-    )
+    plays = load_artist_plays(spark, inputs, output)
+    clicks, promoted = inputs.scan_notifications(spark)
     assignment = SnapshotTable(spark, f"{output}/assignment")
-    model = CohortModel.fit(plays, k, seed)
-    assignment.replace(model.assign(plays).select(*ARTIST_PLAY_KEY, "plays", "cohort"))
+    _, assigned = CohortModel.fit_assign(plays.drop("date_epoch"), k, seed, features)
+    assignment.replace(assigned.drop("is_known"))
     audiences = materialize(Targeting.by_assignment(assignment.read()).audiences())
     best, _ = concurrently(
         spark,
@@ -100,6 +128,24 @@ def run_campaign(
     return best
 
 
+def publish_recommendations(
+    plays: DataFrame,
+    output: str,
+    cut_off: date,
+    policy: RecommendationPolicy = RecommendationPolicy(),
+) -> DataFrame:
+    """Replace and return the table ``recommendations``, from the stored plays before ``cut_off``.
+
+    The later plays only tell whether each pick was ``played_later``.
+    """
+    is_earlier = F.col("play_date") < cut_off
+    tastes = plays.where(is_earlier).groupBy(TASTE_KEY).agg(F.sum("plays").alias("plays"))
+    later = plays.where(~is_earlier).select(*TASTE_KEY, F.lit(True).alias("played_later"))
+    checked = recommend_artists(tastes, policy).join(later.distinct(), TASTE_KEY, "left")
+    table = SnapshotTable(plays.sparkSession, f"{output}/recommendations")
+    return table.read(table.replace(checked.fillna({"played_later": False})))
+
+
 def export_top_notifications(
     audiences: DataFrame,
     promoted: DataFrame,

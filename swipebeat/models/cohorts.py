@@ -6,6 +6,7 @@ A row of artist plays stands for ``plays`` equal points, so it is fitted once wi
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial
+from typing import Any
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.clustering import BisectingKMeans, BisectingKMeansModel, KMeans, KMeansModel
@@ -13,40 +14,59 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from swipebeat.models.training import assemble_features, in_fixed_order, run_fits
-from swipebeat.operators.categories import apply_index, dictionary_sizes, string_index
+from swipebeat.operators.categories import apply_large_index, dictionary_sizes, string_index
 from swipebeat.operators.columns import literal_rows
-from swipebeat.scratch import materialize
+from swipebeat.scratch import cached, materialize, scratch_folder
 from swipebeat.sources import files
 
 INDEXES = {"userid": "userid_ind", "artistid": "artistid_ind", "play_date": "date_ind"}
+PLAY_FEATURES = tuple(INDEXES)
 COORDINATES = list(INDEXES.values())
-CENTRES = ["user_centre", "artist_centre", "date_centre"]
+CENTRES = dict(zip(COORDINATES, ["user_centre", "artist_centre", "date_centre"], strict=True))
 COHORTS = 8
 SWEPT_COUNTS = tuple(range(2, 17, 2))
 SEED = 1
 
-_SWEEP_SCHEMA = (
-    "k int, cluster_no int, points bigint, user_centre double, artist_centre double, "
-    "date_centre double, wssse double"
-)
+_ENTRIES = "category string, category_index bigint"
 
 
 @dataclass(frozen=True)
 class PlayIndexes:
-    """Frequency ranks of users, artists and dates: the coordinates that plays are clustered by."""
+    """Frequency ranks of users, artists and dates: the coordinates that plays are clustered by.
 
-    dictionary: DataFrame
+    Each feature's dictionary is a table of its own, so that joins are planned by its real size.
+    """
+
+    dictionaries: dict[str, DataFrame]
     sizes: dict[str, int]
 
     @classmethod
     def fit(cls, plays: DataFrame) -> "PlayIndexes":
         """Rank the values in ``plays``, most played first."""
-        dictionary = materialize(string_index(plays, list(INDEXES), weight="plays"))
-        return cls(dictionary, dict.fromkeys(INDEXES, 0) | dictionary_sizes(dictionary))
+        path = f"{scratch_folder(plays.sparkSession, 'indexes')}/dictionaries"
+        dictionary = string_index(plays, PLAY_FEATURES, weight="plays")
+        dictionary.write.partitionBy("feature").parquet(path)
+        stored = plays.sparkSession.read.schema(dictionary.schema).parquet(path)
+        sizes = dict.fromkeys(INDEXES, 0) | dictionary_sizes(stored)
+        return cls.load(plays.sparkSession, path, sizes)
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str, sizes: dict[str, int]) -> "PlayIndexes":
+        """Read stored dictionaries of the given sizes."""
+        folders = {name: [f"{path}/feature={name}"] if size else [] for name, size in sizes.items()}
+        reader = spark.read.schema(_ENTRIES)
+        return cls({name: reader.parquet(*folders[name]) for name in sizes}, sizes)
+
+    def save(self, path: str) -> None:
+        """Write the dictionaries to a new folder."""
+        for name, entries in self.dictionaries.items():
+            entries.write.parquet(f"{path}/feature={name}")
 
     def index(self, plays: DataFrame) -> DataFrame:
         """Add the three indexes; a value that was not fitted gets the one after the last."""
-        return apply_index(plays, self.dictionary, INDEXES, other=self.sizes)
+        for name, entries in self.dictionaries.items():
+            plays = apply_large_index(plays, entries, self.sizes[name], name, INDEXES[name])
+        return plays
 
     def transform(self, plays: DataFrame) -> DataFrame:
         """Add the three indexes and the vector ``features`` made of them."""
@@ -60,90 +80,120 @@ class PlayIndexes:
 
 @dataclass(frozen=True)
 class CohortModel:
-    """Play indexes and the bisecting k-means over them; without fitted plays there is none."""
+    """Play indexes and a bisecting k-means over those of ``features``, if there were any plays."""
 
     indexes: PlayIndexes
     clusters: BisectingKMeansModel | None
+    features: Sequence[str] = PLAY_FEATURES
+
+    @classmethod
+    def fit(cls, plays: DataFrame, **settings: Any) -> "CohortModel":
+        """The model of ``fit_assign`` alone."""
+        return cls.fit_assign(plays, **settings)[0]
 
     @classmethod
-    def fit(cls, plays: DataFrame, k: int = COHORTS, seed: int = SEED) -> "CohortModel":
-        """Fit ``k`` cohorts to a stored table of artist plays."""
+    def fit_assign(
+        cls,
+        plays: DataFrame,
+        k: int = COHORTS,
+        seed: int = SEED,
+        features: Sequence[str] = PLAY_FEATURES,
+    ) -> tuple["CohortModel", DataFrame]:
+        """Fit ``k`` cohorts to stored artist plays and assign those, indexing them only once."""
         indexes = PlayIndexes.fit(plays)
-        if not indexes.sizes["userid"]:
-            return cls(indexes, None)
-        return cls(indexes, _bisect(indexes.index(plays), COORDINATES, "plays", k, seed))
+        indexed, clusters = materialize(indexes.index(plays)), None
+        if indexes.sizes["userid"]:
+            points = in_fixed_order(indexed.select(*COORDINATES, "plays"), COORDINATES)
+            clusters = _bisect(points, _axes(features), "plays", k, seed)
+        model = cls(indexes, clusters, features)
+        return model, model._assign_indexed(indexed)
 
     def assign(self, plays: DataFrame) -> DataFrame:
         """Add each row's ``cohort`` and whether its user and artist ``is_known`` to the model."""
-        points, cohort = self.indexes.transform(plays), F.lit(None)
-        if self.clusters is not None:
-            points, cohort = self.clusters.transform(points), F.col("prediction")
-        known = self.indexes.is_known().alias("is_known")
-        return points.select(*plays.columns, known, cohort.cast("int").alias("cohort"))
+        return self._assign_indexed(self.indexes.index(plays))
 
     def save(self, path: str) -> None:
         """Write the model to a new folder."""
-        dictionary = self.indexes.dictionary
-        dictionary.write.parquet(f"{path}/dictionary")
+        self.indexes.save(f"{path}/dictionaries")
         if self.clusters is not None:
             self.clusters.save(f"{path}/clusters")
-        summary = {"sizes": self.indexes.sizes}
-        files.create_json(dictionary.sparkSession, f"{path}/model.json", summary)
+        summary = {"sizes": self.indexes.sizes, "features": self.features}
+        files.create_json(SparkSession.active(), f"{path}/model.json", summary)
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "CohortModel":
         """Read a saved model."""
-        sizes = files.read_json(spark, f"{path}/model.json")["sizes"]
-        clusters = BisectingKMeansModel.load(f"{path}/clusters") if sizes["userid"] else None
-        return cls(PlayIndexes(spark.read.parquet(f"{path}/dictionary"), sizes), clusters)
-
-
-def kmeans_sweep(plays: DataFrame, ks: Sequence[int] = SWEPT_COUNTS, seed: int = SEED) -> DataFrame:
+        summary = files.read_json(spark, f"{path}/model.json")
+        indexes = PlayIndexes.load(spark, f"{path}/dictionaries", summary["sizes"])
+        fitted = indexes.sizes["userid"] > 0
+        clusters = BisectingKMeansModel.load(f"{path}/clusters") if fitted else None
+        return cls(indexes, clusters, summary["features"])
+
+    def _assign_indexed(self, indexed: DataFrame) -> DataFrame:
+        points, cohort = assemble_features(indexed, _axes(self.features)), F.lit(None)
+        if self.clusters is not None:
+            points, cohort = self.clusters.transform(points), F.col("prediction")
+        return points.select(
+            *indexed.drop(*COORDINATES).columns,
+            self.indexes.is_known().alias("is_known"),
+            cohort.cast("int").alias("cohort"),
+        )
+
+
+def kmeans_sweep(
+    plays: DataFrame,
+    ks: Sequence[int] = SWEPT_COUNTS,
+    seed: int = SEED,
+    features: Sequence[str] = PLAY_FEATURES,
+) -> DataFrame:
     """For each k, the centres that k-means finds, their ``points`` and the squared error ``wssse``.
 
-    After the fits, a single further pass measures all of them.
+    All fits share one ordered copy of the points, and a single further pass measures them all.
     """
-    spark = plays.sparkSession
+    spark, axes = plays.sparkSession, _axes(features)
+    names = [CENTRES[axis] for axis in axes]
     indexes = PlayIndexes.fit(plays)
     if not indexes.sizes["userid"]:
-        return spark.createDataFrame([], _SWEEP_SCHEMA)
+        doubles = ", ".join(f"{name} double" for name in (*names, "wssse"))
+        return spark.createDataFrame([], f"k int, cluster_no int, points bigint, {doubles}")
     points = materialize(indexes.index(plays).select(*COORDINATES, "plays"))
-    training = assemble_features(in_fixed_order(points, COORDINATES), COORDINATES)
 
-    def fit(k: int) -> KMeansModel:
+    def fit(training: DataFrame, k: int) -> KMeansModel:
         # The default solver fails when there are fewer than k different points.
         estimator = KMeans(k=k, seed=seed, weightCol="plays", solver="row")
         return estimator.fit(training).setPredictionCol(f"nearest_of_{k}")
 
-    models = run_fits(points, [partial(fit, k) for k in ks])
-    centres = cluster_centres(spark, models)
+    with cached(in_fixed_order(points, COORDINATES)) as ordered:
+        training = assemble_features(ordered, axes)
+        models = run_fits(training, [partial(fit, training, k) for k in ks])
+    centres = cluster_centres(spark, models, names)
     nearest = [
         F.struct(F.lit(k).alias("k"), F.col(f"nearest_of_{k}").alias("cluster_no")) for k in ks
     ]
-    offsets = [
-        F.col(axis) - F.col(centre) for axis, centre in zip(COORDINATES, CENTRES, strict=True)
-    ]
+    offsets = [F.col(axis) - F.col(CENTRES[axis]) for axis in axes]
     error = F.col("plays") * sum(offset * offset for offset in offsets)
     return (
         PipelineModel(models)
-        .transform(assemble_features(points, COORDINATES))
+        .transform(assemble_features(points, axes))
         .select(*points.columns, F.inline(F.array(*nearest)))
         .join(centres, ["k", "cluster_no"])
         .groupBy(centres.columns)
         .agg(F.sum("plays").alias("points"), F.sum(error).alias("error"))
         .withColumn("wssse", F.sum("error").over(Window.partitionBy("k")))
-        .select("k", "cluster_no", "points", *CENTRES, "wssse")
+        .select("k", "cluster_no", "points", *names, "wssse")
     )
 
 
-def cluster_centres(spark: SparkSession, models: Sequence[KMeansModel]) -> DataFrame:
-    """The centres of models that were fitted to play indexes, by ``k`` and ``cluster_no``."""
+def cluster_centres(
+    spark: SparkSession, models: Sequence[KMeansModel], names: Sequence[str]
+) -> DataFrame:
+    """The models' centres by ``k`` and ``cluster_no``, their coordinates under ``names``."""
     rows = [
         (model.getK(), number, *centre.tolist())
         for model in models
         for number, centre in enumerate(model.clusterCenters())
     ]
-    return literal_rows(spark, ["k", "cluster_no", *CENTRES], rows)
+    return literal_rows(spark, ["k", "cluster_no", *names], rows)
 
 
 def listener_segments(habits: DataFrame, k: int = COHORTS, seed: int = SEED) -> DataFrame:
@@ -162,14 +212,19 @@ def listener_segments(habits: DataFrame, k: int = COHORTS, seed: int = SEED) ->
         for name, deviation in zip(measures, deviations, strict=True)
     }
     points = habits.groupBy(measures).agg(F.count("*").alias("users")).withColumns(scaled)
-    model = _bisect(points, list(scaled), "users", k, seed)
+    ordered = in_fixed_order(materialize(points), list(scaled))
+    model = _bisect(ordered, list(scaled), "users", k, seed)
     segments = model.transform(assemble_features(habits.withColumns(scaled), list(scaled)))
     return segments.select(*habits.columns, F.col("prediction").alias("segment"))
 
 
+def _axes(features: Sequence[str]) -> list[str]:
+    if not features or not set(features) <= set(INDEXES):
+        raise ValueError(f"choose features among {', '.join(INDEXES)}")
+    return [INDEXES[name] for name in features]
+
+
 def _bisect(
-    points: DataFrame, coordinates: list[str], weight: str, k: int, seed: int
+    ordered: DataFrame, axes: list[str], weight: str, k: int, seed: int
 ) -> BisectingKMeansModel:
-    ordered = in_fixed_order(materialize(points.select(*coordinates, weight)), coordinates)
-    estimator = BisectingKMeans(k=k, seed=seed, weightCol=weight)
-    return estimator.fit(assemble_features(ordered, coordinates))
+    return BisectingKMeans(k=k, seed=seed, weightCol=weight).fit(assemble_features(ordered, axes))

@@ -37,12 +37,14 @@ class Targeting:
     """Who is notified about which artist: every member of a cohort about each of its top artists.
 
     Attributes:
-        members: ``userid``, ``cohort`` and the user's ``plays`` in it. A user may be in several.
+        members: ``userid``, ``cohort`` and the user's ``plays`` in it.
         favourites: ``cohort``, ``topartistid`` and the cohort's ``plays`` of that artist.
+        overlapping: Whether a user may be in several cohorts.
     """
 
     members: DataFrame
     favourites: DataFrame
+    overlapping: bool = True
 
     @classmethod
     def by_activity(cls, user_plays: DataFrame) -> "Targeting":
@@ -50,7 +52,8 @@ class Targeting:
         user_plays = materialize(user_plays)
         members = materialize(activity_members(user_plays))
         assigned = user_plays.join(members.select("userid", "cohort"), "userid")
-        return cls(members, materialize(top_artists(cohort_artist_counts(assigned))))
+        favourites = materialize(top_artists(cohort_artist_counts(assigned)))
+        return cls(members, favourites, overlapping=False)
 
     @classmethod
     def by_assignment(cls, assigned: DataFrame) -> "Targeting":
@@ -71,8 +74,8 @@ class Targeting:
 
     def audiences(self) -> DataFrame:
         """Each ``topartistid`` with every ``userid`` of the cohorts that it tops, once."""
-        pairs = self.members.join(self.favourites.drop("plays"), "cohort")
-        return pairs.select("topartistid", "userid").distinct()
+        pairs = self.members.join(self.favourites, "cohort").select("topartistid", "userid")
+        return pairs.distinct() if self.overlapping else pairs
 
 
 def audience_ids(audiences: DataFrame) -> DataFrame:

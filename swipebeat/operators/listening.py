@@ -23,10 +23,11 @@ def join_song_artists(activity: DataFrame, song_artists: DataFrame) -> DataFrame
     """One row per usable play and artist of its song; plays of songs without an artist vanish.
 
     A pair that the metadata repeats still gives one row, which counts for that many ``plays``.
+    Activity that has been through ``check_activity`` is not checked again.
     """
     credits = song_artists.dropna().groupBy("songid", "artistid").agg(F.count("*").alias("plays"))
-    credited = accepted(check_activity(activity)).join(credits, "songid")
-    return credited.select(*ARTIST_PLAY_KEY, "plays")
+    checked = activity if "reject_reason" in activity.columns else check_activity(activity)
+    return accepted(checked).join(credits, "songid").select(*ARTIST_PLAY_KEY, "plays")
 
 
 def artist_plays(activity: DataFrame, song_artists: DataFrame) -> DataFrame:

@@ -14,6 +14,7 @@ from swipebeat.sources.raw import raw_stream, raw_table
 from swipebeat.streaming.listening import CohortAssignment
 
 COHORTS_FITTED_BEFORE = date(2023, 12, 25)
+TASTES_LEARNED_BEFORE = date(2023, 12, 25)
 
 
 class ListeningInputs:
@@ -65,7 +66,8 @@ def listening_features(spark: SparkSession, data_dir: str) -> DataFrame:
 def listener_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Artist plays assigned to eight cohorts by bisecting k-means."""
     plays = materialize(ListeningInputs(spark, data_dir).plays())
-    return CohortModel.fit(plays).assign(plays).drop("is_known")
+    _, assigned = CohortModel.fit_assign(plays)
+    return assigned.drop("is_known")
 
 
 def listener_segments_scaled(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -132,6 +134,12 @@ def click_to_listen_conversion(spark: SparkSession, data_dir: str) -> DataFrame:
     return clickthrough.click_conversion(inputs.plays(), inputs.promoted(), inputs.clicks())
 
 
+def artist_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ten new artists for each listener, and whether the listener went on to play them."""
+    plays, output = ListeningInputs(spark, data_dir).plays(), scratch_folder(spark, "picks")
+    return campaign_jobs.publish_recommendations(materialize(plays), output, TASTES_LEARNED_BEFORE)
+
+
 def approx_artist_reach(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each artist's estimated distinct listeners per day and over the trailing week."""
     return sketches.artist_reach(ListeningInputs(spark, data_dir).credited_plays())

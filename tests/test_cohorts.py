@@ -4,12 +4,14 @@ from datetime import date
 
 import numpy as np
 import pytest
+from pyspark import SparkContext
 from pyspark.errors import AnalysisException
 
 from swipebeat.models.cohorts import (
     CENTRES,
     COORDINATES,
     CohortModel,
+    PlayIndexes,
     kmeans_sweep,
     listener_segments,
 )
@@ -49,12 +51,33 @@ def test_cohorts_keep_every_row_and_explain_most_of_the_spread(spark, medium_dir
     assert unexplained_share(points, weights, clusters) < 0.35
 
 
-def test_streamed_cohorts_cover_all_plays_and_know_who_was_fitted(spark, small_dir):
+def test_streamed_cohorts_cover_all_plays_and_explain_the_fitted_ones(spark, small_dir):
     plays = run_sql(small_dir, f"WITH {campaigns_sql.ARTIST_PLAYS} FROM artist_plays").fetchall()
     fitted = [row for row in plays if row[2] < campaigns.COHORTS_FITTED_BEFORE]
     users, artists = ({row[place] for row in fitted} for place in (0, 1))
     assigned = campaigns.stream_cohort_assignment(spark, small_dir).where("cohort BETWEEN 0 AND 7")
     assert_rows(assigned.drop("cohort"), [(*r, r[0] in users and r[1] in artists) for r in plays])
+    earlier = materialize(assigned.where(assigned.play_date < campaigns.COHORTS_FITTED_BEFORE))
+    indexed = PlayIndexes.fit(earlier).index(earlier)
+    rows = np.array(rows_of(indexed, *COORDINATES, "plays", "cohort"))
+    assert unexplained_share(rows[:, :3], rows[:, 3], rows[:, 4]) < 0.35
+
+
+def test_cohorts_do_not_depend_on_the_machine(spark, medium_dir, configured, monkeypatch):
+    def centres(cores):
+        monkeypatch.setattr(SparkContext, "defaultParallelism", cores)
+        configured({"spark.sql.shuffle.partitions": str(cores)})
+        plays = materialize(campaigns.ListeningInputs(spark, medium_dir).plays().repartition(cores))
+        return np.array(CohortModel.fit(plays, k=3).clusters.clusterCenters())
+
+    assert np.array_equal(centres(2), centres(4))
+
+
+def test_cohorts_follow_only_the_chosen_features(spark):
+    plays = spark.createDataFrame([(f"u{n}", f"a{n % 2}", DAY, 1) for n in range(20)], PLAYS)
+    _, assigned = CohortModel.fit_assign(plays, k=2, features=["artistid"])
+    assert len(set(rows_of(assigned, "artistid", "cohort"))) == 2
+    assert rows_of(kmeans_sweep(plays, [2], features=["artistid"]), "wssse") == [(0.0,)] * 2
 
 
 def test_sweep_reports_the_true_error_of_nearly_settled_centres(spark, medium_dir):
@@ -66,7 +89,7 @@ def test_sweep_reports_the_true_error_of_nearly_settled_centres(spark, medium_di
     sweep = kmeans_sweep(plays).toPandas()
     total = ((points - np.average(points, axis=0, weights=weights)) ** 2).sum(axis=1) @ weights
     for _, fit in sweep.groupby("k"):
-        distances = ((points[:, None] - fit[CENTRES].to_numpy()) ** 2).sum(axis=2)
+        distances = ((points[:, None] - fit[list(CENTRES.values())].to_numpy()) ** 2).sum(axis=2)
         nearest, error = distances.argmin(axis=1), distances.min(axis=1) @ weights
         assert list(fit.points) == list(np.bincount(nearest, weights))
         assert list(fit.wssse.unique()) == pytest.approx([error])
