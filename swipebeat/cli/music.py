@@ -5,15 +5,20 @@ from datetime import date
 from pyspark.sql import SparkSession
 
 from swipebeat.jobs import campaigns, charts
-from swipebeat.models.cohorts import COHORTS, CohortModel
+from swipebeat.jobs.campaigns import CampaignFiles, ListeningFiles
+from swipebeat.models.cohorts import COHORTS, PLAY_FEATURES, CohortModel
 from swipebeat.operators.audiences import Targeting
 from swipebeat.operators.listening import artist_plays, user_artist_plays
+from swipebeat.operators.recommendations import RecommendationPolicy
+from swipebeat.operators.sessions import SESSION_GAP_SECONDS
 from swipebeat.operators.trends import ChartSpec
 from swipebeat.scratch import materialize
 from swipebeat.sources import raw
 from swipebeat.sources.delimited import scan_csv_positional, scan_lines
 from swipebeat.streaming.listening import CohortAssignment, DaypartLeaders, NotificationCtr
 
+_ALL_FEATURES = ",".join(PLAY_FEATURES)
+
 
 def ingest_plays(spark: SparkSession, source: str, store: str) -> None:
     """Parse the play log into a table laid out by date, and a quarantine."""
@@ -54,7 +59,14 @@ def daily_chart(
 ) -> None:
     """Add one morning's chart to a store of ingested plays."""
     spec = ChartSpec(chart_date, chart_date, window_days, length)
-    charts.DailyCharts(spark, store).publish(charts.PlayStore(spark, store).plays.read(), spec)
+    charts.DailyCharts(spark, store).publish(charts.PlayStore(spark, store), spec)
+
+
+def find_sessions(
+    spark: SparkSession, source: str, output: str, gap_seconds: int = SESSION_GAP_SECONDS
+) -> None:
+    """Turn the play log into a table of each listener's sessions."""
+    charts.publish_sessions(spark, source, output, gap_seconds)
 
 
 def watch_leaders(
@@ -66,12 +78,19 @@ def watch_leaders(
 
 def load_artist_plays(spark: SparkSession, activity: str, song_artists: str, output: str) -> None:
     """Credit listening activity to artists and store the plays per user, artist and date."""
-    campaigns.load_artist_plays(spark, activity, song_artists, output)
+    campaigns.load_artist_plays(spark, ListeningFiles(activity, song_artists), output)
 
 
-def sweep_cohorts(spark: SparkSession, activity: str, song_artists: str, output: str) -> None:
+def sweep_cohorts(
+    spark: SparkSession,
+    activity: str,
+    song_artists: str,
+    output: str,
+    cluster_by: str = _ALL_FEATURES,
+) -> None:
     """Cluster the plays for k from 2 to 16 and print the error of each, to help choose k."""
-    sweep = campaigns.sweep_cohort_counts(spark, activity, song_artists, output)
+    inputs = ListeningFiles(activity, song_artists)
+    sweep = campaigns.sweep_cohort_counts(spark, inputs, output, features=cluster_by.split(","))
     sweep.select("k", "wssse").distinct().orderBy("k").show()
 
 
@@ -83,18 +102,38 @@ def campaign(
     notification_artists: str,
     output: str,
     k: int = COHORTS,
+    cluster_by: str = _ALL_FEATURES,
 ) -> None:
     """Target k cohorts with their top artists, and export the best notifications and audiences."""
-    inputs = campaigns.CampaignFiles(activity, song_artists, clicks, notification_artists)
-    campaigns.run_campaign(spark, inputs, output, k).orderBy("place").show()
+    inputs = CampaignFiles(activity, song_artists, clicks, notification_artists)
+    best = campaigns.run_campaign(spark, inputs, output, k, features=cluster_by.split(","))
+    best.orderBy("place").show()
+
+
+def recommend(
+    spark: SparkSession,
+    activity: str,
+    song_artists: str,
+    output: str,
+    cut_off: date,
+    length: int = RecommendationPolicy.length,
+) -> None:
+    """Pick artists that each listener has not played yet."""
+    plays = campaigns.load_artist_plays(spark, ListeningFiles(activity, song_artists), output)
+    campaigns.publish_recommendations(plays, output, cut_off, RecommendationPolicy(length))
 
 
 def fit_cohorts(
-    spark: SparkSession, activity: str, song_artists: str, model: str, k: int = COHORTS
+    spark: SparkSession,
+    activity: str,
+    song_artists: str,
+    model: str,
+    k: int = COHORTS,
+    cluster_by: str = _ALL_FEATURES,
 ) -> None:
     """Fit a cohort model to listening activity and save it."""
-    plays = artist_plays(*campaigns.scan_listening(spark, activity, song_artists))
-    CohortModel.fit(materialize(plays), k).save(model)
+    plays = artist_plays(*ListeningFiles(activity, song_artists).scan(spark))
+    CohortModel.fit(materialize(plays), k=k, features=cluster_by.split(",")).save(model)
 
 
 def assign_cohorts(
@@ -121,7 +160,7 @@ def watch_clicks(
     every: float | None = None,
 ) -> None:
     """Stream: follow each notification's click-through rate as click files arrive."""
-    plays = user_artist_plays(*campaigns.scan_listening(spark, activity, song_artists))
+    plays = user_artist_plays(*ListeningFiles(activity, song_artists).scan(spark))
     promoted = scan_csv_positional(spark.read, notification_artists, raw.NOTIFICATION_ARTIST_FIELDS)
     arriving = scan_csv_positional(spark.readStream, clicks, raw.CLICK_FIELDS)
     NotificationCtr(Targeting.by_activity(plays), promoted, output).run(arriving, every)
@@ -131,10 +170,12 @@ COMMANDS = [
     ingest_plays,
     chart,
     daily_chart,
+    find_sessions,
     watch_leaders,
     load_artist_plays,
     sweep_cohorts,
     campaign,
+    recommend,
     fit_cohorts,
     assign_cohorts,
     watch_clicks,

@@ -1,22 +1,28 @@
-"""Ingesting the play log and publishing trending charts."""
+"""Ingesting the play log, and publishing trending charts and listening sessions."""
 
 import hashlib
 from dataclasses import replace
-from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from swipebeat.operators.charts import trend_chart
-from swipebeat.operators.plays import PLAY_COLUMNS, daypart_counts, parse_play_lines, valid_plays
+from swipebeat.operators.plays import (
+    BUCKET,
+    PLAY_COLUMNS,
+    daypart_counts,
+    parse_play_lines,
+    valid_plays,
+)
+from swipebeat.operators.sessions import SESSION_GAP_SECONDS, sessions, timed_plays
 from swipebeat.operators.trends import ChartSpec
-from swipebeat.operators.validation import rejected
+from swipebeat.operators.validation import accepted, rejected
 from swipebeat.scratch import materialize
 from swipebeat.session import concurrently
 from swipebeat.sources import files
 from swipebeat.sources.delimited import scan_lines
 from swipebeat.sources.exports import write_chart
-from swipebeat.sources.tables import BatchFolders
+from swipebeat.sources.tables import BatchFolders, SnapshotTable
 
 
 class PlayStore:
@@ -34,10 +40,12 @@ class PlayStore:
 
     def ingest(self, lines: DataFrame, delivery: str) -> None:
         """Store raw ``lines``, replacing what an earlier run stored for the same ``delivery``."""
-        broken = rejected(parse_play_lines(lines)).select("raw_line", "reject_reason")
+        if_broken = F.when(F.col("reject_reason").isNotNull(), F.col("raw_line"))
+        parsed = materialize(parse_play_lines(lines).withColumn("raw_line", if_broken))
+        broken = rejected(parsed).select("raw_line", "reject_reason")
         concurrently(
             self.spark,
-            lambda: self.plays.write(valid_plays(lines), delivery),
+            lambda: self.plays.write(accepted(parsed).select(PLAY_COLUMNS), delivery),
             lambda: self.quarantine.write(broken, delivery),
         )
 
@@ -63,28 +71,34 @@ def publish_trending_chart(
     return chart
 
 
+def publish_sessions(
+    spark: SparkSession, path: str, output: str, gap_seconds: int = SESSION_GAP_SECONDS
+) -> DataFrame:
+    """Replace and return the table ``sessions`` from the play log at ``path``."""
+    plays = timed_plays(scan_lines(spark.read, path))
+    table = SnapshotTable(spark, f"{output}/sessions")
+    return table.read(table.replace(sessions(plays, gap_seconds)))
+
+
 class DailyCharts:
     """Charts that are published one morning at a time, from counts that are kept between runs."""
 
     def __init__(self, spark: SparkSession, root: str):
-        self.counts = BatchFolders(spark, f"{root}/counts", "counted_on")
+        self.counts = BatchFolders(spark, f"{root}/counts", "stamp")
         self.charts = BatchFolders(spark, f"{root}/charts", "chart_date")
 
-    def publish(self, plays: DataFrame, spec: ChartSpec) -> None:
-        """Publish the charts of ``spec`` in order, each from only the plays dated before it.
+    def publish(self, store: PlayStore, spec: ChartSpec) -> None:
+        """Publish the charts of ``spec``, each from all plays known now that are dated before it.
 
-        A date's run counts the plays since the run before it and replaces its own two folders, so
-        it can be repeated. With ``plays`` laid out by date it reads only the new dates.
+        Each delivery is counted once, by the first run that finds it, so plays that come late reach
+        every later chart. A run replaces only its own charts and can be repeated.
         """
+        deliveries = {store.plays.stamp(delivery): delivery for delivery in store.plays.batches()}
+        for stamp, delivery in deliveries.items():
+            if not self.counts.has(stamp):
+                self.counts.write(daypart_counts(store.plays.read(delivery)), stamp)
+        counts = self.counts.read(*deliveries)
+        buckets = counts.groupBy("songid", *BUCKET).agg(F.sum("plays").alias("plays"))
         for day in spec.dates:
-            runs = [date.fromisoformat(run) for run in self.counts.batches()]
-            if day not in runs and any(run > day for run in runs):
-                raise ValueError(f"the plays before {day} are already counted in a later run")
-            earlier = [run for run in runs if run < day]
-            unseen = F.col("play_date") < day
-            if earlier:
-                unseen &= F.col("play_date") >= max(earlier)
-            self.counts.write(daypart_counts(plays.where(unseen)), day)
-            buckets = self.counts.read(*earlier, day).drop("counted_on")
             chart = trend_chart(buckets, replace(spec, first_date=day, last_date=day))
             self.charts.write(chart.drop("chart_date"), day)

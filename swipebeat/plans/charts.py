@@ -51,8 +51,11 @@ def trending_chart_daily_update(spark: SparkSession, data_dir: str) -> DataFrame
     """The charts as seven daily runs publish them, each knowing only the plays before its date."""
     root = scratch_folder(spark, "daily-charts")
     store, daily = PlayStore(spark, root), DailyCharts(spark, root)
-    store.plays.write(_plays(spark, data_dir), "whole-log")
-    daily.publish(store.plays.read(), CHART_WEEK)
+    plays = materialize(_plays(spark, data_dir))
+    known_on = F.greatest(F.date_add("play_date", 1), F.lit(CHART_WEEK.first_date))
+    for day in CHART_WEEK.dates:
+        store.plays.write(plays.where(known_on == day), f"morning-{day}")
+        daily.publish(store, replace(CHART_WEEK, first_date=day, last_date=day))
     return daily.charts.read().select("chart_date", "chart_position", "songid", "trend")
 
 

@@ -148,3 +148,24 @@ SELECT chart_date, count(chart_position)::INT AS charted,
 FROM chart_dates
 LEFT JOIN (FROM chart FULL JOIN played USING (chart_date, songid)) USING (chart_date)
 GROUP BY chart_date"""
+
+SESSIONS = rf"""
+{PLAYS},
+timed_plays AS (
+    SELECT f[2] AS userid, f[1] AS songid, try_cast(f[3] AS BIGINT) AS played_ts FROM lines
+    WHERE reject_reason IS NULL AND f[2] <> '' AND regexp_full_match(f[3], '\d{{1,10}}')
+),
+sessions AS (
+    SELECT userid, session_no, min(played_ts) AS start_ts, max(played_ts) AS end_ts,
+           count(*) AS plays, count(DISTINCT songid) AS songs
+    FROM (
+        SELECT *, (count_if(gap IS NULL OR gap >= 1800) OVER listener)::INT AS session_no
+        FROM (
+            SELECT *, played_ts - lag(played_ts) OVER (PARTITION BY userid ORDER BY played_ts)
+                          AS gap
+            FROM timed_plays
+        )
+        WINDOW listener AS (PARTITION BY userid ORDER BY played_ts)
+    )
+    GROUP BY ALL
+)"""

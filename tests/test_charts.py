@@ -8,7 +8,13 @@ from datetime import date
 import numpy as np
 import pytest
 
-from swipebeat.jobs.charts import DailyCharts, PlayStore, ingest_play_log, publish_trending_chart
+from swipebeat.jobs.charts import (
+    DailyCharts,
+    PlayStore,
+    ingest_play_log,
+    publish_sessions,
+    publish_trending_chart,
+)
 from swipebeat.operators.trends import ChartSpec, trend_scores, weighted_slope
 from swipebeat.plans import charts_sql
 from swipebeat.plans.charts import CHART_WEEK
@@ -112,20 +118,51 @@ def test_daily_charts_survive_a_stop_and_a_repeated_day(
 ):
     store, daily = PlayStore(spark, str(tmp_path)), DailyCharts(spark, str(tmp_path))
     ingest_play_log(store, deliver_lines(tmp_path / "log", lines))
-    plays, from_boxing_day = store.plays.read(), replace(CHART_WEEK, first_date=date(2023, 12, 26))
-    daily.publish(plays, CHRISTMAS)
+    from_boxing_day = replace(CHART_WEEK, first_date=date(2023, 12, 26))
+    daily.publish(store, CHRISTMAS)
     first_files = daily.charts.read().inputFiles()
 
     fail_once(monkeypatch, daily.charts, "write")
     with pytest.raises(InterruptedError):
-        daily.publish(plays, from_boxing_day)
-    daily.publish(plays, from_boxing_day)
+        daily.publish(store, from_boxing_day)
+    daily.publish(store, from_boxing_day)
 
     charts = daily.charts.read().select("chart_date", "chart_position", "songid", "trend")
     assert_matches_sql(charts, odd_dir, charts_sql.TRENDING_CHART_DAILY_UPDATE)
     assert set(first_files) < set(charts.inputFiles())
-    with pytest.raises(ValueError, match="already counted"):
-        daily.publish(plays, ChartSpec(date(2023, 12, 23), date(2023, 12, 23)))
+
+
+def test_late_and_corrected_deliveries_reach_later_charts(spark, tmp_path, odd_dir, lines):
+    store, daily = PlayStore(spark, str(tmp_path)), DailyCharts(spark, str(tmp_path))
+    ingest_play_log(store, deliver_lines(tmp_path / "on-time", lines[:1500]))
+    daily.publish(store, ChartSpec(date(2023, 12, 30), date(2023, 12, 30)))
+    ingest_play_log(store, deliver_lines(tmp_path / "on-time", lines[1500:2000]))
+    ingest_play_log(store, deliver_lines(tmp_path / "late", lines[2000:]))
+    daily.publish(store, replace(CHART_WEEK, first_date=CHART_WEEK.last_date))
+    assert_matches_sql(
+        daily.charts.read(CHART_WEEK.last_date).select("chart_position", "songid", "trend"),
+        odd_dir,
+        f"""WITH {charts_sql.SONG_CHART}
+            SELECT chart_position, songid, trend FROM chart WHERE day(chart_date) = 31""",
+    )
+
+
+def test_sessions_from_files_with_either_line_end(spark, tmp_path, medium_dir):
+    log = [row["raw_line"] or "" for row in brute_force.table(medium_dir, "play_log")]
+    deliver_lines(tmp_path / "log", log[::2])
+    path = deliver_lines(tmp_path / "log", [f"{line}\r" for line in log[1::2]])
+    found = publish_sessions(spark, path, str(tmp_path))
+    assert_matches_sql(found, medium_dir, f"WITH {charts_sql.SESSIONS} FROM sessions")
+
+
+def test_a_session_ends_exactly_at_the_gap_and_odd_plays_are_set_aside(spark, tmp_path):
+    plays = ["a,u,0", "a,u,0", ",u,9", "A,u,18", "b,u,28", "b, u,0028"]
+    plays += ["a,,5", "a,u,-1", "a,u,", "a,u,12345678901"]
+    path = deliver_lines(tmp_path / "log", [*(f"{play},0,2023-12-24" for play in plays), "a,u,3"])
+    assert_rows(
+        publish_sessions(spark, path, str(tmp_path), gap_seconds=10),
+        [("u", 1, 0, 18, 4, 3), ("u", 2, 28, 28, 1, 1), (" u", 1, 28, 28, 1, 1)],
+    )
 
 
 def test_streamed_leaders_count_late_lines_once(spark, tmp_path, odd_dir, lines):
