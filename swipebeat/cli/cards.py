@@ -58,6 +58,7 @@ def refresh_profiles(
     store: str,
     transactions: int = LimitPolicy.transactions,
     sigmas: float = LimitPolicy.sigmas,
+    incremental: bool = False,
 ) -> None:
     """Import members and scores, then publish new profiles. Schedule this every four hours."""
     card_profiles.refresh_card_profiles(
@@ -65,6 +66,7 @@ def refresh_profiles(
         JdbcTable.from_config(database, "card_member").read(spark),
         JdbcTable.from_config(database, "member_score").read(spark),
         LimitPolicy(transactions, sigmas),
+        incremental,
     )
 
 

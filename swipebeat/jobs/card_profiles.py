@@ -1,20 +1,27 @@
 """Publishing card profiles and the lookup tables around them."""
 
 import logging
+import time
+from dataclasses import asdict
+from typing import Any
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from swipebeat.functions.rules import LimitPolicy
+from swipebeat.functions.rules import REFRESH_SECONDS, LimitPolicy
 from swipebeat.jobs.card_loads import import_members, import_scores
 from swipebeat.jobs.card_store import CardStore
 from swipebeat.operators.card_profiles import (
     card_amount_stats,
+    card_limits,
     card_profiles,
     join_card_details,
     last_locations,
     last_n_transactions,
+    profile_changes,
 )
 from swipebeat.operators.keyed import upsert_columns
+from swipebeat.scratch import materialize
 from swipebeat.session import concurrently
 from swipebeat.sources.tables import Version
 
@@ -23,17 +30,55 @@ logger = logging.getLogger(__name__)
 
 def build_profiles(store: CardStore, policy: LimitPolicy = LimitPolicy()) -> Version:
     """Publish new profiles from the stored history, members and scores."""
+    basis = _basis(store, policy)
     members, scores = store.members.read(), store.scores.read()
-    version = store.profiles.replace(card_profiles(store.history.read(), members, scores, policy))
+    profiles = card_profiles(store.history.read(), members, scores, policy)
+    version = store.profiles.replace(profiles, **basis)
     logger.info("published card profiles, version %d", version.number)
     return version
 
 
+def rebuild_changed_profiles(
+    store: CardStore, period: int, policy: LimitPolicy = LimitPolicy()
+) -> Version:
+    """Publish profiles in which only the cards with new transactions are worked out again.
+
+    Those get ``period`` as their ``rebuilt_period``. Every card gets its current member and score.
+    Which transactions the profiles include is published together with them, so a run that stops
+    midway misses none. Without earlier profiles by the same ``policy``, all cards are rebuilt.
+    """
+    last, basis = store.profiles.current(), _basis(store, policy)
+
+    def rebuilt(history: DataFrame) -> DataFrame:
+        return card_limits(history, policy).withColumn("rebuilt_period", F.lit(period).cast("long"))
+
+    if last is None or last.notes.get("policy") != basis["policy"]:
+        limits = rebuilt(store.history.read())
+    else:
+        changes = store.history.changed_since(last.notes["history_change"])
+        cards = materialize(changes.select("card_id").distinct())
+        fresh = rebuilt(store.history.read().join(cards, "card_id", "left_semi"))
+        others = store.profiles.read(last).join(cards, "card_id", "left_anti")
+        limits = fresh.unionByName(others, allowMissingColumns=True).select(fresh.columns)
+    profiles = join_card_details(limits, store.members.read(), store.scores.read())
+    in_order = profiles.select(*profiles.drop("rebuilt_period").columns, "rebuilt_period")
+    return store.profiles.replace(in_order, **basis)
+
+
+def count_stale_profiles(store: CardStore, policy: LimitPolicy = LimitPolicy()) -> int:
+    """How many cards a full rebuild would add, remove, or give another limit or last place."""
+    rebuilt = card_limits(store.history.read(), policy)
+    stale = profile_changes(store.profiles.read(), rebuilt).count()
+    logger.info("%d card profiles differ from a full rebuild", stale)
+    return stale
+
+
 def refresh_card_profiles(
     store: CardStore,
     member_source: DataFrame,
     score_source: DataFrame,
     policy: LimitPolicy = LimitPolicy(),
+    incremental: bool = False,
 ) -> Version:
     """Run one cycle: import members and scores, fold in scored transactions, publish profiles.
 
@@ -46,6 +91,9 @@ def refresh_card_profiles(
         lambda: import_scores(store, score_source),
         store.history.compact,
     )
+    if incremental:
+        now = int(time.time())
+        return rebuild_changed_profiles(store, now - now % REFRESH_SECONDS, policy)
     return build_profiles(store, policy)
 
 
@@ -65,3 +113,8 @@ def update_profile_locations(store: CardStore, transactions: DataFrame) -> Versi
     """Set each card's last place and time from its last message, adding rows for unknown cards."""
     moved = upsert_columns(store.profiles.read(), last_locations(transactions), ["card_id"])
     return store.profiles.replace(moved)
+
+
+def _basis(store: CardStore, policy: LimitPolicy) -> dict[str, Any]:
+    """What new profiles rest on. It is taken before the history is read, so it claims no more."""
+    return {"history_change": store.history.last_change(), "policy": asdict(policy)}

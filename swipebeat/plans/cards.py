@@ -1,7 +1,10 @@
 """Queries on the transaction history and the card profiles."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from swipebeat.functions.dates import period_start
+from swipebeat.functions.rules import REFRESH_SECONDS
 from swipebeat.jobs import card_profiles as profile_jobs
 from swipebeat.jobs.card_store import CardStore
 from swipebeat.jobs.fraud import merge_verdicts
@@ -11,6 +14,7 @@ from swipebeat.operators.card_profiles import card_limits, card_profiles, profil
 from swipebeat.operators.history import HISTORY_KEY
 from swipebeat.operators.sketches import amount_quantiles
 from swipebeat.plans.card_inputs import CardInputs
+from swipebeat.scratch import materialize
 
 
 def card_profile_build(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -27,6 +31,21 @@ def card_profile_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     return store.profiles.read(version)
 
 
+def card_profile_incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The profiles after a refresh of only the changed cards for each four hours of the feed."""
+    inputs = CardInputs(spark, data_dir)
+    store = inputs.loaded_store()
+    profiles = store.profiles.read(profile_jobs.build_profiles(store))
+    period = period_start(F.unix_seconds("received_at"), REFRESH_SECONDS).alias("period")
+    verdicts = materialize(inputs.verdicts(profiles, store.postcodes.read()).select("*", period))
+    for (start,) in sorted(verdicts.select("period").distinct().collect()):
+        merge_verdicts(store, verdicts.where(F.col("period") == start))
+        profile_jobs.rebuild_changed_profiles(store, start)
+    profile_jobs.count_stale_profiles(store)
+    never_rebuilt = profiles.limit(0).withColumn("rebuilt_period", F.lit(None).cast("bigint"))
+    return never_rebuilt.unionByName(store.profiles.read(), allowMissingColumns=True)
+
+
 def profile_refresh_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cards that a refresh after the feed removes, or whose limit or last place it changes."""
     store, old_profiles = _after_scoring(CardInputs(spark, data_dir))
@@ -64,18 +83,18 @@ def profile_location_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 def transaction_travel_legs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distance, elapsed time and implied speed between each card's consecutive transactions."""
     inputs = CardInputs(spark, data_dir)
-    return backtest.travel_legs(inputs.history(), inputs.directory())
+    return backtest.travel_legs(inputs.stored_history(), inputs.directory())
 
 
 def spending_limit_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every past transaction with the limit its card had just before, and whether it broke it."""
-    limits = backtest.with_prior_limit(CardInputs(spark, data_dir).history())
+    limits = backtest.with_prior_limit(CardInputs(spark, data_dir).stored_history())
     return limits.select(*HISTORY_KEY, "amount", "prior_count", "prior_ucl", "over_limit")
 
 
 def card_limit_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every limit and last place that four-hourly refreshes would have published for each card."""
-    return backtest.limit_versions(CardInputs(spark, data_dir).history())
+    return backtest.limit_versions(CardInputs(spark, data_dir).stored_history())
 
 
 def card_input_audit(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -180,6 +180,14 @@ CARD_PROFILE_BUILD = f"WITH {PROFILES} SELECT * EXCLUDE (moving_average, std_dev
 
 CARD_PROFILE_REFRESH = f"WITH {REFRESHED} SELECT * EXCLUDE (moving_average, std_dev) FROM refreshed"
 
+CARD_PROFILE_INCREMENTAL_REFRESH = f"""
+WITH {REFRESHED}, {profiles_from("merged", "rebuilt")},
+last_periods AS (
+    SELECT card_id, max(floor(epoch(received_at) / 14400))::BIGINT * 14400 AS rebuilt_period
+    FROM messages GROUP BY card_id
+)
+SELECT * EXCLUDE (moving_average, std_dev) FROM rebuilt LEFT JOIN last_periods USING (card_id)"""
+
 CARD_DETAILS_STAGING = f"WITH {PROFILES} SELECT * EXCLUDE (ucl) FROM profiles"
 
 HISTORY_UPSERT_SCORED = f"WITH {REFRESHED} SELECT * FROM merged"

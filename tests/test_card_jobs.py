@@ -7,7 +7,12 @@ from pyspark.sql import functions as F
 
 from swipebeat.functions.rules import LimitPolicy
 from swipebeat.jobs import card_loads
-from swipebeat.jobs.card_profiles import refresh_card_profiles
+from swipebeat.jobs.card_profiles import (
+    build_profiles,
+    count_stale_profiles,
+    rebuild_changed_profiles,
+    refresh_card_profiles,
+)
 from swipebeat.jobs.card_store import CardStore
 from swipebeat.jobs.fraud import merge_verdicts
 from swipebeat.operators.backtest import with_prior_limit
@@ -143,3 +148,29 @@ def test_a_failed_refresh_keeps_the_old_profiles_and_later_ones_catch_up(
     for _ in range(2):
         refresh_card_profiles(store, inputs.members(), inputs.scores())
         assert_matches_sql(store.profiles.read(), odd_dir, cards_sql.CARD_PROFILE_REFRESH)
+
+
+def test_only_changed_cards_are_rebuilt_and_a_stopped_run_misses_none(spark, odd_dir, monkeypatch):
+    inputs = CardInputs(spark, odd_dir)
+    store = inputs.loaded_store()
+    build_profiles(store)
+    history = store.history.read()
+    genuine = history.where("card_id = 'c4' AND status = 'GENUINE'")
+    (newest,) = genuine.orderBy("transaction_dt").tail(1)
+    overturned = history.where(f"card_id = 'c5' OR row_key = '{newest.row_key}'")
+    store.history.upsert(overturned.withColumn("status", F.lit("FRAUD")))
+    fail_once(monkeypatch, store.profiles, "_publish")
+    with pytest.raises(InterruptedError):
+        rebuild_changed_profiles(store, period=1)
+
+    store.history.upsert(history.where("card_id = 'c6'").withColumn("amount", F.lit(7.0)))
+    store.history.compact()
+    assert not any("history/changes" in folder for folder in store.obsolete_folders())
+    store.scores.replace(inputs.scores().withColumn("score", F.lit(555)))
+    rebuild_changed_profiles(store, period=2)
+    profiles = store.profiles.read()
+    assert rows_of(profiles.where("rebuilt_period = 2"), "card_id") == [("c4",), ("c6",)]
+    assert profiles.where("card_id = 'c5' OR score != 555").isEmpty()
+    assert count_stale_profiles(store) == 0
+    rebuild_changed_profiles(store, period=3)
+    assert rows_of(store.profiles.read()) == rows_of(profiles)
