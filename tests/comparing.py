@@ -51,6 +51,23 @@ def physical_plan(df: DataFrame) -> str:
     return printed.getvalue()
 
 
+def shuffled_rows(df: DataFrame) -> list[int]:
+    """Run ``df`` and return the number of rows that each of its shuffles wrote."""
+    df.collect()
+    written, nodes = {}, [df._jdf.queryExecution().executedPlan()]
+    while nodes:
+        node = nodes.pop()
+        kind, children = node.getClass().getSimpleName(), node.children()
+        nodes += [children.apply(place) for place in range(children.size())]
+        if kind == "AdaptiveSparkPlanExec":
+            nodes.append(node.executedPlan())
+        elif kind.endswith("QueryStageExec"):
+            nodes.append(node.plan())
+        elif kind == "ShuffleExchangeExec":
+            written[node.id()] = node.metrics().apply("shuffleRecordsWritten").value()
+    return list(written.values())
+
+
 def _sorted(rows: Iterable[tuple]) -> list[tuple]:
     def order(row: tuple) -> tuple:
         exact = [repr(value) for value in row if not isinstance(value, float)]

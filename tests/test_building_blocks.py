@@ -7,12 +7,15 @@ from pyspark.ml.feature import StringIndexer
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from swipebeat.operators import categories, keyed
 from swipebeat.operators.categories import apply_index, index_to_string, string_index
 from swipebeat.operators.graph import connected_components
-from swipebeat.operators.keyed import latest_per_key, upsert_columns, upsert_rows
+from swipebeat.operators.keyed import latest_per_key, narrowing, upsert_columns, upsert_rows
 from swipebeat.operators.ranking import number_rows, top_per_group
-from swipebeat.operators.sequences import preceding_values, sliced_window
-from tests.comparing import assert_rows, rows_of
+from swipebeat.operators.sequences import Trail, busy_keys, with_trails
+from swipebeat.scratch import materialize
+from tests.comparing import assert_rows, physical_plan, rows_of
+from tests.odd_tables import AWKWARD_IDS
 
 
 @pytest.fixture(scope="module")
@@ -27,39 +30,34 @@ def events(spark):
     return spark.createDataFrame(rows, "key string, time bigint, value bigint").cache()
 
 
-@pytest.mark.parametrize("widths", [[1], [7], [200], [600, 20]])
-def test_sliced_window_equals_the_plain_window(events, widths):
-    def columns(window):
-        return {"total": F.sum("value").over(window.rowsBetween(-4, 2))}
+@pytest.mark.parametrize("widths", [[1], [7], [500], [600, 20]])
+def test_trails_reach_across_any_number_of_slices_both_ways(events, widths):
+    def trails_by_hand(rows, count):
+        seen, found = {}, {}
+        for key, time, value in rows:
+            found[time] = seen.get(key, [])[:count]
+            seen[key] = ([] if value is None else [value]) + found[time]
+        return found
 
+    rows = sorted(events.collect(), key=lambda row: row.time)
+    behind, ahead = trails_by_hand(rows, 4), trails_by_hand(rows[::-1], 2)
     slices = [F.floor(F.col("time") / width) for width in widths]
-    sliced = sliced_window(events, ["key"], ["time"], slices, columns, before=4, after=2)
-    plain = events.withColumns(columns(Window.partitionBy("key").orderBy("time")))
-    assert rows_of(sliced) == rows_of(plain)
-
-
-def test_sliced_window_never_gathers_a_busy_key(events):
-    def group_size(window):
-        whole = window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-        return {"size": F.count("*").over(whole)}
-
-    by_key = events.repartition("key")
-    sizes = sliced_window(by_key, ["key"], ["time"], [F.floor(F.col("time") / 100)], group_size, 1)
-    assert sizes.agg(F.max("size")).first()[0] <= 120
-
-
-@pytest.mark.parametrize("width", [1, 9, 500])
-def test_preceding_values_reach_across_any_number_of_slices(events, width):
-    seen, expected = {}, []
-    for key, time, value in sorted(events.collect(), key=lambda row: row.time):
-        expected.append((key, time, value, seen.get(key, [])[:3]))
-        seen[key] = ([] if value is None else [value]) + seen.get(key, [])[:3]
-    slice_of = F.floor(F.col("time") / width)
+    trails = {"behind": Trail(F.col("value"), 4), "ahead": Trail(F.col("value"), 2, ahead=True)}
+    assert busy_keys(events, "key") == ["busy", "sparse"]
     assert_rows(
-        preceding_values(events, "key", "time", slice_of, F.col("value"), 3, "last"), expected
+        with_trails(events, ["key"], ["time"], slices, trails),
+        [(*row, behind[row.time], ahead[row.time]) for row in rows],
     )
 
 
+def test_trails_never_gather_a_busy_key(events, configured):
+    configured({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    slices, trails = [F.floor(F.col("time") / 50)], {"last": Trail(F.col("value"))}
+    trailed = with_trails(events.repartition("key"), ["key"], ["time"], slices, trails)
+    tasks = [row[0] for row in trailed.select(F.spark_partition_id(), "last").collect()]
+    assert max(map(tasks.count, set(tasks))) < len(tasks) / 4
+
+
 @pytest.mark.parametrize("n", [3, 1200])
 def test_top_per_group_below_and_above_the_limit_that_spark_optimises(events, n):
     place = F.row_number().over(Window.partitionBy("key").orderBy(F.desc("time")))
@@ -83,6 +81,25 @@ def test_dictionary_numbers_like_string_indexer_and_decodes_again(events):
     assert_rows(decoded.select("key", "index", "again").distinct(), expected)
 
 
+@pytest.mark.parametrize("broadcast", [2, 1000])
+def test_a_large_index_is_the_same_however_much_is_broadcast(events, monkeypatch, broadcast):
+    monkeypatch.setattr(categories, "BROADCAST_CATEGORIES", broadcast)
+    dictionary = string_index(events.where("key != 'k7'"), ["key"])
+    size = dictionary.count()
+    indexed = categories.apply_large_index(events, dictionary, size, "key", "index")
+    assert_rows(indexed, apply_index(events, dictionary, {"key": "index"}, {"key": size}).collect())
+
+
+@pytest.mark.parametrize("pushed", [3, 2000])
+def test_narrowing_pushes_few_keys_into_the_scan_and_joins_many(spark, monkeypatch, pushed):
+    monkeypatch.setattr(keyed, "MAX_PUSHED_KEYS", pushed)
+    ids = [(key,) for key in [*AWKWARD_IDS, "it's"]]
+    table = materialize(spark.createDataFrame([*ids, ("other",), (None,)], "k string"))
+    narrowed = narrowing(spark.createDataFrame([*ids, *ids, (None,)], "k string"), "k")(table)
+    assert ("PushedFilters: [In(k" in physical_plan(narrowed)) == (pushed == 2000)
+    assert_rows(narrowed, ids)
+
+
 def test_latest_row_wins_with_its_nulls(spark):
     writes = spark.createDataFrame(
         [("a", 1, "x"), ("a", 2, None), (None, 3, "y")], "k string, n int, v string"

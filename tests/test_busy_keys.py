@@ -1,15 +1,18 @@
-"""When one key holds a third of the rows and nothing can be broadcast, its joins are split."""
+"""When one key holds a third of the rows and nothing can be broadcast, its work is split."""
 
 import re
 
 import pytest
 from pyspark.sql import functions as F
 
+from swipebeat.models.cohorts import PlayIndexes
+from swipebeat.operators import categories
+from swipebeat.operators.backtest import labelled_cases, rule_evaluation
 from swipebeat.operators.keyed import as_lookup
 from swipebeat.operators.listening import artist_plays
-from swipebeat.operators.scoring import in_arrival_order, score_transactions
+from swipebeat.operators.scoring import in_arrival_order, in_time_order, score_transactions
 from swipebeat.scratch import materialize
-from tests.comparing import physical_plan
+from tests.comparing import physical_plan, shuffled_rows
 
 ROWS = 60_000
 
@@ -39,14 +42,18 @@ def split_joins(df):
     return re.findall(r"Join\(skew=true\) \[(\w+)#", physical_plan(df))
 
 
-def test_scoring_splits_the_busy_card_and_postcode(spark):
-    transactions = spark.range(ROWS).select(
+@pytest.fixture(scope="module")
+def transactions(spark):
+    return spark.range(ROWS).select(
         (F.col("id") * 1000).alias("msg_offset"),
         skewed_key(500).alias("card_id"),
         F.sqrt("id").alias("amount"),
         skewed_key(500).alias("postcode"),
-        F.col("id").alias("transaction_dt"),
+        F.floor(F.col("id") / 60).alias("transaction_dt"),
     )
+
+
+def test_scoring_splits_the_busy_card_and_postcode(spark, transactions):
     profiles = transactions.groupBy("card_id").agg(
         F.avg("amount").alias("ucl"),
         F.lit(300).alias("score"),
@@ -67,3 +74,34 @@ def test_crediting_artists_splits_the_busy_song(spark):
     )
     songs = spark.range(500).selectExpr("string(id) songid", "string(id % 7) artistid")
     assert split_joins(artist_plays(activity, songs)) == ["songid"]
+
+
+def test_linking_in_time_order_shuffles_the_rows_once_and_spreads_the_busy_card(transactions):
+    linked = in_time_order(transactions).withColumn("task", F.spark_partition_id())
+    assert ROWS <= sum(shuffled_rows(linked)) < 1.1 * ROWS
+    assert len({row.task for row in linked.collect() if row.card_id == "0"}) == 8
+
+
+def test_rule_evaluation_shuffles_a_stored_history_once(spark, transactions, configured):
+    configured({"spark.sql.autoBroadcastJoinThreshold": "100k"})
+    history = transactions.selectExpr(
+        "card_id", "msg_offset DIV 10 AS transaction_dt", "amount", "postcode", "'GENUINE' status"
+    )
+    holders = spark.range(500).selectExpr("string(id) card_id", "300 score")
+    places = spark.range(500).selectExpr("string(id) postcode", "id / 9 lat", "id / 9 lon")
+    evaluation = rule_evaluation(labelled_cases(materialize(history), holders, places))
+    assert ROWS <= sum(shuffled_rows(evaluation)) < 1.1 * ROWS
+
+
+def test_indexing_shuffles_plays_only_for_users_beyond_the_broadcast(spark, monkeypatch):
+    monkeypatch.setattr(categories, "BROADCAST_CATEGORIES", 100)
+    plays = spark.range(ROWS).select(
+        skewed_key(5000).alias("userid"),
+        (F.col("id") % 97).cast("string").alias("artistid"),
+        F.date_from_unix_date((F.col("id") % 32).cast("int")).alias("play_date"),
+        F.lit(1).alias("plays"),
+    )
+    indexed = PlayIndexes.fit(plays).index(plays)
+    assert shuffled_rows(indexed).count(ROWS) == 1
+    assert not re.search(r"hashpartitioning\((cast\(play_date|artistid)", physical_plan(indexed))
+    assert not split_joins(indexed)

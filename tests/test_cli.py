@@ -4,11 +4,13 @@ import json
 from datetime import UTC, datetime
 
 import pytest
+from pyspark.sql.streaming import DataStreamReader
 
 from swipebeat.cli.main import build_parser, main
 from swipebeat.jobs.card_store import CardStore
 from swipebeat.jobs.charts import DailyCharts
 from swipebeat.jobs.social import PROFILE_HEADER
+from swipebeat.operators.bursts import CARD_DAY
 from swipebeat.sources.raw import SCHEMAS
 from swipebeat.sources.tables import BatchFolders, KeyedTable, SnapshotTable
 from tests.comparing import assert_rows, rows_of
@@ -74,6 +76,8 @@ def test_card_commands(spark, tmp_path, run, table, card_inputs, capsys):
     assert rows_of(table("live/verdicts", BatchFolders), "reasons") == [("",), ("",), ("over_ucl",)]
     run("refresh-profiles --database @db.json --store @store --transactions 2")
     assert rows_of(store.profiles.read(), "ucl", "postcode") == [(40.0, "B")]
+    run("refresh-profiles --database @db.json --store @store --transactions 2 --incremental")
+    assert rows_of(store.profiles.read(), "ucl", "rebuilt_period") == [(40.0, None)]
     run("publish-lookups --store @store")
     assert (store.recent.read().count(), store.details.read().first().moving_average) == (3, 20.0)
     run("update-locations --messages @feed --store @store")
@@ -91,7 +95,28 @@ def test_feed_commands(run, table, card_inputs):
     run("filter-redeliveries --feed @feed --output @first")
     assert rows_of(table("first/rows", BatchFolders), "msg_offset") == [(0,), (2,)]
     run("watch-bursts --feed @feed --output @bursts --gap-seconds 10 --min-messages 2")
-    assert rows_of(table("bursts/bursts"), "messages", "total_amount") == [(2, 40.0)]
+    bursts = table("bursts/bursts", lambda *place: KeyedTable(*place, CARD_DAY))
+    assert rows_of(bursts.selectExpr("inline(runs)"), "messages", "total_amount") == [(2, 40.0)]
+
+
+def test_topic_options_reach_the_reader(run, monkeypatch):
+    # The brokers and the login are made up for the test.
+    def refuse(_reader, **options):
+        raise ConnectionError(options)
+
+    monkeypatch.setenv("TOPIC_LOGIN", "not a real login;&=")
+    monkeypatch.setattr(DataStreamReader, "options", refuse)
+    options = "kafka.group.id=scoring&kafka.sasl.jaas.config=${TOPIC_LOGIN}&maxOffsetsPerTrigger=9"
+    with pytest.raises(ConnectionError) as refusal:
+        run(f"count-messages --feed kafka://a.example:1,b.example:2/cards?{options} --output @out")
+    assert refusal.value.args[0] == {
+        "kafka.bootstrap.servers": "a.example:1,b.example:2",
+        "subscribe": "cards",
+        "startingOffsets": "earliest",
+        "maxOffsetsPerTrigger": "9",
+        "kafka.group.id": "scoring",
+        "kafka.sasl.jaas.config": "not a real login;&=",
+    }
 
 
 def test_chart_commands(spark, tmp_path, run, table):
@@ -108,6 +133,8 @@ def test_chart_commands(spark, tmp_path, run, table):
     run("ingest-plays --source @log --store @plays")
     run("daily-chart --store @plays --chart-date 2023-12-25 --length 1")
     assert rows_of(DailyCharts(spark, str(tmp_path / "plays")).charts.read(), "songid") == [("up",)]
+    run("find-sessions --source @log --output @sessions --gap-seconds 60")
+    assert rows_of(table("sessions/sessions"), "plays", "songs") == [(18, 2)]
     run("watch-leaders --source @log --output @leaders")
     assert_rows(
         table("leaders/leaders").where("plays = 6").select("daypart", "songid"),
@@ -131,6 +158,8 @@ def test_campaign_commands(tmp_path, run, table):
     assert report.read_text() == "notificationid,ctr\nn,0.25\n"
     run(f"watch-clicks {listening} {notifications} --output @ctr")
     assert rows_of(table("ctr/report"), "ctr") == [(0.25,)]
+    run(f"recommend {listening} --output @picks --cut-off 2023-12-02 --length 3")
+    assert table("picks/recommendations").isEmpty()
     run(f"fit-cohorts {listening} --model @model --k 2")
     run(f"assign-cohorts {listening} --model @model --output @cohorts")
     assert rows_of(table("cohorts/assignments", BatchFolders), "cohort") == [(0,), (0,), (1,), (1,)]
@@ -148,7 +177,10 @@ def test_classifier_commands(tmp_path, run, table, caplog):
     quality = table("report/quality")
     assert rows_of(quality.groupBy("model").sum("support")) == [("forest", 48), ("tree", 48)]
     assert set(rows_of(quality, "f1", "accuracy")) == {(1.0, 1.0)}
-    assert table("report/trees").count() == 21
+    assert table("report/trees").where("node_no = 0").count() == 21
+    run("compare-features --source @upload --output @report --feature-sets word/link_color")
+    accuracies = dict(rows_of(table("report/features"), "feature_set", "train_accuracy"))
+    assert accuracies["link_color"] < accuracies["word"] == 1
 
     run("import-profiles --source @upload --store @social --multiline")
     run("train-classifier --store @social --model @model")

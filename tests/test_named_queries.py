@@ -3,6 +3,7 @@
 import re
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from swipebeat.operators.card_profiles import card_limits
 from swipebeat.plans import charts, feed, feed_sql, social
@@ -13,6 +14,7 @@ from tests.comparing import assert_matches_sql, physical_plan
 FIXED_ROWS = {
     "card_input_audit": 8,
     "classifier_depth_tuning": 12,
+    "classifier_feature_comparison": 5,
     "fraud_rule_evaluation": 4,
     "fraud_threshold_sweep": 27,
     "label_confusion_matrix": 3,
@@ -22,9 +24,18 @@ FIXED_ROWS = {
 
 
 @pytest.mark.parametrize("name", named_queries())
-def test_query_has_a_sound_plan_and_runs_on_empty_tables(spark, empty_dir, name):
+def test_query_has_sound_plans_and_runs_on_empty_tables(spark, empty_dir, name, monkeypatch):
+    """Many queries return a bare scan of what they stored, so every stored plan is checked too."""
+    plans, start_writing = [], DataFrameWriter.__init__
+
+    def note_plan(writer, df):
+        plans.append(df._jdf.queryExecution().executedPlan().toString())
+        start_writing(writer, df)
+
+    monkeypatch.setattr(DataFrameWriter, "__init__", note_plan)
     result = named_queries()[name](spark, empty_dir)
-    assert not re.search("CartesianProduct|NestedLoopJoin|EvalPython", physical_plan(result))
+    for plan in [*plans, physical_plan(result)]:
+        assert not re.search("CartesianProduct|NestedLoopJoin|Python|InArrow|InPandas", plan)
     assert len(result.collect()) == FIXED_ROWS.get(name, 0)
 
 
