@@ -82,10 +82,11 @@ def close_links(
             marked = materialize(_mark_crowded(entries, crowded))
             pending, entries = marked.where("crowded"), marked.where("crowded IS NULL")
         settled.append(entries.select(*_BUCKET, "fingerprint"))
+    # Sorted members give the same links when a lost task is run again.
     buckets = (
         reduce(DataFrame.union, settled)
         .groupBy(_BUCKET)
-        .agg(F.collect_list("fingerprint").alias("members"))
+        .agg(F.sort_array(F.collect_list("fingerprint")).alias("members"))
         .where(F.size("members") > 1)
     )
     compare = partial(_link_buckets, np.array(rings.masks, np.uint64), rings.budgets)
