@@ -1,9 +1,10 @@
 """Toxicity from two Kneser-Ney language models, one of toxic texts and one of ordinary texts.
 
 The models spell out words byte by byte. Their longest n-grams are counted per class, and both back
-off to the same continuation counts, pooled over the classes. A rare or newly inflected expression
-is thus judged by the parts it shares with known ones, and one that neither class has seen is
-equally likely under both.
+off to the same continuation counts, pooled over the classes, which smooth rare expressions. The
+toxic class is the smaller and leaves more to backing off, which would make any unfamiliar word look
+toxic. It therefore passes through the pooled counts of its own order first, so that only what toxic
+texts really contain can count against a text.
 
 Even a toxic text is mostly ordinary words, so the toxic model draws a word from its own counts only
 with probability ``toxic_word_rate`` and else from the ordinary model. Without that, topic and
@@ -36,17 +37,22 @@ _PIECE_BYTES = 4 << 20
 
 @dataclass(frozen=True)
 class ToxicityPolicy:
-    """``sample`` also bounds the broadcast model: at most one n-gram per byte and order."""
+    """N-grams have up to ``order`` bytes, and those up to ``shared_order`` are pooled.
 
-    order: int = 6
+    Pooling less makes new forms of known insults count for more, at the price of more noise from
+    rare words. ``sample`` also bounds the broadcast model: at most one n-gram per byte and order.
+    """
+
+    order: int = 8
+    shared_order: int = 7
     discount: float = 0.75
     toxic_word_rate: float = 0.002
     folds: int = 5
     sample: SampleBound = SampleBound(rows=10_000, text_bytes=16 << 20)
 
     def __post_init__(self) -> None:
-        if not 2 <= self.order <= 7 or self.folds < 2:
-            raise ValueError("order must be 2 to 7 bytes, and folds at least 2")
+        if not 1 <= self.shared_order < self.order <= 8 or self.folds < 2:
+            raise ValueError("the orders must be 1 <= shared_order < order <= 8, and folds >= 2")
         if not (0 < self.discount <= 1 and 0 < self.toxic_word_rate < 1):
             raise ValueError("discount and toxic_word_rate must lie between 0 and 1")
 
@@ -86,16 +92,23 @@ class _Level:
 
     def __init__(self, grams: np.ndarray, counts: np.ndarray, discount: float):
         context, contexts = pd.factorize(grams >> 8)
-        totals = np.array([np.bincount(context, row) for row in counts])
-        kinds = np.array([np.bincount(context, row > 0) for row in counts])
-        shares = np.maximum(counts - discount, 0) / np.maximum(totals, 1)[:, context]
-        left = np.where(totals > 0, discount * kinds / np.maximum(totals, 1), 1)
+
+        def discounted(row: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+            totals, kinds = np.bincount(context, row), np.bincount(context, row > 0)
+            left = np.where(totals > 0, discount * kinds / np.maximum(totals, 1), 1)
+            return np.maximum(row - discount, 0) / np.maximum(totals, 1)[context], left
+
+        shares, left = map(np.array, zip(*map(discounted, counts), strict=True))
+        if len(counts) > 1:
+            pooled_shares, pooled_left = discounted(counts.sum(axis=0))
+            shares[TOXIC] += left[TOXIC, context] * pooled_shares
+            left[TOXIC] *= pooled_left
         self._grams, self._contexts = pd.Index(grams), pd.Index(contexts)
         # The index of anything unseen is -1, which finds the column added here.
-        self._shares = np.pad(shares, ((0, 0), (0, 1)))
-        self._left = np.pad(left, ((0, 0), (0, 1)), constant_values=1)
+        self._shares = np.pad(shares, ((0, 0), (0, 1))).astype(np.float32)
+        self._left = np.pad(left, ((0, 0), (0, 1)), constant_values=1).astype(np.float32)
 
-    def interpolate(self, grams: np.ndarray, lower: np.ndarray | float) -> np.ndarray:
+    def interpolate(self, grams: np.ndarray, lower: np.ndarray) -> np.ndarray:
         share = self._shares[:, self._grams.get_indexer(grams)]
         return share + self._left[:, self._contexts.get_indexer(grams >> 8)] * lower
 
@@ -105,16 +118,19 @@ class ClassModels:
 
     def __init__(self, grams: np.ndarray, counts: np.ndarray, policy: ToxicityPolicy):
         seen = counts.any(axis=0)
-        grams = grams[seen]
+        grams, counts = grams[seen], counts[:, seen]
         self._policy = policy
-        self._levels = [_Level(grams, counts[:, seen], policy.discount)]
+        self._levels = [_Level(grams, counts, policy.discount)]
         for length in range(policy.order - 1, 0, -1):
-            grams, continuations = np.unique(_last_bytes(grams, length), return_counts=True)
-            self._levels.insert(0, _Level(grams, continuations[None, :], policy.discount))
+            if length <= policy.shared_order:
+                counts = counts.sum(axis=0, keepdims=True)
+            ending, grams = pd.factorize(_last_bytes(grams, length))
+            counts = np.array([np.bincount(ending, row > 0) for row in counts])
+            self._levels.insert(0, _Level(grams, counts, policy.discount))
 
     def probabilities(self, grams: np.ndarray) -> np.ndarray:
         """For each class, the probability of each n-gram's last byte after those before it."""
-        found = 1 / 256
+        found = np.full(len(grams), 1 / 256)
         for length, level in enumerate(self._levels, 1):
             found = level.interpolate(_last_bytes(grams, length), found)
         return found
@@ -259,4 +275,4 @@ def _fit_curve(evidence: np.ndarray, toxic: np.ndarray) -> tuple[float, float]:
 
 
 def _last_bytes(grams: np.ndarray, length: int) -> np.ndarray:
-    return grams & ((1 << 8 * length) - 1)
+    return grams & ((1 << 8 * length) - 1) if length < 8 else grams

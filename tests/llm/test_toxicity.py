@@ -1,4 +1,5 @@
 import random
+from collections import Counter
 
 import numpy as np
 import pyarrow as pa
@@ -18,6 +19,7 @@ from tests.comparing import rows_of
 from tests.llm.corpora import documents, odd_rows, prose, with_clashes
 
 LABELS = "doc_id long, toxic int"
+ENDINGS = ["o", "as", "ing", "et"]
 
 
 def corpus(seed, endings):
@@ -30,30 +32,37 @@ def corpus(seed, endings):
     return rows
 
 
+def fitted(spark, policy):
+    marks = [(n, int(n % 5 == 0)) for n in range(200)] + [(0, 1), (1, None), (None, 1), (999, 1)]
+    training = with_clashes(documents(spark, corpus(1, ENDINGS)), "label")
+    return ToxicityModel.fit(training, spark.createDataFrame(marks, LABELS), policy)
+
+
 @pytest.fixture(scope="module")
 def model(spark):
-    labels = [(n, int(n % 5 == 0)) for n in range(200)] + [(0, 1), (1, None), (None, 1), (999, 1)]
-    training = documents(spark, corpus(1, ["o", "as", "ing", "et"]))
-    return ToxicityModel.fit(with_clashes(training, "label"), spark.createDataFrame(labels, LABELS))
+    return fitted(spark, ToxicityPolicy())
 
 
-def test_probabilities_equal_the_textbook_recursion_and_sum_to_one():
+def test_probabilities_equal_those_made_by_hand_and_sum_to_one():
     counts = {b"abc": (5, 0), b"abd": (1, 2), b"xbc": (0, 1), b"xyc": (2, 0)}
 
-    def by_hand(gram, toxic):
-        if not gram:
-            return 1 / 256
-        seen = {key: both[toxic] for key, both in counts.items() if both[toxic]}
-        if len(gram) < 3:
-            longer = [key[1:] for key in {key[-len(gram) - 1 :] for key in counts}]
-            seen = {key: longer.count(key) for key in longer}
-        after = [count for key, count in seen.items() if key[:-1] == gram[:-1]]
-        lower = by_hand(gram[1:], toxic)
+    def smoothed(gram, seen, lower):
+        after = [count for key, count in seen.items() if count and key[:-1] == gram[:-1]]
         own = max(seen.get(gram, 0) - 0.75, 0)
         return (own + 0.75 * len(after) * lower) / sum(after) if after else lower
 
+    def by_hand(gram, toxic):
+        found = 1 / 256
+        for length in (1, 2):
+            continuations = Counter(key[1:] for key in {key[-length - 1 :] for key in counts})
+            found = smoothed(gram[-length:], continuations, found)
+        if toxic:
+            found = smoothed(gram, {key: sum(both) for key, both in counts.items()}, found)
+        return smoothed(gram, {key: both[toxic] for key, both in counts.items()}, found)
+
     grams = np.array([int.from_bytes(gram) for gram in counts])
-    models = ClassModels(grams, np.array(list(counts.values())).T, ToxicityPolicy(order=3))
+    policy = ToxicityPolicy(order=3, shared_order=2)
+    models = ClassModels(grams, np.array(list(counts.values())).T, policy)
     for context in (b"ab", b"xb", b"xy", b"qb", b"qq"):
         endings = [context + bytes([byte]) for byte in range(256)]
         found = models.probabilities(np.array([int.from_bytes(gram) for gram in endings]))
@@ -61,9 +70,10 @@ def test_probabilities_equal_the_textbook_recursion_and_sum_to_one():
         assert np.allclose(found.sum(axis=1), 1)
 
 
-def test_new_forms_of_known_insults_go_and_clean_texts_stay(spark, model):
-    unseen = with_clashes(documents(spark, corpus(2, ["ula", "ish"])), "score")
-    kept = drop_toxic(unseen, model)
+@pytest.mark.parametrize("shared_order, endings", [(7, ENDINGS), (2, ["ula", "ish"])])
+def test_insults_go_in_new_forms_too_if_little_is_pooled(spark, shared_order, endings):
+    unseen = with_clashes(documents(spark, corpus(2, endings)), "score")
+    kept = drop_toxic(unseen, fitted(spark, ToxicityPolicy(shared_order=shared_order)))
     assert kept.columns == unseen.columns
     assert rows_of(kept, "doc_id") == rows_of(unseen.where("doc_id % 5 != 0"), "doc_id")
 
@@ -85,9 +95,9 @@ def test_odd_rows_get_low_scores_that_depend_on_the_text_alone(spark, model):
 @pytest.mark.parametrize("labels", [[], [(6, 0), (7, 0)], [(1, 0), (2, 1), (4, 0), (6, 0), (7, 0)]])
 def test_scant_labels_give_a_usable_model(spark, labels):
     frame = documents(spark, odd_rows(100))
-    fitted = ToxicityModel.fit(frame, spark.createDataFrame(labels, LABELS))
-    assert 0 < fitted.scores(pa.array(["anything"]))[0] < 0.5
-    assert drop_toxic(documents(spark, []), fitted).isEmpty()
+    scant = ToxicityModel.fit(frame, spark.createDataFrame(labels, LABELS))
+    assert 0 < scant.scores(pa.array(["anything"]))[0] < 0.5
+    assert drop_toxic(documents(spark, []), scant).isEmpty()
 
 
 def test_samples_keep_their_bounds_however_the_rows_are_partitioned(spark):
