@@ -30,7 +30,7 @@ class Learner:
 
     Features are unordered categories, each in a bin of its own. Spark ML holds a model in one JVM,
     and deep trees grow with the rows. ``sample_rows``, which is off by default, bounds that by
-    training on a repeatable sample of about that many rows.
+    training on a repeatable sample of that many rows.
     """
 
     max_depth: int
@@ -89,7 +89,11 @@ class WordClassifier:
         if not encoding.labels:
             return cls(learner, encoding, None)
         if learner.sample_rows:
-            train = train.where(draw(WORD_KEY, learner.seed) < learner.sample_rows / train.count())
+            shuffled = train.orderBy(draw(WORD_KEY, learner.seed), *WORD_KEY)
+            train = materialize(shuffled.limit(learner.sample_rows))
+        # Spark ML wants no fewer rows than a feature has categories; copies keep all proportions.
+        copies = max(1, *encoding.sizes.values()) // train.count() + 1
+        train = train.withColumn("copy", F.explode(F.sequence(F.lit(1), F.lit(copies))))
         label_index = F.array_position(F.lit(encoding.labels), F.col("label")) - 1
         # Ordering comes after encoding, because Spark drops a sort that feeds a join.
         rows = in_fixed_order(encoding.encode(train), WORD_KEY).withColumn("label_ind", label_index)

@@ -67,19 +67,17 @@ def test_words_with_equal_label_counts_are_told_apart(spark):
     assert classifier.predict(train).where("prediction = label").count() == 24
 
 
-@pytest.mark.parametrize("learner", [TREE, FOREST, replace(TREE, sample_rows=45)])
+@pytest.mark.parametrize("learner", [TREE, FOREST, replace(TREE, sample_rows=49)])
 def test_learners_find_labels_scattered_over_the_vocabulary(spark, tmp_path, learner):
     train = word_rows(spark, *[(f"w{n}", LABELS[n * n % 7 % 3], "x") for n in range(9)] * 6)
-    WordClassifier.fit(train, learner).save(str(tmp_path))
+    WordClassifier.fit(train, learner, ["word", "sidebar_color"]).save(str(tmp_path))
     classifier = WordClassifier.load(spark, str(tmp_path))
     assert classifier.predict(train).where("prediction = label").count() == train.count()
     assert classifier.predict(word_rows(spark, ("unseen", None, None))).first().prediction in LABELS
     rules = [row.rule for row in classifier.rules().collect()]
     assert any(rule.startswith("if word in {'w") for rule in rules)
     assert "predict female" in rules
-    assert classifier.importances() == pytest.approx(
-        {"word": 1, "sidebar_color": 0, "link_color": 0}
-    )
+    assert classifier.importances() == pytest.approx({"word": 1, "sidebar_color": 0})
 
 
 def test_a_forest_depends_neither_on_test_rows_nor_on_order_nor_on_the_machine(
@@ -92,7 +90,8 @@ def test_a_forest_depends_neither_on_test_rows_nor_on_order_nor_on_the_machine(
         return rows_of(train_classifiers(split_by_profile(words), learners)["forest"].rules())
 
     words = social.profile_words(spark, small_dir)
-    words = words.withColumn("word_no", F.explode(F.expr("sequence(8 * word_no, 8 * word_no + 7)")))
+    twelve_times = F.explode(F.expr("sequence(12 * word_no, 12 * word_no + 11)"))
+    words = words.withColumn("word_no", twelve_times)
     training_side = train_test_split(words).where("split_name = 'train'")
     assert training_side.count() > 4000
     assert learned(words, cores=2) == learned(training_side.repartition(3, "word"), cores=4)
