@@ -181,11 +181,13 @@ CARD_PROFILE_BUILD = f"WITH {PROFILES} SELECT * EXCLUDE (moving_average, std_dev
 CARD_PROFILE_REFRESH = f"WITH {REFRESHED} SELECT * EXCLUDE (moving_average, std_dev) FROM refreshed"
 
 CARD_PROFILE_INCREMENTAL_REFRESH = f"""
-WITH {REFRESHED}, {profiles_from("merged", "rebuilt")},
-last_periods AS (
-    SELECT card_id, max(floor(epoch(received_at) / 14400))::BIGINT * 14400 AS rebuilt_period
-    FROM messages GROUP BY card_id
-)
+WITH {LIVE_VERDICTS},
+periods AS (SELECT *, floor(epoch(received_at) / 14400)::BIGINT * 14400 AS period FROM verdicts),
+writes AS (
+    SELECT * REPLACE (row_number() OVER (ORDER BY period, msg_offset) AS msg_offset) FROM periods
+),
+{merged_history("history", "writes", "merged")}, {profiles_from("merged", "rebuilt")},
+last_periods AS (SELECT card_id, max(period) AS rebuilt_period FROM periods GROUP BY card_id)
 SELECT * EXCLUDE (moving_average, std_dev) FROM rebuilt LEFT JOIN last_periods USING (card_id)"""
 
 CARD_DETAILS_STAGING = f"WITH {PROFILES} SELECT * EXCLUDE (ucl) FROM profiles"
