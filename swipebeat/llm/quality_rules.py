@@ -7,6 +7,7 @@ no longer rejects it on its own.
 """
 
 import math
+import string
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
@@ -103,17 +104,21 @@ def text_signals(documents: DataFrame) -> DataFrame:
     text, tokens, hashes, lines = whole_text(), F.col("tokens"), F.col("hashes"), F.col("lines")
     parsed = documents.select(
         "doc_id",
-        "text",
         words(text).alias("tokens"),
+        # Words of small letters alone are most of a text and match none of the patterns below.
+        F.regexp_replace(text, r"(?<= )(?:\p{Ll}++ )++", "").alias("remarkable"),
         F.filter(F.split(text, "\n"), lambda line: line.rlike(WORD)).alias("lines"),
     ).withColumn("hashes", F.transform(tokens, lambda word: F.xxhash64(word)))
 
     def matches(pattern: str) -> Column:
-        return F.regexp_count(text, F.lit(pattern))
+        return F.regexp_count("remarkable", F.lit(pattern))
+
+    def is_ended(line: Column) -> Column:
+        last = F.right(F.rtrim(line, F.lit(string.whitespace)), F.lit(1))
+        return last.rlike(r'[.!?"…。！？\p{Pf}]')
 
     word_chars = F.length(F.concat_ws("", tokens))
     plain = r"""["'(¿¡\p{Pi}]*+\p{L}[a-z\p{Ll}\p{Lo}\p{M}'’-]*+[.,;:!?"')\p{Pf}]*+(?!\S)"""
-    ended = r"""[.!?"…。！？\p{Pf}]\s*+$"""
     signals = {
         "n_words": F.size(tokens),
         "word_chars": word_chars,
@@ -123,10 +128,10 @@ def text_signals(documents: DataFrame) -> DataFrame:
         "n_distinct_words": F.size(F.array_distinct(hashes)),
         "n_plain_words": F.size(tokens) - matches(rf"(?<!\S)(?!{plain})\S"),
         "n_echoes": F.size(F.filter(hashes, lambda word, at: word == F.get(hashes, at - 1))),
-        "n_letters": word_chars - matches(r"[^a-z ](?<![\p{L}\p{M}\s])"),
+        "n_letters": word_chars - matches(r"[^\p{L}\p{M}\s]"),
         "n_capitals": matches(r"\p{Lu}"),
         "n_lines": F.size(lines),
-        "n_ended_lines": F.size(F.filter(lines, lambda line: line.rlike(ended))),
+        "n_ended_lines": F.size(F.filter(lines, is_ended)),
     }
     return parsed.select("doc_id", *(n.cast("long").alias(name) for name, n in signals.items()))
 
