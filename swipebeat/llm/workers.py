@@ -1,6 +1,7 @@
 """Running this package's NumPy code in Spark's Python workers, on pieces of bounded size."""
 
 import io
+import uuid
 import zipfile
 from collections.abc import Callable, Iterator
 from importlib import resources
@@ -31,7 +32,7 @@ def ship_library(spark: SparkSession) -> None:
     with zipfile.ZipFile(content, "w") as archive:
         for name, source in _sources(resources.files("swipebeat"), "swipebeat"):
             archive.writestr(name, source)
-    path = f"{scratch_folder(spark, 'library')}/swipebeat-modules.zip"
+    path = f"{scratch_folder(spark, 'library')}/swipebeat-{uuid.uuid4().hex}.zip"
     files.create_file(spark, path, content.getvalue())
     spark.sparkContext.addPyFile(files.qualified(spark, path))
     _supplied.add(spark.sparkContext)
