@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from swipebeat.llm.word_arrays import bounds_of, extend_hashes, run_starts
 from swipebeat.session import changed_settings
 
-BLOCKS = "shard long, hashes binary, rows binary"
+BLOCKS = "shard int, hashes binary, rows binary"
 
 # Entries that a task sums before it sends them. Up to 2 ** 24, their counts are exact as float32.
 _BUFFER_ENTRIES = 1 << 21
@@ -159,9 +159,11 @@ class HashTable:
             size = self.write(parts["shard"][0].as_py(), shard)
             return pa.table({"figures": [[float(figure) for figure in (size, *describe(rows))]]})
 
-        every_shard = spark.range(1 << self.shard_bits).toDF("shard")
+        shards = 1 << self.shard_bits
+        every_shard = spark.range(shards).select(F.col("id").cast("int").alias("shard"))
         figures = (
             blocks.unionByName(every_shard, allowMissingColumns=True)
+            .repartitionById(shards, F.col("shard"))
             .groupBy("shard")
             .applyInArrow(build_shard, "figures array<double>")
             .select(F.posexplode("figures"))
@@ -177,7 +179,7 @@ class HashTable:
         squeeze = partial(pa.compress, codec="zstd", asbytes=True)
         return pa.record_batch(
             {
-                "shard": shards[cuts].astype(np.int64),
+                "shard": shards[cuts].astype(np.int32),
                 "hashes": [part.tobytes() for part in np.split(hashes, cuts[1:])],
                 "rows": [squeeze(part.tobytes()) for part in np.split(rows, cuts[1:])],
             }
