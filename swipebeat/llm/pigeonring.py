@@ -21,10 +21,12 @@ from pyspark.sql import functions as F
 
 from swipebeat.llm.components import unite
 from swipebeat.llm.workers import ship_library
+from swipebeat.operators.columns import is_among
 from swipebeat.scratch import materialize
 
 BITS = 64
-MAX_DISTANCE = 12
+# Beyond this, keys are so short that nearly every pair is a candidate.
+MAX_DISTANCE = 7
 BUCKET_SIZE = 512
 
 _BUCKET = ["start", "key"]
@@ -53,6 +55,10 @@ class Rings:
         """The bits on which a pair must agree to be found from this start."""
         return self.masks[start][self.budgets.count(0) - 1]
 
+    def can_split(self, start: int) -> bool:
+        """Whether the key leaves a bit for each segment. If not, its buckets are small anyway."""
+        return BITS - self.key_bits(start).bit_count() >= self.segments
+
 
 def close_links(
     fingerprints: DataFrame, max_distance: int, bucket_size: int = BUCKET_SIZE
@@ -74,7 +80,8 @@ def close_links(
     while to_split:
         next_starts = {start: rings.add(bits) for start, bits in to_split.items()}
         entries = _deal(pending, next_starts, rings)
-        sizes = entries.groupBy(_BUCKET).count()
+        splittable = is_among("start", list(filter(rings.can_split, range(len(rings.masks)))))
+        sizes = entries.where(splittable).groupBy(_BUCKET).count()
         crowded = materialize(sizes.where(F.col("count") > bucket_size).select(_BUCKET))
         starts = sorted(crowded.agg(F.collect_set("start")).first()[0])
         to_split = {start: rings.key_bits(start) for start in starts}

@@ -85,6 +85,18 @@ def test_links_connect_what_all_pairs_connect(spark, max_distance, bucket_size):
     assert groups_of(prints, links) == groups_by_all_pairs(prints, max_distance)
 
 
+@pytest.mark.parametrize("max_distance", [1, 2, 7])
+def test_splitting_a_bucket_always_comes_to_an_end(max_distance):
+    rings, equal_bits = Rings(max_distance), 0
+
+    def key_length(start):
+        return rings.key_bits(start).bit_count()
+
+    while rings.can_split(start := min(rings.add(equal_bits), key=key_length)):
+        assert key_length(start) > equal_bits.bit_count()
+        equal_bits = rings.key_bits(start)
+
+
 @pytest.mark.parametrize("task_links", [40, 10_000])
 def test_components_do_not_depend_on_how_much_one_task_may_finish(spark, task_links):
     links = [(n, n + 1) for n in range(150) if n != 70] + [(500, n) for n in range(501, 560)]
