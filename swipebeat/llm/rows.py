@@ -31,7 +31,9 @@ def row_key(*columns: str) -> Column:
 
 def fetch_rows(documents: DataFrame, key: Column, picks: DataFrame) -> DataFrame:
     """Add to each pick the ``row`` of one document whose ``key`` is the pick's ``row_key``."""
-    return first_row_per(packed(documents, row_key=key), ["row_key"]).join(picks, "row_key")
+    # Keys that differ even in nullability would be cast for the join, and shuffled a second time.
+    keyed = packed(documents, row_key=key.cast(picks.schema["row_key"].dataType))
+    return first_row_per(keyed, ["row_key"]).join(picks, "row_key")
 
 
 def salt(spark: SparkSession, source: Column) -> Column:

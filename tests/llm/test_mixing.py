@@ -4,8 +4,9 @@ from collections import Counter, defaultdict
 
 import pytest
 
+from swipebeat.llm import queries
 from swipebeat.llm.mixing import MixPolicy, SourceMix, cyclic_weights, golden_step, named_weights
-from tests.comparing import rows_of
+from tests.comparing import physical_plan, rows_of
 from tests.llm.corpora import documents, odd_rows, prose, runs_python, with_clashes, words_of
 
 POLICY = MixPolicy(block_words=16)
@@ -106,5 +107,12 @@ def test_mixing_needs_no_python(mix):
     assert not runs_python(mix.taken())
 
 
+def test_the_texts_of_the_mix_are_shuffled_once(spark, small_dir, configured):
+    configured({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    plan = physical_plan(queries.weighted_mix(queries.corpus_table(spark, small_dir)).documents())
+    down_to_the_texts = plan[: plan.index("FileScan")]
+    assert "text#" in down_to_the_texts and down_to_the_texts.count("Exchange") == 1
+
+
 def test_empty_table(spark):
     assert SourceMix(documents(spark, []), cyclic_weights((3, 1, 2))).taken().isEmpty()
