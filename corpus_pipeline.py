@@ -4,6 +4,11 @@
 
 ``TABLES`` holds ``documents.parquet`` and ``labels.parquet``. Each stage works on all that the one
 before it kept, and its result is written as Parquet and read again.
+
+Null and empty texts pass as one and the same text until the mix, which takes no text without words.
+Repeated rows are copies like any others, null ids and sources are kept as they are, and texts are
+never cut. Further columns, whatever their names, are carried to the last stage. An empty table
+gives an empty result.
 """
 
 import argparse
@@ -11,7 +16,7 @@ import argparse
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from swipebeat.llm.bpe import encode_texts
+from swipebeat.llm.bpe import round_trip
 from swipebeat.llm.exact_dedup import drop_exact_duplicates
 from swipebeat.llm.queries import (
     corpus_table,
@@ -20,6 +25,7 @@ from swipebeat.llm.queries import (
     weighted_mix,
 )
 from swipebeat.llm.simhash import drop_near_duplicates
+from swipebeat.llm.text import whole_text
 from swipebeat.llm.toxicity import drop_toxic
 from swipebeat.scratch import materialize
 from swipebeat.session import build_session
@@ -46,9 +52,14 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace each text by its token ids, from which ``decode_tokens`` restores it."""
-    n_tokens = F.size("token_ids").cast("long").alias("n_tokens")
-    return encode_texts(docs, corpus_tokenizer()).select("doc_id", "source", n_tokens, "token_ids")
+    """Replace each text by its token ids, and say whether decoding them ``restores_text``."""
+    return round_trip(docs, corpus_tokenizer()).select(
+        "doc_id",
+        "source",
+        F.size("token_ids").cast("long").alias("n_tokens"),
+        "token_ids",
+        (F.col("decoded") == whole_text()).alias("restores_text"),
+    )
 
 
 STAGES = [
