@@ -36,6 +36,7 @@ def test_each_stage_acts_on_all_that_the_one_before_kept(spark, medium_dir, odd)
     assert rows_of(unlike, "doc_id") == rows_of(groups, "doc_id")
     copies = Counter(rows_of(mixed))
     assert set(copies) <= set(rows_of(unlike)) and max(copies.values()) == 2
+    assert set(rows_of(encoded, "restores_text")) == {(True,)}
     restored = decode_tokens(encoded, queries.corpus_tokenizer())
     assert rows_of(restored, "doc_id", "decoded") == rows_of(mixed, "doc_id", "text")
 
