@@ -29,7 +29,7 @@ from swipebeat.llm.workers import map_pieces
 # The byte-level split into words; L, N and S stand for letters, numbers and white space.
 WORD_PATTERN = "'s|'t|'re|'ve|'m|'ll|'d| ?[{L}]+| ?[{N}]+| ?[^{S}{L}{N}]+|[{S}]+(?![^{S}])|[{S}]+"
 
-_PIECE_BYTES = 8 << 20
+_PIECE_BYTES = 3 << 20
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> Path:
@@ -200,9 +200,7 @@ class ByteBpe:
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """The token ids of each text."""
         chunks, text_bounds = self._chunks(texts)
-        split = [self._words(chunk) for chunk in utf8_bytes(chunks.dictionary)]
-        chunk_bounds = bounds_of(np.fromiter(map(len, split), np.int64, len(split)))
-        words = pa.array(chain.from_iterable(split), pa.string()).dictionary_encode()
+        words, chunk_bounds = self._words(chunks.dictionary)
         added = pc.index_in(words.dictionary, pa.array(self._added, pa.string()))
         added_ids = pa.array([[token] for token in self._added.values()], pa.list_(pa.int32()))
         word_ids = pc.coalesce(added_ids.take(added), self._rules.encode(words.dictionary))
@@ -233,12 +231,19 @@ class ByteBpe:
         chunks = pa.Array.from_buffers(pa.large_binary(), len(cuts) - 1, buffers)
         return chunks.dictionary_encode(), np.searchsorted(cuts, text_starts)
 
-    def _words(self, chunk: bytes) -> list[str]:
-        parts = self._added_token.split(chunk.decode(errors="replace"))
-        words = self._word.findall(parts[0])
-        for place in range(1, len(parts), 2):
-            words += [parts[place], *self._word.findall(parts[place + 1])]
-        return words
+    def _words(self, chunks: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
+        """Split chunks into added tokens and the words between them, and find repeats."""
+        words, bounds, words_in = [], [0], self._word.findall
+        any_added = any(pc.any(pc.match_substring(chunks, added)).as_py() for added in self._added)
+        for encoded in utf8_bytes(chunks):
+            chunk = encoded.decode(errors="replace")
+            if any_added:
+                for place, part in enumerate(self._added_token.split(chunk)):
+                    words += [part] if place % 2 else words_in(part)
+            else:
+                words += words_in(chunk)
+            bounds.append(len(words))
+        return pa.array(words, pa.string()).dictionary_encode(), np.array(bounds)
 
 
 def encode_texts(documents: DataFrame, tokenizer: ByteBpe) -> DataFrame:

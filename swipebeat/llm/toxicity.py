@@ -32,7 +32,7 @@ ORDINARY, TOXIC = 0, 1
 REJECT_FROM = 0.3
 
 _WITHOUT_PUNCTUATION = folding(string.punctuation)
-_PIECE_BYTES = 4 << 20
+_PIECE_BYTES = 2 << 20
 
 
 @dataclass(frozen=True)
@@ -87,11 +87,11 @@ class _Spelling:
 class _Level:
     """The discounted shares of one order's n-grams, and what each context leaves for backing off.
 
-    ``counts`` has a row for each class, or one row that both classes share.
+    ``grams`` are in order. ``counts`` has a row for each class, or one row that both share.
     """
 
     def __init__(self, grams: np.ndarray, counts: np.ndarray, discount: float):
-        context, contexts = pd.factorize(grams >> 8)
+        contexts, context = np.unique(grams >> 8, return_inverse=True)
 
         def discounted(row: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
             totals, kinds = np.bincount(context, row), np.bincount(context, row > 0)
@@ -103,18 +103,18 @@ class _Level:
             pooled_shares, pooled_left = discounted(counts.sum(axis=0))
             shares[TOXIC] += left[TOXIC, context] * pooled_shares
             left[TOXIC] *= pooled_left
-        self._grams, self._contexts = pd.Index(grams), pd.Index(contexts)
-        # The index of anything unseen is -1, which finds the column added here.
+        self._grams, self._contexts = grams, contexts
+        # The place of anything unseen is -1, which finds the column added here.
         self._shares = np.pad(shares, ((0, 0), (0, 1))).astype(np.float32)
         self._left = np.pad(left, ((0, 0), (0, 1)), constant_values=1).astype(np.float32)
 
     def interpolate(self, grams: np.ndarray, lower: np.ndarray) -> np.ndarray:
-        share = self._shares[:, self._grams.get_indexer(grams)]
-        return share + self._left[:, self._contexts.get_indexer(grams >> 8)] * lower
+        share = self._shares[:, _places(self._grams, grams)]
+        return share + self._left[:, _places(self._contexts, grams >> 8)] * lower
 
 
 class ClassModels:
-    """Both language models, from distinct n-grams and a row of their counts for each class."""
+    """Both language models, from ordered n-grams and a row of their counts for each class."""
 
     def __init__(self, grams: np.ndarray, counts: np.ndarray, policy: ToxicityPolicy):
         seen = counts.any(axis=0)
@@ -124,25 +124,27 @@ class ClassModels:
         for length in range(policy.order - 1, 0, -1):
             if length <= policy.shared_order:
                 counts = counts.sum(axis=0, keepdims=True)
-            ending, grams = pd.factorize(_last_bytes(grams, length))
+            grams, ending = _endings(grams, length)
             counts = np.array([np.bincount(ending, row > 0) for row in counts])
             self._levels.insert(0, _Level(grams, counts, policy.discount))
 
     def probabilities(self, grams: np.ndarray) -> np.ndarray:
         """For each class, the probability of each n-gram's last byte after those before it."""
-        found = np.full(len(grams), 1 / 256)
-        for length, level in enumerate(self._levels, 1):
-            found = level.interpolate(_last_bytes(grams, length), found)
-        return found
+
+        def of_length(length: int, longer: np.ndarray) -> np.ndarray:
+            if not length:
+                return np.full(len(longer), 1 / 256)
+            distinct, numbers = _endings(longer, length)
+            lower = of_length(length - 1, distinct)
+            return self._levels[length - 1].interpolate(distinct, lower)[:, numbers]
+
+        return of_length(len(self._levels), grams)
 
     def log_likelihoods(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Each text's log-likelihood per word as an ordinary text and as a toxic one."""
         spelling = _Spelling.of(texts, self._policy.order)
-        numbers, distinct = pd.factorize(spelling.grams)
-        ordinary, own = (
-            run_sums(logs[numbers], spelling.gram_bounds)
-            for logs in np.log(self.probabilities(distinct))
-        )
+        by_byte = np.log(self.probabilities(spelling.grams))
+        ordinary, own = (run_sums(logs, spelling.gram_bounds) for logs in by_byte)
         rate = self._policy.toxic_word_rate
         toxic = np.logaddexp(np.log(rate) + own, np.log1p(-rate) + ordinary)
         words = np.maximum(np.diff(spelling.text_bounds), 1)
@@ -274,5 +276,13 @@ def _fit_curve(evidence: np.ndarray, toxic: np.ndarray) -> tuple[float, float]:
     return float(np.exp(log_slope)), float(intercept)
 
 
-def _last_bytes(grams: np.ndarray, length: int) -> np.ndarray:
-    return grams & ((1 << 8 * length) - 1) if length < 8 else grams
+def _endings(grams: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct endings of ``length`` bytes in order, and which of them each n-gram has."""
+    endings = grams & ((1 << 8 * length) - 1) if length < 8 else grams
+    return np.unique(endings, return_inverse=True)
+
+
+def _places(ordered: np.ndarray, wanted: np.ndarray) -> np.ndarray:
+    """Where each wanted value stands in ``ordered``, or -1."""
+    places = np.searchsorted(ordered, wanted, side="right") - 1
+    return np.where(ordered[places] == wanted, places, -1) if len(ordered) else places

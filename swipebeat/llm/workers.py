@@ -67,5 +67,7 @@ def map_pieces(
         for batch in batches:
             for piece in pieces(batch, piece_size):
                 yield function(batch[piece])
+                # Arrow would otherwise keep what it freed, for as long as the worker is reused.
+                pa.default_memory_pool().release_unused()
 
     return F.arrow_udf(apply, returns)(column)
