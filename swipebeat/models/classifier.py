@@ -1,62 +1,20 @@
 """Decision trees and random forests that label a word row from its categorical features."""
 
 from collections.abc import Sequence
-from dataclasses import asdict, dataclass
-
-from pyspark.ml.classification import (
-    DecisionTreeClassificationModel,
-    DecisionTreeClassifier,
-    RandomForestClassificationModel,
-    RandomForestClassifier,
-)
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from dataclasses import asdict, dataclass, replace
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from swipebeat.models.training import fit_trees, in_fixed_order, nominal
-from swipebeat.models.word_encoding import MAX_CATEGORIES, WordEncoding
+from swipebeat.models.branches import LEAF, Learner
+from swipebeat.models.trees import Trees
+from swipebeat.models.word_encoding import WordEncoding
 from swipebeat.operators.social import FEATURES, WORD_KEY, draw
-from swipebeat.scratch import materialize, scratch_folder
+from swipebeat.scratch import materialize
 from swipebeat.sources import files
 
-MAX_BINS = MAX_CATEGORIES + 2
-
 _RULES = "tree_no int, depth int, nodes int, node_no int, rule string"
 
-
-@dataclass(frozen=True)
-class Learner:
-    """How to grow a single tree, or a forest if ``trees`` is above 1.
-
-    Features are unordered categories, each in a bin of its own. Spark ML holds a model in one JVM,
-    and deep trees grow with the rows. ``sample_rows``, which is off by default, bounds that by
-    training on a repeatable sample of that many rows.
-    """
-
-    max_depth: int
-    trees: int = 1
-    min_leaf_rows: int = 1
-    seed: int = 0
-    sample_rows: int | None = None
-
-    def estimator(self) -> DecisionTreeClassifier | RandomForestClassifier:
-        """The Spark ML estimator with these settings."""
-        settings = {
-            "labelCol": "label_ind",
-            "predictionCol": "prediction_ind",
-            "probabilityCol": "probabilities",
-            "maxDepth": self.max_depth,
-            "maxBins": MAX_BINS,
-            "minInfoGain": 0.0,
-            "minInstancesPerNode": self.min_leaf_rows,
-            "cacheNodeIds": True,
-            "seed": self.seed,
-        }
-        if self.trees == 1:
-            return DecisionTreeClassifier(**settings)
-        return RandomForestClassifier(numTrees=self.trees, **settings)
-
-
 TREE = Learner(max_depth=20)
 FOREST = Learner(max_depth=25, trees=20)
 
@@ -72,7 +30,7 @@ class WordClassifier:
 
     learner: Learner
     encoding: WordEncoding
-    model: DecisionTreeClassificationModel | RandomForestClassificationModel | None
+    model: Trees | None
 
     @classmethod
     def fit(
@@ -91,84 +49,74 @@ class WordClassifier:
         if learner.sample_rows:
             shuffled = train.orderBy(draw(WORD_KEY, learner.seed), *WORD_KEY)
             train = materialize(shuffled.limit(learner.sample_rows))
-        # Spark ML wants no fewer rows than a feature has categories; copies keep all proportions.
-        copies = max(1, *encoding.sizes.values()) // train.count() + 1
-        train = train.withColumn("copy", F.explode(F.sequence(F.lit(1), F.lit(copies))))
-        label_index = F.array_position(F.lit(encoding.labels), F.col("label")) - 1
-        # Ordering comes after encoding, because Spark drops a sort that feeds a join.
-        rows = in_fixed_order(encoding.encode(train), WORD_KEY).withColumn("label_ind", label_index)
-        rows = rows.select(nominal("label_ind", len(encoding.labels)), "features")
-        return cls(learner, encoding, fit_trees(learner.estimator(), rows))
+        rows = encoding.encode(train).select(
+            "categories",
+            (F.array_position(F.lit(encoding.labels), F.col("label")) - 1).alias("label"),
+            F.xxhash64(*WORD_KEY).alias("key"),
+        )
+        return cls(learner, encoding, Trees.grow(rows, len(encoding.labels), learner))
+
+    def cut(self, depth: int) -> "WordClassifier":
+        """The classifier that the same rows give with trees no deeper than ``depth``."""
+        learner = replace(self.learner, max_depth=min(depth, self.learner.max_depth))
+        return WordClassifier(learner, self.encoding, self.model and self.model.cut(depth))
 
     def predict(self, words: DataFrame) -> DataFrame:
-        """Add the most probable label as ``prediction``, and its ``probability``."""
+        """Add the most probable label as ``prediction``, and its ``probability``.
+
+        Of equally probable labels, the one more frequent in training wins.
+        """
         scored, label, probability = words, F.lit(None).cast("string"), F.lit(None).cast("double")
         if self.model is not None:
-            scored = self.model.transform(self.encoding.encode(words))
-            label = F.get(F.lit(self.encoding.labels), F.col("prediction_ind").cast("int"))
-            probability = F.array_max(vector_to_array("probabilities"))
+            encoded = self.encoding.encode(words)
+            scored = encoded.join(self.model.votes(encoded), "categories", "left")
+            label = self._leading_label("votes")
+            all_votes = sum(F.col("votes")[number] for number in range(self.model.labels))
+            probability = F.array_max("votes") / all_votes
         return scored.select(
             *words.columns, label.alias("prediction"), probability.alias("probability")
         )
 
     def rules(self) -> DataFrame:
-        """The readable ``rule`` of each node, from root 0, with its tree's depth and node count.
-
-        They are worked out from the saved model's table of nodes, which can be large.
-        """
-        spark = self.encoding.categories.sparkSession
+        """The readable ``rule`` of each node, from root 0, with its tree's depth and node count."""
         if self.model is None:
-            return spark.createDataFrame([], _RULES)
-        path = f"{scratch_folder(spark, 'trees')}/model"
-        self.model.save(path)
-        nodes = spark.read.parquet(f"{path}/data")
-        if self.learner.trees == 1:
-            trees, nodes = [self.model], nodes.withColumn("treeID", F.lit(0))
-        else:
-            trees, nodes = self.model.trees, nodes.select("treeID", "nodeData.*")
-
+            return self.encoding.categories.sparkSession.createDataFrame([], _RULES)
         going_left = F.transform(
-            F.sort_array(F.col("split.leftCategoriesOrThreshold").cast("array<int>")),
-            lambda index: F.coalesce(F.quote(F.get("names", index)), F.lit("other")),
+            "left", lambda index: F.coalesce(F.quote(F.get("names", index)), F.lit("other"))
         )
         split = F.format_string(
             "if %s in {%s} go to node %d, else to node %d",
-            *("feature", F.array_join(going_left, ", "), "leftChild", "rightChild"),
+            *("feature", F.array_join(going_left, ", "), "left_child", F.col("left_child") + 1),
         )
-        label = F.lit(self.encoding.labels)[F.col("prediction").cast("int")]
-        rule = F.when(F.col("leftChild") < 0, F.concat(F.lit("predict "), label)).otherwise(split)
-        names = F.broadcast(self.encoding.category_names())
-        feature = F.get(F.lit(list(self.encoding.sizes)), F.col("split.featureIndex"))
+        leaf = F.concat(F.lit("predict "), self._leading_label("weights"))
+        rule = F.when(F.isnull("left_child"), leaf).otherwise(split)
+        tested = F.lit(list(self.encoding.sizes))[F.col("feature")]
         return (
-            nodes.withColumn("feature", feature)
-            .join(names, "feature", "left")
-            .select(
-                F.col("treeID").alias("tree_no"),
-                F.lit([tree.depth for tree in trees])[F.col("treeID")].alias("depth"),
-                F.lit([tree.numNodes for tree in trees])[F.col("treeID")].alias("nodes"),
-                F.col("id").alias("node_no"),
-                rule.alias("rule"),
-            )
+            self.model.numbered()
+            .withColumn("feature", F.when(F.col("feature") != LEAF, tested))
+            .join(F.broadcast(self.encoding.category_names()), "feature", "left")
+            .select("tree_no", "depth", "nodes", "node_no", rule.alias("rule"))
         )
 
     def importances(self) -> dict[str, float]:
         """Each feature's share of the impurity that the model's splits remove."""
         if self.model is None:
             return {}
-        shares = self.model.featureImportances.toArray().tolist()
-        return dict(zip(self.encoding.sizes, shares, strict=True))
+        shares = self.model.importances()
+        return {name: shares.get(number, 0.0) for number, name in enumerate(self.encoding.sizes)}
 
     def save(self, path: str) -> None:
         """Write the model and its encoding to a new folder."""
         categories = self.encoding.categories
         categories.write.parquet(f"{path}/categories")
-        if self.model is not None:
-            self.model.save(f"{path}/trees")
         summary = {
             "learner": asdict(self.learner),
             "labels": self.encoding.labels,
             "sizes": self.encoding.sizes,
         }
+        if self.model is not None:
+            self.model.nodes.write.parquet(f"{path}/nodes")
+            summary["crowded_levels"] = self.model.crowded_levels
         files.create_json(categories.sparkSession, f"{path}/model.json", summary)
 
     @classmethod
@@ -180,6 +128,10 @@ class WordClassifier:
         encoding = WordEncoding(summary["labels"], categories, summary["sizes"])
         if not encoding.labels:
             return cls(learner, encoding, None)
-        single = learner.trees == 1
-        kind = DecisionTreeClassificationModel if single else RandomForestClassificationModel
-        return cls(learner, encoding, kind.load(f"{path}/trees"))
+        nodes = spark.read.parquet(f"{path}/nodes")
+        model = Trees(learner, len(encoding.labels), nodes, summary["crowded_levels"])
+        return cls(learner, encoding, model)
+
+    def _leading_label(self, amounts: str) -> Column:
+        leader = F.array_position(amounts, F.array_max(amounts)).cast("int")
+        return F.element_at(F.lit(self.encoding.labels), leader)

@@ -64,10 +64,7 @@ def train_classifiers(
 
 
 def count_outcomes(split_words: DataFrame, classifiers: Mapping[str, WordClassifier]) -> DataFrame:
-    """The confusion counts of each ``model`` on each side of the split, stored.
-
-    Each model runs as a job of its own, so that no task has to load the other models.
-    """
+    """The confusion counts of each ``model`` on each side of the split, stored."""
 
     def outcomes(name: str) -> DataFrame:
         predictions = classifiers[name].predict(split_words).withColumn("model", F.lit(name))
@@ -86,14 +83,18 @@ def tree_report(classifiers: Mapping[str, WordClassifier]) -> DataFrame:
 def tune_depth(
     words: DataFrame, depths: Sequence[int] = TUNED_DEPTHS, folds: int = 3, seed: int = SPLIT_SEED
 ) -> DataFrame:
-    """Cross-validate a tree's depth over folds of whole profiles; the best depth is ``chosen``."""
+    """Cross-validate a tree's depth over folds of whole profiles; the best depth is ``chosen``.
+
+    A shallower tree is the top of a deeper one, so each fold grows only the deepest.
+    """
     words = store_words(words)
-    learners = {str(depth): replace(TREE, max_depth=depth) for depth in depths}
+    deepest = {"tree": replace(TREE, max_depth=max(depths))}
     fold_of_row = F.floor(draw(["profile_id"], seed) * folds)
 
     def hold_out(fold: int) -> DataFrame:
         split = words.withColumn("split_name", F.when(fold_of_row == fold, TEST).otherwise(TRAIN))
-        outcomes = count_outcomes(split, train_classifiers(split, learners))
+        tree = train_classifiers(split, deepest)["tree"]
+        outcomes = count_outcomes(split, {str(depth): tree.cut(depth) for depth in depths})
         results = [
             F.struct(
                 F.lit(depth).alias("max_depth"),

@@ -6,7 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from swipebeat.models.training import assemble_features, nominal
+from swipebeat.models.training import assemble_features
 from swipebeat.operators.categories import (
     apply_index,
     dictionary_sizes,
@@ -18,8 +18,8 @@ from swipebeat.scratch import materialize
 
 INDEXES = {"word": "word_ind", "sidebar_color": "sbcolor_ind", "link_color": "lnkcolor_ind"}
 
-# With one more category for all other values, a feature stays below a tree's 3,000 bins. The same
-# bound makes the dictionaries safe to broadcast.
+# With one more category for all other values, a feature has fewer than 3,000. This bound makes the
+# dictionaries safe to broadcast.
 MAX_CATEGORIES = 2998
 
 
@@ -72,9 +72,8 @@ class WordEncoding:
         return self.categories.groupBy("feature").agg(in_order["category"].alias("names"))
 
     def encode(self, words: DataFrame) -> DataFrame:
-        """Add ``features``: the category indexes, marked as unordered."""
+        """Add ``categories``: the array of the features' category indexes."""
         outputs = {feature: f"{feature}_ind" for feature in self.sizes}
         indexed = apply_index(words, F.broadcast(self.categories), outputs, other=self.sizes)
-        marked = [nominal(outputs[feature], size + 1) for feature, size in self.sizes.items()]
-        vectors = assemble_features(indexed.select(*words.columns, *marked), list(outputs.values()))
-        return vectors.select(*words.columns, "features")
+        categories = F.array(*outputs.values()).cast("array<int>")
+        return indexed.select(*words.columns, categories.alias("categories"))

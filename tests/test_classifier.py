@@ -1,6 +1,7 @@
 """Splits, features, tree learners and their metrics. The profiles built here are made up."""
 
 import math
+import random
 from collections import Counter, defaultdict
 from dataclasses import replace
 
@@ -63,10 +64,18 @@ def test_words_with_equal_label_counts_are_told_apart(spark):
     rows = [("a", "male", "x"), ("a", "female", "y"), ("b", "female", "x"), ("b", "male", "z")]
     train = word_rows(spark, *rows * 6)
     classifier = WordClassifier.fit(train, TREE)
-    assert (classifier.model.numFeatures, classifier.model.getMaxBins()) == (3, 3000)
+    assert list(classifier.importances()) == ["word", "sidebar_color", "link_color"]
     assert classifier.predict(train).where("prediction = label").count() == 24
 
 
+def test_every_word_of_a_full_vocabulary_is_a_category_of_its_own(spark):
+    labels = random.Random(0).choices(LABELS, k=2999)
+    train = word_rows(spark, *[(f"w{n}", label, "x") for n, label in enumerate(labels)])
+    classifier = WordClassifier.fit(train, TREE)
+    assert classifier.encoding.sizes["word"] == 2998
+    assert classifier.predict(train).where("prediction = label").count() == 2999
+
+
 @pytest.mark.parametrize("learner", [TREE, FOREST, replace(TREE, sample_rows=49)])
 def test_learners_find_labels_scattered_over_the_vocabulary(spark, tmp_path, learner):
     train = word_rows(spark, *[(f"w{n}", LABELS[n * n % 7 % 3], "x") for n in range(9)] * 6)
@@ -101,6 +110,7 @@ def test_one_label_or_none_to_learn_from(spark):
     rows = word_rows(spark, ("w", "male", "x"))
     trained = WordClassifier.fit(rows, FOREST)
     assert rows_of(trained.predict(rows), "prediction", "probability") == [("male", 1.0)]
+    assert trained.rules().count() == FOREST.trees
     untrained = WordClassifier.fit(rows.limit(0), TREE)
     assert rows_of(untrained.predict(rows), "prediction", "probability") == [(None, None)]
 
