@@ -16,8 +16,9 @@ from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from swipebeat.llm.hash_arrays import HashTable
-from swipebeat.llm.workers import pieces, ship_library
+from swipebeat.llm.workers import pieces
 from swipebeat.scratch import materialize
+from swipebeat.shipping import ship_library
 
 MAX_MAPPED_BYTES = 8 << 30
 

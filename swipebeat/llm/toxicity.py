@@ -26,7 +26,8 @@ from pyspark.sql import functions as F
 from swipebeat.llm.fitting import minimise, sigmoid
 from swipebeat.llm.samples import SampleBound, labelled_sample
 from swipebeat.llm.word_arrays import SPACE, Words, bounds_of, folding, ranges, run_sums
-from swipebeat.llm.workers import map_pieces, pieces, ship_library
+from swipebeat.llm.workers import map_pieces, pieces
+from swipebeat.shipping import ship_library
 
 ORDINARY, TOXIC = 0, 1
 REJECT_FROM = 0.3
