@@ -5,10 +5,14 @@ from pyspark.sql import functions as F
 
 from swipebeat.functions.dates import parse_compact_date
 from swipebeat.operators.columns import with_parsed
+from swipebeat.operators.spreading import spread
 from swipebeat.operators.validation import accepted
 
 ARTIST_PLAY_KEY = ["userid", "artistid", "play_date"]
 
+# Song metadata of up to this many rows is well within what Spark broadcasts of its own accord.
+FEW_CREDITS = 50_000
+
 
 def check_activity(activity: DataFrame) -> DataFrame:
     """Add each row's ``play_date``, and a ``reject_reason`` if it lacks a user or a real date."""
@@ -26,13 +30,16 @@ def join_song_artists(activity: DataFrame, song_artists: DataFrame) -> DataFrame
     Activity that has been through ``check_activity`` is not checked again.
     """
     credits = song_artists.dropna().groupBy("songid", "artistid").agg(F.count("*").alias("plays"))
+    if song_artists.count() > FEW_CREDITS:
+        # Plays stream through a hash join, whereas a merge join sorts all those of a hit song.
+        credits = credits.hint("shuffle_hash")
     checked = activity if "reject_reason" in activity.columns else check_activity(activity)
     return accepted(checked).join(credits, "songid").select(*ARTIST_PLAY_KEY, "plays")
 
 
 def artist_plays(activity: DataFrame, song_artists: DataFrame) -> DataFrame:
     """``plays`` per user, artist and date."""
-    credited = join_song_artists(activity, song_artists)
+    credited = spread(join_song_artists(activity, song_artists), ARTIST_PLAY_KEY, activity.count())
     return credited.groupBy(ARTIST_PLAY_KEY).agg(F.sum("plays").alias("plays"))
 
 

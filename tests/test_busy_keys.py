@@ -1,12 +1,13 @@
 """When one key holds a third of the rows and nothing can be broadcast, its work is split."""
 
 import re
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
 
 from swipebeat.models.cohorts import PlayIndexes
-from swipebeat.operators import categories
+from swipebeat.operators import categories, listening, spreading
 from swipebeat.operators.backtest import labelled_cases, rule_evaluation
 from swipebeat.operators.keyed import as_lookup
 from swipebeat.operators.listening import artist_plays
@@ -76,6 +77,22 @@ def test_crediting_artists_splits_the_busy_song(spark):
     assert split_joins(artist_plays(activity, songs)) == ["songid"]
 
 
+def test_artist_plays_are_summed_in_bounded_tasks_and_never_sorted(spark, monkeypatch):
+    monkeypatch.setattr(spreading, "ROWS_PER_TASK", 2000)
+    monkeypatch.setattr(listening, "FEW_CREDITS", 100)
+    activity = spark.range(ROWS).select(
+        F.md5(F.col("id").cast("string")).alias("userid"),
+        skewed_key(500).alias("songid"),
+        F.lit("20231201").alias("date_orig"),
+    )
+    songs = spark.range(500).selectExpr("string(id) songid", "string(id % 7) artistid")
+    plays = artist_plays(activity, songs).withColumn("task", F.spark_partition_id())
+    per_task = Counter(row.task for row in plays.collect())
+    assert per_task.total() == ROWS and max(per_task.values()) < 2200
+    assert split_joins(plays) == ["songid"]
+    assert "Sort" not in physical_plan(plays)
+
+
 def test_linking_in_time_order_shuffles_the_rows_once_and_spreads_the_busy_card(transactions):
     linked = in_time_order(transactions).withColumn("task", F.spark_partition_id())
     assert ROWS <= sum(shuffled_rows(linked)) < 1.1 * ROWS
