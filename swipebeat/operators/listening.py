@@ -7,6 +7,7 @@ from swipebeat.functions.dates import parse_compact_date
 from swipebeat.operators.columns import with_parsed
 from swipebeat.operators.spreading import spread
 from swipebeat.operators.validation import accepted
+from swipebeat.scratch import materialize
 
 ARTIST_PLAY_KEY = ["userid", "artistid", "play_date"]
 
@@ -50,9 +51,15 @@ def user_artist_plays(activity: DataFrame, song_artists: DataFrame) -> DataFrame
 
 
 def listening_habits(plays: DataFrame) -> DataFrame:
-    """Per user, the number of ``plays``, of ``artists`` and of ``active_days``."""
-    return plays.groupBy("userid").agg(
+    """Per user, the number of ``plays``, of ``artists`` and of ``active_days``.
+
+    A user's sets cannot outgrow the catalogue and the calendar. Two distinct counts would instead
+    triple the rows and shuffle them again.
+    """
+    plays = materialize(plays)
+    by_user = spread(plays, ["userid"], plays.count())
+    return by_user.groupBy("userid").agg(
         F.sum("plays").alias("plays"),
-        F.count_distinct("artistid").alias("artists"),
-        F.count_distinct("play_date").cast("int").alias("active_days"),
+        F.size(F.collect_set("artistid")).cast("bigint").alias("artists"),
+        F.size(F.collect_set("play_date")).alias("active_days"),
     )

@@ -122,3 +122,16 @@ def test_indexing_shuffles_plays_only_for_users_beyond_the_broadcast(spark, monk
     assert shuffled_rows(indexed).count(ROWS) == 1
     assert not re.search(r"hashpartitioning\((cast\(play_date|artistid)", physical_plan(indexed))
     assert not split_joins(indexed)
+
+
+def test_habits_shuffle_each_play_once(spark, monkeypatch):
+    monkeypatch.setattr(spreading, "ROWS_PER_TASK", 2000)
+    plays = spark.range(ROWS).select(
+        skewed_key(5000).alias("userid"),
+        (F.col("id") % 97).cast("string").alias("artistid"),
+        F.date_from_unix_date((F.col("id") % 32).cast("int")).alias("play_date"),
+        F.lit(2).alias("plays"),
+    )
+    habits = listening.listening_habits(plays)
+    assert shuffled_rows(habits) == [ROWS]
+    assert ("0", 2 * 20_008, 97, 32) in habits.collect()
