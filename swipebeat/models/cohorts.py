@@ -13,6 +13,7 @@ from pyspark.ml.clustering import BisectingKMeans, BisectingKMeansModel, KMeans,
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from swipebeat.models.bisection import Bisection
 from swipebeat.models.training import assemble_features, in_fixed_order, run_fits
 from swipebeat.operators.categories import apply_large_index, dictionary_sizes, string_index
 from swipebeat.operators.columns import literal_rows
@@ -83,7 +84,7 @@ class CohortModel:
     """Play indexes and a bisecting k-means over those of ``features``, if there were any plays."""
 
     indexes: PlayIndexes
-    clusters: BisectingKMeansModel | None
+    clusters: Bisection | None
     features: Sequence[str] = PLAY_FEATURES
 
     @classmethod
@@ -103,8 +104,7 @@ class CohortModel:
         indexes = PlayIndexes.fit(plays)
         indexed, clusters = materialize(indexes.index(plays)), None
         if indexes.sizes["userid"]:
-            points = in_fixed_order(indexed.select(*COORDINATES, "plays"), COORDINATES)
-            clusters = _bisect(points, _axes(features), "plays", k, seed)
+            clusters = Bisection.fit(indexed, _axes(features), "plays", k, seed)
         model = cls(indexes, clusters, features)
         return model, model._assign_indexed(indexed)
 
@@ -115,9 +115,8 @@ class CohortModel:
     def save(self, path: str) -> None:
         """Write the model to a new folder."""
         self.indexes.save(f"{path}/dictionaries")
-        if self.clusters is not None:
-            self.clusters.save(f"{path}/clusters")
-        summary = {"sizes": self.indexes.sizes, "features": self.features}
+        centres = list(self.clusters.centres.items()) if self.clusters else []
+        summary = {"sizes": self.indexes.sizes, "features": self.features, "centres": centres}
         files.create_json(SparkSession.active(), f"{path}/model.json", summary)
 
     @classmethod
@@ -125,15 +124,15 @@ class CohortModel:
         """Read a saved model."""
         summary = files.read_json(spark, f"{path}/model.json")
         indexes = PlayIndexes.load(spark, f"{path}/dictionaries", summary["sizes"])
-        fitted = indexes.sizes["userid"] > 0
-        clusters = BisectingKMeansModel.load(f"{path}/clusters") if fitted else None
+        clusters = None
+        if indexes.sizes["userid"]:
+            centres = summary.get("centres") or _spark_ml_centres(spark, f"{path}/clusters")
+            clusters = Bisection(_axes(summary["features"]), dict(centres))
         return cls(indexes, clusters, summary["features"])
 
     def _assign_indexed(self, indexed: DataFrame) -> DataFrame:
-        points, cohort = assemble_features(indexed, _axes(self.features)), F.lit(None)
-        if self.clusters is not None:
-            points, cohort = self.clusters.transform(points), F.col("prediction")
-        return points.select(
+        cohort = self.clusters.cluster() if self.clusters else F.lit(None)
+        return indexed.select(
             *indexed.drop(*COORDINATES).columns,
             self.indexes.is_known().alias("is_known"),
             cohort.cast("int").alias("cohort"),
@@ -224,6 +223,16 @@ def _axes(features: Sequence[str]) -> list[str]:
     return [INDEXES[name] for name in features]
 
 
+def _spark_ml_centres(spark: SparkSession, path: str) -> dict[int, list[float]]:
+    """The tree of a model that an earlier version saved in Spark ML's format."""
+    nodes = {row["index"]: row for row in spark.read.parquet(f"{path}/data/data").collect()}
+    (root,) = nodes.keys() - {child for row in nodes.values() for child in row.children}
+    found = [(1, nodes[root])]
+    for node, row in found:
+        found += [(2 * node + side, nodes[child]) for side, child in enumerate(row.children)]
+    return {node: row.center.toArray().tolist() for node, row in found}
+
+
 def _bisect(
     ordered: DataFrame, axes: list[str], weight: str, k: int, seed: int
 ) -> BisectingKMeansModel:

@@ -1,11 +1,13 @@
 """Clustering. Cluster numbers and boundaries are not pinned, only what must hold for any."""
 
+import json
 from datetime import date
 
 import numpy as np
 import pytest
 from pyspark import SparkContext
 from pyspark.errors import AnalysisException
+from pyspark.ml.clustering import BisectingKMeans
 
 from swipebeat.models.cohorts import (
     CENTRES,
@@ -15,13 +17,14 @@ from swipebeat.models.cohorts import (
     kmeans_sweep,
     listener_segments,
 )
+from swipebeat.models.training import in_fixed_order
 from swipebeat.operators.listening import ARTIST_PLAY_KEY
 from swipebeat.plans import campaigns, campaigns_sql
 from swipebeat.scratch import materialize
 from swipebeat.sources import raw
 from swipebeat.sources.delimited import scan_csv_positional
 from swipebeat.streaming.listening import CohortAssignment
-from tests.comparing import assert_rows, rows_of, run_sql
+from tests.comparing import assert_rows, physical_plan, rows_of, run_sql
 from tests.feeding import deliver_lines, run_in_parts
 
 PLAYS = "userid string, artistid string, play_date date, plays bigint"
@@ -39,6 +42,32 @@ def unexplained_share(points, weights, clusters):
     return sum(spread(clusters == cluster) for cluster in set(clusters)) / spread(weights > 0)
 
 
+@pytest.fixture(scope="module")
+def random_plays(spark):
+    rows = spark.range(8000, numPartitions=2).selectExpr(
+        "string(int(pow(rand(1), 2) * 300)) userid",
+        "string(int(pow(rand(2), 2) * 150)) artistid",
+        "date_from_unix_date(int(rand(3) * 30)) play_date",
+    )
+    return materialize(rows.groupBy(ARTIST_PLAY_KEY).count().withColumnRenamed("count", "plays"))
+
+
+def test_cohorts_need_no_vectors_and_equal_those_of_spark_ml(spark, random_plays, tmp_path):
+    model, assigned = CohortModel.fit_assign(random_plays, k=6)
+    points = in_fixed_order(materialize(model.indexes.transform(random_plays)), COORDINATES)
+    other = BisectingKMeans(k=6, seed=1, weightCol="plays").fit(points)
+    expected = rows_of(other.transform(points), *ARTIST_PLAY_KEY, "prediction")
+    assert rows_of(assigned, *ARTIST_PLAY_KEY, "cohort") == expected
+    assert "UDF" not in physical_plan(assigned)
+
+    model.indexes.save(str(tmp_path / "dictionaries"))
+    other.save(str(tmp_path / "clusters"))
+    summary = {"sizes": model.indexes.sizes, "features": model.features}
+    (tmp_path / "model.json").write_text(json.dumps(summary))
+    reloaded = CohortModel.load(spark, str(tmp_path)).assign(random_plays)
+    assert rows_of(reloaded, *ARTIST_PLAY_KEY, "cohort") == expected
+
+
 def test_cohorts_keep_every_row_and_explain_most_of_the_spread(spark, medium_dir):
     features = run_sql(medium_dir, campaigns_sql.LISTENING_FEATURES).fetchall()
     assigned = campaigns.listener_cohorts(spark, medium_dir).collect()
