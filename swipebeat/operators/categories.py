@@ -77,7 +77,8 @@ def apply_large_index(
     """Add the index of one feature from its ``size`` entries; any other value gets ``size``.
 
     The most frequent ``BROADCAST_CATEGORIES`` are looked up by broadcast. Rows are shuffled only if
-    there are more, and never by a frequent value.
+    there are more, and never by a frequent value. A task then holds only its share of the entries,
+    and the rows stream past them unsorted.
     """
     category, index = F.col(feature).cast("string"), F.col("category_index")
 
@@ -90,7 +91,8 @@ def apply_large_index(
     if size > BROADCAST_CATEGORIES:
         # Rows that have their index go anywhere; whatever else they may match is ignored.
         anywhere = F.xxhash64(*df.columns).cast("string")
-        rows = look_up(rows, F.when(F.isnull(output), category).otherwise(anywhere), entries)
+        key = F.when(F.isnull(output), category).otherwise(anywhere)
+        rows = look_up(rows, key, entries.hint("shuffle_hash"))
     return rows.withColumn(output, F.coalesce(output, F.lit(size)))
 
 

@@ -135,3 +135,13 @@ def test_habits_shuffle_each_play_once(spark, monkeypatch):
     habits = listening.listening_habits(plays)
     assert shuffled_rows(habits) == [ROWS]
     assert ("0", 2 * 20_008, 97, 32) in habits.collect()
+
+
+def test_indexing_beyond_the_broadcast_sorts_no_rows(spark, monkeypatch):
+    monkeypatch.setattr(categories, "BROADCAST_CATEGORIES", 100)
+    rows = spark.range(ROWS).select("id", skewed_key(5000).alias("userid"))
+    entries = spark.range(4000).selectExpr("string(id) category", "id category_index")
+    indexed = categories.apply_large_index(rows, entries, 4000, "userid", "number")
+    found = indexed.collect()
+    assert len(found) == ROWS and all(row.number == min(int(row.userid), 4000) for row in found)
+    assert "Sort" not in physical_plan(indexed)
