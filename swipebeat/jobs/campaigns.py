@@ -24,6 +24,7 @@ from swipebeat.operators.clickthrough import (
 )
 from swipebeat.operators.listening import ARTIST_PLAY_KEY, artist_plays, check_activity
 from swipebeat.operators.recommendations import TASTE_KEY, RecommendationPolicy, recommend_artists
+from swipebeat.operators.spreading import spread
 from swipebeat.operators.validation import rejected
 from swipebeat.scratch import materialize
 from swipebeat.session import concurrently
@@ -139,7 +140,9 @@ def publish_recommendations(
     The later plays only tell whether each pick was ``played_later``.
     """
     is_earlier = F.col("play_date") < cut_off
-    tastes = plays.where(is_earlier).groupBy(TASTE_KEY).agg(F.sum("plays").alias("plays"))
+    earlier = plays.where(is_earlier)
+    by_user = spread(earlier, ["userid"], earlier.count())
+    tastes = by_user.groupBy(TASTE_KEY).agg(F.sum("plays").alias("plays"))
     later = plays.where(~is_earlier).select(*TASTE_KEY, F.lit(True).alias("played_later"))
     checked = recommend_artists(tastes, policy).join(later.distinct(), TASTE_KEY, "left")
     table = SnapshotTable(plays.sparkSession, f"{output}/recommendations")

@@ -8,15 +8,19 @@ or at the head of their cohort's ranking, and no listener is ever paired with ev
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from swipebeat.operators.audiences import activity_cohort
 from swipebeat.operators.ranking import number_rows, top_per_group
+from swipebeat.operators.spreading import spread
 from swipebeat.scratch import materialize
 
 TASTE_KEY = ["userid", "artistid"]
 
+# A ranking is handed to its listeners in lists of this many artists.
+_PAGE = 16
+
 
 @dataclass(frozen=True)
 class RecommendationPolicy:
@@ -31,33 +35,39 @@ class RecommendationPolicy:
 def recommend_artists(
     user_plays: DataFrame, policy: RecommendationPolicy = RecommendationPolicy()
 ) -> DataFrame:
-    """From ``plays`` per user and artist, each user's best unplayed artists by ``place``."""
-    tastes = materialize(user_plays)
+    """From ``plays`` per user and artist, each user's best unplayed artists by ``place``.
+
+    Candidates travel as lists, and become rows only in the task that picks among them.
+    """
+    most_played = F.sort_array(F.collect_list(F.struct(-F.col("plays"), "artistid")))
     members = materialize(
-        tastes.groupBy("userid").agg(
-            activity_cohort(F.sum("plays")).alias("cohort"), F.count("*").alias("artists")
+        user_plays.groupBy("userid").agg(
+            activity_cohort(F.sum("plays")).alias("cohort"), most_played["artistid"].alias("played")
         )
     )
     # There is one cohort for each power of two, so at most 63.
-    sizes = dict(members.groupBy("cohort").count().collect()) or {0: 1}
-    everyone = (F.count("*") / sum(sizes.values())).alias("everyone")
-    shares = materialize(tastes.groupBy("artistid").agg(everyone))
-    ranking = _cohort_ranking(tastes.join(members, "userid"), shares, sizes, policy)
-
-    far_enough = F.sequence(F.lit(0), F.col("artists") + policy.length - 1)
-    popular = members.withColumn("rank", F.explode(far_enough)).join(ranking, ["cohort", "rank"])
-    akin = (
-        _affinities(tastes, shares, policy)
-        .join(members, "userid")
-        .join(ranking, ["cohort", "artistid"])
-        .withColumn("score", F.col("score") + F.col("affinity"))
+    cohorts = members.groupBy("cohort").agg(F.count("*"), F.sum(F.size("played"))).collect()
+    sizes = {cohort: size for cohort, size, _ in cohorts} or {0: 1}
+    users, pairs = sum(sizes.values()), sum(played for _, _, played in cohorts)
+    tastes = members.select("cohort", F.explode("played").alias("artistid"))
+    shares = materialize(tastes.groupBy("artistid").agg((F.count("*") / users).alias("everyone")))
+    ranking = _cohort_ranking(tastes, shares, sizes, policy)
+    neighbours = _neighbours(spread(members, ["userid"], pairs), shares, policy)
+
+    unscored = F.transform("played", lambda artist: _offer(artist, F.lit(None), F.lit(None)))
+    lists = (
+        members.select("userid", unscored.alias("offers"))
+        .union(_popular_offers(members, ranking, policy))
+        .union(_akin_offers(members, neighbours, ranking, policy))
     )
+    offers = 2 * pairs + users * (policy.length + _PAGE + policy.favourites * policy.neighbours)
+    affinity = F.coalesce(F.round(F.sum("excess") / policy.favourites, 12), F.lit(0.0))
     candidates = (
-        popular.select(*TASTE_KEY, "score")
-        .union(akin.select(*TASTE_KEY, "score"))
+        spread(lists, ["userid"], offers)
+        .select("userid", F.inline_outer("offers"))
         .groupBy(TASTE_KEY)
-        .agg(F.max("score").alias("score"))
-        .join(tastes, TASTE_KEY, "left_anti")
+        .agg((F.max("score") + affinity).alias("score"), F.every(F.isnotnull("score")).alias("new"))
+        .where("new")
     )
     best_first = [F.desc("score"), "artistid"]
     chosen = top_per_group(candidates, ["userid"], best_first, policy.length, "place")
@@ -78,24 +88,60 @@ def _cohort_ranking(
     return materialize(number_rows(scores, ["cohort"], [F.desc("score"), "artistid"], "rank"))
 
 
-def _affinities(tastes: DataFrame, shares: DataFrame, policy: RecommendationPolicy) -> DataFrame:
-    """Each user's ``affinity`` to the neighbours of their most played artists."""
-    most_played = [F.desc("plays"), "artistid"]
-    favourites = top_per_group(tastes, ["userid"], most_played, policy.favourites, "place")
-    favourites = materialize(favourites.select("userid", F.col("artistid").alias("favourite")))
+def _favourite(policy: RecommendationPolicy) -> Column:
+    """A row for each of a member's most played artists."""
+    return F.explode(F.slice("played", 1, policy.favourites)).alias("favourite")
+
+
+def _neighbours(members: DataFrame, shares: DataFrame, policy: RecommendationPolicy) -> DataFrame:
+    """The artists that each favourite's fans play most in ``excess`` of everyone."""
+    favourites = members.select("played", _favourite(policy))
     fans = F.col("fans")
     excess = (F.col("count") - fans * F.col("everyone")) / (fans + policy.doubt)
     together = (
-        favourites.join(tastes, "userid")
+        favourites.select("favourite", F.explode("played").alias("artistid"))
         .where(F.col("favourite") != F.col("artistid"))
         .groupBy("favourite", "artistid")
         .count()
-        .join(favourites.groupBy("favourite").agg(F.count("*").alias("fans")), "favourite")
         .join(shares, "artistid")
+        .join(favourites.groupBy("favourite").agg(F.count("*").alias("fans")), "favourite")
         .select("favourite", "artistid", excess.alias("excess"))
         .where(F.col("excess") > 0)
     )
     closest = [F.desc("excess"), "artistid"]
-    neighbours = top_per_group(together, ["favourite"], closest, policy.neighbours, "place")
-    affinity = F.round(F.sum("excess") / policy.favourites, 12).alias("affinity")
-    return favourites.join(materialize(neighbours), "favourite").groupBy(TASTE_KEY).agg(affinity)
+    return materialize(top_per_group(together, ["favourite"], closest, policy.neighbours, "place"))
+
+
+def _offer(artist: Column, score: Column, excess: Column) -> Column:
+    """An entry of a list of candidates. One without a score rules its artist out."""
+    score, excess = score.cast("double").alias("score"), excess.cast("double").alias("excess")
+    return F.struct(artist.alias("artistid"), score, excess)
+
+
+def _popular_offers(
+    members: DataFrame, ranking: DataFrame, policy: RecommendationPolicy
+) -> DataFrame:
+    """Enough of their cohort's ranking to fill each user's list, whatever they have played."""
+    offers = F.collect_list(_offer(F.col("artistid"), F.col("score"), F.lit(None))).alias("offers")
+    pages = ranking.groupBy("cohort", F.floor(F.col("rank") / _PAGE).alias("page")).agg(offers)
+    far_enough = F.sequence(F.lit(0), F.floor((F.size("played") + policy.length - 1) / _PAGE))
+    wanted = members.select("userid", "cohort", F.explode(far_enough).alias("page"))
+    return wanted.join(materialize(pages), ["cohort", "page"]).select("userid", "offers")
+
+
+def _akin_offers(
+    members: DataFrame, neighbours: DataFrame, ranking: DataFrame, policy: RecommendationPolicy
+) -> DataFrame:
+    """The neighbours of each user's favourites, with their scores in that user's cohort."""
+    favourites = members.select("userid", "cohort", _favourite(policy))
+    key = ["cohort", "favourite"]
+    offer = _offer(F.col("artistid"), F.col("score"), F.col("excess"))
+    lists = (
+        favourites.select(key)
+        .distinct()
+        .join(neighbours, "favourite")
+        .join(ranking, ["cohort", "artistid"])
+        .groupBy(key)
+        .agg(F.collect_list(offer).alias("offers"))
+    )
+    return favourites.join(materialize(lists), key).select("userid", "offers")

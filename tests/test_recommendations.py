@@ -4,8 +4,10 @@ from collections import Counter, defaultdict
 
 import pytest
 
+from swipebeat.operators import spreading
+from swipebeat.operators.recommendations import recommend_artists
 from swipebeat.plans import campaigns, campaigns_sql
-from tests.comparing import run_sql
+from tests.comparing import run_sql, shuffled_rows
 
 
 def tastes_and_later_plays(data_dir):
@@ -64,3 +66,15 @@ def test_picks_are_personal_and_about_as_often_played_as_the_most_popular(spark,
     assert len(picks) == len(popular)
     assert len(picks & later) >= 0.8 * len(popular & later)
     assert len(picks - popular) > 0.1 * len(picks)
+
+
+def test_candidates_are_not_shuffled_one_by_one(spark, configured, monkeypatch):
+    configured({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    monkeypatch.setattr(spreading, "ROWS_PER_TASK", 5000)
+    users = 500
+    tastes = spark.range(users * 20).selectExpr(
+        f"string(id % {users}) userid", "string(pmod(hash(id), 200)) artistid", "1L plays"
+    )
+    picks = recommend_artists(tastes.distinct())
+    assert sum(shuffled_rows(picks)) < 20 * users
+    assert len(picks.collect()) == 10 * users
