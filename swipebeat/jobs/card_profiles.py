@@ -8,7 +8,7 @@ from typing import Any
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from swipebeat.functions.rules import REFRESH_SECONDS, LimitPolicy
+from swipebeat.functions.rules import GENUINE, REFRESH_SECONDS, LimitPolicy
 from swipebeat.jobs.card_loads import import_members, import_scores
 from swipebeat.jobs.card_store import CardStore
 from swipebeat.operators.card_profiles import (
@@ -18,9 +18,11 @@ from swipebeat.operators.card_profiles import (
     join_card_details,
     last_locations,
     last_n_transactions,
+    newest_genuine,
     profile_changes,
 )
-from swipebeat.operators.keyed import upsert_columns
+from swipebeat.operators.history import HISTORY_KEY
+from swipebeat.operators.keyed import latest_per_key, upsert_columns
 from swipebeat.scratch import materialize
 from swipebeat.session import concurrently
 from swipebeat.sources.tables import Version
@@ -57,7 +59,8 @@ def rebuild_changed_profiles(
     else:
         changes = store.history.changed_since(last.notes["history_change"])
         cards = materialize(changes.select("card_id").distinct())
-        fresh = rebuilt(store.history.read().join(cards, "card_id", "left_semi"))
+        recent = _update_limit_inputs(store, policy.transactions, last.notes["history_change"])
+        fresh = rebuilt(recent.join(cards, "card_id", "left_semi"))
         others = store.profiles.read(last).join(cards, "card_id", "left_anti")
         limits = fresh.unionByName(others, allowMissingColumns=True).select(fresh.columns)
     profiles = join_card_details(limits, store.members.read(), store.scores.read())
@@ -115,6 +118,33 @@ def update_profile_locations(store: CardStore, transactions: DataFrame) -> Versi
     return store.profiles.replace(moved)
 
 
+def _update_limit_inputs(store: CardStore, n: int, oldest_change: int) -> DataFrame:
+    """Bring the stored ``n`` newest genuine transactions of each card up to date and return them.
+
+    New transactions are merged into the stored ones. Only a card of which one was overturned needs
+    the history, for the next older. The table notes what it includes, so a stopped run misses
+    nothing. It is built anew if it is from before ``oldest_change``, as changes may have expired.
+    """
+    table, history = store.limit_inputs, store.history
+    last, notes = table.current(), {"history_change": history.last_change(), "transactions": n}
+
+    def newest(rows: DataFrame) -> DataFrame:
+        return newest_genuine(rows, n).select(*HISTORY_KEY, "amount", "postcode", "status")
+
+    if not last or last.notes["transactions"] != n or last.notes["history_change"] < oldest_change:
+        return table.read(table.replace(newest(history.read()), **notes))
+    kept, changes = table.read(last), history.changed_since(last.notes["history_change"])
+    not_genuine = changes.where(~F.col("status").eqNullSafe(GENUINE))
+    overturned = kept.join(not_genuine, HISTORY_KEY, "left_semi")
+    short = materialize(overturned.select("card_id").distinct())
+    both = kept.withColumn("write", F.lit(0)).union(newest(changes).withColumn("write", F.lit(1)))
+    recent = newest(latest_per_key(both.repartition("card_id"), HISTORY_KEY, "write"))
+    if not short.isEmpty():
+        refilled = newest(history.read_matching(short))
+        recent = recent.join(short, "card_id", "left_anti").unionByName(refilled)
+    return table.read(table.replace(recent, **notes))
+
+
 def _basis(store: CardStore, policy: LimitPolicy) -> dict[str, Any]:
     """What new profiles rest on. It is taken before the history is read, so it claims no more."""
     return {"history_change": store.history.last_change(), "policy": asdict(policy)}

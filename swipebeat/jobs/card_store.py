@@ -18,6 +18,7 @@ class CardStore:
         self.postcodes = SnapshotTable(spark, f"{root}/postcodes")
         self.profiles = SnapshotTable(spark, f"{root}/profiles", sort_by=["card_id"])
         self.recent = SnapshotTable(spark, f"{root}/recent")
+        self.limit_inputs = SnapshotTable(spark, f"{root}/limit_inputs")
         self.details = DelimitedTable(spark, f"{root}/details")
 
     def quarantine(self, name: str) -> SnapshotTable:
@@ -27,6 +28,7 @@ class CardStore:
     def obsolete_folders(self) -> list[str]:
         """The folders that a retention policy may expire once running readers have finished."""
         tables = self.members, self.scores, self.postcodes, self.profiles, self.recent, self.details
+        tables += (self.limit_inputs,)
         profiles = self.profiles.current()
         included = profiles.notes.get("history_change") if profiles else None
         others = [folder for table in tables for folder in table.obsolete_folders()]

@@ -13,12 +13,15 @@ MEMBER_COLUMNS = ["member_id", "member_joining_dt", "card_purchase_dt", "country
 LOCATION_COLUMNS = ["postcode", "transaction_dt"]
 
 
+def newest_genuine(history: DataFrame, n: int) -> DataFrame:
+    """Each card's ``n`` newest genuine rows, whole, with their ``txrank``."""
+    newest_first = [F.desc("transaction_dt")]
+    return top_per_group(filter_genuine(history), ["card_id"], newest_first, n, "txrank")
+
+
 def last_n_transactions(history: DataFrame, n: int = LimitPolicy.transactions) -> DataFrame:
     """Each card's ``n`` newest genuine transactions; ``txrank`` is 1 for the newest."""
-    ranked = top_per_group(
-        filter_genuine(history), ["card_id"], [F.desc("transaction_dt")], n, "txrank"
-    )
-    return ranked.select(
+    return newest_genuine(history, n).select(
         "card_id", "txrank", "transaction_dt", "member_id", "amount", "postcode", "pos_id"
     )
 
@@ -48,7 +51,7 @@ def card_amount_stats(recent: DataFrame) -> DataFrame:
 
 def card_limits(history: DataFrame, policy: LimitPolicy = LimitPolicy()) -> DataFrame:
     """Per card with a genuine transaction, its limit ``ucl`` and last genuine place and time."""
-    stats = card_amount_stats(last_n_transactions(history, policy.transactions))
+    stats = card_amount_stats(newest_genuine(history, policy.transactions))
     ucl = upper_control_limit(F.col("moving_average"), F.col("std_dev"), policy.sigmas)
     return stats.select("card_id", ucl.alias("ucl"), *LOCATION_COLUMNS)
 

@@ -192,6 +192,13 @@ class KeyedTable:
         """The table as it is now; later writes do not affect the result."""
         return self._merge(*self._layers())
 
+    def read_matching(self, wanted: DataFrame) -> DataFrame:
+        """The rows that match one of ``wanted``, whose columns are some of the keys.
+
+        Each layer is narrowed before they are merged, so the other rows take no part in that.
+        """
+        return self._merge(*self._layers(), wanted)
+
     def compact(self, min_changes: int = 1, rewrite_share: float = 0.1) -> None:
         """Fold the pending changes into one folder, if there are at least ``min_changes``.
 
@@ -238,10 +245,14 @@ class KeyedTable:
             return changes[:1], changes[1:]
         raise FileNotFoundError(f"nothing has been published at {self.path}")
 
-    def _merge(self, settled: list[Version], changes: list[Version]) -> DataFrame:
+    def _merge(
+        self, settled: list[Version], changes: list[Version], wanted: DataFrame | None = None
+    ) -> DataFrame:
         layers = [self._compacted.read(version) for version in settled]
         if changes:
             layers.append(self._latest_of(changes))
+        if wanted is not None:
+            layers = [r.join(wanted, wanted.columns, "left_semi").select(r.columns) for r in layers]
         merged = layers.pop()
         while layers:
             merged = upsert_rows(layers.pop(), merged, self.keys)

@@ -174,3 +174,24 @@ def test_only_changed_cards_are_rebuilt_and_a_stopped_run_misses_none(spark, odd
     assert count_stale_profiles(store) == 0
     rebuild_changed_profiles(store, period=3)
     assert rows_of(store.profiles.read()) == rows_of(profiles)
+
+
+def test_later_refreshes_read_only_the_history_of_overturned_cards(spark, store, monkeypatch):
+    history = history_of(spark, a=[float(n) for n in range(14)], b=[1.0, 2.0], c=[3.0], d=[4.0])
+    store.history.upsert(history.where("transaction_dt != 13"))
+    store.members.upsert(members(spark, a=2015))
+    store.scores.replace(spark.createDataFrame([("m", 300)], SCHEMAS["member_score"]))
+    build_profiles(store)
+    rebuild_changed_profiles(store, period=1)
+
+    corrected = history.where("card_id = 'b' OR amount = 13").withColumn("amount", F.lit(9.0))
+    overturned = history.where("card_id = 'c' OR transaction_dt = 12")
+    with monkeypatch.context() as patch:
+        patch.setattr(store.history, "read", lambda: pytest.fail("the whole history was merged"))
+        store.history.upsert(corrected)
+        rebuild_changed_profiles(store, period=2)
+        store.history.upsert(overturned.withColumn("status", F.when(F.col("amount") > 3, "FRAUD")))
+        rebuild_changed_profiles(store, period=3)
+    periods = store.profiles.read().select("card_id", "rebuilt_period")
+    assert_rows(periods, [("a", 3), ("b", 2), ("d", None)])
+    assert count_stale_profiles(store) == 0
