@@ -16,6 +16,7 @@ from swipebeat.operators.clickthrough import (
 from swipebeat.operators.keyed import narrowing, upsert_rows
 from swipebeat.operators.listening import ARTIST_PLAY_KEY, artist_plays
 from swipebeat.operators.plays import BUCKET, daypart_counts, valid_plays
+from swipebeat.operators.spreading import spread
 from swipebeat.scratch import cached, materialize
 from swipebeat.sources.tables import BatchFolders, SnapshotTable
 from swipebeat.streaming.base import AggregatingJob, StreamJob
@@ -96,10 +97,12 @@ class CohortAssignment(StreamJob):
         self.assignments = BatchFolders(self.spark, f"{output}/assignments")
 
     def result(self) -> DataFrame:
-        totals = self.assignments.read().groupBy(*ARTIST_PLAY_KEY, "is_known", "cohort")
-        return totals.agg(F.sum("plays").alias("plays")).select(
-            *ARTIST_PLAY_KEY, "plays", "is_known", "cohort"
-        )
+        rows = self.assignments.read()
+        if len(self.assignments.batches()) > 1:
+            rows = spread(rows, ARTIST_PLAY_KEY, rows.count())
+            totals = rows.groupBy(*ARTIST_PLAY_KEY, "is_known", "cohort")
+            rows = totals.agg(F.sum("plays").alias("plays"))
+        return rows.select(*ARTIST_PLAY_KEY, "plays", "is_known", "cohort")
 
     def _writer(self, source: DataFrame) -> DataStreamWriter:
         def assign(activity: DataFrame, batch_id: int) -> None:

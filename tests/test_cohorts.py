@@ -182,3 +182,13 @@ def test_a_saved_model_assigns_arriving_plays_as_the_fitted_one_does(spark, tmp_
         model.indexes.index(job.result()).select("plays", "is_known", *COORDINATES),
         [(2, True, 0, 0, 0), (1, False, 8, 0, 0), (1, False, 7, 1, 1), (1, True, 7, 0, 1)],
     )
+
+
+def test_the_plays_of_a_single_batch_are_not_added_up_again(spark, tmp_path):
+    CohortModel.fit(spark.createDataFrame([("u", "a", DAY, 1)], PLAYS)).save(f"{tmp_path}/model")
+    songs = spark.createDataFrame([("s", "a")], raw.SONG_ARTIST_FIELDS)
+    job = CohortAssignment(f"{tmp_path}/model", songs, f"{tmp_path}/out")
+    folder = deliver_lines(tmp_path / "in", ["u,0,s,20231201"] * 2)
+    job.run(scan_csv_positional(spark.readStream, folder, raw.ACTIVITY_FIELDS))
+    assert_rows(job.result(), [("u", "a", DAY, 2, True, 0)])
+    assert "Exchange" not in physical_plan(job.result())
