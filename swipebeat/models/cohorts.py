@@ -3,21 +3,20 @@
 A row of artist plays stands for ``plays`` equal points, so it is fitted once with that weight.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
-from functools import partial
 from typing import Any
 
-from pyspark.ml import PipelineModel
-from pyspark.ml.clustering import BisectingKMeans, BisectingKMeansModel, KMeans, KMeansModel
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.ml.clustering import BisectingKMeans, BisectingKMeansModel
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from swipebeat.models.bisection import Bisection
-from swipebeat.models.training import assemble_features, in_fixed_order, run_fits
+from swipebeat.models.kmeans import Clusters, fit_kmeans
+from swipebeat.models.training import assemble_features, in_fixed_order
 from swipebeat.operators.categories import apply_large_index, dictionary_sizes, string_index
 from swipebeat.operators.columns import literal_rows
-from swipebeat.scratch import cached, materialize, scratch_folder
+from swipebeat.scratch import materialize, scratch_folder
 from swipebeat.sources import files
 
 INDEXES = {"userid": "userid_ind", "artistid": "artistid_ind", "play_date": "date_ind"}
@@ -147,7 +146,7 @@ def kmeans_sweep(
 ) -> DataFrame:
     """For each k, the centres that k-means finds, their ``points`` and the squared error ``wssse``.
 
-    All fits share one ordered copy of the points, and a single further pass measures them all.
+    All fits share one ordered copy of the points, and every pass over it.
     """
     spark, axes = plays.sparkSession, _axes(features)
     names = [CENTRES[axis] for axis in axes]
@@ -156,43 +155,22 @@ def kmeans_sweep(
         doubles = ", ".join(f"{name} double" for name in (*names, "wssse"))
         return spark.createDataFrame([], f"k int, cluster_no int, points bigint, {doubles}")
     points = materialize(indexes.index(plays).select(*COORDINATES, "plays"))
-
-    def fit(training: DataFrame, k: int) -> KMeansModel:
-        # The default solver fails when there are fewer than k different points.
-        estimator = KMeans(k=k, seed=seed, weightCol="plays", solver="row")
-        return estimator.fit(training).setPredictionCol(f"nearest_of_{k}")
-
-    with cached(in_fixed_order(points, COORDINATES)) as ordered:
-        training = assemble_features(ordered, axes)
-        models = run_fits(training, [partial(fit, training, k) for k in ks])
-    centres = cluster_centres(spark, models, names)
-    nearest = [
-        F.struct(F.lit(k).alias("k"), F.col(f"nearest_of_{k}").alias("cluster_no")) for k in ks
-    ]
-    offsets = [F.col(axis) - F.col(CENTRES[axis]) for axis in axes]
-    error = F.col("plays") * sum(offset * offset for offset in offsets)
-    return (
-        PipelineModel(models)
-        .transform(assemble_features(points, axes))
-        .select(*points.columns, F.inline(F.array(*nearest)))
-        .join(centres, ["k", "cluster_no"])
-        .groupBy(centres.columns)
-        .agg(F.sum("plays").alias("points"), F.sum(error).alias("error"))
-        .withColumn("wssse", F.sum("error").over(Window.partitionBy("k")))
-        .select("k", "cluster_no", "points", *names, "wssse")
-    )
+    fits = fit_kmeans(in_fixed_order(points, COORDINATES), axes, "plays", ks, seed)
+    return cluster_centres(spark, fits, names)
 
 
 def cluster_centres(
-    spark: SparkSession, models: Sequence[KMeansModel], names: Sequence[str]
+    spark: SparkSession, fits: Mapping[int, Clusters], names: Sequence[str]
 ) -> DataFrame:
-    """The models' centres by ``k`` and ``cluster_no``, their coordinates under ``names``."""
+    """The non-empty clusters by ``k`` and ``cluster_no``, their coordinates under ``names``."""
     rows = [
-        (model.getK(), number, *centre.tolist())
-        for model in models
-        for number, centre in enumerate(model.clusterCenters())
+        (k, number, int(fit.weights[number]), *centre.tolist(), float(fit.errors.sum()))
+        for k, fit in fits.items()
+        for number, centre in enumerate(fit.centres)
+        if fit.rows[number]
     ]
-    return literal_rows(spark, ["k", "cluster_no", *names], rows)
+    centres = literal_rows(spark, ["k", "cluster_no", "points", *names, "wssse"], rows)
+    return centres.withColumn("points", F.col("points").cast("bigint"))
 
 
 def listener_segments(habits: DataFrame, k: int = COHORTS, seed: int = SEED) -> DataFrame:

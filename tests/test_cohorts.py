@@ -6,8 +6,8 @@ from datetime import date
 import numpy as np
 import pytest
 from pyspark import SparkContext
-from pyspark.errors import AnalysisException
-from pyspark.ml.clustering import BisectingKMeans
+from pyspark.errors import AnalysisException, PythonException
+from pyspark.ml.clustering import BisectingKMeans, KMeans
 
 from swipebeat.models.cohorts import (
     CENTRES,
@@ -17,7 +17,8 @@ from swipebeat.models.cohorts import (
     kmeans_sweep,
     listener_segments,
 )
-from swipebeat.models.training import in_fixed_order
+from swipebeat.models.kmeans import fit_kmeans
+from swipebeat.models.training import assemble_features, in_fixed_order
 from swipebeat.operators.listening import ARTIST_PLAY_KEY
 from swipebeat.plans import campaigns, campaigns_sql
 from swipebeat.scratch import materialize
@@ -128,6 +129,42 @@ def test_sweep_reports_the_true_error_of_nearly_settled_centres(spark, medium_di
     assert errors[16] < errors[2]
 
 
+def test_sweeping_more_counts_takes_no_more_passes(spark, random_plays):
+    context = spark.sparkContext
+
+    def jobs(ks):
+        context.setLocalProperty("spark.jobGroup.id", f"sweep of {ks}")
+        try:
+            kmeans_sweep(random_plays, ks).collect()
+        finally:
+            context.setLocalProperty("spark.jobGroup.id", None)
+        return len(context.statusTracker().getJobIdsForGroup(f"sweep of {ks}"))
+
+    assert jobs([10, 12, 14, 16]) < 1.5 * jobs([16])
+
+
+@pytest.mark.parametrize(("rows", "axes", "seed"), [(6000, "xyz", 1), (40, "z", -7)])
+def test_shared_fits_equal_those_of_spark_ml(spark, configured, rows, axes, seed):
+    configured({"spark.sql.execution.arrow.maxRecordsPerBatch": "100"})
+    points = spark.range(rows, numPartitions=2).selectExpr(
+        "id", "int(pow(rand(1), 2) * 300) x", "int(rand(2) * 90) y", "id % 9 z", "id % 4 weight"
+    )
+    ordered = in_fixed_order(materialize(points), [*axes, "id"])
+    vectors = assemble_features(ordered, list(axes))
+    for k, fit in fit_kmeans(ordered, list(axes), "weight", [2, 5, 16], seed).items():
+        other = KMeans(k=k, seed=seed, weightCol="weight", solver="row").fit(vectors)
+        assert np.array_equal(fit.centres, other.clusterCenters())
+        weights = other.transform(vectors).groupBy("prediction").sum("weight")
+        assert_rows(weights, list(enumerate(fit.weights.astype(int).tolist())))
+
+
+@pytest.mark.parametrize("weight", [None, -1])
+def test_shared_fits_refuse_an_unusable_weight(spark, weight):
+    points = spark.createDataFrame([(0, 1), (1, weight)], "x int, weight int")
+    with pytest.raises(PythonException, match="weights of 0 or more"):
+        fit_kmeans(in_fixed_order(points, ["x"]), ["x"], "weight", [2], 1)
+
+
 def test_a_single_point_gives_one_cluster(spark):
     plays = spark.createDataFrame([("u", "a", DAY, 3)], PLAYS)
     habits = spark.createDataFrame(
