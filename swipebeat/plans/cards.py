@@ -11,7 +11,7 @@ from swipebeat.jobs.fraud import merge_verdicts
 from swipebeat.operators import backtest
 from swipebeat.operators.audit import audit_card_inputs
 from swipebeat.operators.card_profiles import card_limits, card_profiles, profile_changes
-from swipebeat.operators.history import HISTORY_KEY
+from swipebeat.operators.history import HISTORY_KEY, HISTORY_VALUES
 from swipebeat.operators.sketches import amount_quantiles
 from swipebeat.plans.card_inputs import CardInputs
 from swipebeat.scratch import materialize
@@ -37,7 +37,9 @@ def card_profile_incremental_refresh(spark: SparkSession, data_dir: str) -> Data
     store = inputs.loaded_store()
     profiles = store.profiles.read(profile_jobs.build_profiles(store))
     period = period_start(F.unix_seconds("received_at"), REFRESH_SECONDS).alias("period")
-    verdicts = materialize(inputs.verdicts(profiles, store.postcodes.read()).select("*", period))
+    scored = inputs.verdicts(profiles, store.postcodes.read()).select("*", period)
+    to_merge = scored.select("msg_offset", *HISTORY_KEY, *HISTORY_VALUES, "period")
+    verdicts = materialize(to_merge, partition_by="period")
     for (start,) in sorted(verdicts.select("period").distinct().collect()):
         merge_verdicts(store, verdicts.where(F.col("period") == start))
         profile_jobs.rebuild_changed_profiles(store, start)

@@ -29,14 +29,17 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     return files.create_temporary_folder(spark, _shared_root(spark), f"swipebeat-{purpose}")
 
 
-def materialize(df: DataFrame) -> DataFrame:
+def materialize(df: DataFrame, partition_by: str | None = None) -> DataFrame:
     """Compute ``df`` once into shared storage and return a scan of the result.
 
     Unlike a cache this cuts the lineage and survives lost executors, and later joins are planned
-    from the real size of the rows.
+    from the real size of the rows. The column ``partition_by`` comes last in the result, and a
+    filter on it opens only the files of the values it asks for.
     """
     path = f"{scratch_folder(df.sparkSession, 'step')}/rows"
-    df.write.parquet(path)
+    # Gives well-sized files: small partitions are gathered and large ones are split.
+    rows = df.hint("rebalance", partition_by) if partition_by else df
+    rows.write.parquet(path, partitionBy=partition_by)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 

@@ -53,8 +53,17 @@ def physical_plan(df: DataFrame) -> str:
 
 def shuffled_rows(df: DataFrame) -> list[int]:
     """Run ``df`` and return the number of rows that each of its shuffles wrote."""
+    return _metric_values(df, "ShuffleExchangeExec", "shuffleRecordsWritten")
+
+
+def scanned_rows(df: DataFrame) -> int:
+    """Run ``df`` and return the number of rows that it read from files."""
+    return sum(_metric_values(df, "FileSourceScanExec", "numOutputRows"))
+
+
+def _metric_values(df: DataFrame, operator: str, metric: str) -> list[int]:
     df.collect()
-    written, nodes = {}, [df._jdf.queryExecution().executedPlan()]
+    values, nodes = {}, [df._jdf.queryExecution().executedPlan()]
     while nodes:
         node = nodes.pop()
         kind, children = node.getClass().getSimpleName(), node.children()
@@ -63,9 +72,9 @@ def shuffled_rows(df: DataFrame) -> list[int]:
             nodes.append(node.executedPlan())
         elif kind.endswith("QueryStageExec"):
             nodes.append(node.plan())
-        elif kind == "ShuffleExchangeExec":
-            written[node.id()] = node.metrics().apply("shuffleRecordsWritten").value()
-    return list(written.values())
+        elif kind == operator:
+            values[node.id()] = node.metrics().apply(metric).value()
+    return list(values.values())
 
 
 def _sorted(rows: Iterable[tuple]) -> list[tuple]:

@@ -100,6 +100,14 @@ def test_narrowing_pushes_few_keys_into_the_scan_and_joins_many(spark, monkeypat
     assert_rows(narrowed, ids)
 
 
+@pytest.mark.parametrize("rows", [[], [("a", 0), ("a", 0), (None, -14400), ("", None)]])
+def test_storing_by_partition_keeps_null_repeated_and_no_rows(spark, rows):
+    given = spark.createDataFrame(rows, "k string, period bigint")
+    stored = materialize(given, partition_by="period")
+    assert stored.dtypes == given.dtypes
+    assert_rows(stored, rows)
+
+
 def test_latest_row_wins_with_its_nulls(spark):
     writes = spark.createDataFrame(
         [("a", 1, "x"), ("a", 2, None), (None, 3, "y")], "k string, n int, v string"

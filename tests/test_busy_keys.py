@@ -67,6 +67,12 @@ def test_scoring_splits_the_busy_card_and_postcode(spark, transactions):
     assert sorted(split_joins(verdicts)) == ["card_id", "postcode", "prev_postcode"]
 
 
+def test_storing_by_partition_splits_the_busy_value(spark):
+    rows = spark.range(ROWS, numPartitions=4).select("id", skewed_key(12).alias("period"))
+    stored = materialize(rows, partition_by="period")
+    assert sum("/period=0/" in name for name in stored.inputFiles()) > 1
+
+
 def test_crediting_artists_splits_the_busy_song(spark):
     activity = spark.range(ROWS).select(
         F.md5(F.col("id").cast("string")).alias("userid"),

@@ -17,10 +17,10 @@ from swipebeat.jobs.card_store import CardStore
 from swipebeat.jobs.fraud import merge_verdicts
 from swipebeat.operators.backtest import with_prior_limit
 from swipebeat.operators.card_profiles import card_limits
-from swipebeat.plans import cards_sql
+from swipebeat.plans import cards, cards_sql
 from swipebeat.plans.card_inputs import CardInputs
 from swipebeat.sources.raw import SCHEMAS
-from tests.comparing import assert_matches_sql, assert_rows, rows_of
+from tests.comparing import assert_matches_sql, assert_rows, rows_of, scanned_rows
 from tests.feeding import deliver_lines, fail_once
 
 
@@ -195,3 +195,17 @@ def test_later_refreshes_read_only_the_history_of_overturned_cards(spark, store,
     periods = store.profiles.read().select("card_id", "rebuilt_period")
     assert_rows(periods, [("a", 3), ("b", 2), ("d", None)])
     assert count_stale_profiles(store) == 0
+
+
+def test_each_period_reads_only_its_own_verdicts(spark, odd_dir, monkeypatch):
+    periods = []
+
+    def note_and_merge(store, verdicts):
+        periods.append(verdicts)
+        merge_verdicts(store, verdicts)
+
+    monkeypatch.setattr(cards, "merge_verdicts", note_and_merge)
+    profiles = cards.card_profile_incremental_refresh(spark, odd_dir)
+    assert len(periods) > 1
+    assert [scanned_rows(rows) for rows in periods] == [rows.count() for rows in periods]
+    assert_matches_sql(profiles, odd_dir, cards_sql.CARD_PROFILE_INCREMENTAL_REFRESH)
