@@ -66,10 +66,12 @@ class FraudScoring(StreamJob):
     def _handle_batch(self, parsed: DataFrame, batch_id: int) -> None:
         sizes = [F.count("*").alias("messages"), F.count("reject_reason").alias("rejected")]
         with cached(parsed):
+            # This fills the cache alone. Jobs that start on an empty one would each read and parse
+            # the same messages, on different executors.
+            self.batch_sizes.write(parsed.agg(*sizes), batch_id)
             concurrently(
                 self.spark,
                 lambda: self.rejects.write(rejected_messages(parsed), batch_id),
-                lambda: self.batch_sizes.write(parsed.agg(*sizes), batch_id),
                 lambda: self._store_verdicts(accepted_transactions(parsed), batch_id),
             )
         verdicts = self.verdicts.read(batch_id)
